@@ -1,19 +1,45 @@
-"""Finding the points on the globe that have a neighbour, without comparing all pairs."""
+"""Finding nearby points on the globe through a grid of cubes, without comparing all pairs."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import cartesian_km, distance_km
 from farelane.operators.joins import lookup
 from farelane.sources.scratch import materialize
 
-_AXES = ("x", "y", "z")
+AXES = ("x", "y", "z")
+
+# Three cube indices of this many bits share one bigint, which allows cubes down to seven metres.
+_AXIS_BITS = 21
 _SEARCH_CUBE_RADII = 4
 
 
+def with_axes(points: DataFrame) -> DataFrame:
+    """Add Earth-centred ``x``, ``y`` and ``z`` in kilometres to ``latitude`` and ``longitude``."""
+    return points.withColumns(dict(zip(AXES, cartesian_km("latitude", "longitude"))))
+
+
+def _cube_number(indices: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"shiftleft({index}, {n * _AXIS_BITS})" for n, index in enumerate(indices)))
+
+
+def cube_of(side_km: float) -> Column:
+    """The number of the grid cube that holds a point with axes."""
+    return _cube_number([f"floor({axis} / {side_km}D)" for axis in AXES])
+
+
+def in_cubes_within(points: DataFrame, radius_km: float, side_km: float) -> DataFrame:
+    """Each point once for every ``cube`` that comes within a radius of it."""
+    indices = [f"_index_{axis}" for axis in AXES]
+    for index, axis in zip(indices, AXES):
+        low, high = (f"floor(({axis} {sign} {radius_km}D) / {side_km}D)" for sign in "-+")
+        points = points.withColumn(index, F.expr(f"explode(sequence({low}, {high}))"))
+    return points.withColumn("cube", _cube_number(indices)).drop(*indices)
+
+
 def count_neighboured(points: DataFrame, group: Sequence[str], radius_km: float) -> DataFrame:
     """Count ``points`` and the ``neighboured`` ones: those with another of their group within reach.
 
@@ -24,30 +50,18 @@ def count_neighboured(points: DataFrame, group: Sequence[str], radius_km: float)
     crowd costs only a count. Just the points that are alone in their cube search around them, and only
     a bounded number of those fit near any other point. The comparisons are thus linear in the input.
     """
-    placed = materialize(
-        points.select(*group, F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-    ).withColumns(dict(zip(_AXES, cartesian_km("latitude", "longitude"))))
-    side = 0.999 * radius_km / math.sqrt(3)
-    home = {f"home_{axis}": F.floor(F.col(axis) / side) for axis in _AXES}
-    placed = placed.withColumns(home)
-    cubes = placed.groupBy(*group, *home).agg(
-        F.count("*").alias("points"),
-        *(F.min(name).alias(name) for name in ("latitude", "longitude", *_AXES)),
+    position = ("latitude", "longitude")
+    stored = materialize(points.select(*group, *(F.col(name).cast("double") for name in position)))
+    placed = with_axes(stored).withColumn("home", cube_of(0.999 * radius_km / math.sqrt(3)))
+    homes = placed.groupBy(*group, "home").agg(
+        F.count("*").alias("points"), *(F.min(name).alias(name) for name in position)
     )
 
-    search_side, area = _SEARCH_CUBE_RADII * radius_km, [f"area_{axis}" for axis in _AXES]
-    searchers = cubes.where("points = 1")
-    for name, axis in zip(area, _AXES):
-        reach = [F.floor((F.col(axis) + offset) / search_side) for offset in (-radius_km, radius_km)]
-        searchers = searchers.withColumn(name, F.explode(F.sequence(*reach)))
-    others = placed.select(
-        *group,
-        *(F.floor(F.col(axis) / search_side).alias(name) for name, axis in zip(area, _AXES)),
-        *(F.col(name).alias(f"other_{name}") for name in ("latitude", "longitude", *home)),
-    )
-    is_another = F.expr(" OR ".join(f"{name} != other_{name}" for name in home))
-    is_near = distance_km("latitude", "longitude", "other_latitude", "other_longitude") <= radius_km
-    found = lookup(searchers, others, [*group, *area], "left_semi", is_another & is_near)
+    search_side = _SEARCH_CUBE_RADII * radius_km
+    searchers = in_cubes_within(with_axes(homes.where("points = 1")), radius_km, search_side)
+    others = placed.select(*group, cube_of(search_side).alias("cube"), F.struct("home", *position).alias("other"))
+    is_near = distance_km(*position, "other.latitude", "other.longitude") <= radius_km
+    found = lookup(searchers, others, [*group, "cube"], "left_semi", F.expr("home != other.home") & is_near)
 
-    in_crowds = cubes.selectExpr(*group, "points", "if(points > 1, points, 0) AS neighboured")
-    return in_crowds.union(found.select(*group, *home).distinct().selectExpr(*group, "0", "1"))
+    in_crowds = homes.selectExpr(*group, "points", "if(points > 1, points, 0) AS neighboured")
+    return in_crowds.union(found.select(*group, "home").distinct().selectExpr(*group, "0", "1"))

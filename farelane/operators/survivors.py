@@ -22,12 +22,22 @@ def nulls_last(names: Sequence[str], within: str | None = None) -> list[Column]:
 
 
 def least_row_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), first_by: Column | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    first_by: Column | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """One whole row per key: the least by ``first_by``, then by the ``order`` columns, nulls last."""
+    """One whole row per key: the least by ``first_by``, then by the ``order`` columns, nulls last.
+
+    ``aggregates`` are computed over all rows of the key and added under their names.
+    """
     rest = [name for name in rows.columns if name not in (*key, *order)]
     lead = [] if first_by is None else [first_by.alias("_first_by")]
-    winners = rows.groupBy(*key).agg(F.min(F.struct(*lead, *nulls_last(order), *rest)).alias("_row"))
+    winners = rows.groupBy(*key).agg(
+        F.min(F.struct(*lead, *nulls_last(order), *rest)).alias("_row"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
     return winners.selectExpr(
-        *(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns)
+        *(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns), *aggregates
     )

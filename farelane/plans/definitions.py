@@ -28,6 +28,7 @@ VARIANTS = {
     "second_run": {"route_snapshots": f"{_SNAPSHOTS} IN ({_CUTOFF_SNAPSHOT}, {_LAST_SNAPSHOT})"},
     "of_messages": {"stg_vehicle_positions": "SELECT * FROM stg_position_messages"},
     "of_archive_and_messages": {"stg_vehicle_positions": "SELECT * FROM archived_and_new_events"},
+    "of_timely_events": {"stg_vehicle_positions": "SELECT * FROM timely_events"},
 }
 
 _SELECTED_FROM = re.compile(r"\b(FROM|JOIN)\s+(\w+)")

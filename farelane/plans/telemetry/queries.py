@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.plans.star import Star
-from farelane.plans.telemetry import fleet, places, rides
+from farelane.plans.telemetry import fleet, places, rides, shapes
 
 
 def ride_telemetry(spark: SparkSession, source: str) -> DataFrame:
@@ -41,3 +41,9 @@ def congestion_grid(spark: SparkSession, source: str) -> DataFrame:
 def stop_discovery(spark: SparkSession, source: str) -> DataFrame:
     """Stops and standing places, found from where vehicles repeatedly report zero speed."""
     return places.discover_stops(Star.from_folder(spark, source).stg_positions)
+
+
+def route_shape_inference(spark: SparkSession, source: str) -> DataFrame:
+    """Each route's path as numbered points of a line, reconstructed from its vehicles' positions."""
+    star = Star.from_folder(spark, source)
+    return shapes.route_shapes(star.stg_positions, star.dim_route)

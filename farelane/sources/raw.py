@@ -14,6 +14,8 @@ from farelane.functions.timestamps import as_zoneless, instant
 from farelane.sources.files import Location
 from farelane.sources.schemas import no_rows, require_columns, schema_of
 
+FILES_PER_BATCH = 1_000
+
 
 @dataclass(frozen=True)
 class RawTable:
@@ -135,9 +137,12 @@ def read_export(spark: SparkSession, table: RawTable, path: str, arrived_at: dat
 
 
 def stream_table(
-    spark: SparkSession, table: RawTable, path: str, files_per_batch: int | None = None
+    spark: SparkSession, table: RawTable, path: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, as a stream."""
+    """The Parquet files that arrive in a folder, or a single file, as a stream.
+
+    A backlog is worked off in batches of ``files_per_batch``; with None it forms a single batch.
+    """
     if Location(spark, path).is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import as_zoneless
-from farelane.sources.raw import MESSAGES, read_table, stream_table
+from farelane.sources.raw import FILES_PER_BATCH, MESSAGES, read_table, stream_table
 
 _OFFSET_BITS = 48
 
@@ -20,7 +20,7 @@ class MessageFolder:
     """Messages that have been saved as Parquet files."""
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, MESSAGES, self.path)
