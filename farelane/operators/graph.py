@@ -66,16 +66,17 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     steps trace one even start along the edges, and how many restarted at each step is found afterwards.
     """
     edges = materialize(edges.select("source", "target", "weight"))
-    ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+    ends = edges.selectExpr(
+        "stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)"
+    )
     nodes = materialize(
         ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out")))
     )
-    outgoing = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner")
-    # The added loop has no share: it only hands a node's record of earlier steps to its next row.
-    moves = materialize(
-        outgoing.select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
-        .union(nodes.selectExpr("node", "node", "NULL"))
+    outgoing = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner").select(
+        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
+    # The added loop has no share: it only hands a node's record of earlier steps to its next row.
+    moves = materialize(outgoing.union(nodes.selectExpr("node", "node", "NULL")))
 
     # reach[k] is how much of an even start, one unit per node, is at the node after k steps.
     walk = nodes.select("node", F.array(F.lit(1.0)).alias("reach"))

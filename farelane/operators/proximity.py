@@ -59,7 +59,9 @@ def count_neighboured(points: DataFrame, group: Sequence[str], radius_km: float)
 
     search_side = _SEARCH_CUBE_RADII * radius_km
     searchers = in_cubes_within(with_axes(homes.where("points = 1")), radius_km, search_side)
-    others = placed.select(*group, cube_of(search_side).alias("cube"), F.struct("home", *position).alias("other"))
+    others = placed.select(
+        *group, cube_of(search_side).alias("cube"), F.struct("home", *position).alias("other")
+    )
     is_near = distance_km(*position, "other.latitude", "other.longitude") <= radius_km
     found = lookup(searchers, others, [*group, "cube"], "left_semi", F.expr("home != other.home") & is_near)
 

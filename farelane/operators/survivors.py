@@ -5,37 +5,41 @@ rows first, and a key that holds a third of the table sends one row per task thr
 same aggregate runs in a streaming query, and it shrinks to a ``distinct`` where only keys are used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_last(names: Sequence[str], within: str | None = None) -> list[Column]:
-    """Struct fields that order rows by these columns (of the struct ``within``), nulls last."""
-    prefix = f"{within}." if within else ""
-    return [
-        F.expr(field)
-        for name in names
-        for field in (f"{prefix}`{name}` IS NULL AS `_no_{name}`", f"{prefix}`{name}` AS `{name}`")
-    ]
+def nulls_last(names: Sequence[str], within: str | None = None, filled: Collection[str] = ()) -> list[Column]:
+    """Struct fields that order rows by these columns (of the struct ``within``), nulls last.
+
+    Columns known to be ``filled`` need no flag for null, which keeps shuffled rows narrower.
+    """
+    prefix, fields = f"{within}." if within else "", []
+    for name in names:
+        if name not in filled:
+            fields.append(f"{prefix}`{name}` IS NULL AS `_no_{name}`")
+        fields.append(f"{prefix}`{name}` AS `{name}`")
+    return [F.expr(field) for field in fields]
 
 
 def least_row_per_key(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str] = (),
-    first_by: Column | None = None,
+    first_by: Column | str | None = None,
+    filled: Collection[str] = (),
     **aggregates: Column,
 ) -> DataFrame:
-    """One whole row per key: the least by ``first_by``, then by the ``order`` columns, nulls last.
+    """One whole row per key: the least by the expression ``first_by``, then by ``order``, nulls last.
 
     ``aggregates`` are computed over all rows of the key and added under their names.
     """
     rest = [name for name in rows.columns if name not in (*key, *order)]
-    lead = [] if first_by is None else [first_by.alias("_first_by")]
+    lead = [] if first_by is None else [F.expr(first_by) if isinstance(first_by, str) else first_by]
     winners = rows.groupBy(*key).agg(
-        F.min(F.struct(*lead, *nulls_last(order), *rest)).alias("_row"),
+        F.min(F.struct(*lead, *nulls_last(order, filled=filled), *rest)).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     return winners.selectExpr(

@@ -9,7 +9,6 @@ from farelane.functions.keys import time_key
 from farelane.functions.numbers import MEAN_PASSENGERS, SPEED, rounded_mean
 from farelane.functions.timestamps import MINUTE, day_of, floor_time, valid_at
 from farelane.operators.joins import lookup
-from farelane.plans.dimensions.instants import append_instants, instants_in
 from farelane.plans.dimensions.routes import number_owners
 from farelane.plans.facts.quarantine import resolved, stamped, unresolved
 from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, Warehouse
@@ -71,7 +70,9 @@ def movement_fact(linked: DataFrame) -> DataFrame:
 
 def quarantined_windows(linked: DataFrame) -> DataFrame:
     """The linked windows whose vehicle or route is unknown, with the reason."""
-    return unresolved(linked, "vehicle", "route").select(*WINDOW_KEY, *MEASURES, "reason")
+    return unresolved(linked, "vehicle", "route").select(
+        *WINDOW_KEY, *MEASURES, "reason", day_of("window_start").alias("service_date")
+    )
 
 
 def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
@@ -89,12 +90,11 @@ def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
 
 
 def store_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
-    """Replace the movement fact and its quarantine. ``linked`` is read several times."""
-    fact, rows = warehouse.fact_vehicle_movement, movement_fact(linked)
-
-    def write_fact() -> None:
-        append_instants(warehouse.dim_datetime, instants_in(rows, "window_start"))
-        fact.replace(stamped(with_ids(rows, fact.read(), fact.state().version), run_ts))
-
-    waiting = stamped(quarantined_windows(linked), run_ts)
-    concurrently(warehouse.spark, write_fact, lambda: warehouse.movement_quarantine.replace(waiting))
+    """Replace the movement fact and its quarantine. ``linked`` is read twice."""
+    fact = warehouse.fact_vehicle_movement
+    rows = with_ids(movement_fact(linked), fact.read(), fact.state().version)
+    concurrently(
+        warehouse.spark,
+        lambda: fact.replace(stamped(rows, run_ts)),
+        lambda: warehouse.movement_quarantine.replace(stamped(quarantined_windows(linked), run_ts)),
+    )

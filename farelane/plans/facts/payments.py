@@ -3,17 +3,14 @@
 The ride id is a degenerate key. It isn't checked, since a payment can land before its ride.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time
 from farelane.operators.joins import lookup
-from farelane.plans.facts.quarantine import resolved, stamped, unresolved
-from farelane.plans.warehouse import FACT_PAYMENT, FACT_QUARANTINE, Warehouse
-from farelane.session import concurrently
+from farelane.plans.facts.quarantine import resolved, unresolved
+from farelane.plans.warehouse import FACT_PAYMENT, FACT_QUARANTINE
 
 
 def succeeded() -> Column:
@@ -43,10 +40,24 @@ def payment_fact(linked: DataFrame) -> DataFrame:
         "amount",
         "payment_method",
         "status",
+        F.struct(*FACT_PAYMENT.schema["as_staged"].dataType.names).alias("as_staged"),
         day_of("created_at").alias("payment_date"),
     )
 
 
+def staged_form(fact_payment: DataFrame) -> DataFrame:
+    """The staged payments that these fact rows were made from."""
+    return fact_payment.selectExpr(
+        "payment_id_nk AS payment_id",
+        "ride_id_nk AS ride_id",
+        "user_id_nk AS user_id",
+        "amount",
+        "payment_method",
+        "status",
+        "as_staged.*",
+    )
+
+
 def quarantined_payments(linked: DataFrame) -> DataFrame:
     """The quarantine rows among linked payments, each with the whole staged payment for a retry."""
     return unresolved(linked, "user").select(
@@ -59,13 +70,3 @@ def quarantined_payments(linked: DataFrame) -> DataFrame:
         F.lit(None).cast(FACT_QUARANTINE.schema["ride"].dataType).alias("ride"),
         F.struct(*FACT_QUARANTINE.schema["payment"].dataType.names).alias("payment"),
     )
-
-
-def store_payments(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
-    """Replace the payment fact and the payments' part of the quarantine. ``linked`` is read twice."""
-    waiting = stamped(quarantined_payments(linked), run_ts)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.fact_payment.replace(stamped(payment_fact(linked), run_ts)),
-        lambda: warehouse.fact_quarantine.replace(waiting, partitions=[FACT_PAYMENT.name]),
-    )

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.timestamps import run_instant
-from farelane.plans.facts.movement import WINDOW_MINUTES, movement_windows, store_movement
-from farelane.plans.facts.payments import quarantined_payments, store_payments
+from farelane.plans.dimensions.instants import append_instants, instants_in
+from farelane.plans.facts.movement import (
+    WINDOW_MINUTES,
+    movement_windows,
+    quarantined_windows,
+    store_movement,
+)
+from farelane.plans.facts.payments import quarantined_payments
 from farelane.plans.facts.quarantine import stamped
-from farelane.plans.facts.rides import quarantined_rides, store_rides
+from farelane.plans.facts.rides import quarantined_rides
+from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.scratch import materialize
@@ -15,15 +22,15 @@ from farelane.sources.scratch import materialize
 def fact_ride(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each ride linked to its user, vehicle, times and route version; quarantine the rest."""
     star, warehouse = Star.from_folder(spark, source), Warehouse(spark, target)
-    store_rides(warehouse, materialize(star.linked_rides), run_instant())
+    RIDE_FACT.store(warehouse, materialize(star.linked_rides), run_instant())
     return warehouse.fact_ride.read().drop("as_staged", "load_dt", "ride_date")
 
 
 def fact_payment(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each payment linked to its user and time; quarantine those of unknown users."""
     star, warehouse = Star.from_folder(spark, source), Warehouse(spark, target)
-    store_payments(warehouse, materialize(star.linked_payments), run_instant())
-    return warehouse.fact_payment.read().drop("load_dt", "payment_date")
+    PAYMENT_FACT.store(warehouse, materialize(star.linked_payments), run_instant())
+    return warehouse.fact_payment.read().drop("as_staged", "load_dt", "payment_date")
 
 
 def fact_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -43,5 +50,12 @@ def movement_5min(spark: SparkSession, source: str, minutes: int = WINDOW_MINUTE
 def fact_vehicle_movement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the archive's windows linked to their vehicle and route version; quarantine the rest."""
     star, warehouse = Star.from_folder(spark, source), Warehouse(spark, target)
-    store_movement(warehouse, materialize(star.linked_windows), run_instant())
+    linked = materialize(star.linked_windows)
+    append_instants(warehouse.dim_datetime, instants_in(linked, "window_start"))
+    store_movement(warehouse, linked, run_instant())
     return warehouse.fact_vehicle_movement.read().drop("route_number", "load_dt", "service_date")
+
+
+def movement_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """The archive's windows that cannot enter the movement fact, and whether vehicle or route is unknown."""
+    return quarantined_windows(Star.from_folder(spark, source).linked_windows).drop("service_date")

@@ -1,16 +1,13 @@
 """The ride fact: one row per ride whose user and route are known."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time, valid_at
 from farelane.operators.joins import lookup
-from farelane.plans.facts.quarantine import resolved, stamped, unresolved
-from farelane.plans.warehouse import FACT_QUARANTINE, FACT_RIDE, Warehouse
-from farelane.session import concurrently
+from farelane.plans.facts.quarantine import resolved, unresolved
+from farelane.plans.warehouse import FACT_QUARANTINE, FACT_RIDE
 
 
 def link_rides(
@@ -75,13 +72,3 @@ def quarantined_rides(linked: DataFrame) -> DataFrame:
         F.struct(*FACT_QUARANTINE.schema["ride"].dataType.names).alias("ride"),
         F.lit(None).cast(FACT_QUARANTINE.schema["payment"].dataType).alias("payment"),
     )
-
-
-def store_rides(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
-    """Replace the ride fact and the rides' part of the quarantine. ``linked`` is read twice."""
-    waiting = stamped(quarantined_rides(linked), run_ts)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.fact_ride.replace(stamped(ride_fact(linked), run_ts)),
-        lambda: warehouse.fact_quarantine.replace(waiting, partitions=[FACT_RIDE.name]),
-    )

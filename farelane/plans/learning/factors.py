@@ -11,14 +11,17 @@ level that was never seen simply leaves the prediction as it is.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import lookup, union_all
+from farelane.plans.learning.features import FEATURE_TYPES
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import TableSpec
 
+_OVERALL = "overall"
+
 
 @dataclass(frozen=True)
 class Effect:
@@ -29,14 +32,20 @@ class Effect:
 
     @property
     def name(self) -> str:
-        return "_and_".join(self.features) or "overall"
-
-    @property
-    def level(self) -> Column:
-        return F.to_json(F.struct(*self.features))
-
+        return "_and_".join(self.features)
+
+    def fit(self, cells: DataFrame) -> DataFrame:
+        """The factors that bring what is ``predicted`` so far closer to what was ``observed``."""
+        trust = f"sum(examples) / (sum(examples) + {self.credibility}D)"
+        surprise = "coalesce(try_divide(sum(observed), sum(predicted)), 1)"
+        return cells.groupBy(F.lit(self.name).alias("effect"), *self.features).agg(
+            F.expr(f"1 + {trust} * ({surprise} - 1) AS factor"), F.expr("sum(examples) AS examples")
+        )
 
-_OVERALL = Effect((), credibility=0)
+    def apply(self, rows: DataFrame, factors: DataFrame) -> DataFrame:
+        """Multiply ``predicted`` by each row's factor. A null feature is a level like any other."""
+        found = lookup(rows, factors.select(*self.features, "factor"), self.features)
+        return found.withColumn("predicted", F.expr("predicted * coalesce(factor, 1)")).drop("factor")
 
 
 @dataclass(frozen=True)
@@ -47,45 +56,44 @@ class FactorModel:
     effects: Sequence[Effect]
     default_rate: float
 
+    @property
+    def features(self) -> list[str]:
+        return list(dict.fromkeys(name for effect in self.effects for name in effect.features))
+
     @property
     def table(self) -> TableSpec:
-        columns = "effect string, level string, factor double, examples bigint"
-        return TableSpec(f"{self.name}_model", columns, key=("effect", "level"), partition_by="effect")
+        """The stored model: a row for each factor, with null in the features of other effects."""
+        levels = ", ".join(f"{name} {FEATURE_TYPES[name]}" for name in self.features)
+        columns = f"effect string, {levels}, factor double, examples bigint"
+        return TableSpec(f"{self.name}_model", columns, ("effect", *self.features), partition_by="effect")
 
     def fit(self, warehouse: Warehouse, examples: DataFrame) -> None:
         """Learn from rows with the features, a non-negative ``target`` and a positive ``exposure``."""
-        features = dict.fromkeys(name for effect in self.effects for name in effect.features)
         cells = materialize(
-            examples.groupBy(*features).agg(
-                F.count("*").alias("examples"),
-                F.sum(F.col("target").cast("double")).alias("observed"),
-                F.sum(F.col("exposure").cast("double")).alias("predicted"),
+            examples.groupBy(*self.features).agg(
+                F.expr("count(*) AS examples"),
+                F.expr("sum(double(target)) AS observed"),
+                F.expr("sum(double(exposure)) AS exposure"),
             )
         )
-        fitted = []
-        for effect in (_OVERALL, *self.effects):
-            trust = F.sum("examples") / (F.sum("examples") + effect.credibility)
-            surprise = F.coalesce(F.try_divide(F.sum("observed"), F.sum("predicted")), F.lit(1.0))
-            factors = materialize(
-                cells.groupBy(F.lit(effect.name).alias("effect"), effect.level.alias("level")).agg(
-                    (1 + trust * (surprise - 1)).alias("factor"), F.sum("examples").alias("examples")
-                )
-            )
-            fitted.append(factors)
-            cells = self._scaled(cells, effect, factors)
+        rate, count = cells.selectExpr("sum(observed) / sum(exposure)", "coalesce(sum(examples), 0)").first()
+        rate = rate if count else float(self.default_rate)
+        overall = f"SELECT '{_OVERALL}' AS effect, ? AS factor, ? AS examples"
+        fitted = [warehouse.spark.sql(overall, [rate, count])]
+
+        cells = cells.withColumn("predicted", F.col("exposure") * rate)
+        for effect in self.effects:
+            fitted.append(materialize(effect.fit(cells)))
+            cells = effect.apply(cells, fitted[-1])
         warehouse.table(self.table).replace(union_all(*fitted))
 
     def predict(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with the features and an ``exposure``, using the stored model."""
         stored = warehouse.table(self.table)
-        rows = rows.withColumn("predicted", F.col("exposure").cast("double"))
-        for effect in (_OVERALL, *self.effects):
-            rows = self._scaled(rows, effect, stored.read([effect.name]))
+        if not stored.exists():
+            raise ValueError(f"the model {self.name} has not been trained in {warehouse.location}")
+        rate = stored.read([_OVERALL]).select("factor").first().factor
+        rows = rows.withColumn("predicted", F.col("exposure") * rate)
+        for effect in self.effects:
+            rows = effect.apply(rows, stored.read([effect.name]))
         return rows
-
-    def _scaled(self, rows: DataFrame, effect: Effect, factors: DataFrame) -> DataFrame:
-        if effect == _OVERALL:
-            rate = F.coalesce(factors.agg(F.max("factor")).scalar(), F.lit(self.default_rate))
-            return rows.withColumn("predicted", F.col("predicted") * rate)
-        found = lookup(rows.withColumn("level", effect.level), factors.select("level", "factor"), ["level"])
-        return found.withColumn("predicted", F.expr("predicted * coalesce(factor, 1)")).drop("level", "factor")

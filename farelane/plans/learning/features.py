@@ -1,12 +1,24 @@
-"""Features that several models share."""
+"""The features that models can use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import PEAK_HOURS, is_weekend
 
+FEATURE_TYPES = {
+    "route_id_nk": "bigint",
+    "user_id_nk": "bigint",
+    "vehicle_type": "string",
+    "payment_method": "string",
+    "weekday": "int",
+    "is_weekend": "boolean",
+    "hour": "int",
+    "is_rush_hour": "boolean",
+}
+
 
 def with_time_of_day(rows: DataFrame, ts: str) -> DataFrame:
     """Add ``is_weekend``, ``hour`` and ``is_rush_hour``, which goes by the hour on any day."""
-    hour = F.hour(ts)
-    return rows.withColumns({"is_weekend": is_weekend(ts), "hour": hour, "is_rush_hour": hour.isin(*PEAK_HOURS)})
+    return rows.withColumns(
+        {"is_weekend": is_weekend(ts), "hour": F.hour(ts), "is_rush_hour": F.hour(ts).isin(*PEAK_HOURS)}
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelane.operators.joins import lookup
 from farelane.plans.learning.factors import Effect, FactorModel
 from farelane.plans.learning.features import with_time_of_day
-from farelane.plans.learning.ratings import error_against_baseline, report
+from farelane.plans.learning.ratings import error_against_median, report
 from farelane.plans.telemetry.fleet import MAX_SPEED_KMH
 from farelane.plans.warehouse import Warehouse
 from farelane.session import concurrently
@@ -23,7 +23,9 @@ _BY_ROUTE_AND_TIME = [
 ]
 VEHICLE_LOAD = FactorModel("vehicle_load", _BY_ROUTE_AND_TIME, default_rate=0.35)
 USUAL_LOAD = replace(VEHICLE_LOAD, name="usual_load")
-USUAL_SPEED = FactorModel("usual_speed", [Effect(("vehicle_type",), 5), *_BY_ROUTE_AND_TIME], default_rate=20.0)
+USUAL_SPEED = FactorModel(
+    "usual_speed", [Effect(("vehicle_type",), credibility=5), *_BY_ROUTE_AND_TIME], default_rate=20.0
+)
 
 # Load is learned as a share of the places. A vehicle without a believable capacity gets a nominal one.
 BELIEVABLE_CAPACITY = (1, 3_000)
@@ -40,7 +42,8 @@ _WINDOW = ("vehicle_id_nk", "route_id_nk", "window_start")
 
 def _described(fact_movement: DataFrame, dim_vehicle: DataFrame, *columns: str) -> DataFrame:
     """Windows with their time of day, their vehicle's ``places`` and some of their columns."""
-    places = F.when(F.col("capacity").between(*BELIEVABLE_CAPACITY), F.col("capacity")).otherwise(NOMINAL_CAPACITY)
+    capacity = F.col("capacity")
+    places = F.when(capacity.between(*BELIEVABLE_CAPACITY), capacity).otherwise(NOMINAL_CAPACITY)
     windows = lookup(fact_movement, dim_vehicle.select("vehicle_sk", "capacity"), ["vehicle_sk"])
     narrow = windows.select(*_WINDOW, "avg_passengers_estimated", places.alias("places"), *columns)
     return with_time_of_day(materialize(narrow), "window_start")
@@ -55,7 +58,8 @@ def _speed_is_possible() -> Column:
 
 
 def _load_examples(windows: DataFrame) -> DataFrame:
-    return windows.where(_load_is_possible()).selectExpr("*", "avg_passengers_estimated AS target", "places AS exposure")
+    believable = windows.where(_load_is_possible())
+    return believable.selectExpr("*", "avg_passengers_estimated AS target", "places AS exposure")
 
 
 def predict_loads(
@@ -65,15 +69,15 @@ def predict_loads(
 
     The baseline is to always predict the median of the earlier windows.
     """
-    windows = _described(fact_movement.where("avg_passengers_estimated IS NOT NULL"), dim_vehicle, "service_date")
+    counted = fact_movement.where("avg_passengers_estimated IS NOT NULL")
+    windows = _described(counted, dim_vehicle, "service_date")
+    windows = windows.withColumn("actual", F.col("avg_passengers_estimated"))
     is_scored = F.col("service_date") >= scored_from
+
     training = windows.where(~is_scored)
     VEHICLE_LOAD.fit(warehouse, _load_examples(training))
     scored = VEHICLE_LOAD.predict(warehouse, windows.where(is_scored).withColumnRenamed("places", "exposure"))
-    scored = scored.withColumnRenamed("avg_passengers_estimated", "actual")
-
-    median = training.agg(F.percentile_approx("avg_passengers_estimated", 0.5)).scalar()
-    report(warehouse, VEHICLE_LOAD.name, error_against_baseline(scored.withColumn("baseline", median)))
+    report(warehouse, VEHICLE_LOAD.name, error_against_median(scored, training))
     return scored.selectExpr(*_WINDOW, "actual AS actual_passengers", "predicted AS predicted_passengers")
 
 
@@ -87,6 +91,11 @@ def _departure(reading: str, usual: str) -> Column:
     return F.log1p(F.greatest(F.col(reading).cast("double"), F.col(reading) * 0)) - F.log1p(usual)
 
 
+def _sigma(departure: str) -> Column:
+    """A standard deviation that outliers don't inflate. Rounding leaves the median few values to count."""
+    return F.greatest(_MAD_TO_SIGMA * F.median(F.round(F.abs(departure), 2)), F.lit(_LEAST_SIGMA))
+
+
 def flag_anomalies(
     warehouse: Warehouse, fact_movement: DataFrame, dim_vehicle: DataFrame, dim_route: DataFrame
 ) -> DataFrame:
@@ -113,12 +122,7 @@ def flag_anomalies(
         "load": _departure("avg_passengers_estimated", "usual_load"),
     }
     windows = materialize(windows.withColumns({**departures, "size": F.floor(F.log2("events_count"))}))
-    spreads = windows.groupBy("size").agg(
-        *(
-            F.greatest(_MAD_TO_SIGMA * F.median(F.round(F.abs(name), 2)), F.lit(_LEAST_SIGMA)).alias(f"{name}_sigma")
-            for name in departures
-        )
-    )
+    spreads = windows.groupBy("size").agg(*(_sigma(name).alias(f"{name}_sigma") for name in departures))
     scored = lookup(windows, spreads, ["size"]).selectExpr(
         "*", *(f"{name} / {name}_sigma AS {name}_score" for name in departures)
     )

@@ -1,4 +1,4 @@
-"""Models trained and scored on a folder of raw tables. Models and ratings are stored in ``target``."""
+"""Models learned from a stored warehouse or a folder of raw tables, and stored in ``target``."""
 
 from datetime import date
 
@@ -9,7 +9,7 @@ from farelane.plans.learning.movement import flag_anomalies, predict_loads
 from farelane.plans.learning.payments import score_failure_risk
 from farelane.plans.learning.rides import forecast_ridership, predict_durations
 from farelane.plans.learning.segments import segment_riders
-from farelane.plans.star import Star
+from farelane.plans.star import open_star
 from farelane.plans.warehouse import Warehouse
 
 
@@ -17,21 +17,21 @@ def learn_ride_duration(
     spark: SparkSession, source: str, target: str | None = None, scored_from: date = RIDES_SCORED_FROM
 ) -> DataFrame:
     """How long each later ride will take, predicted from its route and start."""
-    return predict_durations(Warehouse(spark, target), Star.from_folder(spark, source).rides, scored_from)
+    return predict_durations(Warehouse(spark, target), open_star(spark, source).rides, scored_from)
 
 
 def learn_ridership_forecast(
     spark: SparkSession, source: str, target: str | None = None, first_day: date = RIDES_SCORED_FROM
 ) -> DataFrame:
     """Each route's daily rides in the week from ``first_day``, forecast from the days before."""
-    return forecast_ridership(Warehouse(spark, target), Star.from_folder(spark, source).rides, first_day)
+    return forecast_ridership(Warehouse(spark, target), open_star(spark, source).rides, first_day)
 
 
 def learn_payment_failure(
     spark: SparkSession, source: str, target: str | None = None, scored_from: date = RIDES_SCORED_FROM
 ) -> DataFrame:
     """Each later payment's risk of failing, from its method, its hour and its user's history."""
-    payments = Star.from_folder(spark, source).fact_payment
+    payments = open_star(spark, source).fact_payment
     return score_failure_risk(Warehouse(spark, target), payments, scored_from)
 
 
@@ -39,16 +39,16 @@ def learn_vehicle_load(
     spark: SparkSession, source: str, target: str | None = None, scored_from: date = MOVEMENT_SCORED_FROM
 ) -> DataFrame:
     """How many passengers a vehicle carries in each later window, from its size, route and time."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return predict_loads(Warehouse(spark, target), star.fact_movement, star.dim_vehicle, scored_from)
 
 
 def learn_telemetry_anomalies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every movement window against its route's usual speed and load, flagged where it departs."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return flag_anomalies(Warehouse(spark, target), star.fact_movement, star.dim_vehicle, star.dim_route)
 
 
 def learn_rider_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Regular riders in four segments, by their shares of rush-hour, night and weekend rides."""
-    return segment_riders(Warehouse(spark, target), Star.from_folder(spark, source).rides)
+    return segment_riders(Warehouse(spark, target), open_star(spark, source).rides)

@@ -33,7 +33,8 @@ def report(warehouse: Warehouse, model: str, figures: DataFrame) -> None:
 
 def error_against_baseline(scored: DataFrame, power: int = 1) -> DataFrame:
     """The mean absolute (or squared) error of ``predicted`` and of ``baseline`` against ``actual``."""
-    error, baseline_error = (F.expr(f"avg(pow(abs({name} - actual), {power}))") for name in ("predicted", "baseline"))
+    error = F.expr(f"avg(pow(abs(predicted - actual), {power}))")
+    baseline_error = F.expr(f"avg(pow(abs(baseline - actual), {power}))")
     return scored.agg(
         F.count("*").alias("rated_rows"),
         error.alias("error"),
@@ -42,6 +43,12 @@ def error_against_baseline(scored: DataFrame, power: int = 1) -> DataFrame:
     )
 
 
+def error_against_median(scored: DataFrame, training: DataFrame) -> DataFrame:
+    """The mean absolute error against that of always predicting the training rows' median ``actual``."""
+    median = training.agg(F.percentile_approx("actual", 0.5)).scalar()
+    return error_against_baseline(scored.withColumn("baseline", median))
+
+
 def ranking_and_calibration(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of ``predicted`` for a boolean ``actual``, and the bias of its mean."""
     # Scores are ranked to four places, so the ordered histogram has 10,001 rows at most.

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.columns import zero_if_null
 from farelane.functions.timestamps import HOUR, MINUTE, is_weekend
 from farelane.plans.learning.factors import Effect, FactorModel
 from farelane.plans.learning.features import with_time_of_day
-from farelane.plans.learning.ratings import error_against_baseline, report
+from farelane.plans.learning.ratings import error_against_baseline, error_against_median, report
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.scratch import materialize
 
@@ -37,6 +38,7 @@ FORECAST_DAYS = 7
 # A day's weight halves in this time. Six half-lives back, it has next to none and the calendar ends.
 HALF_LIFE_DAYS = 56
 _CALENDAR_DAYS = 6 * HALF_LIFE_DAYS
+_ROUTE_DAY = ["route_id_nk", "ride_date"]
 
 
 def predict_durations(warehouse: Warehouse, fact_ride: DataFrame, scored_from: date) -> DataFrame:
@@ -44,17 +46,33 @@ def predict_durations(warehouse: Warehouse, fact_ride: DataFrame, scored_from: d
 
     The baseline is to always predict the median duration of the earlier rides.
     """
-    rides = materialize(fact_ride.select("ride_id_nk", "route_id_nk", "start_ts", "ride_date", "ride_duration_sec"))
-    rides = with_time_of_day(rides, "start_ts").selectExpr("*", "1 AS exposure", "ride_duration_sec AS actual")
+    known = ("ride_id_nk", "route_id_nk", "start_ts", "ride_date")
+    rides = materialize(fact_ride.selectExpr(*known, "ride_duration_sec AS actual"))
+    rides = with_time_of_day(rides, "start_ts").withColumn("exposure", F.lit(1))
     is_scored, is_plausible = F.col("ride_date") >= scored_from, F.col("actual").between(*PLAUSIBLE_DURATION)
 
     training = rides.where(~is_scored & is_plausible)
     RIDE_DURATION.fit(warehouse, training.withColumnRenamed("actual", "target"))
     scored = RIDE_DURATION.predict(warehouse, rides.where(is_scored))
+    report(warehouse, RIDE_DURATION.name, error_against_median(scored.where(is_plausible), training))
+    return scored.selectExpr(
+        "ride_id_nk", "actual AS actual_duration_sec", "predicted AS predicted_duration_sec"
+    )
 
-    median = training.agg(F.percentile_approx("actual", 0.5)).scalar()
-    report(warehouse, RIDE_DURATION.name, error_against_baseline(scored.where(is_plausible).withColumn("baseline", median)))
-    return scored.selectExpr("ride_id_nk", "actual AS actual_duration_sec", "predicted AS predicted_duration_sec")
+
+def _route_calendar(daily: DataFrame, first_day: date) -> DataFrame:
+    """Every day of each route, from its first ride to the end of the forecast, with its ``actual`` rides."""
+    since = F.greatest(F.min("ride_date"), F.lit(first_day - timedelta(_CALENDAR_DAYS)))
+    until = F.lit(first_day + timedelta(FORECAST_DAYS - 1))
+    return (
+        daily.where(F.col("ride_date") < first_day)
+        .groupBy("route_id_nk")
+        .agg(F.sequence(since, until).alias("days"))
+        .select("route_id_nk", F.explode("days").alias("ride_date"))
+        .join(daily, _ROUTE_DAY, "left")
+        .selectExpr(*_ROUTE_DAY, "coalesce(rides, 0) AS actual", "dayofweek(ride_date) AS weekday")
+        .withColumn("is_weekend", is_weekend("ride_date"))
+    )
 
 
 def forecast_ridership(warehouse: Warehouse, fact_ride: DataFrame, first_day: date) -> DataFrame:
@@ -63,24 +81,20 @@ def forecast_ridership(warehouse: Warehouse, fact_ride: DataFrame, first_day: da
     A route's level counts recent days more, and days without rides as zero from its first ride on. The
     baseline is to repeat the week before.
     """
-    daily = materialize(fact_ride.groupBy("route_id_nk", "ride_date").agg(F.count("*").alias("rides")))
-    routes = daily.where(F.col("ride_date") < first_day).groupBy("route_id_nk").agg(F.min("ride_date").alias("since"))
-    since = F.greatest("since", F.lit(first_day - timedelta(_CALENDAR_DAYS)))
-    last_day = F.lit(first_day + timedelta(FORECAST_DAYS - 1))
-    days = (
-        routes.select("route_id_nk", F.explode(F.sequence(since, last_day)).alias("ride_date"))
-        .join(daily, ["route_id_nk", "ride_date"], "left")
-        .selectExpr("route_id_nk", "ride_date", "coalesce(rides, 0) AS actual", "dayofweek(ride_date) AS weekday")
-        .withColumn("is_weekend", is_weekend("ride_date"))
-    )
+    daily = materialize(fact_ride.groupBy(*_ROUTE_DAY).agg(F.count("*").alias("rides")))
+    days = _route_calendar(daily, first_day)
 
     weight = F.pow(0.5, F.datediff(F.lit(first_day), "ride_date") / HALF_LIFE_DAYS)
     past = days.where(F.col("ride_date") < first_day)
     RIDERSHIP.fit(warehouse, past.withColumns({"exposure": weight, "target": weight * F.col("actual")}))
 
     week_before = daily.selectExpr("route_id_nk", "date_add(ride_date, 7) AS ride_date", "rides AS baseline")
-    coming = days.where(F.col("ride_date") >= first_day).withColumn("exposure", F.lit(1))
-    scored = RIDERSHIP.predict(warehouse, coming.join(week_before, ["route_id_nk", "ride_date"], "left").fillna(0, ["baseline"]))
+    coming = (
+        days.where(F.col("ride_date") >= first_day)
+        .join(week_before, _ROUTE_DAY, "left")
+        .withColumns({"baseline": zero_if_null("baseline"), "exposure": F.lit(1)})
+    )
+    scored = RIDERSHIP.predict(warehouse, coming)
     report(warehouse, RIDERSHIP.name, error_against_baseline(scored, power=2))
     return scored.selectExpr(
         "route_id_nk",

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import ratio
@@ -51,14 +51,19 @@ def _centres(habits: DataFrame, segments: int) -> list[tuple[float, ...]]:
     return sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
 
 
+def _nearest(centres: list[tuple[float, ...]]) -> Column:
+    """The number of the centre that is closest to a rider's shares."""
+    distances = [sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre)) for centre in centres]
+    numbered = [F.struct(distance, F.lit(n).alias("segment")) for n, distance in enumerate(distances)]
+    return F.array_min(F.array(*numbered))["segment"]
+
+
 def segment_riders(warehouse: Warehouse, fact_ride: DataFrame, segments: int = 4) -> DataFrame:
     """Each regular rider's habits and nearest ``segment``. Stores each segment's centre and size."""
     habits = materialize(travel_habits(fact_ride))
-    distances = [
-        F.struct(sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre)), F.lit(number).alias("segment"))
-        for number, centre in enumerate(_centres(habits, segments))
-    ]
-    riders = habits.withColumn("segment", F.array_min(F.array(*distances))["segment"])
-    summary = riders.groupBy("segment").agg(F.count("*").alias("riders"), *(F.avg(s).alias(s) for s in SHARES))
+    riders = habits.withColumn("segment", _nearest(_centres(habits, segments)))
+    summary = riders.groupBy("segment").agg(
+        F.count("*").alias("riders"), *(F.avg(name).alias(name) for name in SHARES)
+    )
     warehouse.table(RIDER_SEGMENTS).replace(summary)
     return riders

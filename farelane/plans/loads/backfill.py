@@ -10,49 +10,53 @@ from farelane.functions.timestamps import run_instant
 from farelane.operators.joins import union_all
 from farelane.plans.dimensions.instants import append_instants, instants_in
 from farelane.plans.facts.movement import link_windows, movement_windows, store_movement
-from farelane.plans.facts.payments import link_payments, store_payments
-from farelane.plans.facts.rides import link_rides, store_rides
+from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
+from farelane.plans.loads.events import with_service_date
 from farelane.plans.star import Star
-from farelane.plans.warehouse import FACT_PAYMENT, FACT_RIDE, FACT_VEHICLE_MOVEMENT, Warehouse
+from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, FACTS, POSITION_EVENTS, Warehouse
 from farelane.session import concurrently
 from farelane.sources.raw import RawData
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.tables import TableSpec
 
-_TIME_COLUMNS = {
-    FACT_RIDE: ("start_time", "end_time"),
-    FACT_PAYMENT: ("created_at",),
-    FACT_VEHICLE_MOVEMENT: ("window_start",),
-}
-_STORE = {FACT_RIDE: store_rides, FACT_PAYMENT: store_payments, FACT_VEHICLE_MOVEMENT: store_movement}
-
-
-def _link(star: Star, warehouse: Warehouse, fact: TableSpec) -> DataFrame:
-    users, routes, vehicles = warehouse.ride_dimensions()
-    if fact == FACT_RIDE:
-        return materialize(link_rides(star.stg_rides, users, routes, vehicles))
-    if fact == FACT_PAYMENT:
-        return materialize(link_payments(star.stg_payments, users))
-    return materialize(link_windows(movement_windows(star.stg_positions), vehicles, routes))
-
 
 def backfill(
     raw: RawData,
     warehouse: Warehouse,
     run_ts: datetime | str | None = None,
-    facts: Collection[TableSpec] = tuple(_STORE),
+    tables: Collection[TableSpec] = (*FACTS, POSITION_EVENTS),
 ) -> None:
-    """Replace the dimensions and the given facts, by default all three, with their quarantines."""
+    """Replace the dimensions and the given tables: facts with their quarantines, and position events.
+
+    The events are needed only if further ones are to be merged into the movement fact later.
+    """
     star, spark, run_ts = Star(raw), raw.spark, run_instant(run_ts)
+
+    def link_records(fact: TransactionFact) -> tuple[DataFrame, partial]:
+        linked = materialize(fact.link(fact.stage(raw[fact.source]), warehouse))
+        return instants_in(linked, *fact.times), partial(fact.store, warehouse, linked, run_ts)
+
+    def link_movement() -> tuple[DataFrame, partial]:
+        events = star.stg_positions
+        if POSITION_EVENTS in tables:
+            warehouse.position_events.replace(with_service_date(events))
+            events = warehouse.position_events.read()
+        _, routes, vehicles = warehouse.ride_dimensions()
+        linked = materialize(link_windows(movement_windows(events), vehicles, routes))
+        return instants_in(linked, "window_start"), partial(store_movement, warehouse, linked, run_ts)
+
+    links = [partial(link_records, fact) for fact in (RIDE_FACT, PAYMENT_FACT) if fact.table in tables]
+    if FACT_VEHICLE_MOVEMENT in tables:
+        links.append(link_movement)
+
     with scratch_scope(spark):
         concurrently(
             spark,
+            lambda: warehouse.dim_route.replace(star.dim_route),
             lambda: warehouse.dim_user.replace(star.dim_user),
             lambda: warehouse.dim_vehicle.replace(star.dim_vehicle),
-            lambda: warehouse.dim_route.replace(star.dim_route),
         )
-        linked = dict(zip(facts, concurrently(spark, *(partial(_link, star, warehouse, f) for f in facts))))
-        instants = [instants_in(rows, *_TIME_COLUMNS[fact]) for fact, rows in linked.items()]
+        prepared = concurrently(spark, *links)
         signups = instants_in(warehouse.dim_user.read(), "created_at")
-        append_instants(warehouse.dim_datetime, union_all(signups, *instants))
-        concurrently(spark, *(partial(_STORE[fact], warehouse, rows, run_ts) for fact, rows in linked.items()))
+        append_instants(warehouse.dim_datetime, union_all(signups, *(instants for instants, _ in prepared)))
+        concurrently(spark, *(store for _, store in prepared))

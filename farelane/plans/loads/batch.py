@@ -6,6 +6,7 @@ readable tables, and is finished by starting it again.
 """
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -75,13 +76,15 @@ def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> Lin
 
 def load_facts(warehouse: Warehouse, linked: LinkedRows, run_ts: datetime) -> None:
     """Replace both facts and the quarantine."""
-    waiting = quarantined_rides(linked.rides).unionByName(quarantined_payments(linked.payments))
+    loaded = {
+        tables.FACT_RIDE: ride_fact(linked.rides),
+        tables.FACT_PAYMENT: payment_fact(linked.payments),
+        tables.FACT_QUARANTINE: quarantined_rides(linked.rides).union(quarantined_payments(linked.payments)),
+    }
     concurrently(
         warehouse.spark,
-        lambda: warehouse.replace_checked(tables.FACT_RIDE, stamped(ride_fact(linked.rides), run_ts)),
-        lambda: warehouse.replace_checked(tables.FACT_PAYMENT, stamped(payment_fact(linked.payments), run_ts)),
-        lambda: warehouse.replace_checked(tables.FACT_QUARANTINE, stamped(waiting, run_ts)),
-        lambda: warehouse.validate([tables.DIM_DATETIME]),
+        *(partial(warehouse.replace_checked, spec, stamped(rows, run_ts)) for spec, rows in loaded.items()),
+        partial(warehouse.validate, [tables.DIM_DATETIME]),
     )
 
 
@@ -113,10 +116,11 @@ def daily_fact_summary(warehouse: Warehouse) -> DataFrame:
     rides = warehouse.fact_ride.read().selectExpr(
         "'fact_ride' AS fact_name", "user_sk", "route_sk", "start_time_sk AS time_sk", "fare_amount AS amount"
     )
-    facts = union_all(
-        lookup(rides, warehouse.dim_route.read().select("route_sk", "is_current"), ["route_sk"], "inner"),
-        warehouse.fact_payment.read().selectExpr("'fact_payment' AS fact_name", "user_sk", "time_sk", "amount"),
+    rides = lookup(rides, warehouse.dim_route.read().select("route_sk", "is_current"), ["route_sk"], "inner")
+    payments = warehouse.fact_payment.read().selectExpr(
+        "'fact_payment' AS fact_name", "user_sk", "time_sk", "amount"
     )
+    facts = union_all(rides, payments)
     facts = lookup(facts, warehouse.dim_datetime.read().select("time_sk", "date"), ["time_sk"], "inner")
     facts = lookup(facts, warehouse.dim_user.read().select("user_sk", "user_id_nk"), ["user_sk"], "inner")
     return facts.groupBy("fact_name", F.col("date").alias("fact_date")).agg(

@@ -5,12 +5,14 @@ exactly, a maximum cannot be taken back, and recomputing can be repeated after a
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import day_of
+from farelane.operators.days import distinct_days
 from farelane.operators.joins import matching, not_matching
 from farelane.operators.survivors import nulls_last
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
@@ -18,56 +20,58 @@ from farelane.sources.scratch import materialize
 from farelane.sources.tables import StoredTable
 
 
+def with_service_date(events: DataFrame) -> DataFrame:
+    """Add the day by which stored events are partitioned."""
+    return events.withColumn("service_date", day_of("event_time"))
+
+
+@dataclass(frozen=True)
 class EventMerge:
-    """What a set of distinct events changes in a stored event table. Only ``commit`` writes to it.
+    """What some distinct events change in a stored event table. Only ``commit`` writes to it.
 
-    Commit last, after everything that is derived from the merge. A job that stops earlier then finds
-    the same changes again when it is repeated.
+    ``added`` events start to count, ``displaced`` stored copies stop, and both lie on ``days``. Commit
+    last, after everything that is derived from the merge. A job that stops earlier then finds the same
+    changes again when it is repeated.
     """
 
-    def __init__(
-        self,
-        table: StoredTable,
-        events: DataFrame,
-        search_days: Collection[date] | None = None,
-        earliest_wins: bool = False,
-    ):
-        """Look for the events' ids among the stored ones, on ``search_days`` or else everywhere.
+    table: StoredTable
+    added: DataFrame
+    days: set[date]
+    displaced: DataFrame | None = None
 
-        A stored event stands, unless ``earliest_wins`` and the new copy was received before it.
-        """
-        self._table = table
-        # Cutting the stored side down first lets a small set of events be the side that is broadcast.
-        known = matching(table.read(search_days), events, ["event_id"])
-        paired = events.withColumn("service_date", day_of("event_time")).join(
-            known.select("event_id", F.struct("*").alias("stored")), "event_id", "left"
-        )
-        wins = F.isnull("stored")
-        if earliest_wins:
-            wins |= F.struct(*nulls_last(EVENT_PRECEDENCE)) < F.struct(*nulls_last(EVENT_PRECEDENCE, "stored"))
-        self._winners = materialize(paired.where(wins))
+    @classmethod
+    def of_unseen(cls, table: StoredTable, events: DataFrame) -> "EventMerge":
+        """Add the events whose id isn't stored on any day. Of the stored ones only the ids are read."""
+        # Cutting the stored ids down first lets a small set of events be the side that is broadcast.
+        known = table.read().select("event_id").join(events, "event_id", "left_semi")
+        added = materialize(with_service_date(events.join(known, "event_id", "left_anti")))
+        return cls(table, added, distinct_days(added, "service_date"))
 
-        new_days, old_days = self._winners.agg(
-            F.collect_set("service_date"), F.collect_set("stored.service_date")
-        ).first()
-        self._displaces = bool(old_days)
-        self.days: set[date] = {*new_days, *old_days}
-
-    @property
-    def added(self) -> DataFrame:
-        """The events that start to count."""
-        return self._winners.drop("stored")
+    @classmethod
+    def of_earliest(cls, table: StoredTable, events: DataFrame, days: set[date]) -> "EventMerge":
+        """Add unseen events, and copies received before the stored one. All copies must lie on ``days``."""
+        events = with_service_date(events)
+        if not table.exists():
+            return cls(table, events, days)
+        known = matching(table.read(days), events, ["event_id"]).selectExpr("event_id", "struct(*) AS stored")
+        precedes = F.struct(*nulls_last(EVENT_PRECEDENCE)) < F.struct(*nulls_last(EVENT_PRECEDENCE, "stored"))
+        winners = materialize(events.join(known, "event_id", "left").where(F.isnull("stored") | precedes))
+        new, old = winners.selectExpr("collect_set(service_date)", "collect_set(stored.service_date)").first()
+        displaced = winners.where("stored IS NOT NULL").select("stored.*") if old else None
+        return cls(table, winners.drop("stored"), {*new, *old}, displaced)
 
     @property
-    def displaced(self) -> DataFrame:
-        """The stored copies that stop counting."""
-        return self._winners.where(F.isnotnull("stored") & F.lit(self._displaces)).select("stored.*")
+    def changed(self) -> DataFrame:
+        """The events whose windows must be recomputed."""
+        return self.added if self.displaced is None else self.added.unionByName(self.displaced)
 
     def unchanged_on(self, days: Collection[date]) -> DataFrame:
         """The stored events of these days that go on counting."""
-        return not_matching(self._table.read(days), self.displaced, ["event_id"])
+        stored = self.table.read(days)
+        return stored if self.displaced is None else not_matching(stored, self.displaced, ["event_id"])
 
     def commit(self) -> None:
-        self._table.append(self._winners.where("stored IS NULL"))
-        if self._displaces:
-            self._table.log_changes(self._winners.where("stored IS NOT NULL"))
+        if self.displaced is None:
+            self.table.append(self.added)
+        else:
+            self.table.log_changes(self.added, outdated=self.displaced)

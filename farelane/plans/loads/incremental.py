@@ -1,10 +1,12 @@
-"""Keeping the stored ride fact current without reloading it.
+"""Keeping the stored ride and payment facts current without reloading them.
 
-Only three kinds of rides are linked again: delivered ones, quarantined ones, and stored ones whose
+Only three kinds of rows are linked again: delivered ones, quarantined ones, and stored rides whose
 dimensions have changed under them. Only the days on which a row really differs are rewritten.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,38 +14,67 @@ from pyspark.sql import functions as F
 from farelane.functions.timestamps import instant, run_instant, valid_at
 from farelane.operators.changes import compare_states
 from farelane.operators.constraints import dangling_keys, enforce
+from farelane.operators.days import distinct_days
 from farelane.operators.joins import lookup, matching, union_all
 from farelane.plans.dimensions.entities import upsert_dimension
 from farelane.plans.dimensions.instants import append_instants, instants_in
 from farelane.plans.dimensions.routes import merge_snapshots, refit_routes
 from farelane.plans.facts.quarantine import stamped
-from farelane.plans.facts.rides import link_rides, quarantined_rides, ride_fact, staged_form
+from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
+from farelane.plans.loads.movement import relink_windows
 from farelane.plans.quality.history import audit_versions
-from farelane.plans.staging.cleaning import stage_rides
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_RIDE, Warehouse
 from farelane.session import concurrently
-from farelane.sources.raw import ROUTES, RawData
-from farelane.sources.scratch import materialize
+from farelane.sources.raw import PAYMENTS, RIDES, ROUTES, RawData
+from farelane.sources.schemas import no_rows
+from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.tables import StoredTable
 
-# A change in any of these is a change to the ride that analysts can see.
-_REPORTED = (
-    "user_id_nk",
-    "route_id_nk",
-    "route_valid_from",
-    "vehicle_id_nk",
-    "start_ts",
-    "end_ts",
-    "fare_amount",
-)
 
+class FactChanges(NamedTuple):
+    """What a merge did: the fact rows that differ as ``old`` and ``new``, and the quarantine before it."""
+
+    key: str
+    differences: DataFrame
+    quarantine: DataFrame
+
+    def report(self, columns: Sequence[str]) -> DataFrame:
+        """The rows that changed in these columns, with their new values, or their last if deleted."""
+        waiting = self.quarantine.selectExpr(f"natural_key AS {self.key}", "reason")
+        return (
+            self.differences.where(" OR ".join(f"NOT old.{name} <=> new.{name}" for name in columns))
+            .join(waiting, self.key, "left")
+            .selectExpr(
+                self.key,
+                "merge_action",
+                "reason IS NOT NULL AS was_quarantined",
+                *(f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in columns),
+            )
+        )
+
+
+def _stored_rows(table: StoredTable, ids: DataFrame, also: DataFrame | None) -> DataFrame:
+    """The stored rows with these ids, and those that ``also`` addresses.
+
+    A correction doesn't say on which day its row lies. So that is looked up first, in the ids alone,
+    and whole rows are read from just those days.
+    """
+    if not table.exists():
+        return table.read()
+    spec = table.spec
+    found = matching(table.read().select(*spec.address), ids, spec.key)
+    found = materialize(found if also is None else found.unionByName(also))
+    return materialize(matching(table.read(distinct_days(found, spec.partition_by)), found, spec.key))
 
-def _apply_differences(table: StoredTable, before: DataFrame, after: DataFrame, run_ts: datetime) -> DataFrame:
+
+def _apply(table: StoredTable, before: DataFrame, after: DataFrame, run_ts: datetime) -> DataFrame:
     """Turn the stored rows ``before`` into ``after``, touching only those that differ; returns these."""
     key = table.spec.key
     compared = [name for name in after.columns if name not in key]
-    differences = materialize(compare_states(before, after, key, compared).where("merge_action != 'kept'"))
+    differences = compare_states(before, after, key, compared).where("merge_action != 'kept'")
+    if table.exists():
+        differences = materialize(differences)
     table.merge(
         stamped(differences.where("new IS NOT NULL").select(*key, "new.*"), run_ts),
         outdated=differences.where("old IS NOT NULL").select(*key, "old.*"),
@@ -51,76 +82,79 @@ def _apply_differences(table: StoredTable, before: DataFrame, after: DataFrame,
     return differences
 
 
-def _stale_rides(fact_ride: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
-    """Ids of stored rides whose route version no longer covers them, or whose vehicle is known now."""
-    versions = dim_route.select("route_sk", "valid_from", "valid_to")
-    moved = lookup(fact_ride, versions, ["route_sk"], "left_anti", valid_at("as_staged.start_time"))
-    unlinked = fact_ride.where("vehicle_sk IS NULL AND as_staged.vehicle_id IS NOT NULL").selectExpr(
-        "ride_id_nk", "as_staged.vehicle_id AS vehicle_id_nk"
-    )
-    return union_all(moved, matching(unlinked, dim_vehicle, ["vehicle_id_nk"])).select("ride_id_nk")
+def _upsert(
+    warehouse: Warehouse,
+    fact: TransactionFact,
+    raw: DataFrame,
+    run_ts: datetime,
+    stale: DataFrame | None = None,
+) -> FactChanges:
+    """Merge raw rows into a stored fact, and settle its quarantined and ``stale`` rows as well.
 
+    A stored row competes with its correction by the rules of staging, so deliveries may come in any
+    order and any number of times.
+    """
+    table, (key,) = warehouse.table(fact.table), fact.table.key
+    waiting = warehouse.fact_quarantine.read([fact.table.name])
+    held = waiting.select(f"{fact.record}.*")
+    ids = raw.select(*fact.source.key).union(held.select(*fact.source.key)).distinct()
+    before = _stored_rows(table, ids.toDF(key), stale)
+    linked = materialize(fact.link(fact.stage(raw, held.unionByName(fact.unlink(before))), warehouse))
 
-def upsert_rides(warehouse: Warehouse, delivered: DataFrame | None, run_ts: datetime) -> DataFrame:
-    """Merge staged rides into the stored fact, and settle quarantined and stale rides as well.
+    append_instants(warehouse.dim_datetime, instants_in(linked, *fact.times))
+    # The fact goes first: if the job stops in between, a released row is still there to be retried.
+    differences = _apply(table, before, fact.fact_rows(linked), run_ts)
+    _apply(warehouse.fact_quarantine, waiting, fact.quarantine_rows(linked), run_ts)
+    return FactChanges(key, differences, waiting)
+
+
+def _stale_rides(warehouse: Warehouse) -> DataFrame:
+    """Stored rides whose route version no longer covers them, or whose vehicle is known by now."""
+    rides = warehouse.fact_ride.read().select(*FACT_RIDE.address, "route_sk", "vehicle_sk", "as_staged.*")
+    versions = warehouse.dim_route.read().select("route_sk", "valid_from", "valid_to")
+    vehicles = warehouse.dim_vehicle.read().selectExpr("vehicle_id_nk AS vehicle_id")
+    return union_all(
+        lookup(rides, versions, ["route_sk"], "left_anti", valid_at("start_time")),
+        matching(rides.where("vehicle_sk IS NULL AND vehicle_id IS NOT NULL"), vehicles, ["vehicle_id"]),
+    ).select(*FACT_RIDE.address)
 
-    A stored ride competes with its correction by the rules of staging, so deliveries may come in any
-    order and any number of times. Returns the rides that were inserted, updated or deleted.
-    """
-    fact = warehouse.fact_ride.read()
-    waiting = warehouse.fact_quarantine.read([FACT_RIDE.name])
-    users, routes, vehicles = warehouse.ride_dimensions()
-
-    incoming = waiting.select("ride.*")
-    if delivered is not None:
-        incoming = incoming.unionByName(delivered)
-    affected = _stale_rides(fact, routes, vehicles).union(incoming.select("ride_id"))
-    before = materialize(matching(fact, affected, ["ride_id_nk"]))
-    linked = materialize(link_rides(stage_rides(incoming.unionByName(staged_form(before))), users, routes, vehicles))
-
-    append_instants(warehouse.dim_datetime, instants_in(linked, "start_time", "end_time"))
-    # The fact goes first: if the job stops in between, a released ride is still there to be retried.
-    differences = _apply_differences(warehouse.fact_ride, before, ride_fact(linked), run_ts)
-    _apply_differences(warehouse.fact_quarantine, waiting, quarantined_rides(linked), run_ts)
-
-    visible = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in _REPORTED)
-    quarantined = waiting.selectExpr("natural_key AS ride_id_nk", "reason")
-    return (
-        differences.where(visible)
-        .join(quarantined, "ride_id_nk", "left")
-        .selectExpr(
-            "ride_id_nk",
-            "merge_action",
-            "reason IS NOT NULL AS was_quarantined",
-            *(f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in _REPORTED),
-        )
-    )
+
+def upsert_rides(warehouse: Warehouse, raw: DataFrame, run_ts: datetime | str | None = None) -> FactChanges:
+    """Merge new, late and corrected raw rides into the stored fact, and retry the quarantined ones."""
+    return _upsert(warehouse, RIDE_FACT, raw, run_instant(run_ts), _stale_rides(warehouse))
+
+
+def upsert_payments(
+    warehouse: Warehouse, raw: DataFrame, run_ts: datetime | str | None = None
+) -> FactChanges:
+    """Merge new, late and settled raw payments into the stored fact, and retry the quarantined ones."""
+    return _upsert(warehouse, PAYMENT_FACT, raw, run_instant(run_ts))
 
 
 def update_dimensions(delivery: RawData, warehouse: Warehouse) -> None:
     """Merge a delivery's users, vehicles and route snapshots into the stored dimensions."""
     star = Star(delivery)
 
-    def update_users() -> None:
-        upsert_dimension(warehouse.dim_user, star.dim_user)
-        append_instants(warehouse.dim_datetime, instants_in(star.stg_users, "created_at"))
-
     def update_routes() -> None:
         if latest := delivery.last_arrival(ROUTES):
             merge_snapshots(warehouse, star.stg_routes, latest)
 
     concurrently(
         warehouse.spark,
-        update_users,
         update_routes,
+        lambda: upsert_dimension(warehouse.dim_user, star.dim_user),
         lambda: upsert_dimension(warehouse.dim_vehicle, star.dim_vehicle),
+        lambda: append_instants(warehouse.dim_datetime, instants_in(star.stg_users, "created_at")),
     )
 
 
-def merge_delivery(delivery: RawData, warehouse: Warehouse, run_ts: datetime | str | None = None) -> DataFrame:
-    """Merge newly arrived raw rows: dimensions first, then rides. Returns the changed rides."""
-    update_dimensions(delivery, warehouse)
-    return upsert_rides(warehouse, Star(delivery).stg_rides, run_instant(run_ts))
+def merge_delivery(delivery: RawData, warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
+    """The nightly job: merge the newly arrived raw rows, dimensions first, then rides and payments."""
+    run_ts = run_instant(run_ts)
+    with scratch_scope(warehouse.spark):
+        update_dimensions(delivery, warehouse)
+        upsert_rides(warehouse, delivery[RIDES], run_ts)
+        upsert_payments(warehouse, delivery[PAYMENTS], run_ts)
 
 
 def fit_late_snapshot(
@@ -137,7 +171,8 @@ def fit_late_snapshot(
         refit_routes(before, stg_routes, late),
         audit=lambda rows: enforce({"dim_route versions": audit_versions(rows).where("NOT is_sound")}),
     )
-    upsert_rides(warehouse, None, run_instant(run_ts))
+    upsert_rides(warehouse, no_rows(warehouse.spark, RIDES.schema), run_ts)
+    relink_windows(warehouse, run_ts)
     fact, after = warehouse.fact_ride.read(), warehouse.dim_route.read()
     enforce({"fact_ride foreign key to dim_route": dangling_keys(fact, ["route_sk"], after, "route_sk")})
 

@@ -1,10 +1,12 @@
 """The movement job: position messages in, the five-minute movement fact brought up to date."""
 
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from farelane.functions.timestamps import run_instant
+from farelane.functions.timestamps import day_of, run_instant
+from farelane.operators.days import distinct_days
 from farelane.operators.joins import matching
 from farelane.plans.dimensions.instants import append_instants, instants_in
 from farelane.plans.facts.movement import (
@@ -42,49 +44,84 @@ def _link(warehouse: Warehouse, windows: DataFrame) -> DataFrame:
     return link_windows(windows, warehouse.dim_vehicle.read(), warehouse.dim_route.read())
 
 
-def _upsert_windows(
-    warehouse: Warehouse, linked: DataFrame, touched: DataFrame, stored: DataFrame, run_ts: datetime
-) -> None:
-    """Make ``linked`` the new state of the ``touched`` windows, in the fact and in its quarantine."""
-    fact, quarantine = warehouse.fact_vehicle_movement, warehouse.movement_quarantine
-    rows = movement_fact(linked)
-    before = matching(stored, touched.withColumnRenamed("vehicle_id", "vehicle_id_nk"), fact.spec.key)
-    append_instants(warehouse.dim_datetime, instants_in(rows, "window_start"))
-    fact.log_changes(stamped(with_ids(rows, before, fact.state().version), run_ts), deleted=before)
-    quarantine.log_changes(
-        stamped(quarantined_windows(linked), run_ts), deleted=matching(quarantine.read(), touched, WINDOW_KEY)
-    )
+class _WindowUpdate(NamedTuple):
+    """``linked`` is the new state of the ``touched`` windows, which all lie on ``days``."""
+
+    warehouse: Warehouse
+    linked: DataFrame
+    touched: DataFrame
+    days: set[date]
+    run_ts: datetime
+
+    def write_instants(self) -> None:
+        append_instants(self.warehouse.dim_datetime, instants_in(self.linked, "window_start"))
+
+    def write_fact(self) -> None:
+        fact = self.warehouse.fact_vehicle_movement
+        touched = self.touched.withColumnRenamed("vehicle_id", "vehicle_id_nk")
+        before = matching(fact.read(self.days), touched, fact.spec.key)
+        rows = with_ids(movement_fact(self.linked), before, fact.state().version)
+        fact.log_changes(stamped(rows, self.run_ts), outdated=before)
+
+    def write_quarantine(self) -> None:
+        quarantine = self.warehouse.movement_quarantine
+        before = matching(quarantine.read(self.days), self.touched, WINDOW_KEY)
+        quarantine.log_changes(stamped(quarantined_windows(self.linked), self.run_ts), outdated=before)
 
 
 def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime) -> None:
     """Recompute the windows that a merge touches, reading only their days, and then commit it."""
+    if not merge.table.exists():
+        if warehouse.fact_vehicle_movement.exists():
+            raise ValueError("the movement fact was stored without its events; backfill it before merging")
+        merge.table.create()
     if not merge.days:
         return
-    touched = with_window(merge.added.unionByName(merge.displaced)).select(*WINDOW_KEY).distinct()
+    touched = with_window(merge.changed).select(*WINDOW_KEY).distinct()
     neighbours = matching(with_window(merge.unchanged_on(merge.days)), touched, WINDOW_KEY)
     windows = movement_windows(merge.added.unionByName(neighbours.drop("window_start")))
-    stored = warehouse.fact_vehicle_movement.read(merge.days)
-    _upsert_windows(warehouse, materialize(_link(warehouse, windows)), touched, stored, run_ts)
+    update = _WindowUpdate(warehouse, materialize(_link(warehouse, windows)), touched, merge.days, run_ts)
+    concurrently(warehouse.spark, update.write_instants, update.write_quarantine)
+    update.write_fact()
     merge.commit()
 
 
-def release_windows(warehouse: Warehouse, run_ts: datetime) -> None:
+def _moving(warehouse: Warehouse, linked: DataFrame, run_ts: datetime | str | None) -> _WindowUpdate | None:
+    linked = materialize(linked)
+    days = distinct_days(linked, day_of("window_start"))
+    return _WindowUpdate(warehouse, linked, linked, days, run_instant(run_ts)) if days else None
+
+
+def release_windows(warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
     """Move quarantined windows into the fact if their vehicle and route have arrived since."""
     if not warehouse.movement_quarantine.exists():
         return
     waiting = warehouse.movement_quarantine.read().select(*WINDOW_KEY, *MEASURES)
-    released = materialize(resolved(_link(warehouse, waiting), "vehicle", "route"))
-    if not released.isEmpty():
-        _upsert_windows(warehouse, released, released, warehouse.fact_vehicle_movement.read(), run_ts)
+    if update := _moving(warehouse, resolved(_link(warehouse, waiting), "vehicle", "route"), run_ts):
+        # A window enters its new table before it leaves the old one, so no failure can lose it.
+        update.write_fact()
+        update.write_quarantine()
+
+
+def relink_windows(warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
+    """Give stored windows to the route version that owns their number, after the route history changed."""
+    if warehouse.fact_vehicle_movement.exists():
+        stored = warehouse.fact_vehicle_movement.read().selectExpr(
+            "vehicle_id_nk AS vehicle_id", "route_number", "window_start", *MEASURES, "route_sk AS stored_sk"
+        )
+        if update := _moving(warehouse, _link(warehouse, stored).where("NOT route_sk <=> stored_sk"), run_ts):
+            update.write_quarantine()
+            update.write_fact()
+    release_windows(warehouse, run_ts)
 
 
 def load_events(warehouse: Warehouse, events: DataFrame, run_ts: datetime | str | None = None) -> None:
     """Merge staged events, however old, into the fact. Those that are already stored are ignored."""
-    run_ts = run_instant(run_ts)
-    with scratch_scope(warehouse.spark):
+    spark, run_ts = warehouse.spark, run_instant(run_ts)
+    with scratch_scope(spark):
         release_windows(warehouse, run_ts)
-        apply_events(warehouse, EventMerge(warehouse.position_events, events), run_ts)
-        concurrently(warehouse.spark, warehouse.fact_vehicle_movement.settle, warehouse.movement_quarantine.settle)
+        apply_events(warehouse, EventMerge.of_unseen(warehouse.position_events, events), run_ts)
+        concurrently(spark, warehouse.fact_vehicle_movement.compact, warehouse.movement_quarantine.compact)
 
 
 def load_movement(source: MessageSource, warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:

@@ -14,16 +14,22 @@ from farelane.functions.timestamps import instant, run_instant
 from farelane.plans.defaults import CUTOFF
 from farelane.plans.facts.movement import NATURAL_COLUMNS
 from farelane.plans.facts.quarantine import stamped
+from farelane.plans.facts.rides import link_rides, ride_fact
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.loads.batch import daily_fact_summary, load_dimensions, load_warehouse
 from farelane.plans.loads.export import export_tables, served_route_totals
-from farelane.plans.loads.incremental import fit_late_snapshot, merge_delivery
+from farelane.plans.loads.incremental import (
+    fit_late_snapshot,
+    update_dimensions,
+    upsert_payments,
+    upsert_rides,
+)
 from farelane.plans.loads.movement import load_events, load_fleet_dimensions, load_movement
 from farelane.plans.star import Star
-from farelane.plans.warehouse import Warehouse
+from farelane.plans.warehouse import FACT_PAYMENT, FACT_RIDE, Warehouse
 from farelane.sources.database import Database, private_database
 from farelane.sources.lake import Lake
-from farelane.sources.raw import MESSAGES, RIDES, ROUTES, VEHICLES, RawData
+from farelane.sources.raw import MESSAGES, PAYMENTS, RIDES, ROUTES, VEHICLES, RawData
 from farelane.sources.scratch import materialize, scratch_folder
 from farelane.sources.topic import MessageFolder
 
@@ -64,8 +70,23 @@ def fact_ride_upsert(
 ) -> DataFrame:
     """Store the ride fact as of ``cutoff``, merge in everything later, and list the changed rides."""
     raw, warehouse = RawData.from_folder(spark, source), Warehouse(spark, target)
-    backfill(raw.arrived_until(cutoff), warehouse, cutoff, facts=[warehouse.fact_ride.spec])
-    return merge_delivery(raw.arrived_after(cutoff), warehouse)
+    backfill(raw.arrived_until(cutoff), warehouse, cutoff, [FACT_RIDE])
+    delivery = raw.arrived_after(cutoff)
+    update_dimensions(delivery, warehouse)
+    links = ("user_id_nk", "route_id_nk", "route_valid_from", "vehicle_id_nk")
+    return upsert_rides(warehouse, delivery[RIDES]).report([*links, "start_ts", "end_ts", "fare_amount"])
+
+
+def fact_payment_upsert(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Store the payment fact as of ``cutoff``, merge in everything later, and list the changed payments."""
+    raw, warehouse = RawData.from_folder(spark, source).without(ROUTES, VEHICLES), Warehouse(spark, target)
+    backfill(raw.arrived_until(cutoff), warehouse, cutoff, [FACT_PAYMENT])
+    delivery = raw.arrived_after(cutoff)
+    update_dimensions(delivery, warehouse)
+    changes = upsert_payments(warehouse, delivery[PAYMENTS])
+    return changes.report(["user_id_nk", "ride_id_nk", "created_ts", "amount", "payment_method", "status"])
 
 
 def scd2_late_snapshot(
@@ -74,7 +95,7 @@ def scd2_late_snapshot(
     """Load without one route snapshot, fit it in afterwards, and list the rides that it moves."""
     raw, warehouse = RawData.from_folder(spark, source).without(VEHICLES), Warehouse(spark, target)
     punctual = raw.replacing(ROUTES, raw[ROUTES].where(F.col("snapshot_ts") != instant(snapshot_ts)))
-    backfill(punctual, warehouse, facts=[warehouse.fact_ride.spec])
+    backfill(punctual, warehouse, tables=[FACT_RIDE])
     return fit_late_snapshot(warehouse, Star(raw).stg_routes, snapshot_ts)
 
 
@@ -132,9 +153,11 @@ def warehouse_database_roundtrip(
     Without a database, given here or in the environment, one inside this process is used.
     """
     star = Star.from_folder(spark, source)
-    rides = materialize(stamped(star.fact_ride.drop("as_staged"), run_instant()))
+    routes = materialize(star.dim_route)
+    linked = link_rides(star.stg_rides, star.dim_user, routes, star.dim_vehicle)
+    rides = materialize(stamped(ride_fact(linked).drop("as_staged"), run_instant()))
     first, last = rides.agg(F.min("start_time_sk"), F.max("start_time_sk")).first()
     database = database or Database.from_environment(spark)
     with nullcontext(database) if database else private_database(spark) as served:
-        export_tables(served, {"dim_route": star.dim_route, "fact_ride": rides})
+        export_tables(served, {"dim_route": routes, "fact_ride": rides})
         return materialize(served_route_totals(served, (first or 0, last or 0)))

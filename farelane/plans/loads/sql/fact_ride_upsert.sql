@@ -10,7 +10,8 @@ changes AS (
     SELECT *, 'deleted' FROM old WHERE ride_id_nk NOT IN (SELECT ride_id_nk FROM new)
 )
 SELECT
-    *,
+    ride_id_nk, merge_action,
     ride_id_nk IN (SELECT natural_key FROM fact_quarantine__until_cutoff WHERE fact_name = 'fact_ride')
-        AS was_quarantined
+        AS was_quarantined,
+    * EXCLUDE (ride_id_nk, merge_action)
 FROM changes

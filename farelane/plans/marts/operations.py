@@ -44,7 +44,9 @@ def vehicle_load(fact_movement: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
     )
 
 
-def delay_speed_correlation(fact_ride: DataFrame, fact_movement: DataFrame, dim_route: DataFrame) -> DataFrame:
+def delay_speed_correlation(
+    fact_ride: DataFrame, fact_movement: DataFrame, dim_route: DataFrame
+) -> DataFrame:
     """How ride delays go with vehicle speed over a route's hours of the day, by kind of vehicle.
 
     There is no timetable, so a ride's delay is its duration less the median duration of its route.

@@ -64,6 +64,32 @@ def reconcile_payments(fact_ride: DataFrame, fact_payment: DataFrame) -> DataFra
     )
 
 
+def retry_recovery(fact_payment: DataFrame) -> DataFrame:
+    """Of the rides whose first payment was declined, how many were paid after all, by the declined method.
+
+    The declined amount of the others is lost revenue. Payments that haven't settled are disregarded.
+    """
+    attempt = F.struct("created_ts", "payment_id_nk", "status", "payment_method", "amount")
+    rides = (
+        fact_payment.where(F.isnotnull("ride_id_nk") & (succeeded() | failed()))
+        .groupBy("ride_id_nk")
+        .agg(F.min(attempt).alias("first"), F.min(F.when(succeeded(), attempt)).alias("paid"))
+        .select("first.*", "paid")
+    )
+    switched = F.expr("paid IS NOT NULL AND NOT paid.payment_method <=> payment_method")
+    return (
+        rides.where(failed())
+        .groupBy("payment_method")
+        .agg(
+            F.count("*").alias("declined_rides"),
+            F.count("paid").alias("recovered_rides"),
+            F.count_if(switched).alias("switched_method_rides"),
+            F.avg(F.expr("bigint(paid.created_ts - created_ts)")).alias("avg_recovery_sec"),
+            money_total(F.when(F.isnull("paid"), F.col("amount"))).alias("lost_amount"),
+        )
+    )
+
+
 def user_activity(dim_user: DataFrame, fact_ride: DataFrame, fact_payment: DataFrame) -> DataFrame:
     """One profile per user, inactive ones included: rides, favourite route, fares and payments."""
     per_route = fact_ride.groupBy("user_id_nk", "route_id_nk").agg(

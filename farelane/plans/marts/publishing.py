@@ -123,8 +123,9 @@ def publish_mart(mart: Mart, stored: dict[TableSpec, DataFrame], location: str)
     fact, *dimensions = (stored[spec] for spec in mart.inputs)
 
     def audit(written: DataFrame) -> None:
-        found, expected = _totals(mart, written).first().control_total, fact.selectExpr(mart.expected).first()[0]
-        if found != (expected or 0):
+        in_fact = fact.selectExpr(f"coalesce({mart.expected}, 0)").scalar()
+        found, expected = _totals(mart, written).select("control_total", in_fact).first()
+        if found != expected:
             raise IntegrityError(f"{mart.table.name} counts {found} {mart.control}, its fact {expected}")
 
     table = StoredTable(fact.sparkSession, location, mart.table)

@@ -1,4 +1,7 @@
-"""Reports straight from a folder of raw tables. Those with a ``target`` store their tables there."""
+"""Reports on a stored warehouse or a folder of raw tables.
+
+Those with a ``target`` load a warehouse there first, and so need raw tables.
+"""
 
 from datetime import datetime
 
@@ -6,129 +9,139 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.plans.defaults import CUTOFF
 from farelane.plans.loads.backfill import backfill
-from farelane.plans.loads.incremental import merge_delivery
+from farelane.plans.loads.incremental import update_dimensions, upsert_rides
 from farelane.plans.marts import demand, operations, payments, revenue
 from farelane.plans.marts.publishing import publish_marts, refresh_daily_revenue
-from farelane.plans.star import Star
-from farelane.plans.warehouse import FACT_RIDE, Warehouse
-from farelane.sources.raw import VEHICLES, RawData
+from farelane.plans.star import open_star
+from farelane.plans.warehouse import FACT_RIDE, FACTS, Warehouse
+from farelane.sources.raw import RIDES, VEHICLES, RawData
 
 
 def mart_revenue_route_day(spark: SparkSession, source: str) -> DataFrame:
     """Rides and revenue by route and day."""
-    return revenue.revenue_by_route_and_day(Star.from_folder(spark, source).rides)
+    return revenue.revenue_by_route_and_day(open_star(spark, source).rides)
 
 
 def mart_revenue_per_ride(spark: SparkSession, source: str) -> DataFrame:
     """Revenue in all and per ride for each route under each of its tariffs."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return revenue.revenue_by_tariff(star.rides, star.dim_route)
 
 
 def mart_tariff_history(spark: SparkSession, source: str) -> DataFrame:
     """Each route's versions in order, with the previous fare and the change."""
-    return revenue.tariff_history(Star.from_folder(spark, source).dim_route)
+    return revenue.tariff_history(open_star(spark, source).dim_route)
 
 
 def tariff_change_impact(spark: SparkSession, source: str) -> DataFrame:
     """A route's rides and revenue in the week before and the week after each fare change."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return revenue.tariff_change_impact(star.rides, star.dim_route)
 
 
 def fare_tariff_audit(spark: SparkSession, source: str) -> DataFrame:
     """Rides charged something other than the tariff in force when they began."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return revenue.fares_off_tariff(star.rides, star.dim_route)
 
 
 def mart_route_popularity(spark: SparkSession, source: str) -> DataFrame:
     """All routes ranked by rides, with their riders and share of traffic."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return demand.route_popularity(star.rides, star.dim_route)
 
 
 def mart_top_routes(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
     """The busiest routes of each week."""
-    return demand.top_routes_by_week(Star.from_folder(spark, source).rides, places)
+    return demand.top_routes_by_week(open_star(spark, source).rides, places)
 
 
 def mart_ride_duration(spark: SparkSession, source: str) -> DataFrame:
     """Mean, least, greatest and exact median duration of each route's completed rides."""
-    return demand.ride_durations(Star.from_folder(spark, source).rides)
+    return demand.ride_durations(open_star(spark, source).rides)
 
 
 def approx_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated typical and worst-case ride durations per route, on weekdays and weekends."""
-    return demand.duration_quantiles(Star.from_folder(spark, source).rides)
+    return demand.duration_quantiles(open_star(spark, source).rides)
 
 
 def mart_ride_completion(spark: SparkSession, source: str) -> DataFrame:
     """The share of each route's rides that have an end."""
-    return demand.ride_completion(Star.from_folder(spark, source).rides)
+    return demand.ride_completion(open_star(spark, source).rides)
 
 
 def mart_peak_offpeak(spark: SparkSession, source: str) -> DataFrame:
     """Peak and off-peak demand, revenue and duration for each kind of vehicle."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return demand.peak_and_off_peak(star.rides, star.dim_route)
 
 
+def mart_peak_onboard(spark: SparkSession, source: str) -> DataFrame:
+    """The most riders that each route carried at once on each day, and when."""
+    return demand.peak_onboard(open_star(spark, source).rides)
+
+
 def mart_time_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Rides, riders and revenue from hours up to a grand total."""
-    return demand.time_rollup(Star.from_folder(spark, source).rides)
+    return demand.time_rollup(open_star(spark, source).rides)
 
 
 def mart_city(spark: SparkSession, source: str) -> DataFrame:
     """Users, riders, rides and revenue by the user's city."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return demand.demand_by_city(star.rides, star.dim_user)
 
 
 def mart_user_activity(spark: SparkSession, source: str) -> DataFrame:
     """One profile per user: rides, favourite route, fares charged and money paid."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return payments.user_activity(star.dim_user, star.rides, star.fact_payment)
 
 
 def mart_payments_status_method(spark: SparkSession, source: str) -> DataFrame:
     """Payment counts, amounts and success share by method and status."""
-    return payments.payments_by_method_and_status(Star.from_folder(spark, source).fact_payment)
+    return payments.payments_by_method_and_status(open_star(spark, source).fact_payment)
 
 
 def ride_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Each ride against its payments: matched, unpaid, paid twice, paid wrongly or unknown."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return payments.reconcile_payments(star.rides, star.fact_payment)
 
 
+def payment_retry_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """How many declined payments are made good by a retry, and how much is lost, by payment method."""
+    return payments.retry_recovery(open_star(spark, source).fact_payment)
+
+
 def mart_speed_route_hour(spark: SparkSession, source: str) -> DataFrame:
     """Average speed by route and hour of the day."""
-    return operations.speed_by_route_and_hour(Star.from_folder(spark, source).fact_movement)
+    return operations.speed_by_route_and_hour(open_star(spark, source).fact_movement)
 
 
 def mart_vehicle_load(spark: SparkSession, source: str) -> DataFrame:
     """How full each vehicle runs each day against its capacity."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return operations.vehicle_load(star.fact_movement, star.dim_vehicle)
 
 
 def mart_delay_speed_corr(spark: SparkSession, source: str) -> DataFrame:
     """The correlation of ride delays with vehicle speed, for each kind of vehicle."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return operations.delay_speed_correlation(star.rides, star.fact_movement, star.dim_route)
 
 
 def route_day_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Demand, money collected and vehicle movement for each route and day."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return operations.route_scorecard(star.rides, star.fact_payment, star.fact_movement)
 
 
 def marts_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the star schema, publish six marts from it, and return their control totals."""
     warehouse = Warehouse(spark, target)
-    backfill(RawData.from_folder(spark, source), warehouse)
+    backfill(RawData.from_folder(spark, source), warehouse, tables=FACTS)
     return publish_marts(warehouse, f"{warehouse.location}/marts")
 
 
@@ -138,7 +151,9 @@ def mart_revenue_refresh(
     """Build the daily revenue mart as of ``cutoff``, catch up, and list the restated figures."""
     raw, warehouse = RawData.from_folder(spark, source).without(VEHICLES), Warehouse(spark, target)
     marts = f"{warehouse.location}/marts"
-    backfill(raw.arrived_until(cutoff), warehouse, cutoff, facts=[FACT_RIDE])
+    backfill(raw.arrived_until(cutoff), warehouse, cutoff, [FACT_RIDE])
     refresh_daily_revenue(warehouse, marts)
-    merge_delivery(raw.arrived_after(cutoff), warehouse)
+    delivery = raw.arrived_after(cutoff)
+    update_dimensions(delivery, warehouse)
+    upsert_rides(warehouse, delivery[RIDES])
     return refresh_daily_revenue(warehouse, marts)

@@ -6,6 +6,9 @@ WITH weekly AS (
     FROM fact_ride
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY rides DESC, route_id_nk))::INTEGER AS place
+SELECT
+    week_start,
+    (row_number() OVER (PARTITION BY week_start ORDER BY rides DESC, route_id_nk))::INTEGER AS place,
+    route_id_nk, rides, revenue
 FROM weekly
 QUALIFY place <= 10

@@ -49,15 +49,16 @@ def number_clashes(dim_route: DataFrame) -> DataFrame:
     clashes only, never the other pairs of a number. Versions that start together are salted into lanes,
     so the clashes of a number that very many routes share are spread over many tasks.
     """
-    versions = materialize(
-        dim_route.where("route_number IS NOT NULL").select("route_number", "route_id_nk", "valid_from", "valid_to")
-    )
+    numbered = dim_route.where("route_number IS NOT NULL")
+    versions = materialize(numbered.select("route_number", "route_id_nk", "valid_from", "valid_to"))
     starting = versions.selectExpr(
         "route_number", "valid_from AS clash_from", "route_id_nk AS newcomer", "valid_to AS newcomer_until"
     )
     start = ["route_number", "clash_from"]
     starts = starting.groupBy(*start).agg(F.ceil(F.count("*") / _VERSIONS_PER_LANE).alias("lanes"))
-    newcomers = lookup(starting, starts, start, "inner").withColumn("lane", F.pmod(F.xxhash64("newcomer"), "lanes"))
+    newcomers = lookup(starting, starts, start, "inner").withColumn(
+        "lane", F.pmod(F.xxhash64("newcomer"), "lanes")
+    )
     holders = lookup(versions, starts, ["route_number"], "inner", valid_at("clash_from")).withColumn(
         "lane", F.explode(F.expr("sequence(0, lanes - 1)"))
     )

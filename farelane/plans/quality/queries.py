@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.joins import union_all
-from farelane.plans.quality import consistency, history, raw_tables
+from farelane.plans.quality import consistency, devices, history, raw_tables
 from farelane.plans.star import Star
 from farelane.sources.raw import ENTITY_TABLES, RawData
 
@@ -23,7 +23,19 @@ def dq_not_null(spark: SparkSession, source: str) -> DataFrame:
 def dq_enum(spark: SparkSession, source: str) -> DataFrame:
     """Vehicle types, payment methods and statuses outside their allowed values."""
     raw = RawData.from_folder(spark, source)
-    return union_all(*(raw_tables.disallowed_values(table, raw[table]) for table in raw_tables.ALLOWED_VALUES))
+    checked = raw_tables.ALLOWED_VALUES
+    return union_all(*(raw_tables.disallowed_values(table, raw[table]) for table in checked))
+
+
+def dq_arrival_delay(spark: SparkSession, source: str) -> DataFrame:
+    """How many rides, payments and positions arrive later than a minute, an hour, a day and so on."""
+    raw = RawData.from_folder(spark, source)
+    return union_all(*(raw_tables.late_arrivals(table, raw[table]) for table in raw_tables.EVENT_TIMES))
+
+
+def dq_device_faults(spark: SparkSession, source: str) -> DataFrame:
+    """Vehicles that send impossible positions, speeds, passenger counts or times, day by day."""
+    return devices.device_faults(Star.from_folder(spark, source).stg_positions)
 
 
 def dq_fk(spark: SparkSession, source: str) -> DataFrame:

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.timestamps import day_of
-from farelane.sources.raw import PAYMENTS, ROUTES, RawTable
+from farelane.functions.numbers import ratio
+from farelane.functions.timestamps import DAY, HOUR, MINUTE, day_of, seconds
+from farelane.sources.raw import PAYMENTS, POSITIONS, RIDES, ROUTES, RawTable
 
 # The values that the operational system is meant to use.
 ALLOWED_VALUES = {
     ROUTES: {"vehicle_type": ("bus", "tram", "metro")},
     PAYMENTS: {"payment_method": ("card", "sbp", "wallet"), "status": ("success", "failed", "pending")},
 }
+# The column that says when a row's event took place, and the waits that its arrival is held against.
+EVENT_TIMES = {RIDES: "start_time", PAYMENTS: "created_at", POSITIONS: "event_time"}
+WAITS = (MINUTE, 10 * MINUTE, HOUR, DAY, 2 * DAY, 7 * DAY, 28 * DAY)
 
 
 def repeated_natural_keys(table: RawTable, rows: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def missing_values_by_day(table: RawTable, rows: DataFrame) -> DataFrame:
         rows.groupBy(day_of(table.arrival).alias("arrival_date"))
         .agg(F.count("*").alias("row_count"), F.array(*nulls).alias("nulls"))
         .select("*", F.inline("nulls"))
-        .select(F.lit(table.name).alias("table_name"), "column_name", "arrival_date", "row_count", "null_rows")
+        .selectExpr(f"'{table.name}' AS table_name", "column_name", "arrival_date", "row_count", "null_rows")
     )
 
 
@@ -63,3 +67,21 @@ def disallowed_values(table: RawTable, rows: DataFrame) -> DataFrame:
         .groupBy(F.lit(table.name).alias("table_name"), "column_name", "bad_value")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def late_arrivals(table: RawTable, rows: DataFrame) -> DataFrame:
+    """For each of several waits, the rows that arrived more than that long after their event.
+
+    This is what a watermark of that length would drop, or closing the books after it would miss.
+    """
+    delay = F.col(table.arrival) - F.col(EVENT_TIMES[table])
+    late = [
+        F.struct(F.lit(wait).alias("wait_sec"), F.count_if(F.col("delay") > seconds(wait)).alias("late_rows"))
+        for wait in WAITS
+    ]
+    return (
+        rows.select(delay.alias("delay"))
+        .agg(F.count("delay").alias("row_count"), F.array(*late).alias("late"))
+        .select(F.lit(table.name).alias("table_name"), F.inline("late"), "row_count")
+        .withColumn("late_share", ratio("late_rows", "row_count"))
+    )

@@ -1,20 +1,20 @@
-"""Rider analytics straight from a folder of raw tables."""
+"""Rider analytics on a stored warehouse or a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.plans.riders import activity, journeys
-from farelane.plans.star import Star
+from farelane.plans.star import open_star
 from farelane.plans.warehouse import Warehouse
 
 
 def rider_journeys(spark: SparkSession, source: str) -> DataFrame:
     """Each user's consecutive rides chained into door-to-door journeys."""
-    return journeys.journeys(Star.from_folder(spark, source).rides)
+    return journeys.journeys(open_star(spark, source).rides)
 
 
 def route_transfer_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Transfers between each pair of routes, and how long riders wait for them."""
-    return journeys.transfer_matrix(Star.from_folder(spark, source).rides)
+    return journeys.transfer_matrix(open_star(spark, source).rides)
 
 
 def route_transfer_rank(spark: SparkSession, source: str) -> DataFrame:
@@ -24,23 +24,23 @@ def route_transfer_rank(spark: SparkSession, source: str) -> DataFrame:
 
 def route_transfer_components(spark: SparkSession, source: str) -> DataFrame:
     """The separate networks of routes that riders' transfers connect."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return journeys.transfer_networks(journeys.transfer_matrix(star.rides), star.dim_route)
 
 
 def signup_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """The share of each weekly sign-up cohort that rides in each later week."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return activity.cohort_retention(star.rides, star.dim_user)
 
 
 def rolling_active_riders(spark: SparkSession, source: str) -> DataFrame:
     """Daily, weekly and monthly active riders for every day."""
-    return activity.rolling_active_riders(Star.from_folder(spark, source).rides)
+    return activity.rolling_active_riders(open_star(spark, source).rides)
 
 
 def approx_distinct_riders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a small sketch of each route's daily riders, and estimate monthly riders from those."""
     sketches = Warehouse(spark, target).table(activity.DAILY_RIDER_SKETCHES)
-    sketches.replace(activity.daily_rider_sketches(Star.from_folder(spark, source).rides))
+    sketches.replace(activity.daily_rider_sketches(open_star(spark, source).rides))
     return activity.monthly_riders(sketches.read())

@@ -45,7 +45,7 @@ def _convert(rows: DataFrame, **types: str) -> DataFrame:
 
 def _latest_export(rows: DataFrame, table: RawTable, tie_breakers: Sequence[str]) -> DataFrame:
     usable = rows.where(is_complete(table))
-    return least_row_per_key(usable, table.key, tie_breakers, first_by=latest_first(table.arrival))
+    return least_row_per_key(usable, table.key, tie_breakers, latest_first(table.arrival), table.required)
 
 
 def stage_users(raw: DataFrame) -> DataFrame:
@@ -64,13 +64,7 @@ def stage_routes(raw: DataFrame) -> DataFrame:
     return least_row_per_key(usable, ROUTES.key, ROUTE_ATTRIBUTES)
 
 
-def stage_rides(raw: DataFrame) -> DataFrame:
-    """The latest state of each ride, with its duration and whether it has ended.
-
-    A source that has ``ride_duration_sec`` is believed. Otherwise the duration is the difference of
-    the two times in whole seconds. Staged rows can be staged again, together with newer ones.
-    """
-    rides = _latest_export(_convert(raw, fare_amount=MONEY), RIDES, RIDE_ATTRIBUTES)
+def _with_duration(rides: DataFrame) -> DataFrame:
     if "ride_duration_sec" in rides.columns:
         duration = F.col("ride_duration_sec")
     else:
@@ -80,9 +74,24 @@ def stage_rides(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_payments(raw: DataFrame) -> DataFrame:
-    """The latest state of each payment."""
-    return _latest_export(_convert(raw, amount=MONEY), PAYMENTS, PAYMENT_ATTRIBUTES)
+def stage_rides(raw: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """The latest state of each ride, with its duration and whether it has ended.
+
+    A source that has ``ride_duration_sec`` is believed. Otherwise the duration is the difference of
+    the two times in whole seconds. Rides that were ``staged`` earlier compete like any other export.
+    """
+    rides = _convert(raw, fare_amount=MONEY)
+    if staged is not None:
+        rides = _with_duration(rides).unionByName(staged)
+    return _with_duration(_latest_export(rides, RIDES, RIDE_ATTRIBUTES))
+
+
+def stage_payments(raw: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """The latest state of each payment, among the raw ones and those that were ``staged`` earlier."""
+    payments = _convert(raw, amount=MONEY)
+    if staged is not None:
+        payments = payments.unionByName(staged)
+    return _latest_export(payments, PAYMENTS, PAYMENT_ATTRIBUTES)
 
 
 def flatten_events(events: DataFrame, *keep: str) -> DataFrame:
@@ -108,7 +117,8 @@ def event_copies(raw: DataFrame) -> DataFrame:
 
 def first_copies(copies: DataFrame) -> DataFrame:
     """One row per event: the copy that the broker received first."""
-    return least_row_per_key(copies, POSITIONS.key, EVENT_PRECEDENCE)
+    filled = (*POSITIONS.required, POSITIONS.arrival)
+    return least_row_per_key(copies, POSITIONS.key, EVENT_PRECEDENCE, filled=filled)
 
 
 def stage_positions(raw: DataFrame) -> DataFrame:

@@ -46,31 +46,28 @@ _STAGING = {
 
 
 def _land(raw: RawData, warehouse: Warehouse, source: RawTable) -> DataFrame:
-    """Replace one staging table; returns a ``kind`` for each raw row and each stored row."""
+    """Replace one staging table; returns its row of the account."""
     stage, spec = _STAGING[source]
     table = warehouse.table(spec)
     table.replace(stage(raw[source]))
-    kind = F.when(cleaning.is_complete(source), "complete").otherwise("incomplete")
-    kinds = raw[source].select(kind.alias("kind")).union(table.read().select(F.lit("staged")))
-    return kinds.withColumn("table_name", F.lit(spec.name))
+    complete, staged = F.count_if(cleaning.is_complete(source)), table.read().agg(F.count("*")).scalar()
+    return (
+        raw[source]
+        .agg(F.count("*").alias("raw_rows"), complete.alias("complete_rows"))
+        .withColumn("staged_rows", staged)
+        .selectExpr(
+            f"'{spec.name}' AS table_name",
+            "raw_rows",
+            "raw_rows - complete_rows AS incomplete_rows",
+            "complete_rows - staged_rows AS duplicate_rows",
+            "staged_rows",
+        )
+    )
 
 
 def load_staging(raw: RawData, warehouse: Warehouse) -> DataFrame:
     """Replace the six staging tables. Returns for each how its raw rows were dropped or kept."""
-    landed = concurrently(raw.spark, *(partial(_land, raw, warehouse, source) for source in _STAGING))
-    complete, incomplete, staged = (
-        F.count_if(F.col("kind") == kind) for kind in ("complete", "incomplete", "staged")
-    )
-    return (
-        union_all(*landed)
-        .groupBy("table_name")
-        .agg(
-            (complete + incomplete).alias("raw_rows"),
-            incomplete.alias("incomplete_rows"),
-            (complete - staged).alias("duplicate_rows"),
-            staged.alias("staged_rows"),
-        )
-    )
+    return union_all(*concurrently(raw.spark, *(partial(_land, raw, warehouse, table) for table in _STAGING)))
 
 
 def admit_messages(messages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -3,12 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.plans.staging.cleaning import (
-    EVENT_ATTRIBUTES,
-    first_copies,
-    flatten_events,
-    is_complete,
-)
+from farelane.functions.timestamps import day_of
+from farelane.plans.staging.cleaning import EVENT_ATTRIBUTES, first_copies, flatten_events, is_complete
 from farelane.sources.raw import POSITIONS
 
 # Every field is read as text and converted on its own, so a bad one cannot spoil the others.
@@ -88,7 +84,7 @@ def accepted_messages(decoded: DataFrame) -> DataFrame:
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The other messages, with their payload and the outcome that says why."""
     return decoded.where("outcome != 'accepted'").select(
-        "message_id", "received_at", "payload", "outcome"
+        "message_id", "received_at", "payload", "outcome", day_of("received_at").alias("received_date")
     )
 
 

@@ -1,4 +1,4 @@
-"""The star schema as lazy views of raw data, for work that needs no stored warehouse."""
+"""The star schema as reports see it: read from a stored warehouse, or derived from raw data on the fly."""
 
 from functools import cached_property
 
@@ -10,7 +10,7 @@ from farelane.plans.facts.movement import link_windows, movement_fact, movement_
 from farelane.plans.facts.payments import link_payments, payment_fact
 from farelane.plans.facts.rides import link_rides, ride_fact
 from farelane.plans.staging import cleaning
-from farelane.plans.warehouse import DIM_VEHICLE
+from farelane.plans.warehouse import DIM_VEHICLE, Warehouse
 from farelane.sources.raw import PAYMENTS, POSITIONS, RIDES, ROUTES, USERS, VEHICLES, RawData
 from farelane.sources.schemas import no_rows
 
@@ -98,3 +98,28 @@ class Star:
     @cached_property
     def fact_movement(self) -> DataFrame:
         return movement_fact(self.linked_windows)
+
+
+class StoredStar:
+    """The dimensions, facts and position events of a warehouse, under the names that ``Star`` has."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    dim_user = cached_property(lambda self: self.warehouse.dim_user.read())
+    dim_vehicle = cached_property(lambda self: self.warehouse.dim_vehicle.read())
+    dim_route = cached_property(lambda self: self.warehouse.dim_route.read())
+    fact_ride = cached_property(lambda self: self.warehouse.fact_ride.read())
+    rides = cached_property(lambda self: self.fact_ride)
+    fact_payment = cached_property(lambda self: self.warehouse.fact_payment.read())
+    fact_movement = cached_property(lambda self: self.warehouse.fact_vehicle_movement.read())
+    stg_positions = cached_property(lambda self: self.warehouse.position_events.read())
+
+
+def open_star(spark: SparkSession, source: str) -> Star | StoredStar:
+    """The star schema of a location that holds either a warehouse or raw tables.
+
+    On a warehouse a report skips all cleaning and linking, which is most of its cost on raw tables.
+    """
+    warehouse = Warehouse(spark, source)
+    return StoredStar(warehouse) if warehouse.dim_route.exists() else Star.from_folder(spark, source)

@@ -23,7 +23,12 @@ def daily_distance(events: DataFrame) -> DataFrame:
     """The distance each vehicle covers per day, leaving out and counting gaps and jumps."""
     day = ("vehicle_id", "service_date")
     fixes = events.where(is_located()).select(
-        "vehicle_id", day_of("event_time").alias("service_date"), "event_time", "event_id", "latitude", "longitude"
+        "vehicle_id",
+        day_of("event_time").alias("service_date"),
+        "event_time",
+        "event_id",
+        "latitude",
+        "longitude",
     )
     ordered = OrderedGroups.of(fixes, day, ["event_time", "event_id"])
     steps = ordered.with_previous("previous", ["latitude", "longitude"]).rows.select(

@@ -1,49 +1,49 @@
-"""Telemetry analytics straight from a folder of raw tables."""
+"""Telemetry analytics on a stored warehouse or a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.plans.star import Star
+from farelane.plans.star import open_star
 from farelane.plans.telemetry import fleet, places, rides, shapes
 
 
 def ride_telemetry(spark: SparkSession, source: str) -> DataFrame:
     """The speed and crowding that each ride's vehicle reported during the ride."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return rides.readings_during_rides(star.fact_ride, star.stg_positions)
 
 
 def ride_origin_destination(spark: SparkSession, source: str) -> DataFrame:
     """Flows of rides between map cells, inferred from their vehicles' positions."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return rides.origin_destination_flows(star.fact_ride, star.stg_positions)
 
 
 def vehicle_daily_distance(spark: SparkSession, source: str) -> DataFrame:
     """The distance each vehicle covers per day, with its signal gaps and position jumps."""
-    return fleet.daily_distance(Star.from_folder(spark, source).stg_positions)
+    return fleet.daily_distance(open_star(spark, source).stg_positions)
 
 
 def vehicle_bunching(spark: SparkSession, source: str) -> DataFrame:
     """How often vehicles of the same route run close together."""
-    return fleet.bunching(Star.from_folder(spark, source).stg_positions)
+    return fleet.bunching(open_star(spark, source).stg_positions)
 
 
 def approx_speed_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated slow, typical and free-flow running speeds per route number and hour."""
-    return fleet.speed_quantiles(Star.from_folder(spark, source).stg_positions)
+    return fleet.speed_quantiles(open_star(spark, source).stg_positions)
 
 
 def congestion_grid(spark: SparkSession, source: str) -> DataFrame:
     """Where and at what hour vehicles crawl."""
-    return places.congestion(Star.from_folder(spark, source).stg_positions)
+    return places.congestion(open_star(spark, source).stg_positions)
 
 
 def stop_discovery(spark: SparkSession, source: str) -> DataFrame:
     """Stops and standing places, found from where vehicles repeatedly report zero speed."""
-    return places.discover_stops(Star.from_folder(spark, source).stg_positions)
+    return places.discover_stops(open_star(spark, source).stg_positions)
 
 
 def route_shape_inference(spark: SparkSession, source: str) -> DataFrame:
     """Each route's path as numbered points of a line, reconstructed from its vehicles' positions."""
-    star = Star.from_folder(spark, source)
+    star = open_star(spark, source)
     return shapes.route_shapes(star.stg_positions, star.dim_route)

@@ -68,22 +68,24 @@ def _guides(trips: DataFrame) -> DataFrame:
     """
     placed = trips.withColumn("cube", cube_of(_COVERAGE_CUBE_KM))
     enters = ~F.col("cube").eqNullSafe(F.lag("cube").over(_along(*_TRIP)))
-    visits = placed.withColumn("enters", enters).groupBy(*_TRIP, "cube").agg(F.count_if("enters").alias("entries"))
+    visits = (
+        placed.withColumn("enters", enters).groupBy(*_TRIP, "cube").agg(F.count_if("enters").alias("entries"))
+    )
     traffic = visits.groupBy("route_id_nk", "cube").agg(F.sum("entries").alias("traffic"))
     rated = (
         lookup(visits, traffic, ["route_id_nk", "cube"], "inner")
         .groupBy(*_TRIP)
         .agg(F.sum("traffic").alias("coverage"), (F.count("*") / F.sum("entries")).alias("novelty"))
     )
-    best = least_row_per_key(rated, ["route_id_nk"], _TRIP[1:], first_by=-F.col("coverage") * F.col("novelty"))
+    best = least_row_per_key(rated, ["route_id_nk"], _TRIP[1:], first_by="-coverage * novelty")
     guides = lookup(trips, best, _TRIP, "inner")
 
     # Where even the best trip comes back the way it went, its outward half is the route.
     trip = _along(*_TRIP)
     whole_trip = trip.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    away = distance_km(F.first("latitude").over(trip), F.first("longitude").over(trip), "latitude", "longitude")
+    origin = [F.first(name).over(trip) for name in ("latitude", "longitude")]
     return (
-        guides.withColumn("away", away)
+        guides.withColumn("away", distance_km(*origin, "latitude", "longitude"))
         .withColumn("turns_at", F.min_by("second", F.struct(-F.col("away"), "second")).over(whole_trip))
         .where((F.col("novelty") > _ONE_WAY_NOVELTY) | (F.col("second") <= F.col("turns_at")))
     )

@@ -47,7 +47,7 @@ DIM_DATETIME = TableSpec(
        minute int, day_of_week int, is_weekend boolean""",
     key=("ts",),
 )
-# ``as_staged`` keeps what linking drops, so a ride can be corrected or relinked without its raw rows.
+# ``as_staged`` keeps what linking drops, so a row can be corrected or relinked without its raw rows.
 FACT_RIDE = TableSpec(
     "fact_ride",
     """ride_id_nk string, user_sk bigint, route_sk bigint, vehicle_sk bigint, start_time_sk bigint,
@@ -64,6 +64,7 @@ FACT_PAYMENT = TableSpec(
     "fact_payment",
     """payment_id_nk string, user_sk bigint, time_sk bigint, user_id_nk bigint, ride_id_nk string,
        created_ts timestamp_ntz, amount decimal(10,2), payment_method string, status string,
+       as_staged struct<created_at timestamp_ntz, landed_at timestamp_ntz>,
        load_dt timestamp_ntz, payment_date date""",
     key=("payment_id_nk",),
     partition_by="payment_date",
@@ -89,8 +90,9 @@ FACT_VEHICLE_MOVEMENT = TableSpec(
 MOVEMENT_QUARANTINE = TableSpec(
     "movement_quarantine",
     f"""vehicle_id bigint, route_number string, window_start timestamp_ntz, {WINDOW_MEASURES},
-        reason string, load_dt timestamp_ntz""",
+        reason string, load_dt timestamp_ntz, service_date date""",
     key=("vehicle_id", "route_number", "window_start"),
+    partition_by="service_date",
 )
 # The events behind the movement fact, from which windows are recomputed when late ones arrive.
 POSITION_EVENTS = TableSpec(
@@ -101,10 +103,15 @@ POSITION_EVENTS = TableSpec(
 )
 REJECTED_MESSAGES = TableSpec(
     "rejected_messages",
-    "message_id bigint, received_at timestamp_ntz, payload string, outcome string",
+    "message_id bigint, received_at timestamp_ntz, payload string, outcome string, received_date date",
     key=("message_id",),
+    partition_by="received_date",
 )
 
+DIMENSIONS = (DIM_DATETIME, DIM_USER, DIM_VEHICLE, DIM_ROUTE)
+FACTS = (FACT_RIDE, FACT_PAYMENT, FACT_VEHICLE_MOVEMENT)
+STAR_SCHEMA = (*DIMENSIONS, *FACTS)
+
 # Constraints beyond each table's primary key.
 SURROGATE_KEYS = {
     DIM_USER: "user_sk",
@@ -144,6 +151,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location or scratch_folder(spark, "warehouse"))
+        self._tables: dict[TableSpec, StoredTable] = {}
         self.dim_user = self.table(DIM_USER)
         self.dim_vehicle = self.table(DIM_VEHICLE)
         self.dim_route = self.table(DIM_ROUTE)
@@ -157,7 +165,8 @@ class Warehouse:
         self.rejected_messages = self.table(REJECTED_MESSAGES)
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.location, spec)
+        """Any table of this warehouse. All threads of a job get the same object, and so can't collide."""
+        return self._tables.setdefault(spec, StoredTable(self.spark, self.location, spec))
 
     def ride_dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The stored users, routes and vehicles."""
@@ -182,7 +191,7 @@ class Warehouse:
         """Replace a table, but publish the written rows only if they meet its constraints."""
         self.table(spec).replace(rows, audit=lambda written: enforce(self.violations(spec, written)))
 
-    def validate(self, specs: Iterable[TableSpec] = tuple(NOT_NULL)) -> None:
+    def validate(self, specs: Iterable[TableSpec] = STAR_SCHEMA) -> None:
         """Raise IntegrityError if a stored table breaks a unique, not-null or foreign key."""
         found = {}
         for spec in specs:

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -56,7 +58,7 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If any fails, the first error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
             for job in jobs

@@ -158,6 +158,7 @@ class RawData:
     def __init__(self, spark: SparkSession, read: Callable[[RawTable], DataFrame]):
         self.spark = spark
         self._read = cache(read)
+        self._last_arrivals: dict[RawTable, datetime | None] = {}
 
     def __getitem__(self, table: RawTable) -> DataFrame:
         return self._read(table)
@@ -186,10 +187,12 @@ class RawData:
         """The same data with other rows for one table."""
         return RawData(self.spark, lambda wanted: rows if wanted == table else self[wanted])
 
-    def without(self, table: RawTable) -> "RawData":
-        """The same data with one table left unread, as if it were empty."""
-        return self.replacing(table, no_rows(self.spark, table.schema))
+    def without(self, *tables: RawTable) -> "RawData":
+        """The same data with some tables left unread, as if they were empty."""
+        return RawData(self.spark, lambda t: no_rows(self.spark, t.schema) if t in tables else self[t])
 
     def last_arrival(self, table: RawTable) -> datetime | None:
         """When the latest rows of a table arrived; None if it is empty."""
-        return self[table].agg(F.max(table.arrival)).first()[0]
+        if table not in self._last_arrivals:
+            self._last_arrivals[table] = self[table].agg(F.max(table.arrival)).first()[0]
+        return self._last_arrivals[table]

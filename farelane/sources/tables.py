@@ -1,30 +1,32 @@
-"""Parquet tables whose writes become visible all at once.
+"""Parquet tables whose writes become visible all at once (write, audit, publish).
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and can't read from the
 folder it writes. So every write here is a plain ``DataFrame.write`` to a fresh folder, followed by a
 small numbered JSON file that lists the folders which now make up the table. A job that dies earlier
 leaves only a folder that nothing lists, and a DataFrame read before a write keeps showing the old
-state. Published folders are never changed or removed. A table takes one writer at a time.
+state. Published folders are never changed or removed. A table takes one writing job at a time.
 """
 
 import json
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelane.operators.joins import matching, not_matching, union_all
+from farelane.operators.joins import not_matching, union_all
 from farelane.operators.survivors import least_row_per_key
 from farelane.sources.files import Location
 from farelane.sources.schemas import no_rows, schema_of
 
-# Logged changes are folded into the table after this many writes, to keep reading it cheap.
-MAX_LOGGED_WRITES = 32
+# A partition that small writes have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 64
+
+_ROWS, _CHANGES = "rows", "changes"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ class TableSpec:
     def schema(self) -> StructType:
         return schema_of(self.columns)
 
+    @property
+    def address(self) -> list[str]:
+        """The columns that say which row is meant and where it lies."""
+        return list(dict.fromkeys(filter(None, (*self.key, self.partition_by))))
+
 
 class Progress(NamedTuple):
     """How far a named input has been applied, such as a stream and its batch number.
@@ -53,11 +60,10 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class TableState:
-    """One published version: its data folders, its logged changes and the progress of its inputs."""
+    """One published version: its folders, one per write and partition, and the progress of its inputs."""
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
     def includes(self, progress: Progress | None) -> bool:
@@ -65,7 +71,13 @@ class TableState:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _within(folders: Iterable[str], partitions: Iterable[object] | None) -> list[str]:
+    """The folders of some partitions; None stands for the whole table."""
+    labels = None if partitions is None else set(map(str, partitions))
+    return [folder for folder in folders if labels is None or _partition_of(folder) in labels]
 
 
 class StoredTable:
@@ -75,23 +87,33 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self.root = Location(spark, location) / spec.name
-        self._last_seen = 0
+        self._last_seen = TableState()
         self._publishing = threading.Lock()
-
-    def state(self, version: int | None = None) -> TableState:
-        """What the given version, by default the latest, consists of."""
-        if version is None:
-            version = self._latest_version()
-        if version == 0:
-            return TableState()
-        return TableState(**json.loads(self._version_file(version).read_text()))
+        # Folders never change, so their files needn't be listed again for each read.
+        self._scan = lru_cache(maxsize=4)(self._open)
+
+    def state(self) -> TableState:
+        """The latest version. The versions are listed only once, as a stream publishes very many."""
+        seen = self._last_seen
+        listed = [] if seen.version else (self.root / "_versions").names()
+        published = [int(name.removesuffix(".json")) for name in listed if name.endswith(".json")]
+        version = max(published, default=seen.version)
+        while self._version_file(version + 1).exists():
+            version += 1
+        if version != seen.version:
+            self._last_seen = seen = self._state_at(version)
+        return seen
 
     def exists(self) -> bool:
         return self.state().version > 0
 
+    def create(self) -> None:
+        """Make a missing table exist, without rows."""
+        self._publish([])
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, other partitions aren't even listed."""
-        return self._read(self.state(), self._labels(partitions))
+        return self._read(_within(self.state().folders, partitions))
 
     def replace(
         self,
@@ -104,23 +126,16 @@ class StoredTable:
 
         ``audit`` gets the rows as written, before any reader does; if it raises, nothing changes.
         """
-        labels = self._labels(partitions)
-        state = self.state() if labels is None else self.settle()
-        written = self._write(rows, state)
-        if labels is not None and not labels >= set(map(_partition_of, written)):
+        written = self._write(self._conform(rows), keep_empty=True)
+        if _within(written, partitions) != written:
             raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace")
         if audit:
-            audit(self._scan(written))
-        # Threads of one job may replace different partitions at once, so build on the latest state.
-        with self._publishing:
-            state = self.state()
-            self._publish(state, progress, folders=self._outside(state, labels) + written, changes=[])
+            audit(self._read(written))
+        self._publish(written, _within(self.state().folders, partitions), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows whose keys the table has never held. Without any, the table stays as it is."""
-        state = self.state()
-        if not state.includes(progress) and (written := self._write(rows, state, keep_empty=False)):
-            self._publish(state, progress, folders=state.folders + written)
+        self._add(self._conform(rows), _ROWS, progress)
 
     def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Upsert by key for batch jobs: rewrite the partitions concerned and leave the others.
@@ -128,146 +143,106 @@ class StoredTable:
         ``outdated`` holds stored rows that go: deleted ones, and those that move to another partition.
         Both inputs are read more than once, so they should be stored or materialized.
         """
-        state = self.settle()
-        if not state.folders:
+        folders = self.state().folders
+        if not folders:
             return self.append(rows)
         affected = rows if outdated is None else union_all(rows, outdated)
-        labels = self._partitions_in(affected)
-        if labels or (labels is None and not affected.isEmpty()):
-            kept = not_matching(self._read(state, labels), affected, self.spec.key)
-            self._rewrite(state, labels, kept.unionByName(self._conform(rows)))
+        if touched := affected.selectExpr(self.spec.partition_by or "''").distinct().collect():
+            old = _within(folders, [partition for (partition,) in touched])
+            kept = not_matching(self._read(old), affected, self.spec.key)
+            self._publish(self._write(kept.unionByName(self._conform(rows)), keep_empty=True), old)
 
     def log_changes(
-        self, rows: DataFrame, deleted: DataFrame | None = None, progress: Progress | None = None
+        self, rows: DataFrame, outdated: DataFrame | None = None, progress: Progress | None = None
     ) -> None:
-        """Upsert by key for streams: write only the changes, and let readers apply them.
+        """The same upsert for streams: write only the changes, and let readers take each key's last.
 
-        A micro-batch thus costs what it holds, not what its partitions hold. A key in both inputs
-        keeps its row.
+        A micro-batch thus costs what it holds, not what its partitions hold.
         """
         state = self.state()
-        if not state.folders and not state.changes:
+        if not state.folders:
             return self.append(rows, progress)
-        if state.includes(progress):
-            return None
-        log = self._conform(rows).withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            log = union_all(log, deleted.select(*self.spec.key, F.lit(True).alias("_deleted")))
-        folder = self.root.new_folder(f"changes={state.version + 1}")
-        log.withColumn("_version", F.lit(state.version + 1)).write.parquet(folder.uri)
-        state = self._publish(state, progress, changes=[*state.changes, self._relative(folder)])
-        if len(state.changes) >= MAX_LOGGED_WRITES:
-            self.settle()
-
-    def settle(self) -> TableState:
-        """Fold logged changes into the partitions they touch. Returns the resulting state."""
-        state = self.state()
-        if not state.changes:
-            return state
-        logged = self._logged(state)
-        superseded = matching(self._scan(state.folders), logged, self.spec.key)
-        labels = self._partitions_in(union_all(superseded, logged.where("NOT _deleted")))
-        return self._rewrite(state, labels, self._read(state, labels))
-
-    def compact(self) -> None:
-        """Fold in logged changes, and rewrite partitions that appends have spread over folders."""
-        state = self.settle()
-        if self.spec.partition_by:
-            counts = Counter(map(_partition_of, state.folders))
-            if scattered := {label for label, folders in counts.items() if folders > 1}:
-                self._rewrite(state, scattered, self._read(state, scattered))
-        elif len(state.folders) > 1:
-            self._rewrite(state, None, self._read(state, None))
+        changes = self._conform(rows).selectExpr("*", "false AS _deleted")
+        if outdated is not None:
+            changes = union_all(changes, outdated.selectExpr(*self.spec.address, "true AS _deleted"))
+        self._add(changes.selectExpr("*", f"{state.version} AS _version"), _CHANGES, progress)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each partition that is spread over more than so many folders."""
+        folders = self.state().folders
+        counts = Counter(map(_partition_of, folders))
+        if old := _within(folders, [label for label, count in counts.items() if count > max_folders]):
+            self._publish(self._write(self._read(old), keep_empty=True), old)
 
     def partitions_changed(self, since: int) -> tuple[set[str], int]:
         """The partitions written or emptied after version ``since``, and the version compared to."""
-        before, now = self.state(since), self.settle()
+        before, now = self._state_at(since), self.state()
         return set(map(_partition_of, set(before.folders) ^ set(now.folders))), now.version
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version doesn't need, for a retention job to expire."""
-        state = self.state()
-        used = {folder.partition("/")[0] for folder in state.folders + state.changes}
+        used = {folder.partition("/")[0] for folder in self.state().folders}
         return [(self.root / name).uri for name in self.root.names() if "=" in name and name not in used]
 
     def _version_file(self, version: int) -> Location:
         return self.root / "_versions" / f"{version:09d}.json"
 
-    def _latest_version(self) -> int:
-        """List the versions once, then only look ahead: a stream publishes very many of them."""
-        version = self._last_seen or max(
-            (int(n.removesuffix(".json")) for n in (self.root / "_versions").names() if n.endswith(".json")),
-            default=0,
-        )
-        while self._version_file(version + 1).exists():
-            version += 1
-        self._last_seen = version
-        return version
-
-    def _relative(self, folder: Location) -> str:
-        return folder.uri.removeprefix(f"{self.root.uri}/")
-
-    def _labels(self, partitions: Iterable[object] | None) -> set[str] | None:
-        """Partition values as they appear in folder names; None stands for the whole table."""
-        return None if partitions is None else set(map(str, partitions))
-
-    def _partitions_in(self, rows: DataFrame) -> set[str] | None:
-        if not self.spec.partition_by:
-            return None
-        return self._labels(row[0] for row in rows.select(self.spec.partition_by).distinct().collect())
-
-    def _outside(self, state: TableState, labels: set[str] | None) -> list[str]:
-        return [] if labels is None else [f for f in state.folders if _partition_of(f) not in labels]
+    def _state_at(self, version: int) -> TableState:
+        return TableState(**json.loads(self._version_file(version).read_text())) if version else TableState()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema)
         )
 
-    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.spec.schema
+    def _open(self, folders: tuple[str, ...], columns: str) -> DataFrame:
+        schema = schema_of(columns)
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(*((self.root / f).uri for f in folders)).selectExpr(*schema.names)
-
-    def _logged(self, state: TableState) -> DataFrame:
-        """The last logged change of each key."""
-        log = self._scan(state.changes, schema_of(f"{self.spec.columns}, _deleted boolean, _version int"))
-        return least_row_per_key(log, self.spec.key, ["_deleted"], first_by=-F.col("_version"))
+        return reader.parquet(*((self.root / folder).uri for folder in folders)).selectExpr(*schema.names)
 
-    def _read(self, state: TableState, labels: set[str] | None) -> DataFrame:
-        rows = self._scan([f for f in state.folders if labels is None or _partition_of(f) in labels])
-        if not state.changes:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        plain, logged = (tuple(f for f in folders if f.startswith(kind)) for kind in (_ROWS, _CHANGES))
+        rows = self._scan(plain, self.spec.columns)
+        if not logged:
             return rows
-        logged = self._logged(state)
-        live = logged.where("NOT _deleted").drop("_deleted", "_version")
-        if labels is not None:
-            live = live.where(F.col(self.spec.partition_by).cast("string").isin(list(labels)))
-        return not_matching(rows, logged, self.spec.key).unionByName(live)
+        changes = self._scan(logged, f"{self.spec.columns}, _deleted boolean, _version int")
+        last = least_row_per_key(changes, self.spec.address, ["_deleted"], first_by="-_version")
+        live = last.where("NOT _deleted").drop("_deleted", "_version")
+        return not_matching(rows, last, self.spec.address).unionByName(live)
 
-    def _rewrite(self, state: TableState, labels: set[str] | None, rows: DataFrame) -> TableState:
-        folders = self._outside(state, labels) + self._write(rows, state)
-        return self._publish(state, None, folders=folders, changes=[])
+    def _add(self, rows: DataFrame, kind: str, progress: Progress | None) -> None:
+        if not self.state().includes(progress) and (written := self._write(rows, kind)):
+            self._publish(written, progress=progress)
+            self.compact(MAX_FOLDERS_PER_PARTITION)
 
-    def _write(self, rows: DataFrame, state: TableState, keep_empty: bool = True) -> list[str]:
+    def _write(self, rows: DataFrame, kind: str = _ROWS, keep_empty: bool = False) -> list[str]:
         """Write rows where no reader looks yet; returns the folders, one for each partition."""
-        folder = self.root.new_folder(f"write={state.version + 1}")
-        name, column = self._relative(folder), self.spec.partition_by
+        folder, column = self.root.new_folder(f"{kind}={self.state().version + 1}"), self.spec.partition_by
         if column:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            self._conform(rows).hint("rebalance", column).write.partitionBy(column).parquet(folder.uri)
-            written = [f"{name}/{part}" for part in folder.names() if part.startswith(f"{column}=")]
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(folder.uri)
+            written = [f"{folder.name}/{part}" for part in folder.names() if part.startswith(f"{column}=")]
         else:
-            self._conform(rows).write.parquet(folder.uri)
-            written = [name] if keep_empty or not self._scan([name]).isEmpty() else []
+            rows.write.parquet(folder.uri)
+            has_rows = keep_empty or not self._scan((folder.name,), self.spec.columns).isEmpty()
+            written = [folder.name] if has_rows else []
         if not written:
             folder.remove()
         return written
 
-    def _publish(self, state: TableState, progress: Progress | None, **parts: list[str]) -> TableState:
-        """Publish the version after ``state``; fails if another writer has got there first."""
-        reached = {**state.progress, **dict([progress] if progress else [])}
-        published = replace(state, version=state.version + 1, progress=reached, **parts)
-        self._version_file(published.version).create_text(json.dumps(asdict(published), indent=1))
-        return published
+    def _publish(
+        self, added: list[str], removed: Sequence[str] = (), progress: Progress | None = None
+    ) -> None:
+        """Publish the next version. Threads of one job may write different partitions at once."""
+        gone = set(removed)
+        with self._publishing:
+            state = self.state()
+            published = TableState(
+                version=state.version + 1,
+                folders=[folder for folder in state.folders if folder not in gone] + added,
+                progress=state.progress | dict([progress] if progress else []),
+            )
+            self._version_file(published.version).create_text(json.dumps(asdict(published), indent=1))
+            self._last_seen = published

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.timestamps import as_zoned, as_zoneless
+from farelane.functions.timestamps import as_zoned, as_zoneless, day_of
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.facts.movement import WINDOW_KEY, WINDOW_MINUTES, window_measures
 from farelane.plans.warehouse import WINDOW_MEASURES, Warehouse
@@ -13,8 +13,10 @@ from farelane.streaming.runner import start_appends
 
 CLOSED_WINDOWS = TableSpec(
     "closed_movement_windows",
-    f"vehicle_id bigint, route_number string, window_start timestamp_ntz, {WINDOW_MEASURES}",
+    f"""vehicle_id bigint, route_number string, window_start timestamp_ntz, {WINDOW_MEASURES},
+        service_date date""",
     key=WINDOW_KEY,
+    partition_by="service_date",
 )
 
 
@@ -39,4 +41,5 @@ def start_closed_windows(
     events = least_row_per_key(windowed, [*group, "event_id"], ["received_at", *readings])
     windows = events.groupBy(*group).agg(*window_measures())
     closed = windows.withColumn("window_start", as_zoneless("window.start"))
-    return start_appends(closed, warehouse, CLOSED_WINDOWS, every)
+    dated = closed.withColumn("service_date", day_of("window_start"))
+    return start_appends(dated, warehouse, CLOSED_WINDOWS, every)

@@ -46,10 +46,12 @@ def _tracked(copies: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _merge(table: StoredTable, tracked: DataFrame) -> EventMerge:
     days = distinct_days(tracked, F.explode("days"))
-    return EventMerge(table, tracked.select("event_id", *EVENT_PRECEDENCE), days, earliest_wins=True)
+    return EventMerge.of_earliest(table, tracked.select("event_id", *EVENT_PRECEDENCE), days)
 
 
-def start_movement_load(source: MessageSource, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_movement_load(
+    source: MessageSource, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the movement fact current from a topic or folder of messages, as the batch job would."""
 
     def apply(tracked: DataFrame, progress: Progress) -> None:
@@ -75,7 +77,8 @@ def _in_panes(events: DataFrame) -> DataFrame:
 
 def _in_windows(panes: DataFrame) -> DataFrame:
     starts = [F.col("pane") - seconds(earlier * PANE_SECONDS) for earlier in range(PANES_PER_WINDOW)]
-    return panes.withColumn("window_start", F.explode(F.array(*starts)))
+    windows = panes.withColumn("window_start", F.explode(F.array(*starts)))
+    return windows.withColumn("service_date", day_of("window_start"))
 
 
 def route_speeds(events: DataFrame) -> DataFrame:
@@ -91,13 +94,12 @@ def route_speeds(events: DataFrame) -> DataFrame:
     )
     return (
         _in_windows(panes)
-        .groupBy(*ROUTE_SPEEDS.key)
+        .groupBy(*ROUTE_SPEEDS.address)
         .agg(
             F.sum("events").alias("events_count"),
             ratio(F.sum("total"), F.sum("events")).alias("avg_speed_kmh"),
             F.max("top").alias("max_speed_kmh"),
         )
-        .withColumn("service_date", day_of("window_start"))
     )
 
 
@@ -109,11 +111,10 @@ def start_route_speeds(copies: DataFrame, warehouse: Warehouse, every: str | Non
         merge = _merge(events, tracked)
         if not merge.days:
             return
-        changed = _in_panes(merge.added.unionByName(merge.displaced))
-        touched = _in_windows(changed).select(*ROUTE_SPEEDS.key).distinct()
+        touched = _in_windows(_in_panes(merge.changed)).select(*ROUTE_SPEEDS.address).distinct()
         # A window around midnight takes events from the neighbouring day as well.
         counting = merge.added.unionByName(merge.unchanged_on(days_around(merge.days, before=1, after=1)))
-        speeds.log_changes(matching(route_speeds(counting), touched, ROUTE_SPEEDS.key), deleted=touched)
+        speeds.log_changes(matching(route_speeds(counting), touched, ROUTE_SPEEDS.key), outdated=touched)
         merge.commit()
 
     return start_updates(_tracked(copies, ["event_id"]), warehouse, ROUTE_SPEEDS.name, apply, every)

@@ -91,7 +91,8 @@ def start_sessions(copies: DataFrame, warehouse: Warehouse, every: str | None =
 
     def extend(reports: DataFrame, progress: Progress) -> None:
         first, last = F.min("event_time"), F.max("event_time")
-        stretches = reports.groupBy("vehicle_id", floor_time("event_time", SESSION_GAP_SECONDS).alias("slot")).agg(
+        slot = floor_time("event_time", SESSION_GAP_SECONDS).alias("slot")
+        stretches = reports.groupBy("vehicle_id", slot).agg(
             first.alias("session_start"), last.alias("session_end"), F.count("*").alias("reports")
         )
         reach = reports.groupBy("vehicle_id").agg((first - gap).alias("since"), (last + gap).alias("until"))
@@ -109,7 +110,7 @@ def start_sessions(copies: DataFrame, warehouse: Warehouse, every: str | None =
             .where("new_stretches > 0")
         )
         absorbed = matching(parts.where("session_start != merged_start"), nearby, VEHICLE_SESSIONS.key)
-        sessions.log_changes(grown, deleted=absorbed, progress=progress)
+        sessions.log_changes(grown, outdated=absorbed, progress=progress)
 
     new_reports = first_arrivals(copies.select("vehicle_id", "event_time"), ["vehicle_id", "event_time"])
     return start_updates(new_reports, warehouse, VEHICLE_SESSIONS.name, extend, every)
@@ -124,7 +125,9 @@ def _as_alerts(overloads: DataFrame) -> DataFrame:
     )
 
 
-def start_overload_alerts(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_overload_alerts(
+    copies: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep one alert per vehicle and five minutes in which it reports more passengers than places."""
     alerts = warehouse.table(OVERLOAD_ALERTS)
 

@@ -1,20 +1,28 @@
 """Getting position events into staging as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farelane.plans.loads.events import with_service_date
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
 from farelane.plans.staging.messages import accepted_messages, decode_messages, rejected_messages
-from farelane.plans.warehouse import REJECTED_MESSAGES, STAGED_EVENT, Warehouse
+from farelane.plans.warehouse import POSITION_EVENTS, REJECTED_MESSAGES, Warehouse
 from farelane.session import concurrently
 from farelane.sources.scratch import materialize
-from farelane.sources.tables import Progress, TableSpec
+from farelane.sources.tables import Progress
 from farelane.sources.topic import MessageSource
 from farelane.streaming.runner import first_arrivals, start_appends, start_stream
 
-INGESTED_EVENTS = TableSpec("stg_ingested_events", f"message_id bigint, {STAGED_EVENT}", key=("message_id",))
-DEAD_LETTERS = TableSpec("dead_letters", REJECTED_MESSAGES.columns, key=("message_id",))
-DISTINCT_EVENTS = TableSpec("stg_distinct_events", STAGED_EVENT, key=("event_id",))
+INGESTED_EVENTS = replace(
+    POSITION_EVENTS,
+    name="stg_ingested_events",
+    columns=f"message_id bigint, {POSITION_EVENTS.columns}",
+    key=("message_id",),
+)
+DEAD_LETTERS = replace(REJECTED_MESSAGES, name="dead_letters")
+DISTINCT_EVENTS = replace(POSITION_EVENTS, name="stg_distinct_events")
 
 
 def start_ingest(source: MessageSource, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -25,7 +33,7 @@ def start_ingest(source: MessageSource, warehouse: Warehouse, every: str | None
         decoded = materialize(batch)
         concurrently(
             warehouse.spark,
-            lambda: events.append(accepted_messages(decoded), progress),
+            lambda: events.append(with_service_date(accepted_messages(decoded)), progress),
             lambda: dead_letters.append(rejected_messages(decoded), progress),
         )
 
@@ -35,4 +43,4 @@ def start_ingest(source: MessageSource, warehouse: Warehouse, every: str | None
 def start_deduplication(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each event once, however far apart its copies arrive. Every id is remembered for that."""
     first = first_arrivals(copies, ["event_id"], EVENT_PRECEDENCE)
-    return start_appends(first, warehouse, DISTINCT_EVENTS, every, "update")
+    return start_appends(with_service_date(first), warehouse, DISTINCT_EVENTS, every, "update")

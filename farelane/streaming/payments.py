@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.timestamps import HOUR, day_of, floor_time, run_instant, seconds
+from farelane.functions.timestamps import HOUR, day_of, floor_time, seconds
 from farelane.operators.days import days_around, distinct_days
 from farelane.operators.joins import matching, union_all
-from farelane.plans.facts.payments import link_payments, payment_fact, quarantined_payments, succeeded
-from farelane.plans.facts.quarantine import stamped
-from farelane.plans.staging.cleaning import stage_payments
+from farelane.plans.facts.payments import succeeded
+from farelane.plans.loads.incremental import upsert_payments
 from farelane.plans.warehouse import FACT_PAYMENT, Warehouse
 from farelane.session import concurrently
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Progress, TableSpec
-from farelane.streaming.runner import start_stream, start_updates
+from farelane.streaming.runner import start_stream
 
 RIDE_MATCHES = TableSpec(
     "ride_payment_matches",
@@ -33,29 +32,19 @@ SUCCESSFUL_PAYMENTS = TableSpec(
 PAYMENT_DUE_SECONDS = HOUR
 
 
-def start_payment_fact(raw_payments: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_payment_fact(
+    raw_payments: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the payment fact at each payment's latest export, so that pending ones settle.
 
-    The stream runs the staging aggregate of the batch job, and its state holds each payment's winning
-    row. A payment moves between fact and quarantine whenever its winner's user requires it.
+    Each batch goes through the merge of the nightly job. The stored fact is thus the only state, and the
+    stream can take over from a batch load. A batch that is replayed, or older than the fact, changes nothing.
     """
 
-    def upsert(winners: DataFrame, progress: Progress) -> None:
-        linked, run_ts = link_payments(winners, warehouse.dim_user.read()), run_instant()
-        waiting = stamped(quarantined_payments(linked), run_ts)
-        leaving = waiting.selectExpr("natural_key AS payment_id_nk")
-        retried = matching(
-            warehouse.fact_quarantine.read([FACT_PAYMENT.name]),
-            winners.selectExpr("payment_id AS natural_key"),
-            ["natural_key"],
-        )
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.fact_payment.log_changes(stamped(payment_fact(linked), run_ts), leaving, progress),
-            lambda: warehouse.fact_quarantine.log_changes(waiting, retried, progress),
-        )
+    def upsert(batch: DataFrame, _: Progress) -> None:
+        upsert_payments(warehouse, batch)
 
-    return start_updates(stage_payments(raw_payments), warehouse, FACT_PAYMENT.name, upsert, every)
+    return start_stream(raw_payments, warehouse, FACT_PAYMENT.name, upsert, every)
 
 
 def _with_first_payment(ends: DataFrame, payments: DataFrame) -> DataFrame:
@@ -66,9 +55,10 @@ def _with_first_payment(ends: DataFrame, payments: DataFrame) -> DataFrame:
     """
     due = seconds(PAYMENT_DUE_SECONDS)
     paid_hour = floor_time("created_at", PAYMENT_DUE_SECONDS)
+    hours_settled = F.explode(F.array(paid_hour, paid_hour - due))
     timeline = union_all(
         ends.withColumn("hour", floor_time("end_time", PAYMENT_DUE_SECONDS)),
-        payments.select("ride_id", "created_at", F.explode(F.array(paid_hour, paid_hour - due)).alias("hour")),
+        payments.select("ride_id", "created_at", hours_settled.alias("hour")),
     )
     backwards = Window.partitionBy("ride_id", "hour").orderBy(F.coalesce("end_time", "created_at").desc())
     following = F.min("created_at").over(backwards)

@@ -12,7 +12,7 @@ from farelane.plans.loads.movement import load_fleet_dimensions
 from farelane.plans.staging.cleaning import EVENT_ATTRIBUTES, event_copies
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
-from farelane.sources.raw import FILES_PER_BATCH, MESSAGES, PAYMENTS, POSITIONS, RIDES, stream_table
+from farelane.sources.raw import FILES_PER_BATCH, MESSAGES, PAYMENTS, POSITIONS, RIDES, RawData, stream_table
 from farelane.sources.topic import MessageFolder
 from farelane.streaming import closed_windows, corrected_windows, fleet, ingest, payments
 from farelane.streaming.runner import follow
@@ -43,7 +43,7 @@ def stream_dedup(spark: SparkSession, source: str, target: str | None = None) ->
     """Each position event once, with redeliveries suppressed as they arrive."""
     warehouse = Warehouse(spark, target)
     follow(ingest.start_deduplication(_positions(spark, source), warehouse))
-    return warehouse.table(ingest.DISTINCT_EVENTS).read().drop("received_at")
+    return warehouse.table(ingest.DISTINCT_EVENTS).read().drop("received_at", "service_date")
 
 
 def stream_movement_5min(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -54,13 +54,13 @@ def stream_movement_5min(spark: SparkSession, source: str, target: str | None =
     """
     warehouse = Warehouse(spark, target)
     follow(closed_windows.start_closed_windows(_positions(spark, source, files_per_batch=None), warehouse))
-    return warehouse.table(closed_windows.CLOSED_WINDOWS).read()
+    return warehouse.table(closed_windows.CLOSED_WINDOWS).read().drop("service_date")
 
 
 def stream_movement_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The movement fact as kept current from the message stream, late events included."""
     warehouse = Warehouse(spark, target)
-    load_fleet_dimensions(Star.from_folder(spark, source).raw, warehouse)
+    load_fleet_dimensions(RawData.from_folder(spark, source), warehouse)
     follow(corrected_windows.start_movement_load(MessageFolder(MESSAGES.path_in(source)), warehouse))
     return warehouse.fact_vehicle_movement.read().select(*NATURAL_COLUMNS)
 
@@ -98,7 +98,7 @@ def stream_payment_upsert(spark: SparkSession, source: str, target: str | None =
     warehouse = Warehouse(spark, target)
     warehouse.dim_user.replace(Star.from_folder(spark, source).dim_user)
     follow(payments.start_payment_fact(stream_table(spark, PAYMENTS, PAYMENTS.path_in(source)), warehouse))
-    return warehouse.fact_payment.read().drop("user_sk", "time_sk", "load_dt", "payment_date")
+    return warehouse.fact_payment.read().drop("user_sk", "time_sk", "as_staged", "load_dt", "payment_date")
 
 
 def stream_ride_payment_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

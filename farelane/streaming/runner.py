@@ -1,6 +1,7 @@
 """Starting a stream whose batches are applied to a warehouse, and following it to its end."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 5
+_starting = threading.Lock()
 
 
 @dataclass
@@ -42,14 +44,15 @@ class StreamReport:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Lend it those that the user hasn't set."""
-    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def start_stream(
@@ -125,8 +128,8 @@ def follow(query: StreamingQuery) -> StreamReport:
         for progress in query.recentProgress:
             if progress.batchId > last_batch and progress.numInputRows:
                 late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                log.info("batch %d: %d rows, %d dropped as late", progress.batchId, progress.numInputRows, late)
                 last_batch = progress.batchId
+                log.info("batch %d: %d rows, %d dropped as late", last_batch, progress.numInputRows, late)
                 report.batches += 1
                 report.input_rows += progress.numInputRows
                 report.late_rows += late

@@ -1,6 +1,8 @@
 -- Each vehicle's last position that isn't dated after its arrival.
-SELECT e.*, license_plate, capacity
-FROM event_copies AS e
+SELECT
+    vehicle_id, event_time, received_at, event_id, route_number, latitude, longitude, speed_kmh,
+    passengers_estimated, license_plate, capacity
+FROM event_copies
 LEFT JOIN dim_vehicle ON vehicle_id_nk = vehicle_id
 WHERE event_time <= received_at
 QUALIFY row_number() OVER (
