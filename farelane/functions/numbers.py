@@ -11,9 +11,9 @@ SPEED = "decimal(6,2)"
 DEGREES = "decimal(9,6)"
 MEAN_PASSENGERS = "decimal(10,2)"
 
-# Spark widens a decimal sum by ten digits. Starting from the widest decimal that still fits a long
-# leaves room for any group, where a sum of decimal(6,2) could overflow after 1e10 rows.
-_SUMMAND = "decimal(18,6)"
+# Spark widens a decimal sum by ten digits, and adds in a plain long as long as that makes at most 18.
+# This is the widest speed that still allows it, and leaves room for 1e12 of the greatest.
+_SUMMED_SPEED = "decimal(8,2)"
 
 
 def money_total(amount: ColumnOrName) -> Column:
@@ -21,9 +21,9 @@ def money_total(amount: ColumnOrName) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
-def summand(reading: ColumnOrName) -> Column:
-    """A narrow decimal or integer reading, widened so that no sum of it overflows."""
-    return as_column(reading).cast(_SUMMAND)
+def speed_total(speed: str = "speed_kmh") -> Column:
+    """The exact sum of the non-null speeds."""
+    return F.expr(f"sum(CAST({speed} AS {_SUMMED_SPEED}))")
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -31,15 +31,12 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def exact_mean(reading: ColumnOrName) -> Column:
-    """The mean of a decimal as a double; ``F.avg`` would keep only four more decimal places."""
-    return ratio(F.sum(summand(reading)), F.count(reading))
+def rounded_mean(total: Column, count: Column, decimal_type: str) -> Column:
+    """An exact quotient, rounded once, halves away from zero; null if it doesn't fit the type.
 
-
-def rounded_mean(reading: ColumnOrName, decimal_type: str) -> Column:
-    """The exact mean, rounded once, halves away from zero; null if it doesn't fit the type."""
-    total = F.sum(summand(reading)).cast(MONEY_TOTAL)
-    return F.try_divide(total, F.count(reading)).try_cast(decimal_type)
+    ``F.avg`` of a decimal has been rounded already, and rounding that again can be off by one.
+    """
+    return F.try_divide(total.cast(MONEY_TOTAL), count).try_cast(decimal_type)
 
 
 def weighted_mean(value: str, weight: str) -> Column:

@@ -25,12 +25,15 @@ WEEKEND_DAYS = (1, 7)
 PEAK_HOURS = (7, 8, 9, 17, 18, 19)
 
 
+def utc_instant(value: datetime | str) -> datetime:
+    """ISO text or a datetime as zone-less UTC; one without a zone is taken to be UTC already."""
+    moment = datetime.fromisoformat(value) if isinstance(value, str) else value
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def run_instant(value: datetime | str | None = None) -> datetime:
-    """The time of a run as zone-less UTC in whole seconds, from ISO text, a datetime or the clock."""
-    moment = datetime.fromisoformat(value) if isinstance(value, str) else value or datetime.now(UTC)
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC)
-    return moment.replace(tzinfo=None, microsecond=0)
+    """The time of a run, by default now, as zone-less UTC in whole seconds."""
+    return utc_instant(value or datetime.now(UTC)).replace(microsecond=0)
 
 
 def instant(value: date) -> Column:

@@ -46,8 +46,10 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The statement for a named result, ready to run over the raw tables."""
-    return self_contained(_statements()[name])
+    """The statement for a named result, or a variant of one, ready to run over the raw tables."""
+    if not has_definition(name.partition("__")[0]):
+        raise KeyError(name)
+    return self_contained(f"SELECT * FROM {name}")
 
 
 def self_contained(statement: str) -> str:

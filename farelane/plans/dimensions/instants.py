@@ -7,7 +7,7 @@ from farelane.functions.columns import ColumnOrName
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time, is_weekend
 from farelane.operators.joins import union_all
-from farelane.sources.tables import StoredTable
+from farelane.sources.tables import Draft, StoredTable
 
 
 def instants_in(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -15,6 +15,11 @@ def instants_in(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.select(F.explode(F.array(*columns)).alias("ts"))
 
 
+def drafted_instants(draft: Draft, *columns: str) -> DataFrame:
+    """The same for all rows of a fact's draft, those that were set aside included."""
+    return instants_in(draft.rows.unionByName(draft.set_aside), *columns)
+
+
 def business_instants(users: DataFrame, rides: DataFrame, payments: DataFrame) -> DataFrame:
     """The times of sign-ups, of the starts and ends of staged rides, and of staged payments."""
     return union_all(

@@ -20,7 +20,6 @@ from farelane.operators.joins import lookup, matching, not_matching, union_all
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.staging.cleaning import ROUTE_ATTRIBUTES
 from farelane.plans.warehouse import DIM_ROUTE, Warehouse
-from farelane.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -121,27 +120,33 @@ def merge_snapshots(warehouse: Warehouse, stg_routes: DataFrame, latest: datetim
     """Merge staged snapshots, the last of them taken at ``latest``, into the stored dimension.
 
     Closed and new versions are published together, and stored versions keep their keys. The same
-    snapshots again write nothing; a corrected one replaces the versions that it started before. Raises
+    snapshots again change nothing; a corrected one replaces the versions that it started before. Raises
     ValueError if a current version is newer than all the snapshots: they need ``refit_routes``.
     """
-    stored, compared = warehouse.dim_route.read(), ("valid_to", "is_current", *ROUTE_ATTRIBUTES)
-    merged = materialize(compare_states(stored, extend_routes(stored, stg_routes), DIM_ROUTE.key, compared))
+    stored, key = warehouse.dim_route.read(), DIM_ROUTE.key
+    draft = warehouse.dim_route.draft(
+        extend_routes(stored, stg_routes)
+        .join(stored.selectExpr(*key, "route_sk AS stored_sk"), list(key), "left")
+        .withColumn("route_sk", F.coalesce("stored_sk", "route_sk"))
+    )
     inserted, is_first = F.col("merge_action") == "inserted", F.col("valid_from") == instant(BEGINNING)
-    new, changed, differences, last_change = merged.agg(
-        F.count_if(inserted & is_first),
-        F.count_if(inserted & ~is_first),
-        F.count_if(F.col("merge_action") != "kept"),
-        F.max(F.when(~inserted, F.col("valid_from"))),
-    ).first()
+    new, changed, differences, last_change = (
+        compare_states(stored, draft.rows, key, ("valid_to", "is_current", *ROUTE_ATTRIBUTES))
+        .agg(
+            F.count_if(inserted & is_first),
+            F.count_if(inserted & ~is_first),
+            F.count_if(F.col("merge_action") != "kept"),
+            F.max(F.when(~inserted, F.col("valid_from"))),
+        )
+        .first()
+    )
     if last_change and latest < last_change:
+        draft.discard()
         raise ValueError(f"run_ts {latest} is earlier than a current route version from {last_change}")
     if differences:
-        versions = merged.where("new IS NOT NULL").select(
-            F.coalesce("old.route_sk", "new.route_sk").alias("route_sk"),
-            *DIM_ROUTE.key,
-            *(f"new.{name}" for name in compared),
-        )
-        warehouse.replace_checked(DIM_ROUTE, versions)
+        warehouse.publish_checked(draft)
+    else:
+        draft.discard()
     log.info("route snapshots up to %s: %d new, %d changed", latest, new, changed)
     return SnapshotOutcome(new, changed)
 

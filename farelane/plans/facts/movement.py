@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.keys import time_key
-from farelane.functions.numbers import MEAN_PASSENGERS, SPEED, rounded_mean
-from farelane.functions.timestamps import MINUTE, day_of, floor_time, valid_at
+from farelane.functions.numbers import MEAN_PASSENGERS, SPEED, rounded_mean, speed_total
+from farelane.functions.timestamps import day_of, valid_at
 from farelane.operators.joins import lookup
 from farelane.plans.dimensions.routes import number_owners
-from farelane.plans.facts.quarantine import resolved, stamped, unresolved
+from farelane.plans.facts.quarantine import draft_fact, resolved, stamped, unresolved
 from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, Warehouse
-from farelane.session import concurrently
+from farelane.sources.tables import Draft
 
 WINDOW_MINUTES = 5
 WINDOW_KEY = ("vehicle_id", "route_number", "window_start")
 MEASURES = ("avg_speed_kmh", "max_speed_kmh", "avg_passengers_estimated", "events_count")
 # A fact row as analysts know it, without surrogate keys and bookkeeping.
 NATURAL_COLUMNS = ("vehicle_id_nk", "route_id_nk", "window_start", "route_valid_from", *MEASURES)
+# The dimensions without which a window is quarantined.
+MANDATORY = ("vehicle", "route")
 
 _IDS_PER_LOAD = 2**40
 _ID_LANES = 2**16
@@ -26,15 +28,16 @@ _ID_LANES = 2**16
 
 def with_window(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Add the start of the clock-aligned window that holds each event."""
-    return events.withColumn("window_start", floor_time("event_time", minutes * MINUTE))
+    return events.withColumn("window_start", F.window("event_time", f"{minutes} minutes")["start"])
 
 
 def window_measures() -> list[Column]:
     """The aggregates of a window, for batches and streams alike."""
+    passengers = rounded_mean(F.sum("passengers_estimated"), F.count("passengers_estimated"), MEAN_PASSENGERS)
     return [
-        rounded_mean("speed_kmh", SPEED).alias("avg_speed_kmh"),
+        rounded_mean(speed_total(), F.count("speed_kmh"), SPEED).alias("avg_speed_kmh"),
         F.max("speed_kmh").alias("max_speed_kmh"),
-        rounded_mean("passengers_estimated", MEAN_PASSENGERS).alias("avg_passengers_estimated"),
+        passengers.alias("avg_passengers_estimated"),
         F.count("*").cast("int").alias("events_count"),
     ]
 
@@ -45,34 +48,29 @@ def movement_windows(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFr
 
 
 def link_windows(windows: DataFrame, dim_vehicle: DataFrame, dim_route: DataFrame) -> DataFrame:
-    """Every window with the keys of its vehicle and of the route that had its number at its start."""
+    """Every window in the form of the fact, on the route that had its number at its start; no ``id`` yet.
+
+    A key is null where the dimension has no such row.
+    """
     owned = valid_at("window_start", "owned_from", "owned_to")
     routed = lookup(windows, number_owners(dim_route), ["route_number"], where=owned)
-    vehicles = dim_vehicle.selectExpr("vehicle_id_nk AS vehicle_id", "vehicle_sk")
-    return lookup(routed.drop("owned_from", "owned_to"), vehicles, ["vehicle_id"])
+    named = routed.withColumnsRenamed({"vehicle_id": "vehicle_id_nk", "valid_from": "route_valid_from"})
+    return (
+        lookup(named, dim_vehicle.select("vehicle_id_nk", "vehicle_sk"), ["vehicle_id_nk"])
+        .withColumns({"time_sk": time_key("window_start"), "service_date": day_of("window_start")})
+        .drop("owned_from", "owned_to")
+    )
 
 
 def movement_fact(linked: DataFrame) -> DataFrame:
-    """The fact rows among linked windows, as yet without an ``id``."""
-    return resolved(linked, "vehicle", "route").select(
-        "vehicle_sk",
-        "route_sk",
-        time_key("window_start").alias("time_sk"),
-        F.expr("vehicle_id AS vehicle_id_nk"),
-        "route_id_nk",
-        "window_start",
-        F.expr("valid_from AS route_valid_from"),
-        *MEASURES,
-        "route_number",
-        day_of("window_start").alias("service_date"),
-    )
+    """The linked windows that enter the fact."""
+    return resolved(linked, *MANDATORY)
 
 
 def quarantined_windows(linked: DataFrame) -> DataFrame:
     """The linked windows whose vehicle or route is unknown, with the reason."""
-    return unresolved(linked, "vehicle", "route").select(
-        *WINDOW_KEY, *MEASURES, "reason", day_of("window_start").alias("service_date")
-    )
+    waiting = unresolved(linked, *MANDATORY).withColumnRenamed("vehicle_id_nk", "vehicle_id")
+    return waiting.select(*WINDOW_KEY, *MEASURES, "reason", day_of("window_start").alias("service_date"))
 
 
 def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
@@ -89,12 +87,13 @@ def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
     return known.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
 
 
-def store_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
-    """Replace the movement fact and its quarantine. ``linked`` is read twice."""
+def draft_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> Draft:
+    """Write the fact's next content, with the windows for the quarantine set aside."""
     fact = warehouse.fact_vehicle_movement
-    rows = with_ids(movement_fact(linked), fact.read(), fact.state().version)
-    concurrently(
-        warehouse.spark,
-        lambda: fact.replace(stamped(rows, run_ts)),
-        lambda: warehouse.movement_quarantine.replace(stamped(quarantined_windows(linked), run_ts)),
-    )
+    return draft_fact(fact, with_ids(linked, fact.read(), fact.state().version), run_ts, *MANDATORY)
+
+
+def publish_movement(warehouse: Warehouse, draft: Draft, run_ts: datetime) -> None:
+    """Replace the movement fact and its quarantine by a draft."""
+    warehouse.movement_quarantine.replace(stamped(quarantined_windows(draft.set_aside), run_ts))
+    draft.replace()

@@ -1,4 +1,4 @@
-"""The payment fact: one row per payment whose user is known.
+"""Linking payments to their user and time.
 
 The ride id is a degenerate key. It isn't checked, since a payment can land before its ride.
 """
@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time
 from farelane.operators.joins import lookup
-from farelane.plans.facts.quarantine import resolved, unresolved
-from farelane.plans.warehouse import FACT_PAYMENT, FACT_QUARANTINE
+
+# The staged payment, column by column, that a linked one was made from.
+AS_STAGED = (
+    "payment_id_nk AS payment_id",
+    "ride_id_nk AS ride_id",
+    "user_id_nk AS user_id",
+    "amount",
+    "payment_method",
+    "status",
+    "as_staged.created_at",
+    "as_staged.landed_at",
+)
 
 
 def succeeded() -> Column:
@@ -24,13 +34,8 @@ def failed() -> Column:
 
 
 def link_payments(stg_payments: DataFrame, dim_user: DataFrame) -> DataFrame:
-    """Every staged payment with the key of its user, null if the user is unknown."""
-    return lookup(stg_payments, dim_user.selectExpr("user_id_nk AS user_id", "user_sk"), ["user_id"])
-
-
-def payment_fact(linked: DataFrame) -> DataFrame:
-    """The fact rows among linked payments."""
-    return resolved(linked, "user").select(
+    """Every staged payment in the form of the fact; ``user_sk`` is null if the user is unknown."""
+    return lookup(stg_payments, dim_user.selectExpr("user_id_nk AS user_id", "user_sk"), ["user_id"]).select(
         F.expr("payment_id AS payment_id_nk"),
         "user_sk",
         time_key("created_at").alias("time_sk"),
@@ -40,33 +45,6 @@ def payment_fact(linked: DataFrame) -> DataFrame:
         "amount",
         "payment_method",
         "status",
-        F.struct(*FACT_PAYMENT.schema["as_staged"].dataType.names).alias("as_staged"),
+        F.expr("struct(created_at, landed_at) AS as_staged"),
         day_of("created_at").alias("payment_date"),
     )
-
-
-def staged_form(fact_payment: DataFrame) -> DataFrame:
-    """The staged payments that these fact rows were made from."""
-    return fact_payment.selectExpr(
-        "payment_id_nk AS payment_id",
-        "ride_id_nk AS ride_id",
-        "user_id_nk AS user_id",
-        "amount",
-        "payment_method",
-        "status",
-        "as_staged.*",
-    )
-
-
-def quarantined_payments(linked: DataFrame) -> DataFrame:
-    """The quarantine rows among linked payments, each with the whole staged payment for a retry."""
-    return unresolved(linked, "user").select(
-        F.lit(FACT_PAYMENT.name).alias("fact_name"),
-        F.col("payment_id").alias("natural_key"),
-        "user_id",
-        F.lit(None).cast("bigint").alias("route_id"),
-        F.col("created_at").alias("occurred_at"),
-        "reason",
-        F.lit(None).cast(FACT_QUARANTINE.schema["ride"].dataType).alias("ride"),
-        F.struct(*FACT_QUARANTINE.schema["payment"].dataType.names).alias("payment"),
-    )

@@ -6,25 +6,39 @@ arrives a few days later. Linking is an outer join, and these helpers sort its r
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import instant
+from farelane.sources.tables import Draft, StoredTable
+
+
+def _is_resolved(dimensions: tuple[str, ...]) -> Column:
+    return F.expr(" AND ".join(f"{name}_sk IS NOT NULL" for name in dimensions))
 
 
 def resolved(linked: DataFrame, *dimensions: str) -> DataFrame:
     """The rows that found a ``<dimension>_sk`` in each of these dimensions."""
-    return linked.where(" AND ".join(f"{name}_sk IS NOT NULL" for name in dimensions))
+    return linked.where(_is_resolved(dimensions))
+
+
+def reason(*dimensions: str) -> Column:
+    """Why a row is quarantined, such as 'unknown_user' or 'unknown_user_and_route'; null if it isn't."""
+    missing = F.concat_ws("_and_", *(F.when(F.isnull(f"{name}_sk"), name) for name in dimensions))
+    return F.when(~_is_resolved(dimensions), F.concat(F.lit("unknown_"), missing))
 
 
 def unresolved(linked: DataFrame, *dimensions: str) -> DataFrame:
-    """The other rows, with a ``reason`` such as 'unknown_user' or 'unknown_user_and_route'."""
-    missing = [F.when(F.isnull(f"{name}_sk"), name) for name in dimensions]
-    reason = F.concat(F.lit("unknown_"), F.concat_ws("_and_", *missing))
-    rows = linked.where(" OR ".join(f"{name}_sk IS NULL" for name in dimensions))
-    return rows.withColumn("reason", reason)
+    """The rows that lack one of these dimensions, with their ``reason``."""
+    return linked.where(~_is_resolved(dimensions)).withColumn("reason", reason(*dimensions))
 
 
 def stamped(rows: DataFrame, run_ts: datetime) -> DataFrame:
     """Rows with the time of the run that loads them as ``load_dt``."""
     return rows.withColumn("load_dt", instant(run_ts))
+
+
+def draft_fact(fact: StoredTable, linked: DataFrame, run_ts: datetime, *dimensions: str) -> Draft:
+    """Write linked rows as a draft of their fact, setting the unresolved ones aside in the same pass."""
+    day = fact.spec.partition_by
+    return fact.draft(stamped(linked, run_ts).withColumn(day, F.when(_is_resolved(dimensions), F.col(day))))

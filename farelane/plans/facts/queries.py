@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.timestamps import run_instant
-from farelane.plans.dimensions.instants import append_instants, instants_in
+from farelane.plans.dimensions.instants import append_instants, drafted_instants
 from farelane.plans.facts.movement import (
     WINDOW_MINUTES,
+    draft_movement,
     movement_windows,
+    publish_movement,
     quarantined_windows,
-    store_movement,
 )
-from farelane.plans.facts.payments import quarantined_payments
 from farelane.plans.facts.quarantine import stamped
-from farelane.plans.facts.rides import quarantined_rides
-from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT
+from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
-from farelane.sources.scratch import materialize
+
+
+def _store(fact: TransactionFact, linked: DataFrame, warehouse: Warehouse) -> DataFrame:
+    run_ts = run_instant()
+    fact.publish(warehouse, fact.draft(warehouse, linked, run_ts), run_ts)
+    return warehouse.table(fact.table).read().drop("as_staged", "load_dt", fact.table.partition_by)
 
 
 def fact_ride(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each ride linked to its user, vehicle, times and route version; quarantine the rest."""
-    star, warehouse = Star.from_folder(spark, source), Warehouse(spark, target)
-    RIDE_FACT.store(warehouse, materialize(star.linked_rides), run_instant())
-    return warehouse.fact_ride.read().drop("as_staged", "load_dt", "ride_date")
+    return _store(RIDE_FACT, Star.from_folder(spark, source).linked_rides, Warehouse(spark, target))
 
 
 def fact_payment(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each payment linked to its user and time; quarantine those of unknown users."""
-    star, warehouse = Star.from_folder(spark, source), Warehouse(spark, target)
-    PAYMENT_FACT.store(warehouse, materialize(star.linked_payments), run_instant())
-    return warehouse.fact_payment.read().drop("as_staged", "load_dt", "payment_date")
+    return _store(PAYMENT_FACT, Star.from_folder(spark, source).linked_payments, Warehouse(spark, target))
 
 
 def fact_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store and list the rides and payments that lack a mandatory dimension row."""
     star, table = Star.from_folder(spark, source), Warehouse(spark, target).fact_quarantine
-    rides = quarantined_rides(star.linked_rides_without_vehicles)
-    payments = quarantined_payments(star.linked_payments)
+    rides = RIDE_FACT.quarantined(star.linked_rides_without_vehicles)
+    payments = PAYMENT_FACT.quarantined(star.linked_payments)
     table.replace(stamped(rides.unionByName(payments), run_instant()))
     return table.read().drop("ride", "payment", "load_dt")
 
@@ -49,10 +49,10 @@ def movement_5min(spark: SparkSession, source: str, minutes: int = WINDOW_MINUTE
 
 def fact_vehicle_movement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the archive's windows linked to their vehicle and route version; quarantine the rest."""
-    star, warehouse = Star.from_folder(spark, source), Warehouse(spark, target)
-    linked = materialize(star.linked_windows)
-    append_instants(warehouse.dim_datetime, instants_in(linked, "window_start"))
-    store_movement(warehouse, linked, run_instant())
+    warehouse, run_ts = Warehouse(spark, target), run_instant()
+    draft = draft_movement(warehouse, Star.from_folder(spark, source).linked_windows, run_ts)
+    append_instants(warehouse.dim_datetime, drafted_instants(draft, "window_start"))
+    publish_movement(warehouse, draft, run_ts)
     return warehouse.fact_vehicle_movement.read().drop("route_number", "load_dt", "service_date")
 
 

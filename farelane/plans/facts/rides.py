@@ -1,4 +1,4 @@
-"""The ride fact: one row per ride whose user and route are known."""
+"""Linking rides to their user, vehicle, times and route version."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,27 +6,38 @@ from pyspark.sql import functions as F
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time, valid_at
 from farelane.operators.joins import lookup
-from farelane.plans.facts.quarantine import resolved, unresolved
-from farelane.plans.warehouse import FACT_QUARANTINE, FACT_RIDE
+
+# The staged ride, column by column, that a linked one was made from.
+AS_STAGED = (
+    "ride_id_nk AS ride_id",
+    "user_id_nk AS user_id",
+    "route_id_nk AS route_id",
+    "as_staged.vehicle_id",
+    "as_staged.start_time",
+    "as_staged.end_time",
+    "fare_amount",
+    "ride_duration_sec",
+    "is_completed",
+    "as_staged.landed_at",
+)
 
 
 def link_rides(
-    stg_rides: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame
+    stg_rides: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame | None
 ) -> DataFrame:
-    """Every staged ride with the keys of its user, its vehicle and the route version at its start.
+    """Every staged ride in the form of the fact, on the route version that was valid at its start.
 
-    A key is null where the dimension has no such row.
+    A key is null where the dimension has no such row. Vehicles never decide whether a ride counts, so
+    work that doesn't need them can leave out their dimension, and with it a join.
     """
     versions = dim_route.selectExpr("route_id_nk AS route_id", "route_sk", "valid_from", "valid_to")
-    vehicles = dim_vehicle.selectExpr("vehicle_id_nk AS vehicle_id", "vehicle_sk")
-    users = dim_user.selectExpr("user_id_nk AS user_id", "user_sk")
-    linked = lookup(stg_rides, versions, ["route_id"], where=valid_at("start_time")).drop("valid_to")
-    return lookup(lookup(linked, vehicles, ["vehicle_id"]), users, ["user_id"])
-
-
-def ride_fact(linked: DataFrame) -> DataFrame:
-    """The fact rows among linked rides. An unknown vehicle doesn't exclude a ride."""
-    return resolved(linked, "user", "route").select(
+    rides = lookup(stg_rides, versions, ["route_id"], where=valid_at("start_time"))
+    if dim_vehicle is None:
+        rides = rides.selectExpr("*", "bigint(NULL) AS vehicle_sk")
+    else:
+        vehicles = dim_vehicle.selectExpr("vehicle_id_nk AS vehicle_id", "vehicle_sk")
+        rides = lookup(rides, vehicles, ["vehicle_id"])
+    return lookup(rides, dim_user.selectExpr("user_id_nk AS user_id", "user_sk"), ["user_id"]).select(
         F.expr("ride_id AS ride_id_nk"),
         "user_sk",
         "route_sk",
@@ -42,33 +53,6 @@ def ride_fact(linked: DataFrame) -> DataFrame:
         "fare_amount",
         "ride_duration_sec",
         "is_completed",
-        F.struct(*FACT_RIDE.schema["as_staged"].dataType.names).alias("as_staged"),
+        F.expr("struct(vehicle_id, start_time, end_time, landed_at) AS as_staged"),
         day_of("start_time").alias("ride_date"),
     )
-
-
-def staged_form(fact_ride: DataFrame) -> DataFrame:
-    """The staged rides that these fact rows were made from."""
-    return fact_ride.selectExpr(
-        "ride_id_nk AS ride_id",
-        "user_id_nk AS user_id",
-        "route_id_nk AS route_id",
-        "fare_amount",
-        "ride_duration_sec",
-        "is_completed",
-        "as_staged.*",
-    )
-
-
-def quarantined_rides(linked: DataFrame) -> DataFrame:
-    """The quarantine rows among linked rides, each with the whole staged ride for a retry."""
-    return unresolved(linked, "user", "route").select(
-        F.lit(FACT_RIDE.name).alias("fact_name"),
-        F.col("ride_id").alias("natural_key"),
-        "user_id",
-        "route_id",
-        F.col("start_time").alias("occurred_at"),
-        "reason",
-        F.struct(*FACT_QUARANTINE.schema["ride"].dataType.names).alias("ride"),
-        F.lit(None).cast(FACT_QUARANTINE.schema["payment"].dataType).alias("payment"),
-    )

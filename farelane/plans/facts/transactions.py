@@ -1,4 +1,4 @@
-"""What the ride and payment facts have in common: one row per exported record, or a place in quarantine."""
+"""The ride and payment facts: each staged record becomes one fact row, or else one row in quarantine."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,64 +6,85 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from farelane.operators.joins import union_all
 from farelane.plans.facts import payments, rides
-from farelane.plans.facts.quarantine import stamped
+from farelane.plans.facts.quarantine import draft_fact, resolved, stamped, unresolved
 from farelane.plans.staging.cleaning import stage_payments, stage_rides
-from farelane.plans.warehouse import FACT_PAYMENT, FACT_RIDE, Warehouse
-from farelane.session import concurrently
+from farelane.plans.warehouse import FACT_PAYMENT, FACT_QUARANTINE, FACT_RIDE, Warehouse
 from farelane.sources.raw import PAYMENTS, RIDES, RawTable
-from farelane.sources.tables import TableSpec
-
-Step = Callable[[DataFrame], DataFrame]
+from farelane.sources.schemas import no_rows
+from farelane.sources.tables import Draft, TableSpec
 
 
 @dataclass(frozen=True)
 class TransactionFact:
-    """The way from a raw table to a fact: stage, link, then split into fact and quarantine rows.
+    """The way from a raw ``source`` to a fact ``table``: ``stage``, ``link``, then accept or quarantine.
 
-    ``unlink`` turns fact rows back into staged ones; the quarantine has those in its column ``record``.
-    ``times`` are the staged columns that the time dimension must cover.
+    A row needs its ``mandatory`` dimensions; without them its staged form waits in the quarantine's
+    column ``record``. The time dimension must cover the fact's ``times``.
     """
 
-    table: TableSpec
     source: RawTable
-    record: str
-    times: tuple[str, ...]
+    table: TableSpec
     stage: Callable[..., DataFrame]
     link: Callable[[DataFrame, Warehouse], DataFrame]
-    fact_rows: Step
-    quarantine_rows: Step
-    unlink: Step
+    mandatory: tuple[str, ...]
+    times: tuple[str, ...]
+    record: str
+    as_staged: tuple[str, ...]
+    quarantine_columns: tuple[str, ...]
+
+    def accepted(self, linked: DataFrame) -> DataFrame:
+        """The linked rows that enter the fact."""
+        return resolved(linked, *self.mandatory)
 
-    def store(self, warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
-        """Replace the fact and its part of the quarantine. ``linked`` is read twice."""
-        fact, quarantine = warehouse.table(self.table), warehouse.fact_quarantine
-        concurrently(
-            warehouse.spark,
-            lambda: fact.replace(stamped(self.fact_rows(linked), run_ts)),
-            lambda: quarantine.replace(stamped(self.quarantine_rows(linked), run_ts), [self.table.name]),
+    def quarantined(self, linked: DataFrame) -> DataFrame:
+        """The other linked rows as rows of the quarantine, each with all that a retry needs."""
+        waiting = unresolved(linked, *self.mandatory).selectExpr(
+            f"'{self.table.name}' AS fact_name",
+            f"{self.table.key[0]} AS natural_key",
+            "user_id_nk AS user_id",
+            *self.quarantine_columns,
+            "reason",
+            f"struct({', '.join(self.as_staged)}) AS {self.record}",
         )
+        return union_all(no_rows(linked.sparkSession, FACT_QUARANTINE.schema), waiting).drop("load_dt")
+
+    def unlink(self, linked: DataFrame) -> DataFrame:
+        """The staged rows that linked or stored ones were made from."""
+        return linked.selectExpr(*self.as_staged)
+
+    def draft(self, warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> Draft:
+        """Write the fact's next content, with the rows for the quarantine set aside."""
+        return draft_fact(warehouse.table(self.table), linked, run_ts, *self.mandatory)
+
+    def publish(self, warehouse: Warehouse, draft: Draft, run_ts: datetime) -> None:
+        """Replace the fact and its part of the quarantine by a draft."""
+        waiting = stamped(self.quarantined(draft.set_aside), run_ts)
+        warehouse.fact_quarantine.replace(waiting, partitions=[self.table.name])
+        draft.replace()
 
 
 RIDE_FACT = TransactionFact(
-    FACT_RIDE,
     RIDES,
-    record="ride",
-    times=("start_time", "end_time"),
+    FACT_RIDE,
     stage=stage_rides,
     link=lambda staged, warehouse: rides.link_rides(staged, *warehouse.ride_dimensions()),
-    fact_rows=rides.ride_fact,
-    quarantine_rows=rides.quarantined_rides,
-    unlink=rides.staged_form,
+    mandatory=("user", "route"),
+    times=("start_ts", "end_ts"),
+    record="ride",
+    as_staged=rides.AS_STAGED,
+    quarantine_columns=("route_id_nk AS route_id", "as_staged.start_time AS occurred_at"),
 )
 PAYMENT_FACT = TransactionFact(
-    FACT_PAYMENT,
     PAYMENTS,
-    record="payment",
-    times=("created_at",),
+    FACT_PAYMENT,
     stage=stage_payments,
     link=lambda staged, warehouse: payments.link_payments(staged, warehouse.dim_user.read()),
-    fact_rows=payments.payment_fact,
-    quarantine_rows=payments.quarantined_payments,
-    unlink=payments.staged_form,
+    mandatory=("user",),
+    times=("created_ts",),
+    record="payment",
+    as_staged=payments.AS_STAGED,
+    quarantine_columns=("as_staged.created_at AS occurred_at",),
 )
+TRANSACTION_FACTS = (RIDE_FACT, PAYMENT_FACT)

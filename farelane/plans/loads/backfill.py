@@ -4,20 +4,18 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from farelane.functions.timestamps import run_instant
 from farelane.operators.joins import union_all
-from farelane.plans.dimensions.instants import append_instants, instants_in
-from farelane.plans.facts.movement import link_windows, movement_windows, store_movement
-from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
+from farelane.plans.dimensions.instants import append_instants, drafted_instants, instants_in
+from farelane.plans.facts.movement import draft_movement, link_windows, movement_windows, publish_movement
+from farelane.plans.facts.transactions import TRANSACTION_FACTS
+from farelane.plans.loads.batch import draft_transactions
 from farelane.plans.loads.events import with_service_date
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, FACTS, POSITION_EVENTS, Warehouse
 from farelane.session import concurrently
 from farelane.sources.raw import RawData
-from farelane.sources.scratch import materialize, scratch_scope
-from farelane.sources.tables import TableSpec
+from farelane.sources.tables import Draft, TableSpec
 
 
 def backfill(
@@ -31,32 +29,33 @@ def backfill(
     The events are needed only if further ones are to be merged into the movement fact later.
     """
     star, spark, run_ts = Star(raw), raw.spark, run_instant(run_ts)
+    facts = [fact for fact in TRANSACTION_FACTS if fact.table in tables]
 
-    def link_records(fact: TransactionFact) -> tuple[DataFrame, partial]:
-        linked = materialize(fact.link(fact.stage(raw[fact.source]), warehouse))
-        return instants_in(linked, *fact.times), partial(fact.store, warehouse, linked, run_ts)
-
-    def link_movement() -> tuple[DataFrame, partial]:
+    def draft_windows() -> Draft | None:
+        if FACT_VEHICLE_MOVEMENT not in tables:
+            return None
         events = star.stg_positions
         if POSITION_EVENTS in tables:
             warehouse.position_events.replace(with_service_date(events))
             events = warehouse.position_events.read()
         _, routes, vehicles = warehouse.ride_dimensions()
-        linked = materialize(link_windows(movement_windows(events), vehicles, routes))
-        return instants_in(linked, "window_start"), partial(store_movement, warehouse, linked, run_ts)
-
-    links = [partial(link_records, fact) for fact in (RIDE_FACT, PAYMENT_FACT) if fact.table in tables]
-    if FACT_VEHICLE_MOVEMENT in tables:
-        links.append(link_movement)
-
-    with scratch_scope(spark):
-        concurrently(
-            spark,
-            lambda: warehouse.dim_route.replace(star.dim_route),
-            lambda: warehouse.dim_user.replace(star.dim_user),
-            lambda: warehouse.dim_vehicle.replace(star.dim_vehicle),
-        )
-        prepared = concurrently(spark, *links)
-        signups = instants_in(warehouse.dim_user.read(), "created_at")
-        append_instants(warehouse.dim_datetime, union_all(signups, *(instants for instants, _ in prepared)))
-        concurrently(spark, *(store for _, store in prepared))
+        return draft_movement(warehouse, link_windows(movement_windows(events), vehicles, routes), run_ts)
+
+    concurrently(
+        spark,
+        lambda: warehouse.dim_route.replace(star.dim_route),
+        lambda: warehouse.dim_user.replace(star.dim_user),
+        lambda: warehouse.dim_vehicle.replace(star.dim_vehicle),
+    )
+    drafts, windows = concurrently(
+        spark, lambda: draft_transactions(raw, warehouse, run_ts, facts), draft_windows
+    )
+    instants = [drafted_instants(draft, *fact.times) for fact, draft in drafts.items()]
+    publications = [partial(fact.publish, warehouse, draft, run_ts) for fact, draft in drafts.items()]
+    if windows:
+        instants.append(drafted_instants(windows, "window_start"))
+        publications.append(partial(publish_movement, warehouse, windows, run_ts))
+
+    signups = instants_in(warehouse.dim_user.read(), "created_at")
+    append_instants(warehouse.dim_datetime, union_all(signups, *instants))
+    concurrently(spark, *publications)

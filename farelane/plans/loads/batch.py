@@ -5,9 +5,9 @@ is checked before it is published and every key is repeatable, so a run that sto
 readable tables, and is finished by starting it again.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,17 @@ from farelane.functions.numbers import MONEY, money_total
 from farelane.functions.timestamps import instant, run_instant
 from farelane.operators.joins import lookup, union_all
 from farelane.plans import warehouse as tables
-from farelane.plans.dimensions.instants import append_instants, business_instants
+from farelane.plans.dimensions.instants import append_instants, drafted_instants, instants_in
 from farelane.plans.dimensions.routes import apply_snapshot
-from farelane.plans.facts.payments import link_payments, payment_fact, quarantined_payments
 from farelane.plans.facts.quarantine import stamped
-from farelane.plans.facts.rides import link_rides, quarantined_rides, ride_fact
+from farelane.plans.facts.transactions import TRANSACTION_FACTS, TransactionFact
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
 from farelane.session import concurrently
 from farelane.sources.raw import ROUTES, RawData
-from farelane.sources.scratch import materialize, scratch_scope
+from farelane.sources.tables import Draft
+
+FactDrafts = dict[TransactionFact, Draft]
 
 # The tables of the job, with the column that holds money where there is one.
 _LOADED = {
@@ -39,18 +40,22 @@ _LOADED = {
 }
 
 
-class LinkedRows(NamedTuple):
-    """A run's staged rides and payments with the keys of the stored dimensions."""
+def draft_transactions(
+    raw: RawData, warehouse: Warehouse, run_ts: datetime, facts: Sequence[TransactionFact] = TRANSACTION_FACTS
+) -> FactDrafts:
+    """Stage the facts' raw rows, link them to the stored dimensions, and write them down unpublished."""
+
+    def draft(fact: TransactionFact) -> Draft:
+        return fact.draft(warehouse, fact.link(fact.stage(raw[fact.source]), warehouse), run_ts)
 
-    rides: DataFrame
-    payments: DataFrame
+    return dict(zip(facts, concurrently(raw.spark, *(partial(draft, fact) for fact in facts))))
 
 
-def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> LinkedRows:
+def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> FactDrafts:
     """Bring the four dimensions up to date; of the route snapshots only the latest is applied.
 
-    The time dimension needs every staged ride and payment. They are linked on the way and returned, so
-    that the facts don't have to stage them a second time.
+    The time dimension needs every staged ride and payment. They are read off the drafts of the facts,
+    which are returned, so the two large tables are staged and written just once.
     """
     star = Star(raw)
 
@@ -60,30 +65,28 @@ def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> Lin
 
     concurrently(
         raw.spark,
-        lambda: warehouse.replace_checked(tables.DIM_USER, star.dim_user),
-        lambda: warehouse.replace_checked(tables.DIM_VEHICLE, star.dim_vehicle),
         version_routes,
+        lambda: warehouse.publish_checked(warehouse.dim_user.draft(star.dim_user)),
+        lambda: warehouse.publish_checked(warehouse.dim_vehicle.draft(star.dim_vehicle)),
     )
-    users, routes, vehicles = warehouse.ride_dimensions()
-    rides, payments = concurrently(
-        raw.spark,
-        lambda: materialize(link_rides(star.stg_rides, users, routes, vehicles)),
-        lambda: materialize(link_payments(star.stg_payments, users)),
-    )
-    append_instants(warehouse.dim_datetime, business_instants(users, rides, payments))
-    return LinkedRows(rides, payments)
+    drafts = draft_transactions(raw, warehouse, run_ts)
+    instants = [drafted_instants(draft, *fact.times) for fact, draft in drafts.items()]
+    signups = instants_in(warehouse.dim_user.read(), "created_at")
+    append_instants(warehouse.dim_datetime, union_all(signups, *instants))
+    return drafts
+
+
+def load_facts(warehouse: Warehouse, drafts: FactDrafts, run_ts: datetime) -> None:
+    """Check the drafts of both facts and publish them, together with the quarantine."""
 
+    def publish_quarantine() -> None:
+        waiting = union_all(*(fact.quarantined(draft.set_aside) for fact, draft in drafts.items()))
+        warehouse.publish_checked(warehouse.fact_quarantine.draft(stamped(waiting, run_ts)))
 
-def load_facts(warehouse: Warehouse, linked: LinkedRows, run_ts: datetime) -> None:
-    """Replace both facts and the quarantine."""
-    loaded = {
-        tables.FACT_RIDE: ride_fact(linked.rides),
-        tables.FACT_PAYMENT: payment_fact(linked.payments),
-        tables.FACT_QUARANTINE: quarantined_rides(linked.rides).union(quarantined_payments(linked.payments)),
-    }
     concurrently(
         warehouse.spark,
-        *(partial(warehouse.replace_checked, spec, stamped(rows, run_ts)) for spec, rows in loaded.items()),
+        *(partial(warehouse.publish_checked, draft) for draft in drafts.values()),
+        publish_quarantine,
         partial(warehouse.validate, [tables.DIM_DATETIME]),
     )
 
@@ -91,8 +94,7 @@ def load_facts(warehouse: Warehouse, linked: LinkedRows, run_ts: datetime) -> No
 def load_warehouse(raw: RawData, warehouse: Warehouse, run_ts: datetime | str | None = None) -> DataFrame:
     """Run the whole job as of ``run_ts``, by default now. Returns ``table_counts``."""
     run_ts = run_instant(run_ts)
-    with scratch_scope(raw.spark):
-        load_facts(warehouse, load_dimensions(raw, warehouse, run_ts), run_ts)
+    load_facts(warehouse, load_dimensions(raw, warehouse, run_ts), run_ts)
     return table_counts(warehouse)
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import day_of
-from farelane.operators.days import distinct_days
 from farelane.operators.joins import matching, not_matching
 from farelane.operators.survivors import nulls_last
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
 from farelane.sources.scratch import materialize
-from farelane.sources.tables import StoredTable
+from farelane.sources.tables import Draft, StoredTable
 
 
 def with_service_date(events: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def with_service_date(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventMerge:
-    """What some distinct events change in a stored event table. Only ``commit`` writes to it.
+    """What some distinct events change in a stored event table. Only ``commit`` publishes it.
 
     ``added`` events start to count, ``displaced`` stored copies stop, and both lie on ``days``. Commit
     last, after everything that is derived from the merge. A job that stops earlier then finds the same
@@ -38,14 +37,15 @@ class EventMerge:
     added: DataFrame
     days: set[date]
     displaced: DataFrame | None = None
+    draft: Draft | None = None
 
     @classmethod
     def of_unseen(cls, table: StoredTable, events: DataFrame) -> "EventMerge":
         """Add the events whose id isn't stored on any day. Of the stored ones only the ids are read."""
         # Cutting the stored ids down first lets a small set of events be the side that is broadcast.
         known = table.read().select("event_id").join(events, "event_id", "left_semi")
-        added = materialize(with_service_date(events.join(known, "event_id", "left_anti")))
-        return cls(table, added, distinct_days(added, "service_date"))
+        draft = table.draft(with_service_date(events.join(known, "event_id", "left_anti")))
+        return cls(table, draft.rows, set(map(date.fromisoformat, draft.partitions)), draft=draft)
 
     @classmethod
     def of_earliest(cls, table: StoredTable, events: DataFrame, days: set[date]) -> "EventMerge":
@@ -71,7 +71,9 @@ class EventMerge:
         return stored if self.displaced is None else not_matching(stored, self.displaced, ["event_id"])
 
     def commit(self) -> None:
-        if self.displaced is None:
+        if self.draft:
+            self.draft.append()
+        elif self.displaced is None:
             self.table.append(self.added)
         else:
             self.table.log_changes(self.added, outdated=self.displaced)

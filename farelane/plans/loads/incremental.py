@@ -103,8 +103,8 @@ def _upsert(
 
     append_instants(warehouse.dim_datetime, instants_in(linked, *fact.times))
     # The fact goes first: if the job stops in between, a released row is still there to be retried.
-    differences = _apply(table, before, fact.fact_rows(linked), run_ts)
-    _apply(warehouse.fact_quarantine, waiting, fact.quarantine_rows(linked), run_ts)
+    differences = _apply(table, before, fact.accepted(linked), run_ts)
+    _apply(warehouse.fact_quarantine, waiting, fact.quarantined(linked), run_ts)
     return FactChanges(key, differences, waiting)
 
 
@@ -167,10 +167,9 @@ def fit_late_snapshot(
     """
     before = warehouse.dim_route.read()
     late = stg_routes.where(F.col("snapshot_ts") == instant(snapshot_ts))
-    warehouse.dim_route.replace(
-        refit_routes(before, stg_routes, late),
-        audit=lambda rows: enforce({"dim_route versions": audit_versions(rows).where("NOT is_sound")}),
-    )
+    repaired = warehouse.dim_route.draft(refit_routes(before, stg_routes, late))
+    enforce({"dim_route versions": audit_versions(repaired.rows).where("NOT is_sound")})
+    repaired.replace()
     upsert_rides(warehouse, no_rows(warehouse.spark, RIDES.schema), run_ts)
     relink_windows(warehouse, run_ts)
     fact, after = warehouse.fact_ride.read(), warehouse.dim_route.read()

@@ -4,12 +4,14 @@ from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelane.functions.timestamps import day_of, run_instant
+from farelane.functions.timestamps import run_instant
 from farelane.operators.days import distinct_days
 from farelane.operators.joins import matching
 from farelane.plans.dimensions.instants import append_instants, instants_in
 from farelane.plans.facts.movement import (
+    MANDATORY,
     MEASURES,
     WINDOW_KEY,
     link_windows,
@@ -19,7 +21,7 @@ from farelane.plans.facts.movement import (
     with_ids,
     with_window,
 )
-from farelane.plans.facts.quarantine import resolved, stamped
+from farelane.plans.facts.quarantine import reason, stamped
 from farelane.plans.loads.events import EventMerge
 from farelane.plans.staging.load import admit_messages
 from farelane.plans.star import Star
@@ -74,9 +76,9 @@ def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime) -> N
     if not merge.table.exists():
         if warehouse.fact_vehicle_movement.exists():
             raise ValueError("the movement fact was stored without its events; backfill it before merging")
-        merge.table.create()
+        merge.table.publish()
     if not merge.days:
-        return
+        return merge.commit()
     touched = with_window(merge.changed).select(*WINDOW_KEY).distinct()
     neighbours = matching(with_window(merge.unchanged_on(merge.days)), touched, WINDOW_KEY)
     windows = movement_windows(merge.added.unionByName(neighbours.drop("window_start")))
@@ -88,16 +90,18 @@ def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime) -> N
 
 def _moving(warehouse: Warehouse, linked: DataFrame, run_ts: datetime | str | None) -> _WindowUpdate | None:
     linked = materialize(linked)
-    days = distinct_days(linked, day_of("window_start"))
-    return _WindowUpdate(warehouse, linked, linked, days, run_instant(run_ts)) if days else None
+    touched = linked.withColumnRenamed("vehicle_id_nk", "vehicle_id")
+    days = distinct_days(linked, "service_date")
+    return _WindowUpdate(warehouse, linked, touched, days, run_instant(run_ts)) if days else None
 
 
 def release_windows(warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
-    """Move quarantined windows into the fact if their vehicle and route have arrived since."""
+    """Retry quarantined windows: those whose vehicle and route have arrived since move into the fact."""
     if not warehouse.movement_quarantine.exists():
         return
-    waiting = warehouse.movement_quarantine.read().select(*WINDOW_KEY, *MEASURES)
-    if update := _moving(warehouse, resolved(_link(warehouse, waiting), "vehicle", "route"), run_ts):
+    waiting = warehouse.movement_quarantine.read().select(*WINDOW_KEY, *MEASURES, "reason")
+    changed = _link(warehouse, waiting).where(~reason(*MANDATORY).eqNullSafe(F.col("reason")))
+    if update := _moving(warehouse, changed, run_ts):
         # A window enters its new table before it leaves the old one, so no failure can lose it.
         update.write_fact()
         update.write_quarantine()

@@ -14,7 +14,8 @@ from farelane.functions.timestamps import instant, run_instant
 from farelane.plans.defaults import CUTOFF
 from farelane.plans.facts.movement import NATURAL_COLUMNS
 from farelane.plans.facts.quarantine import stamped
-from farelane.plans.facts.rides import link_rides, ride_fact
+from farelane.plans.facts.rides import link_rides
+from farelane.plans.facts.transactions import RIDE_FACT
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.loads.batch import daily_fact_summary, load_dimensions, load_warehouse
 from farelane.plans.loads.export import export_tables, served_route_totals
@@ -155,7 +156,7 @@ def warehouse_database_roundtrip(
     star = Star.from_folder(spark, source)
     routes = materialize(star.dim_route)
     linked = link_rides(star.stg_rides, star.dim_user, routes, star.dim_vehicle)
-    rides = materialize(stamped(ride_fact(linked).drop("as_staged"), run_instant()))
+    rides = materialize(stamped(RIDE_FACT.accepted(linked).drop("as_staged"), run_instant()))
     first, last = rides.agg(F.min("start_time_sk"), F.max("start_time_sk")).first()
     database = database or Database.from_environment(spark)
     with nullcontext(database) if database else private_database(spark) as served:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.changes import compare_states
@@ -121,15 +121,13 @@ def _totals(mart: Mart, rows: DataFrame) -> DataFrame:
 def publish_mart(mart: Mart, stored: dict[TableSpec, DataFrame], location: str) -> DataFrame:
     """Replace one mart if its control total is right; returns its totals as read back."""
     fact, *dimensions = (stored[spec] for spec in mart.inputs)
-
-    def audit(written: DataFrame) -> None:
-        in_fact = fact.selectExpr(f"coalesce({mart.expected}, 0)").scalar()
-        found, expected = _totals(mart, written).select("control_total", in_fact).first()
-        if found != expected:
-            raise IntegrityError(f"{mart.table.name} counts {found} {mart.control}, its fact {expected}")
-
     table = StoredTable(fact.sparkSession, location, mart.table)
-    table.replace(mart.build(fact, *dimensions), audit=audit)
+    draft = table.draft(mart.build(fact, *dimensions))
+    in_fact = fact.selectExpr(f"coalesce({mart.expected}, 0)").scalar()
+    found, expected = _totals(mart, draft.rows).select("control_total", in_fact).first()
+    if found != expected:
+        raise IntegrityError(f"{mart.table.name} counts {found} {mart.control}, its fact {expected}")
+    draft.replace()
     return _totals(mart, table.read())
 
 
@@ -140,6 +138,12 @@ def publish_marts(warehouse: Warehouse, location: str) -> DataFrame:
     return union_all(*concurrently(warehouse.spark, *jobs))
 
 
+def published_marts(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The marts that have been published at a location, by name."""
+    tables = [StoredTable(spark, location, mart.table) for mart in MARTS]
+    return {table.spec.name: table.read() for table in tables if table.exists()}
+
+
 def refresh_daily_revenue(warehouse: Warehouse, location: str) -> DataFrame:
     """Rebuild the days of the revenue mart whose rides have changed. Returns the restated figures.
 

@@ -23,9 +23,13 @@ _UTC_INSTANT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
 def _parse(payload: Column) -> Column:
-    """Parse a payload inside an envelope, as ``from_json`` alone ignores text after the first value."""
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit('],"closed":true}'))
-    schema = f"items array<{PAYLOAD_SCHEMA}>, closed boolean, unparsed string"
+    """Parse a payload inside an envelope, as ``from_json`` alone ignores text after the first value.
+
+    The envelope ends with the payload's hash. Finding that seal proves that all of the payload was read.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit('],"seal":'), seal, F.lit("}"))
+    schema = f"items array<{PAYLOAD_SCHEMA}>, seal bigint, unparsed string"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
@@ -44,7 +48,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The outcome is 'malformed' unless the payload is exactly one JSON object, 'incomplete' if a
     required field is missing or unreadable, and otherwise 'accepted'. Numbers may be quoted.
     """
-    is_one_value = "parsed.unparsed IS NULL AND parsed.closed AND size(parsed.items) = 1"
+    is_one_value = "parsed.unparsed IS NULL AND parsed.seal = xxhash64(payload) AND size(parsed.items) = 1"
     fields = (
         messages.withColumn("parsed", _once(_parse(F.col("payload"))))
         .withColumn("body", F.expr(f"if({is_one_value}, get(parsed.items, 0), NULL)"))
@@ -88,7 +92,11 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
+def message_copies(decoded: DataFrame) -> DataFrame:
+    """Every usable delivery of an event among the decoded messages, in the form of the staged archive."""
+    return accepted_messages(decoded).select("event_id", *EVENT_ATTRIBUTES, "received_at")
+
+
 def stage_messages(decoded: DataFrame) -> DataFrame:
-    """Each event of the decoded messages once, in the form of the staged archive."""
-    copies = accepted_messages(decoded).select("event_id", *EVENT_ATTRIBUTES, "received_at")
-    return first_copies(copies)
+    """Each event of the decoded messages once."""
+    return first_copies(message_copies(decoded))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.plans.dimensions.entities import user_dimension, vehicle_dimension
 from farelane.plans.dimensions.routes import route_dimension
 from farelane.plans.facts.movement import link_windows, movement_fact, movement_windows
-from farelane.plans.facts.payments import link_payments, payment_fact
-from farelane.plans.facts.rides import link_rides, ride_fact
+from farelane.plans.facts.payments import link_payments
+from farelane.plans.facts.rides import link_rides
+from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT
 from farelane.plans.staging import cleaning
-from farelane.plans.warehouse import DIM_VEHICLE, Warehouse
+from farelane.plans.warehouse import Warehouse
 from farelane.sources.raw import PAYMENTS, POSITIONS, RIDES, ROUTES, USERS, VEHICLES, RawData
-from farelane.sources.schemas import no_rows
 
 
 class Star:
@@ -70,9 +70,7 @@ class Star:
 
     @cached_property
     def linked_rides_without_vehicles(self) -> DataFrame:
-        """Vehicles never decide whether a ride counts, so most work can leave out their join."""
-        no_vehicles = no_rows(self.raw.spark, DIM_VEHICLE.schema)
-        return link_rides(self.stg_rides, self.dim_user, self.dim_route, no_vehicles)
+        return link_rides(self.stg_rides, self.dim_user, self.dim_route, None)
 
     @cached_property
     def linked_payments(self) -> DataFrame:
@@ -84,16 +82,16 @@ class Star:
 
     @cached_property
     def fact_ride(self) -> DataFrame:
-        return ride_fact(self.linked_rides)
+        return RIDE_FACT.accepted(self.linked_rides)
 
     @cached_property
     def rides(self) -> DataFrame:
         """The ride fact without its vehicle columns."""
-        return ride_fact(self.linked_rides_without_vehicles).drop("vehicle_sk", "vehicle_id_nk")
+        return RIDE_FACT.accepted(self.linked_rides_without_vehicles).drop("vehicle_sk", "vehicle_id_nk")
 
     @cached_property
     def fact_payment(self) -> DataFrame:
-        return payment_fact(self.linked_payments)
+        return PAYMENT_FACT.accepted(self.linked_payments)
 
     @cached_property
     def fact_movement(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import grid_cell, is_located
-from farelane.functions.numbers import exact_mean, ratio, summand
+from farelane.functions.numbers import ratio, speed_total
 from farelane.operators.graph import connected_components
 from farelane.operators.joins import lookup
 from farelane.plans.telemetry.fleet import MAX_SPEED_KMH
@@ -37,7 +37,7 @@ def congestion(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events_count"),
             F.count_distinct("vehicle_id").alias("vehicles"),
-            exact_mean("speed_kmh").alias("avg_speed_kmh"),
+            ratio(speed_total(), F.count("speed_kmh")).alias("avg_speed_kmh"),
             ratio(F.count_if(F.col("speed_kmh") < CRAWLING_BELOW_KMH), F.count("*")).alias("slow_share"),
         )
     )
@@ -48,7 +48,7 @@ def discover_stops(events: DataFrame) -> DataFrame:
     visits = materialize(
         events.where(is_located() & (F.col("speed_kmh") == 0))
         .groupBy(*map_cell(STOP_CELLS_PER_DEGREE), "vehicle_id")
-        .agg(F.count("*").alias("events"), *(F.sum(summand(c)).alias(c) for c in ("latitude", "longitude")))
+        .agg(F.count("*").alias("events"), *(F.sum(name).alias(name) for name in ("latitude", "longitude")))
         .withColumn("node", F.col("lat_cell").cast("bigint") * _ROW + F.col("lon_cell"))
     )
     dense = visits.groupBy("node").agg(F.sum("events").alias("events"))

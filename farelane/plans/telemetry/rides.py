@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import is_located
-from farelane.functions.numbers import ratio, summand
+from farelane.functions.numbers import ratio, speed_total
 from farelane.functions.timestamps import latest_first, seconds
 from farelane.operators.spans import summaries_within
 from farelane.plans.telemetry.places import MAP_CELLS_PER_DEGREE, map_cell
@@ -25,7 +25,7 @@ def readings_during_rides(fact_ride: DataFrame, events: DataFrame) -> DataFrame:
     partials = [
         F.count("*").alias("events"),
         F.count("speed_kmh").alias("speeds"),
-        F.sum(summand("speed_kmh")).alias("speed_total"),
+        speed_total().alias("speed_total"),
         F.max("passengers_estimated").alias("passengers"),
     ]
     return (

@@ -24,8 +24,8 @@ CORRIDOR_KM = 0.2
 _TRACE_STEP_SECONDS = 20
 _COVERAGE_CUBE_KM = 0.5
 _SPOT_CUBE_KM = 0.025
-# The share of the cubes a trip enters that are new to it: about 1 one way, about 0.5 there and back.
-_ONE_WAY_NOVELTY = 0.65
+# The share of its peak score that a trip keeps to its end: about 1 one way, about 0 there and back.
+_ONE_WAY_SHARE = 0.8
 _TRACE = ("route_id_nk", "vehicle_id", "day")
 _TRIP = (*_TRACE, "trip")
 
@@ -61,33 +61,44 @@ def _trips(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _guides(trips: DataFrame) -> DataFrame:
-    """For each route, the trip that covers most of what its other trips cover, each part once.
+def _best_trips(trips: DataFrame) -> DataFrame:
+    """For each route, the trip that covers most of what its other trips cover before it repeats itself.
 
-    A short turn covers little, and a vehicle showing the wrong number covers ground that nobody else does.
+    A trip gains a cube's traffic when it first gets there, and loses it again if it comes back. Its score
+    thus peaks at the far end. A short turn gains little, and a vehicle showing the wrong number covers
+    ground that nobody else does.
     """
-    placed = trips.withColumn("cube", cube_of(_COVERAGE_CUBE_KM))
     enters = ~F.col("cube").eqNullSafe(F.lag("cube").over(_along(*_TRIP)))
     visits = (
-        placed.withColumn("enters", enters).groupBy(*_TRIP, "cube").agg(F.count_if("enters").alias("entries"))
+        trips.withColumn("enters", enters)
+        .groupBy(*_TRIP, "cube")
+        .agg(F.expr("min(second) AS first"), F.expr("if(count_if(enters) > 1, max(second), NULL) AS again"))
     )
-    traffic = visits.groupBy("route_id_nk", "cube").agg(F.sum("entries").alias("traffic"))
+    traffic = visits.groupBy("route_id_nk", "cube").agg(F.count("first").alias("traffic"))
     rated = (
         lookup(visits, traffic, ["route_id_nk", "cube"], "inner")
+        .selectExpr(*_TRIP, "cube", "stack(2, first, traffic, again, -traffic) AS (second, gain)")
+        .where("second IS NOT NULL")
+        .withColumn("score", F.sum("gain").over(_along(*_TRIP)))
         .groupBy(*_TRIP)
-        .agg(F.sum("traffic").alias("coverage"), (F.count("*") / F.sum("entries")).alias("novelty"))
+        .agg(F.max(F.struct("score", "second", "cube")).alias("peak"), F.sum("gain").alias("final_score"))
     )
-    best = least_row_per_key(rated, ["route_id_nk"], _TRIP[1:], first_by="-coverage * novelty")
-    guides = lookup(trips, best, _TRIP, "inner")
+    return least_row_per_key(rated, ["route_id_nk"], _TRIP[1:], first_by="-peak.score")
 
-    # Where even the best trip comes back the way it went, its outward half is the route.
-    trip = _along(*_TRIP)
-    whole_trip = trip.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    origin = [F.first(name).over(trip) for name in ("latitude", "longitude")]
+
+def _guides(trips: DataFrame) -> DataFrame:
+    """The positions of each route's best trip; of one that comes back the way it went, the outward half."""
+    placed = trips.withColumn("cube", cube_of(_COVERAGE_CUBE_KM))
+    trip = Window.partitionBy(*_TRIP)
+    approach = F.max(F.when(F.expr("second < peak.second"), F.struct("second", "latitude", "longitude")))
+    depth = distance_km("approach.latitude", "approach.longitude", "latitude", "longitude")
+    deepest = F.min(F.when(F.expr("cube = peak.cube"), F.struct(-depth, "second")))
+    is_one_way = F.col("final_score") > _ONE_WAY_SHARE * F.col("peak.score")
     return (
-        guides.withColumn("away", distance_km(*origin, "latitude", "longitude"))
-        .withColumn("turns_at", F.min_by("second", F.struct(-F.col("away"), "second")).over(whole_trip))
-        .where((F.col("novelty") > _ONE_WAY_NOVELTY) | (F.col("second") <= F.col("turns_at")))
+        lookup(placed, _best_trips(placed), _TRIP, "inner")
+        .withColumn("approach", approach.over(trip))
+        .withColumn("turn", deepest.over(trip))
+        .where(is_one_way | F.expr("second <= turn.second"))
     )
 
 

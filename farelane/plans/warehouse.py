@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.constraints import dangling_keys, enforce, incomplete_rows, repeated_keys
 from farelane.sources.scratch import scratch_folder
-from farelane.sources.tables import StoredTable, TableSpec
+from farelane.sources.tables import Draft, StoredTable, TableSpec
 
 STAGED_RIDE = """ride_id string, user_id bigint, route_id bigint, vehicle_id bigint,
     start_time timestamp_ntz, end_time timestamp_ntz, fare_amount decimal(10,2),
@@ -168,6 +168,10 @@ class Warehouse:
         """Any table of this warehouse. All threads of a job get the same object, and so can't collide."""
         return self._tables.setdefault(spec, StoredTable(self.spark, self.location, spec))
 
+    def tables(self) -> list[StoredTable]:
+        """The star schema with its quarantines and events, and any other table that has been opened."""
+        return list(self._tables.values())
+
     def ride_dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The stored users, routes and vehicles."""
         return self.dim_user.read(), self.dim_route.read(), self.dim_vehicle.read()
@@ -187,9 +191,10 @@ class Warehouse:
             )
         return found
 
-    def replace_checked(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table, but publish the written rows only if they meet its constraints."""
-        self.table(spec).replace(rows, audit=lambda written: enforce(self.violations(spec, written)))
+    def publish_checked(self, draft: Draft) -> None:
+        """Replace a table by a draft, unless that breaks a constraint: then raise IntegrityError."""
+        enforce(self.violations(draft.table.spec, draft.rows))
+        draft.replace()
 
     def validate(self, specs: Iterable[TableSpec] = STAR_SCHEMA) -> None:
         """Raise IntegrityError if a stored table breaks a unique, not-null or foreign key."""

@@ -10,7 +10,7 @@ state. Published folders are never changed or removed. A table takes one writing
 import json
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -20,13 +20,15 @@ from pyspark.sql.types import StructType
 
 from farelane.operators.joins import not_matching, union_all
 from farelane.operators.survivors import least_row_per_key
-from farelane.sources.files import Location
+from farelane.sources.files import Location, OwnFolder
 from farelane.sources.schemas import no_rows, schema_of
 
 # A partition that small writes have spread over more folders than this is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
 
 _ROWS, _CHANGES = "rows", "changes"
+# What Spark calls the folder of rows whose partition column is null.
+_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,7 @@ class TableState:
 
 
 def _partition_of(folder: str) -> str:
+    """The partition value in a folder's name; empty in a table that isn't partitioned."""
     return folder.partition("/")[2].partition("=")[2]
 
 
@@ -80,6 +83,54 @@ def _within(folders: Iterable[str], partitions: Iterable[object] | None) -> list
     return [folder for folder in folders if labels is None or _partition_of(folder) in labels]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows written for a table that its readers don't see yet. Check them, build on them, then publish.
+
+    Rows without a value in the partition column are ``set_aside`` and never published. One write can thus
+    separate a table's rows from its rejects.
+    """
+
+    table: "StoredTable"
+    location: OwnFolder
+    folders: list[str]
+    aside: list[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.table.rows_in(self.folders)
+
+    @property
+    def set_aside(self) -> DataFrame:
+        return self.table.rows_in(self.aside)
+
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self.folders))
+
+    def whole(self) -> "Draft":
+        """This draft, for a writer that expects no rejects: raises if a row was set aside."""
+        if self.aside:
+            raise ValueError(f"rows for {self.table.spec.name} lack their {self.table.spec.partition_by}")
+        return self
+
+    def replace(self, partitions: Iterable[object] | None = None, progress: Progress | None = None) -> None:
+        """Publish the rows as the content of the table, or of just the given partitions."""
+        if _within(self.folders, partitions) != self.folders:
+            raise ValueError(f"rows for {self.table.spec.name} lie outside the partitions to replace")
+        self.table.publish(self.folders, _within(self.table.state().folders, partitions), progress)
+
+    def append(self, progress: Progress | None = None) -> None:
+        """Publish the rows beside the stored ones. Without any, the table stays as it is."""
+        if not self.folders or (not self.table.spec.partition_by and self.table.is_empty(self.folders)):
+            return self.discard()
+        self.table.publish(self.folders, progress=progress)
+        self.table.compact(MAX_FOLDERS_PER_PARTITION)
+
+    def discard(self) -> None:
+        self.location.remove()
+
+
 class StoredTable:
     """The table ``spec`` under ``location``. A table that was never written reads as empty."""
 
@@ -107,35 +158,24 @@ class StoredTable:
     def exists(self) -> bool:
         return self.state().version > 0
 
-    def create(self) -> None:
-        """Make a missing table exist, without rows."""
-        self._publish([])
-
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, other partitions aren't even listed."""
-        return self._read(_within(self.state().folders, partitions))
+        return self.rows_in(_within(self.state().folders, partitions))
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows with the table's columns and types, without publishing them."""
+        return self._write(self._conform(rows), _ROWS)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[object] | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-        progress: Progress | None = None,
+        self, rows: DataFrame, partitions: Iterable[object] | None = None, progress: Progress | None = None
     ) -> None:
-        """Make ``rows`` the content of the table, or of just the given partitions.
-
-        ``audit`` gets the rows as written, before any reader does; if it raises, nothing changes.
-        """
-        written = self._write(self._conform(rows), keep_empty=True)
-        if _within(written, partitions) != written:
-            raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace")
-        if audit:
-            audit(self._read(written))
-        self._publish(written, _within(self.state().folders, partitions), progress)
+        """Make ``rows`` the content of the table, or of just the given partitions."""
+        self.draft(rows).whole().replace(partitions, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows whose keys the table has never held. Without any, the table stays as it is."""
-        self._add(self._conform(rows), _ROWS, progress)
+        """Add rows whose keys the table has never held."""
+        if not self.state().includes(progress):
+            self.draft(rows).whole().append(progress)
 
     def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Upsert by key for batch jobs: rewrite the partitions concerned and leave the others.
@@ -143,14 +183,13 @@ class StoredTable:
         ``outdated`` holds stored rows that go: deleted ones, and those that move to another partition.
         Both inputs are read more than once, so they should be stored or materialized.
         """
-        folders = self.state().folders
-        if not folders:
+        if not self.state().folders:
             return self.append(rows)
         affected = rows if outdated is None else union_all(rows, outdated)
-        if touched := affected.selectExpr(self.spec.partition_by or "''").distinct().collect():
-            old = _within(folders, [partition for (partition,) in touched])
-            kept = not_matching(self._read(old), affected, self.spec.key)
-            self._publish(self._write(kept.unionByName(self._conform(rows)), keep_empty=True), old)
+        partitions = affected.selectExpr(self.spec.partition_by or "''").distinct()
+        if touched := [partition for (partition,) in partitions.collect()]:
+            kept = not_matching(self.read(touched), affected, self.spec.key)
+            self.replace(kept.unionByName(self._conform(rows)), touched)
 
     def log_changes(
         self, rows: DataFrame, outdated: DataFrame | None = None, progress: Progress | None = None
@@ -160,19 +199,19 @@ class StoredTable:
         A micro-batch thus costs what it holds, not what its partitions hold.
         """
         state = self.state()
-        if not state.folders:
+        if not state.folders or state.includes(progress):
             return self.append(rows, progress)
         changes = self._conform(rows).selectExpr("*", "false AS _deleted")
         if outdated is not None:
             changes = union_all(changes, outdated.selectExpr(*self.spec.address, "true AS _deleted"))
-        self._add(changes.selectExpr("*", f"{state.version} AS _version"), _CHANGES, progress)
+        numbered = changes.selectExpr("*", f"{state.version} AS _version")
+        self._write(numbered, _CHANGES).whole().append(progress)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition that is spread over more than so many folders."""
-        folders = self.state().folders
-        counts = Counter(map(_partition_of, folders))
-        if old := _within(folders, [label for label, count in counts.items() if count > max_folders]):
-            self._publish(self._write(self._read(old), keep_empty=True), old)
+        counts = Counter(map(_partition_of, self.state().folders))
+        if scattered := [partition for partition, folders in counts.items() if folders > max_folders]:
+            self.replace(self.read(scattered), scattered)
 
     def partitions_changed(self, since: int) -> tuple[set[str], int]:
         """The partitions written or emptied after version ``since``, and the version compared to."""
@@ -184,25 +223,8 @@ class StoredTable:
         used = {folder.partition("/")[0] for folder in self.state().folders}
         return [(self.root / name).uri for name in self.root.names() if "=" in name and name not in used]
 
-    def _version_file(self, version: int) -> Location:
-        return self.root / "_versions" / f"{version:09d}.json"
-
-    def _state_at(self, version: int) -> TableState:
-        return TableState(**json.loads(self._version_file(version).read_text())) if version else TableState()
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema)
-        )
-
-    def _open(self, folders: tuple[str, ...], columns: str) -> DataFrame:
-        schema = schema_of(columns)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(*((self.root / folder).uri for folder in folders)).selectExpr(*schema.names)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def rows_in(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that some of the table's folders add up to, logged changes applied."""
         plain, logged = (tuple(f for f in folders if f.startswith(kind)) for kind in (_ROWS, _CHANGES))
         rows = self._scan(plain, self.spec.columns)
         if not logged:
@@ -212,28 +234,12 @@ class StoredTable:
         live = last.where("NOT _deleted").drop("_deleted", "_version")
         return not_matching(rows, last, self.spec.address).unionByName(live)
 
-    def _add(self, rows: DataFrame, kind: str, progress: Progress | None) -> None:
-        if not self.state().includes(progress) and (written := self._write(rows, kind)):
-            self._publish(written, progress=progress)
-            self.compact(MAX_FOLDERS_PER_PARTITION)
-
-    def _write(self, rows: DataFrame, kind: str = _ROWS, keep_empty: bool = False) -> list[str]:
-        """Write rows where no reader looks yet; returns the folders, one for each partition."""
-        folder, column = self.root.new_folder(f"{kind}={self.state().version + 1}"), self.spec.partition_by
-        if column:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(folder.uri)
-            written = [f"{folder.name}/{part}" for part in folder.names() if part.startswith(f"{column}=")]
-        else:
-            rows.write.parquet(folder.uri)
-            has_rows = keep_empty or not self._scan((folder.name,), self.spec.columns).isEmpty()
-            written = [folder.name] if has_rows else []
-        if not written:
-            folder.remove()
-        return written
-
-    def _publish(
-        self, added: list[str], removed: Sequence[str] = (), progress: Progress | None = None
+    def is_empty(self, folders: Sequence[str]) -> bool:
+        """Whether some of the table's folders hold neither rows nor changes."""
+        return self._scan(tuple(folders), self.spec.columns).isEmpty()
+
+    def publish(
+        self, added: Sequence[str] = (), removed: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
         """Publish the next version. Threads of one job may write different partitions at once."""
         gone = set(removed)
@@ -241,8 +247,37 @@ class StoredTable:
             state = self.state()
             published = TableState(
                 version=state.version + 1,
-                folders=[folder for folder in state.folders if folder not in gone] + added,
+                folders=[*(folder for folder in state.folders if folder not in gone), *added],
                 progress=state.progress | dict([progress] if progress else []),
             )
             self._version_file(published.version).create_text(json.dumps(asdict(published), indent=1))
             self._last_seen = published
+
+    def _version_file(self, version: int) -> Location:
+        return self.root / "_versions" / f"{version:09d}.json"
+
+    def _state_at(self, version: int) -> TableState:
+        return TableState(**json.loads(self._version_file(version).read_text())) if version else TableState()
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema)
+        )
+
+    def _open(self, folders: tuple[str, ...], columns: str) -> DataFrame:
+        schema = schema_of(columns)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
+        return reader.parquet(*((self.root / folder).uri for folder in folders)).selectExpr(*schema.names)
+
+    def _write(self, rows: DataFrame, kind: str) -> Draft:
+        location, column = self.root.new_folder(f"{kind}={self.state().version + 1}"), self.spec.partition_by
+        if not column:
+            rows.write.parquet(location.uri)
+            return Draft(self, location, [location.name], aside=[])
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(location.uri)
+        folders = [f"{location.name}/{name}" for name in location.names() if name.startswith(f"{column}=")]
+        aside = _within(folders, [_NO_PARTITION])
+        return Draft(self, location, [folder for folder in folders if folder not in aside], aside)

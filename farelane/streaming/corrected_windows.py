@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.numbers import ratio, summand
+from farelane.functions.numbers import ratio, speed_total
 from farelane.functions.timestamps import MINUTE, day_of, floor_time, run_instant, seconds
 from farelane.operators.days import days_around, distinct_days
 from farelane.operators.joins import matching
@@ -23,7 +23,6 @@ from farelane.plans.staging.messages import accepted_messages, decode_messages,
 from farelane.plans.warehouse import POSITION_EVENTS, Warehouse
 from farelane.session import concurrently
 from farelane.sources.tables import Progress, StoredTable, TableSpec
-from farelane.sources.topic import MessageSource
 from farelane.streaming.runner import start_updates
 
 ROUTE_SPEED_EVENTS = replace(POSITION_EVENTS, name="route_speed_events")
@@ -50,9 +49,9 @@ def _merge(table: StoredTable, tracked: DataFrame) -> EventMerge:
 
 
 def start_movement_load(
-    source: MessageSource, warehouse: Warehouse, every: str | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the movement fact current from a topic or folder of messages, as the batch job would."""
+    """Keep the movement fact current from a stream of messages, as the batch job would."""
 
     def apply(tracked: DataFrame, progress: Progress) -> None:
         concurrently(
@@ -64,7 +63,7 @@ def start_movement_load(
         )
 
     # Each rejected message passes through as a group of its own, so that messages are decoded once.
-    decoded = decode_messages(source.stream(warehouse.spark)).withColumn(
+    decoded = decode_messages(messages).withColumn(
         "rejected_id", F.when(F.col("outcome") != "accepted", F.col("message_id"))
     )
     return start_updates(_tracked(decoded, ["event_id", "rejected_id"]), warehouse, "movement", apply, every)
@@ -88,7 +87,7 @@ def route_speeds(events: DataFrame) -> DataFrame:
         .groupBy("route_number", "pane")
         .agg(
             F.count("*").alias("events"),
-            F.sum(summand("speed_kmh")).alias("total"),
+            speed_total().alias("total"),
             F.max("speed_kmh").alias("top"),
         )
     )

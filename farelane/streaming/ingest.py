@@ -12,7 +12,6 @@ from farelane.plans.warehouse import POSITION_EVENTS, REJECTED_MESSAGES, Warehou
 from farelane.session import concurrently
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Progress
-from farelane.sources.topic import MessageSource
 from farelane.streaming.runner import first_arrivals, start_appends, start_stream
 
 INGESTED_EVENTS = replace(
@@ -25,8 +24,8 @@ DEAD_LETTERS = replace(REJECTED_MESSAGES, name="dead_letters")
 DISTINCT_EVENTS = replace(POSITION_EVENTS, name="stg_distinct_events")
 
 
-def start_ingest(source: MessageSource, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Decode a topic or folder into staging; broken messages go to the dead letters with their payload."""
+def start_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Decode messages into staging; broken ones go to the dead letters with their payload."""
     events, dead_letters = warehouse.table(INGESTED_EVENTS), warehouse.table(DEAD_LETTERS)
 
     def split(batch: DataFrame, progress: Progress) -> None:
@@ -37,7 +36,7 @@ def start_ingest(source: MessageSource, warehouse: Warehouse, every: str | None
             lambda: dead_letters.append(rejected_messages(decoded), progress),
         )
 
-    return start_stream(decode_messages(source.stream(warehouse.spark)), warehouse, "ingest", split, every)
+    return start_stream(decode_messages(messages), warehouse, "ingest", split, every)
 
 
 def start_deduplication(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -9,19 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.operators.joins import union_all
 from farelane.plans.facts.movement import NATURAL_COLUMNS
 from farelane.plans.loads.movement import load_fleet_dimensions
-from farelane.plans.staging.cleaning import EVENT_ATTRIBUTES, event_copies
+from farelane.plans.staging.cleaning import EVENT_ATTRIBUTES
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
-from farelane.sources.raw import FILES_PER_BATCH, MESSAGES, PAYMENTS, POSITIONS, RIDES, RawData, stream_table
-from farelane.sources.topic import MessageFolder
+from farelane.sources.raw import RawData
 from farelane.streaming import closed_windows, corrected_windows, fleet, ingest, payments
+from farelane.streaming.jobs import Feeds, start
 from farelane.streaming.runner import follow
 
 
-def _positions(spark: SparkSession, source: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    return event_copies(stream_table(spark, POSITIONS, POSITIONS.path_in(source), files_per_batch))
-
-
 def _with_vehicles(spark: SparkSession, source: str, target: str | None) -> Warehouse:
     warehouse = Warehouse(spark, target)
     warehouse.dim_vehicle.replace(Star.from_folder(spark, source).dim_vehicle)
@@ -31,7 +27,7 @@ def _with_vehicles(spark: SparkSession, source: str, target: str | None) -> Ware
 def stream_position_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Decode messages into staging or the dead letters, and list what became of each."""
     warehouse = Warehouse(spark, target)
-    follow(ingest.start_ingest(MessageFolder(MESSAGES.path_in(source)), warehouse))
+    follow(start("ingest", Feeds(source), warehouse))
     accepted = warehouse.table(ingest.INGESTED_EVENTS).read()
     return union_all(
         accepted.selectExpr("message_id", "'accepted' AS outcome", "event_id", *EVENT_ATTRIBUTES),
@@ -42,7 +38,7 @@ def stream_position_ingest(spark: SparkSession, source: str, target: str | None
 def stream_dedup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each position event once, with redeliveries suppressed as they arrive."""
     warehouse = Warehouse(spark, target)
-    follow(ingest.start_deduplication(_positions(spark, source), warehouse))
+    follow(start("dedup", Feeds(source), warehouse))
     return warehouse.table(ingest.DISTINCT_EVENTS).read().drop("received_at", "service_date")
 
 
@@ -53,7 +49,7 @@ def stream_movement_5min(spark: SparkSession, source: str, target: str | None =
     in which no event is late for another.
     """
     warehouse = Warehouse(spark, target)
-    follow(closed_windows.start_closed_windows(_positions(spark, source, files_per_batch=None), warehouse))
+    follow(start("closed-windows", Feeds(source, files_per_batch=None), warehouse))
     return warehouse.table(closed_windows.CLOSED_WINDOWS).read().drop("service_date")
 
 
@@ -61,35 +57,35 @@ def stream_movement_load(spark: SparkSession, source: str, target: str | None =
     """The movement fact as kept current from the message stream, late events included."""
     warehouse = Warehouse(spark, target)
     load_fleet_dimensions(RawData.from_folder(spark, source), warehouse)
-    follow(corrected_windows.start_movement_load(MessageFolder(MESSAGES.path_in(source)), warehouse))
+    follow(start("movement", Feeds(source), warehouse))
     return warehouse.fact_vehicle_movement.read().select(*NATURAL_COLUMNS)
 
 
 def stream_route_speed_sliding(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each route number's speed over fifteen minutes, in windows that start every five."""
     warehouse = Warehouse(spark, target)
-    follow(corrected_windows.start_route_speeds(_positions(spark, source), warehouse))
+    follow(start("route-speeds", Feeds(source), warehouse))
     return warehouse.table(corrected_windows.ROUTE_SPEEDS).read().drop("service_date")
 
 
 def stream_vehicle_latest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The fleet board: each vehicle's last known position, with its plate and capacity."""
     warehouse = _with_vehicles(spark, source, target)
-    follow(fleet.start_fleet_board(_positions(spark, source), warehouse))
+    follow(start("fleet-board", Feeds(source), warehouse))
     return warehouse.table(fleet.FLEET_BOARD).read()
 
 
 def stream_vehicle_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The periods in which each vehicle was in service and reporting."""
     warehouse = Warehouse(spark, target)
-    follow(fleet.start_sessions(_positions(spark, source), warehouse))
+    follow(start("sessions", Feeds(source), warehouse))
     return warehouse.table(fleet.VEHICLE_SESSIONS).read()
 
 
 def stream_overload_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One alert per vehicle and five minutes in which it carried more passengers than it has places."""
     warehouse = _with_vehicles(spark, source, target)
-    follow(fleet.start_overload_alerts(_positions(spark, source), warehouse))
+    follow(start("overloads", Feeds(source), warehouse))
     return warehouse.table(fleet.OVERLOAD_ALERTS).read().drop("service_date")
 
 
@@ -97,13 +93,12 @@ def stream_payment_upsert(spark: SparkSession, source: str, target: str | None =
     """The payment fact as kept current from the exports, each payment in its latest state."""
     warehouse = Warehouse(spark, target)
     warehouse.dim_user.replace(Star.from_folder(spark, source).dim_user)
-    follow(payments.start_payment_fact(stream_table(spark, PAYMENTS, PAYMENTS.path_in(source)), warehouse))
+    follow(start("payments", Feeds(source), warehouse))
     return warehouse.fact_payment.read().drop("user_sk", "time_sk", "as_staged", "load_dt", "payment_date")
 
 
 def stream_ride_payment_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each finished ride with its first successful payment within the hour, or flagged as overdue."""
     warehouse = Warehouse(spark, target)
-    streams = [stream_table(spark, table, table.path_in(source)) for table in (RIDES, PAYMENTS)]
-    follow(payments.start_ride_matching(*streams, warehouse))
+    follow(start("ride-matching", Feeds(source), warehouse))
     return warehouse.table(payments.RIDE_MATCHES).read().drop("day")

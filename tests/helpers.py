@@ -2,15 +2,22 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelane.plans.definitions import definition
+from farelane.plans.definitions import definition, self_contained
 from farelane.sources.raw import ENTITY_TABLES, MESSAGES, RawData, RawTable
+from farelane.sources.schemas import schema_of
+from farelane.sources.tables import StoredTable
 
 
 def at(text: str) -> datetime:
@@ -53,16 +60,37 @@ def run_sql(source: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_definition(result: DataFrame, name: str, source: str) -> list[str]:
-    """The result has the rows of the named SQL definition. Returns the columns that were compared."""
+def exact_rows(source: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may select from the SQL definitions by name."""
+    return run_sql(source, self_contained(statement))[1]
+
+
+def defined_frame(source: str, name: str) -> pd.DataFrame:
+    """The result of a named SQL definition, for checks that are easier in pandas."""
+    columns, rows = run_sql(source, definition(name))
+    return pd.DataFrame(rows, columns=columns)
+
+
+def frame_of(result: DataFrame) -> pd.DataFrame:
+    return pd.DataFrame(result.collect(), columns=result.columns)
+
+
+def assert_matches_definition(result: DataFrame, name: str, source: str) -> None:
+    """In the columns of the named SQL definition, the result has exactly its rows."""
     columns, wanted = run_sql(source, definition(name))
     assert_same_rows(rows_of(result, *columns), wanted)
-    return columns
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """Rows as a DataFrame with these DDL columns. Through Arrow, no Python workers are needed."""
+    schema = schema_of(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def raw_frame(spark: SparkSession, table: RawTable, rows: list[dict]) -> DataFrame:
     """Raw rows from dicts; columns that a dict lacks are null."""
-    return spark.createDataFrame([tuple(map(row.get, table.schema.names)) for row in rows], table.schema)
+    return frame(spark, table.columns, [tuple(map(row.get, table.schema.names)) for row in rows])
 
 
 def raw_data(spark: SparkSession, **tables: list[dict]) -> RawData:
@@ -86,6 +114,33 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+class Interruption(Exception):
+    """Stands for whatever stops a job halfway."""
+
+
+@contextmanager
+def failing_to_publish(table_name: str) -> Iterator[None]:
+    """Make a block fail just when it is about to publish a version of this table."""
+    publish = StoredTable.publish
+
+    def interrupted(table: StoredTable, *arguments, **options) -> None:
+        if table.spec.name == table_name:
+            raise Interruption(f"interrupted at {table_name}")
+        publish(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="interrupted at"):
+        patch.setattr(StoredTable, "publish", interrupted)
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as adaptive execution has left it after running."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 # With these, tiny inputs take the paths of large ones: shuffled joins and many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
