@@ -23,7 +23,8 @@ from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
 from farelane.session import build_session
 from farelane.sources.database import Database
-from farelane.sources.raw import RawData
+from farelane.sources.lake import Lake
+from farelane.sources.raw import RIDES, RawData, read_table
 from farelane.sources.topic import MessageFolder, MessageSource, Topic
 from farelane.streaming import jobs
 from farelane.streaming.runner import follow
@@ -48,6 +49,12 @@ def _messages(options: Options) -> MessageSource | None:
     return options.messages and MessageFolder(options.messages)
 
 
+def _land(spark: SparkSession, options: Options) -> None:
+    """Copy a delivery of raw rides into a lake with a folder for each ride date."""
+    lake = Lake(spark, options.lake, RIDES, "start_time", "ride_date")
+    lake.land(read_table(spark, RIDES, options.rides), options.delivery)
+
+
 def _stage(spark: SparkSession, options: Options) -> DataFrame:
     """Land the typed staging tables and account for every raw row."""
     return load_staging(_raw(spark, options), Warehouse(spark, options.warehouse))
@@ -174,6 +181,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--run-ts", type=run_instant, default=run_instant(), help="ISO time, default now")
         return added
 
+    land = command("land", _land)
+    land.add_argument("--rides", required=True, help="the delivery's Parquet file or folder")
+    land.add_argument("--delivery", required=True, help="its name; the same name again adds no rows")
+    land.add_argument("--lake", required=True, help="the location of the lake")
+
     _add_raw_options(load("stage", _stage))
     _add_raw_options(load("load", _load))
     _add_raw_options(load("backfill", _backfill))

@@ -24,6 +24,7 @@ class OrderedGroups:
     blocks: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    is_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -52,7 +53,7 @@ class OrderedGroups:
         sizes = self.blocks.groupBy(_BLOCK, *self.key).count()
         offsets = sizes.select(_BLOCK, *self.key, F.sum("count").over(earlier_blocks).alias("_carried"))
         position = F.coalesce("_carried", F.lit(0)) + F.row_number().over(self._within_block())
-        return self._extended(offsets, name, position)
+        return self._extended(offsets.where("_carried IS NOT NULL"), name, position)
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(_BLOCK, *self.key).orderBy(*self.order)
@@ -66,6 +67,11 @@ class OrderedGroups:
         return tails.select(_BLOCK, before.alias("tail")).select(_BLOCK, "tail.*")
 
     def _extended(self, carried: DataFrame, name: str, value: Column) -> "OrderedGroups":
-        """The join is on the window's own partitioning, so the two share one shuffle."""
-        joined = self.blocks.join(carried, [_BLOCK, *self.key], "left")
-        return replace(self, blocks=joined.withColumn(name, value).drop("_carried"))
+        """Add a column. Only one group can run into a block, so ``carried`` is small enough to broadcast."""
+        blocks = self.blocks
+        if not self.is_placed:
+            # One block for each task: hashing would give some tasks several blocks of a hot key.
+            tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            blocks = blocks.repartitionById(tasks, _BLOCK)
+        joined = blocks.join(F.broadcast(carried), [_BLOCK, *self.key], "left")
+        return replace(self, blocks=joined.withColumn(name, value).drop("_carried"), is_placed=True)

@@ -14,7 +14,8 @@ AXES = ("x", "y", "z")
 
 # Three cube indices of this many bits share one bigint, which allows cubes down to seven metres.
 _AXIS_BITS = 21
-_SEARCH_CUBE_RADII = 4
+# In cubes this many radii wide, a search has to look into two of them on average.
+_SEARCH_CUBE_RADII = 8
 
 
 def with_axes(points: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def count_neighboured(points: DataFrame, group: Sequence[str], radius_km: float)
         *group, cube_of(search_side).alias("cube"), F.struct("home", *position).alias("other")
     )
     is_near = distance_km(*position, "other.latitude", "other.longitude") <= radius_km
-    found = lookup(searchers, others, [*group, "cube"], "left_semi", F.expr("home != other.home") & is_near)
+    found = lookup(searchers, others, [*group, "cube"], "inner", F.expr("home != other.home") & is_near)
 
     in_crowds = homes.selectExpr(*group, "points", "if(points > 1, points, 0) AS neighboured")
     return in_crowds.union(found.select(*group, "home").distinct().selectExpr(*group, "0", "1"))

@@ -2,7 +2,7 @@
 
 A range join pairs each span with each of its points, which is quadratic for a busy key. Instead, points
 are summarized in nested time cells of a few sizes, and a span is tiled by the largest cells that fit
-into it. It then meets a bounded number of cells, however long it is and however many points it covers.
+into it. The number of cells that it meets then doesn't depend on how many points it covers.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,9 @@ from farelane.functions.timestamps import epoch_seconds
 from farelane.operators.joins import lookup
 
 # Time is counted in ticks: a whole second is one, and all that lies between two seconds is the next.
-# Cell widths in ticks, as powers of two: a tick, a minute, an hour, 12 days, 17 years, all of time.
-_ANY_LENGTH = (0, 7, 13, 21, 30, 40)
+# Cell widths in ticks, as powers of two: a tick, two minutes, nine hours, all of time. Each further width
+# would shuffle every point once more.
+_ANY_LENGTH = (0, 8, 16, 40)
 
 
 def _tick(ts: str) -> Column:

@@ -67,11 +67,14 @@ class FactorModel:
         columns = f"effect string, {levels}, factor double, examples bigint"
         return TableSpec(f"{self.name}_model", columns, ("effect", *self.features), partition_by="effect")
 
-    def fit(self, warehouse: Warehouse, examples: DataFrame) -> None:
-        """Learn from rows with the features, a non-negative ``target`` and a positive ``exposure``."""
+    def fit(self, warehouse: Warehouse, examples: DataFrame, stands_for: str = "1") -> None:
+        """Learn from rows with the features, a non-negative ``target`` and a positive ``exposure``.
+
+        Where a row is the sum of several examples, the column ``stands_for`` says of how many.
+        """
         cells = materialize(
             examples.groupBy(*self.features).agg(
-                F.expr("count(*) AS examples"),
+                F.expr(f"sum({stands_for}) AS examples"),
                 F.expr("sum(double(target)) AS observed"),
                 F.expr("sum(double(exposure)) AS exposure"),
             )

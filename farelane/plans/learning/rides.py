@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import zero_if_null
@@ -34,10 +34,8 @@ RIDERSHIP = FactorModel(
     ],
     default_rate=0.0,
 )
-FORECAST_DAYS = 7
-# A day's weight halves in this time. Six half-lives back, it has next to none and the calendar ends.
+# A past day's weight in the forecast halves in this time.
 HALF_LIFE_DAYS = 56
-_CALENDAR_DAYS = 6 * HALF_LIFE_DAYS
 _ROUTE_DAY = ["route_id_nk", "ride_date"]
 
 
@@ -60,18 +58,28 @@ def predict_durations(warehouse: Warehouse, fact_ride: DataFrame, scored_from: d
     )
 
 
-def _route_calendar(daily: DataFrame, first_day: date) -> DataFrame:
-    """Every day of each route, from its first ride to the end of the forecast, with its ``actual`` rides."""
-    since = F.greatest(F.min("ride_date"), F.lit(first_day - timedelta(_CALENDAR_DAYS)))
-    until = F.lit(first_day + timedelta(FORECAST_DAYS - 1))
+def _weekly_levels(past: DataFrame, first_day: date) -> DataFrame:
+    """For each route and day of the coming week, the weighted rides and days of that weekday so far.
+
+    Days without rides have no rows. Their weights are a geometric series, which is summed in closed form.
+    """
+
+    def weight(days_ago: Column) -> Column:
+        return F.pow(0.5, days_ago / HALF_LIFE_DAYS)
+
+    days_ago = F.datediff(F.lit(first_day), "ride_date")
+    ridden = past.groupBy("route_id_nk", F.dayofweek("ride_date").alias("weekday")).agg(
+        F.sum(F.col("rides") * weight(days_ago)).alias("target")
+    )
+    weeks = F.expr("datediff(ride_date, since) div 7")
+    exposure = weight(days_ago + 7) * (1 - weight(7 * weeks)) / (1 - weight(F.lit(7)))
     return (
-        daily.where(F.col("ride_date") < first_day)
-        .groupBy("route_id_nk")
-        .agg(F.sequence(since, until).alias("days"))
-        .select("route_id_nk", F.explode("days").alias("ride_date"))
-        .join(daily, _ROUTE_DAY, "left")
-        .selectExpr(*_ROUTE_DAY, "coalesce(rides, 0) AS actual", "dayofweek(ride_date) AS weekday")
-        .withColumn("is_weekend", is_weekend("ride_date"))
+        past.groupBy("route_id_nk")
+        .agg(F.min("ride_date").alias("since"))
+        .withColumn("ride_date", F.explode(F.lit([first_day + timedelta(day) for day in range(7)])))
+        .withColumns({"weekday": F.dayofweek("ride_date"), "is_weekend": is_weekend("ride_date")})
+        .join(ridden, ["route_id_nk", "weekday"], "left")
+        .withColumns({"target": zero_if_null("target"), "exposure": exposure, "days": weeks})
     )
 
 
@@ -82,17 +90,15 @@ def forecast_ridership(warehouse: Warehouse, fact_ride: DataFrame, first_day: da
     baseline is to repeat the week before.
     """
     daily = materialize(fact_ride.groupBy(*_ROUTE_DAY).agg(F.count("*").alias("rides")))
-    days = _route_calendar(daily, first_day)
-
-    weight = F.pow(0.5, F.datediff(F.lit(first_day), "ride_date") / HALF_LIFE_DAYS)
-    past = days.where(F.col("ride_date") < first_day)
-    RIDERSHIP.fit(warehouse, past.withColumns({"exposure": weight, "target": weight * F.col("actual")}))
+    levels = _weekly_levels(daily.where(F.col("ride_date") < first_day), first_day)
+    RIDERSHIP.fit(warehouse, levels.where("days > 0"), stands_for="days")
 
     week_before = daily.selectExpr("route_id_nk", "date_add(ride_date, 7) AS ride_date", "rides AS baseline")
     coming = (
-        days.where(F.col("ride_date") >= first_day)
+        levels.withColumn("exposure", F.lit(1))
+        .join(daily.withColumnRenamed("rides", "actual"), _ROUTE_DAY, "left")
         .join(week_before, _ROUTE_DAY, "left")
-        .withColumns({"baseline": zero_if_null("baseline"), "exposure": F.lit(1)})
+        .fillna(0, ["actual", "baseline"])
     )
     scored = RIDERSHIP.predict(warehouse, coming)
     report(warehouse, RIDERSHIP.name, error_against_baseline(scored, power=2))

@@ -39,12 +39,13 @@ def travel_habits(fact_ride: DataFrame) -> DataFrame:
 def _centres(habits: DataFrame, segments: int) -> list[tuple[float, ...]]:
     """K-means centres, from the least to the most peak-bound. Riders with equal shares are one point."""
     points = materialize(habits.groupBy(*SHARES).count().sortWithinPartitions(*SHARES))
-    if points.isEmpty():
-        return [(0.0,) * len(SHARES)]
+    # K-means fails on fewer points than centres; each is then a centre of its own.
+    if len(few := points.select(*SHARES).take(segments + 1)) <= segments:
+        return sorted(map(tuple, few)) or [(0.0,) * len(SHARES)]
     points = points.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, tol=1e-3).fit(points)
+        return KMeans(k=segments, weightCol="count", seed=seed, tol=1e-3, solver="row").fit(points)
 
     models = concurrently(habits.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)

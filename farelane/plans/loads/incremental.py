@@ -17,7 +17,7 @@ from farelane.operators.constraints import dangling_keys, enforce
 from farelane.operators.days import distinct_days
 from farelane.operators.joins import lookup, matching, union_all
 from farelane.plans.dimensions.entities import upsert_dimension
-from farelane.plans.dimensions.instants import append_instants, instants_in
+from farelane.plans.dimensions.instants import append_instants, drafted_instants, instants_in
 from farelane.plans.dimensions.routes import merge_snapshots, refit_routes
 from farelane.plans.facts.quarantine import stamped
 from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
@@ -60,26 +60,22 @@ def _stored_rows(table: StoredTable, ids: DataFrame, also: DataFrame | None) ->
     A correction doesn't say on which day its row lies. So that is looked up first, in the ids alone,
     and whole rows are read from just those days.
     """
-    if not table.exists():
-        return table.read()
     spec = table.spec
     found = matching(table.read().select(*spec.address), ids, spec.key)
     found = materialize(found if also is None else found.unionByName(also))
     return materialize(matching(table.read(distinct_days(found, spec.partition_by)), found, spec.key))
 
 
-def _apply(table: StoredTable, before: DataFrame, after: DataFrame, run_ts: datetime) -> DataFrame:
-    """Turn the stored rows ``before`` into ``after``, touching only those that differ; returns these."""
-    key = table.spec.key
+def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     compared = [name for name in after.columns if name not in key]
-    differences = compare_states(before, after, key, compared).where("merge_action != 'kept'")
-    if table.exists():
-        differences = materialize(differences)
+    return compare_states(before, after, key, compared).where("merge_action != 'kept'")
+
+
+def _apply(table: StoredTable, differences: DataFrame, run_ts: datetime) -> None:
     table.merge(
-        stamped(differences.where("new IS NOT NULL").select(*key, "new.*"), run_ts),
-        outdated=differences.where("old IS NOT NULL").select(*key, "old.*"),
+        stamped(differences.where("new IS NOT NULL").select(*table.spec.key, "new.*"), run_ts),
+        outdated=differences.where("old IS NOT NULL").select(*table.spec.key, "old.*"),
     )
-    return differences
 
 
 def _upsert(
@@ -94,18 +90,28 @@ def _upsert(
     A stored row competes with its correction by the rules of staging, so deliveries may come in any
     order and any number of times.
     """
-    table, (key,) = warehouse.table(fact.table), fact.table.key
-    waiting = warehouse.fact_quarantine.read([fact.table.name])
+    table, quarantine, (key,) = warehouse.table(fact.table), warehouse.fact_quarantine, fact.table.key
+    waiting = quarantine.read([fact.table.name])
     held = waiting.select(f"{fact.record}.*")
+    if not table.exists():
+        draft = fact.draft(warehouse, fact.link(fact.stage(raw, held), warehouse), run_ts)
+        append_instants(warehouse.dim_datetime, drafted_instants(draft, *fact.times))
+        fact.publish(warehouse, draft, run_ts)
+        return FactChanges(key, _differences(draft.rows.limit(0), draft.rows, [key]), waiting)
+
     ids = raw.select(*fact.source.key).union(held.select(*fact.source.key)).distinct()
     before = _stored_rows(table, ids.toDF(key), stale)
     linked = materialize(fact.link(fact.stage(raw, held.unionByName(fact.unlink(before))), warehouse))
-
-    append_instants(warehouse.dim_datetime, instants_in(linked, *fact.times))
+    in_fact, in_quarantine, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(_differences(before, fact.accepted(linked), [key])),
+        lambda: materialize(_differences(waiting, fact.quarantined(linked), quarantine.spec.key)),
+        lambda: append_instants(warehouse.dim_datetime, instants_in(linked, *fact.times)),
+    )
     # The fact goes first: if the job stops in between, a released row is still there to be retried.
-    differences = _apply(table, before, fact.accepted(linked), run_ts)
-    _apply(warehouse.fact_quarantine, waiting, fact.quarantined(linked), run_ts)
-    return FactChanges(key, differences, waiting)
+    _apply(table, in_fact, run_ts)
+    _apply(quarantine, in_quarantine, run_ts)
+    return FactChanges(key, in_fact, waiting)
 
 
 def _stale_rides(warehouse: Warehouse) -> DataFrame:

@@ -123,8 +123,12 @@ def load_events(warehouse: Warehouse, events: DataFrame, run_ts: datetime | str
     """Merge staged events, however old, into the fact. Those that are already stored are ignored."""
     spark, run_ts = warehouse.spark, run_instant(run_ts)
     with scratch_scope(spark):
-        release_windows(warehouse, run_ts)
-        apply_events(warehouse, EventMerge.of_unseen(warehouse.position_events, events), run_ts)
+        merge, _ = concurrently(
+            spark,
+            lambda: EventMerge.of_unseen(warehouse.position_events, events),
+            lambda: release_windows(warehouse, run_ts),
+        )
+        apply_events(warehouse, merge, run_ts)
         concurrently(spark, warehouse.fact_vehicle_movement.compact, warehouse.movement_quarantine.compact)
 
 

@@ -1,5 +1,7 @@
 """Checks on cleaned rows that contradict each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from farelane.sources.scratch import materialize
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _pointing(rows: DataFrame, owner: str, *entities: str) -> DataFrame:
-    """One row for each ``<entity>_id`` that a row of ``owner`` holds, all in a single pass."""
-    links = ", ".join(f"'{owner}', '{entity}', string({entity}_id)" for entity in entities)
-    return rows.selectExpr(f"stack({len(entities)}, {links}) AS (owner, entity, id)").dropna()
+def _mentions(rows: DataFrame, owner: str, entities: Sequence[str]) -> DataFrame:
+    """One row for each ``<entity>_id`` in each row of the ``owner``'s table, all in a single pass."""
+    ids = ", ".join(f"struct('{entity}' AS entity, string({entity}_id) AS id)" for entity in entities)
+    return rows.selectExpr(f"'{owner}' AS owner", f"inline(array({ids}))").where("id IS NOT NULL")
 
 
 def unknown_ids(
@@ -28,21 +30,26 @@ def unknown_ids(
 ) -> DataFrame:
     """Ids that staged rows point at but no staged row has, with the number of rows pointing.
 
-    Ids are counted before they are looked up, so a hot one enters the join as a single row.
+    There is no join: the rows that have an id and those that point at it meet in one aggregate, which
+    counts a hot id down before the shuffle.
     """
-    wanted = union_all(
-        _pointing(rides, "ride", "user", "route", "vehicle"),
-        _pointing(payments, "payment", "user", "ride"),
-        _pointing(vehicles, "vehicle", "route"),
-        _pointing(positions, "position", "vehicle"),
+    mentions = union_all(
+        _mentions(users, "user", ["user"]),
+        _mentions(routes, "route", ["route"]),
+        _mentions(vehicles, "vehicle", ["vehicle", "route"]),
+        _mentions(rides, "ride", ["ride", "user", "route", "vehicle"]),
+        _mentions(payments, "payment", ["user", "ride"]),
+        _mentions(positions, "position", ["vehicle"]),
     )
-    owners = {"user": users, "route": routes, "vehicle": vehicles, "ride": rides}
-    known = union_all(*(t.selectExpr(f"'{e}' AS entity", f"string({e}_id) AS id") for e, t in owners.items()))
+    owners = ["vehicle", "ride", "payment", "position"]
+    counts = [F.count_if(F.col("owner") == owner).alias(owner) for owner in owners]
     return (
-        wanted.groupBy("owner", "entity", "id")
-        .count()
-        .join(known, ["entity", "id"], "left_anti")
-        .selectExpr("owner || '_' || entity AS relationship", "id AS missing_key", "count AS referring_rows")
+        mentions.groupBy("entity", "id")
+        .agg(F.expr("bool_or(owner = entity) AS is_known"), *counts)
+        .where("NOT is_known")
+        .unpivot(["entity", "id"], owners, "owner", "referring_rows")
+        .where("referring_rows > 0")
+        .selectExpr("owner || '_' || entity AS relationship", "id AS missing_key", "referring_rows")
     )
 
 

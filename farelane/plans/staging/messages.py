@@ -7,10 +7,12 @@ from farelane.functions.timestamps import day_of
 from farelane.plans.staging.cleaning import EVENT_ATTRIBUTES, first_copies, flatten_events, is_complete
 from farelane.sources.raw import POSITIONS
 
-# Every field is read as text and converted on its own, so a bad one cannot spoil the others.
-PAYLOAD_SCHEMA = """struct<event_id string, vehicle_id string, route_number string, event_time string,
+PAYLOAD_SCHEMA = """struct<event_id string, vehicle_id bigint, route_number string, event_time string,
+    coordinates struct<latitude double, longitude double>, speed_kmh double, passengers_estimated int>"""
+# The few payloads that don't fit are read again as text, so that one bad field cannot spoil the others.
+_PAYLOAD_AS_TEXT = """struct<event_id string, vehicle_id string, route_number string, event_time string,
     coordinates string, speed_kmh string, passengers_estimated string>"""
-COORDINATES_SCHEMA = "latitude string, longitude string"
+_COORDINATES_AS_TEXT = "latitude string, longitude string"
 
 # Spark's JSON reader is lenient by default; these options hold it to the standard.
 _STRICT_JSON = {
@@ -22,24 +24,38 @@ _NUMBER = r"\A\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
 _UTC_INSTANT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
-def _parse(payload: Column) -> Column:
-    """Parse a payload inside an envelope, as ``from_json`` alone ignores text after the first value.
+def _with_object(messages: DataFrame, name: str, payload: Column, schema: str) -> DataFrame:
+    """Add a payload as a struct; null unless it is exactly one JSON object that fits the schema.
 
-    The envelope ends with the payload's hash. Finding that seal proves that all of the payload was read.
+    ``from_json`` alone ignores text after the first value. So the payload is parsed inside an envelope
+    that ends with its hash, and finding that seal proves that all of it was read.
     """
-    seal = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit('],"seal":'), seal, F.lit("}"))
-    schema = f"items array<{PAYLOAD_SCHEMA}>, seal bigint, unparsed string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
-
-
-def _number(name: str) -> Column:
-    return F.when(F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))
-
-
-def _once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter on its result."""
-    return F.explode(F.array(value))
+    seal, parsed = F.xxhash64(payload), F.col(name)
+    envelope = F.concat(F.lit('{"items":['), payload, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    opened = F.from_json(envelope, f"items array<{schema}>, seal bigint, unparsed string", _STRICT_JSON)
+    is_whole = parsed["unparsed"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
+    return messages.withColumn(name, opened).withColumn(name, F.when(is_whole, F.get(parsed["items"], 0)))
+
+
+def _number(text: str) -> Column:
+    return F.when(F.col(text).rlike(_NUMBER), F.col(text).try_cast("double"))
+
+
+def _with_event(messages: DataFrame) -> DataFrame:
+    """Add each payload's ``event``, with null for a field that is unreadable; null if it is malformed."""
+    typed = _with_object(messages, "typed", F.col("payload"), PAYLOAD_SCHEMA)
+    read = _with_object(typed, "text", F.when(F.isnull("typed"), F.col("payload")), _PAYLOAD_AS_TEXT)
+    converted = F.struct(
+        "text.event_id",
+        F.col("text.vehicle_id").try_cast("bigint"),
+        "text.route_number",
+        "text.event_time",
+        F.struct(_number("place.latitude"), _number("place.longitude")),
+        _number("text.speed_kmh"),
+        F.col("text.passengers_estimated").try_cast("int"),
+    ).cast(PAYLOAD_SCHEMA)
+    placed = read.withColumn("place", F.from_json("text.coordinates", _COORDINATES_AS_TEXT, _STRICT_JSON))
+    return placed.withColumn("event", F.when(F.isnotnull("text"), converted).otherwise(F.col("typed")))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -48,35 +64,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The outcome is 'malformed' unless the payload is exactly one JSON object, 'incomplete' if a
     required field is missing or unreadable, and otherwise 'accepted'. Numbers may be quoted.
     """
-    is_one_value = "parsed.unparsed IS NULL AND parsed.seal = xxhash64(payload) AND size(parsed.items) = 1"
-    fields = (
-        messages.withColumn("parsed", _once(_parse(F.col("payload"))))
-        .withColumn("body", F.expr(f"if({is_one_value}, get(parsed.items, 0), NULL)"))
-        .withColumn("place", _once(F.from_json("body.coordinates", COORDINATES_SCHEMA, _STRICT_JSON)))
-    )
-    events = fields.withColumns(
-        {
-            "event_id": F.col("body.event_id"),
-            "vehicle_id": F.col("body.vehicle_id").try_cast("bigint"),
-            "route_number": F.col("body.route_number"),
-            "event_time": F.regexp_extract("body.event_time", _UTC_INSTANT, 1).try_cast("timestamp_ntz"),
-            "coordinates": F.struct(
-                _number("place.latitude").alias("latitude"),
-                _number("place.longitude").alias("longitude"),
-            ),
-            "speed_kmh": _number("body.speed_kmh"),
-            "passengers_estimated": F.col("body.passengers_estimated").try_cast("int"),
-        }
+    # Filters can't pass through a generator. Without it, each would get its own copy of the parsing.
+    fields = _with_event(messages).select(*messages.columns, F.explode(F.array("event")).alias("event"))
+    events = fields.select("*", "event.*").withColumn(
+        "event_time", F.regexp_extract("event_time", _UTC_INSTANT, 1).try_cast("timestamp_ntz")
     )
     accepted = is_complete(POSITIONS)
-    judged = events.withColumns(
-        {
-            "outcome": F.when(F.isnull("body"), "malformed")
-            .when(accepted, "accepted")
-            .otherwise("incomplete"),
-            "payload": F.when(~accepted, F.col("payload")),
-        }
-    )
+    outcome = F.when(F.isnull("event"), "malformed").when(accepted, "accepted").otherwise("incomplete")
+    judged = events.withColumns({"outcome": outcome, "payload": F.when(~accepted, F.col("payload"))})
     return flatten_events(judged, "message_id", "outcome", "payload")
 
 

@@ -12,7 +12,7 @@ import pytest
 from farelane.cli import main
 from farelane.plans.catalog import named_queries
 from farelane.sources.database import private_database
-from farelane.sources.raw import MESSAGES
+from farelane.sources.raw import MESSAGES, RIDES
 from farelane.streaming.fleet import FLEET_BOARD
 from tests.awkward_data import LANDINGS, SNAPSHOTS
 from tests.helpers import assert_matches_definition, at, rows_of
@@ -76,6 +76,12 @@ def test_the_jobs_work_together_on_one_warehouse(spark, run, warehouse, awkward_
             assert_matches_definition(database.read(name.partition("__")[0]), name, awkward_source)
 
 
+def test_a_lake_can_serve_as_the_raw_rides(spark, awkward_source, tmp_path):
+    places = ["--rides", RIDES.path_in(awkward_source), "--lake", RIDES.path_in(str(tmp_path))]
+    assert main(["land", *places, "--delivery", "2025-01-20"], spark) == 0
+    assert_matches_definition(named_queries()["stg_rides"](spark, str(tmp_path)), "stg_rides", awkward_source)
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, awkward_source, tmp_path):
     command = ["query", "dq_enum", "--source", awkward_source, "--output", str(tmp_path / "result")]
     assert [main(command, spark), main(command, spark)] == [0, 1]

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import product
 
@@ -15,7 +15,7 @@ from farelane.plans.learning.movement import flag_anomalies, predict_loads
 from farelane.plans.learning.payments import score_failure_risk
 from farelane.plans.learning.ratings import ratings_of
 from farelane.plans.learning.rides import forecast_ridership, predict_durations
-from farelane.plans.learning.segments import RIDER_SEGMENTS, SHARES
+from farelane.plans.learning.segments import RIDER_SEGMENTS, SHARES, segment_riders
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.star import Star, StoredStar
 from farelane.plans.warehouse import FACTS, Warehouse
@@ -61,6 +61,69 @@ def test_factors_are_recovered_and_an_unseen_level_changes_nothing(spark, wareho
     assert_same_rows(found, [(*level, rate) for level, rate in wanted.items()])
 
 
+def rides(spark, rows: list[tuple]):
+    """A ride fact from tuples of user, route, start and duration."""
+    numbered = [(str(number), *row) for number, row in enumerate(rows)]
+    columns = "ride_id_nk string, user_id_nk long, route_id_nk long, start_ts timestamp_ntz"
+    return frame(spark, f"{columns}, ride_duration_sec int", numbered).withColumn(
+        "ride_date", F.col("start_ts").cast("date")
+    )
+
+
+def test_durations_are_learned_past_open_negative_and_endless_rides(spark, warehouse):
+    usual = {(1, 8): 900, (1, 13): 600, (2, 8): 2700, (2, 13): 1800}
+    earlier = [(1, route, datetime(2025, 1, 6, hour), taken) for (route, hour), taken in usual.items()] * 200
+    odd = [(1, 1, at("2025-01-06 13:00"), taken) for taken in (None, -600, 0, 2**31 - 1)] * 50
+    later = [(1, route, datetime(2025, 1, 13, hour), taken) for (route, hour), taken in usual.items()]
+    unseen = (1, 2**40, at("2025-01-19 03:00"), None)
+
+    scored = predict_durations(warehouse, rides(spark, [*earlier, *odd, *later, unseen]), date(2025, 1, 13))
+    predicted = dict(rows_of(scored, "actual_duration_sec", "predicted_duration_sec"))
+    assert predicted == pytest.approx({None: 1500, **{taken: taken for taken in usual.values()}}, rel=0.02)
+
+
+def test_the_forecast_counts_silent_days_only_from_a_routes_first_ride(spark, warehouse):
+    days = [at("2025-01-12 10:00") - timedelta(ago) for ago in range(28)]
+    every_day = [(1, 1, day, None) for day in days] * 20
+    every_other_day = [(1, 2, day, None) for day in days[1::2]] * 20
+    since_last_week = [(1, 3, day, None) for day in days[:7]] * 20
+    once_long_ago = [(1, 4, at("1970-01-01"), None)]
+
+    history = rides(spark, every_day + every_other_day + since_last_week + once_long_ago)
+    weekly = forecast_ridership(warehouse, history, date(2025, 1, 13)).groupBy("route_id_nk")
+    assert dict(rows_of(weekly.avg("forecast_rides"))) == pytest.approx({1: 20, 2: 10, 3: 20, 4: 0}, abs=0.5)
+
+
+def test_failure_rates_are_learned_for_a_null_method_too(spark, warehouse):
+    rates = {"card": 0.02, "wallet": 0.3, None: 0.6}
+    earlier = [
+        (f"{method}{n}", n % 7, method, "failed" if n < 1000 * rate else "success", at("2025-01-06"))
+        for method, rate in rates.items()
+        for n in range(1000)
+    ]
+    unsettled = [(str(status), 1, "card", status, at("2025-01-13")) for status in ("pending", "FAILED", None)]
+    later = [(str(method), 2**40, method, "success", at("2025-01-13")) for method in rates]
+    columns = "payment_id_nk string, user_id_nk long, payment_method string, status string"
+    payments = frame(spark, f"{columns}, created_ts timestamp_ntz", earlier + unsettled + later)
+
+    dated = payments.withColumn("payment_date", F.col("created_ts").cast("date"))
+    scored = score_failure_risk(warehouse, dated, date(2025, 1, 13))
+    risks = dict(rows_of(scored, "payment_id_nk", "failure_probability"))
+    assert risks == pytest.approx({str(method): rate for method, rate in rates.items()}, abs=0.02)
+
+
+@pytest.mark.parametrize("kinds", [4, 2, 1])
+def test_each_kind_of_rider_gets_a_segment_however_few_kinds_there_are(spark, warehouse, kinds):
+    habits = [at("2025-01-06 08:00"), at("2025-01-06 23:00"), at("2025-01-11 12:00"), at("2025-01-06 12:00")]
+    regulars = [(user, 1, habits[user % kinds], None) for user in range(40)] * 5
+    occasional = [(99, 1, habits[0], None)] * 4
+    riders = segment_riders(warehouse, rides(spark, regulars + occasional))
+    segments = rows_of(riders, "user_id_nk", "segment")
+    assert len(segments) == 40
+    assert len({(user % kinds, segment) for user, segment in segments}) == kinds
+    assert len({segment for _, segment in segments}) == kinds
+
+
 def test_predicted_durations_beat_the_median(learned, warehouse, sample_source):
     rides, scored = defined_frame(sample_source, "fact_ride"), learned(queries.learn_ride_duration)
     is_later = rides.start_ts >= "2025-01-13"

@@ -79,7 +79,8 @@ def test_ordered_groups_split_a_hot_key_and_still_act_as_one_window(spark, dice)
             wanted.append((key, step, earlier[-1][0] if earlier else None, top, len(earlier) + 1))
             earlier.append((step, value))
     assert_same_rows(rows_of(found, "k", "step", "before.step", "top", "n"), wanted)
-    assert groups.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < len(rows) / 4
+    tasks = Counter(task for (task,) in found.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < len(rows) / 6
 
 
 def test_medians_are_exact(spark, dice):
