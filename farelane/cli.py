@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from farelane.plans.loads.export import export_tables, export_warehouse
 from farelane.plans.loads.incremental import fit_late_snapshot, merge_delivery
 from farelane.plans.loads.movement import load_movement
 from farelane.plans.marts.publishing import publish_marts, published_marts, refresh_daily_revenue
+from farelane.plans.quality.history import require_sound_history
 from farelane.plans.staging.load import load_staging
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
@@ -35,6 +37,7 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _ROWS_SHOWN = 30
+_PARAMETER_READERS = {datetime: utc_instant, date: date.fromisoformat, int: int}
 
 
 def _raw(spark: SparkSession, options: Options) -> RawData:
@@ -43,6 +46,14 @@ def _raw(spark: SparkSession, options: Options) -> RawData:
     return RawData.from_folder(spark, options.source)
 
 
+def _existing(spark: SparkSession, options: Options) -> Warehouse:
+    """A missing table reads as empty, so a mistyped location would otherwise publish empty marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not any(table.exists() for table in warehouse.tables()):
+        raise ValueError(f"there is no warehouse at {options.warehouse}")
+    return warehouse
+
+
 def _messages(options: Options) -> MessageSource | None:
     if options.kafka:
         return Topic(options.kafka, options.topic, options.starting_offsets, options.ending_offsets)
@@ -98,12 +109,12 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the analysts' marts from the warehouse, each checked against its fact."""
-    return publish_marts(Warehouse(spark, options.warehouse), options.marts)
+    return publish_marts(_existing(spark, options), options.marts)
 
 
 def _refresh_revenue(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the days of the revenue mart whose rides have changed."""
-    return refresh_daily_revenue(Warehouse(spark, options.warehouse), options.marts)
+    return refresh_daily_revenue(_existing(spark, options), options.marts)
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -114,17 +125,19 @@ def _export(spark: SparkSession, options: Options) -> None:
     if options.marts:
         export_tables(database, published_marts(spark, options.marts))
     else:
-        export_warehouse(Warehouse(spark, options.warehouse), database)
+        export_warehouse(_existing(spark, options), database)
 
 
 def _validate(spark: SparkSession, options: Options) -> None:
-    """Check the unique, not-null and foreign keys of the stored star schema."""
-    Warehouse(spark, options.warehouse).validate()
+    """Check the unique, not-null and foreign keys of the stored star schema, and the route history."""
+    warehouse = _existing(spark, options)
+    warehouse.validate()
+    require_sound_history(warehouse.dim_route.read())
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Join up the folders that small writes have left, and list those that are no longer in use."""
-    for table in Warehouse(spark, options.warehouse).tables():
+    for table in _existing(spark, options).tables():
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -132,8 +145,10 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> DataFrame | None:
     """Run a named query; write its result to a new Parquet folder, or show its first rows."""
-    stores = {"target": options.target} if options.target else {}
-    result = named_queries()[options.name](spark, options.source, **stores)
+    query = named_queries()[options.name]
+    types = inspect.get_annotations(query)
+    parameters = {name: _PARAMETER_READERS.get(types.get(name), str)(value) for name, value in options.set}
+    result = query(spark, options.source, **parameters)
     return result.write.parquet(options.output) if options.output else result
 
 
@@ -213,7 +228,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--source", required=True, help="a folder of raw tables; for reports also a warehouse")
-    query.add_argument("--target", help="where a query that stores tables or models keeps them")
+    query.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a parameter of the query, such as target, cutoff, scored_from or minutes",
+    )
     query.add_argument("--output", help="a folder that doesn't exist yet")
     commands.add_parser("list", help="List the named queries.")
     return parser

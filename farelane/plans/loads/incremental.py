@@ -22,7 +22,7 @@ from farelane.plans.dimensions.routes import merge_snapshots, refit_routes
 from farelane.plans.facts.quarantine import stamped
 from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
 from farelane.plans.loads.movement import relink_windows
-from farelane.plans.quality.history import audit_versions
+from farelane.plans.quality.history import require_sound_history
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_RIDE, Warehouse
 from farelane.session import concurrently
@@ -174,7 +174,7 @@ def fit_late_snapshot(
     before = warehouse.dim_route.read()
     late = stg_routes.where(F.col("snapshot_ts") == instant(snapshot_ts))
     repaired = warehouse.dim_route.draft(refit_routes(before, stg_routes, late))
-    enforce({"dim_route versions": audit_versions(repaired.rows).where("NOT is_sound")})
+    require_sound_history(repaired.rows)
     repaired.replace()
     upsert_rides(warehouse, no_rows(warehouse.spark, RIDES.schema), run_ts)
     relink_windows(warehouse, run_ts)

@@ -88,35 +88,45 @@ def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime) -> N
     merge.commit()
 
 
-def _moving(warehouse: Warehouse, linked: DataFrame, run_ts: datetime | str | None) -> _WindowUpdate | None:
+def _moving(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> _WindowUpdate | None:
     linked = materialize(linked)
     touched = linked.withColumnRenamed("vehicle_id_nk", "vehicle_id")
     days = distinct_days(linked, "service_date")
-    return _WindowUpdate(warehouse, linked, touched, days, run_instant(run_ts)) if days else None
+    return _WindowUpdate(warehouse, linked, touched, days, run_ts) if days else None
 
 
-def release_windows(warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
-    """Retry quarantined windows: those whose vehicle and route have arrived since move into the fact."""
-    if not warehouse.movement_quarantine.exists():
-        return
+def _relink_fact(warehouse: Warehouse, run_ts: datetime) -> None:
+    stored = warehouse.fact_vehicle_movement.read().selectExpr(
+        "vehicle_id_nk AS vehicle_id", "route_number", "window_start", *MEASURES, "route_sk AS stored_sk"
+    )
+    if update := _moving(warehouse, _link(warehouse, stored).where("NOT route_sk <=> stored_sk"), run_ts):
+        update.write_quarantine()
+        update.write_fact()
+
+
+def _retry_quarantine(warehouse: Warehouse, run_ts: datetime) -> None:
     waiting = warehouse.movement_quarantine.read().select(*WINDOW_KEY, *MEASURES, "reason")
     changed = _link(warehouse, waiting).where(~reason(*MANDATORY).eqNullSafe(F.col("reason")))
     if update := _moving(warehouse, changed, run_ts):
-        # A window enters its new table before it leaves the old one, so no failure can lose it.
         update.write_fact()
         update.write_quarantine()
 
 
 def relink_windows(warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
-    """Give stored windows to the route version that owns their number, after the route history changed."""
-    if warehouse.fact_vehicle_movement.exists():
-        stored = warehouse.fact_vehicle_movement.read().selectExpr(
-            "vehicle_id_nk AS vehicle_id", "route_number", "window_start", *MEASURES, "route_sk AS stored_sk"
-        )
-        if update := _moving(warehouse, _link(warehouse, stored).where("NOT route_sk <=> stored_sk"), run_ts):
-            update.write_quarantine()
-            update.write_fact()
-    release_windows(warehouse, run_ts)
+    """Link stored windows anew if routes or vehicles have changed since; otherwise this costs nothing.
+
+    Windows move to the route version that now owns their number, and into or out of the quarantine. One
+    that changes tables enters the new one before it leaves the old, so no failure can lose it.
+    """
+    fact, quarantine = warehouse.fact_vehicle_movement, warehouse.movement_quarantine
+    routes, vehicles = warehouse.dim_route.as_input(), warehouse.dim_vehicle.as_input()
+    changed = [version for version in (routes, vehicles) if not quarantine.state().includes(version)]
+    if routes in changed and fact.state().folders:
+        _relink_fact(warehouse, run_instant(run_ts))
+    if changed and quarantine.state().folders:
+        _retry_quarantine(warehouse, run_instant(run_ts))
+    for version in changed:
+        quarantine.publish(progress=version)
 
 
 def load_events(warehouse: Warehouse, events: DataFrame, run_ts: datetime | str | None = None) -> None:
@@ -126,7 +136,7 @@ def load_events(warehouse: Warehouse, events: DataFrame, run_ts: datetime | str
         merge, _ = concurrently(
             spark,
             lambda: EventMerge.of_unseen(warehouse.position_events, events),
-            lambda: release_windows(warehouse, run_ts),
+            lambda: relink_windows(warehouse, run_ts),
         )
         apply_events(warehouse, merge, run_ts)
         concurrently(spark, warehouse.fact_vehicle_movement.compact, warehouse.movement_quarantine.compact)

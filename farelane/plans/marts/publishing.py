@@ -20,7 +20,7 @@ from farelane.plans.warehouse import (
     Warehouse,
 )
 from farelane.session import concurrently
-from farelane.sources.tables import Progress, StoredTable, TableSpec
+from farelane.sources.tables import StoredTable, TableSpec
 
 DAILY_REVENUE = TableSpec(
     "mart_revenue_route_day",
@@ -151,12 +151,12 @@ def refresh_daily_revenue(warehouse: Warehouse, location: str) -> DataFrame:
     loads, reads only the days they rewrote, and does nothing when repeated.
     """
     mart = StoredTable(warehouse.spark, location, DAILY_REVENUE)
-    reflected = mart.state().progress.get(FACT_RIDE.name, 0)
-    days, version = warehouse.fact_ride.partitions_changed(since=reflected)
+    latest = warehouse.fact_ride.as_input()
+    days = warehouse.fact_ride.partitions_changed(since=mart.state().progress.get(latest.source, 0))
     before = mart.read(days)
     if days:
         rebuilt = revenue.revenue_by_route_and_day(warehouse.fact_ride.read(days))
-        mart.replace(rebuilt, partitions=days, progress=Progress(FACT_RIDE.name, version))
+        mart.replace(rebuilt, partitions=days, progress=latest)
     return (
         compare_states(before, mart.read(days), DAILY_REVENUE.key, ["rides", "revenue"])
         .where("merge_action != 'kept'")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.timestamps import valid_at
+from farelane.operators.constraints import enforce
 from farelane.operators.joins import lookup
 from farelane.sources.scratch import materialize
 
@@ -42,6 +43,11 @@ def audit_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def require_sound_history(dim_route: DataFrame) -> None:
+    """Raise IntegrityError unless every route's versions follow each other without gap or overlap."""
+    enforce({"dim_route versions": audit_versions(dim_route).where("NOT is_sound")})
+
+
 def number_clashes(dim_route: DataFrame) -> DataFrame:
     """Periods in which versions of two routes carry the same public number.
 

@@ -158,6 +158,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self.state().version > 0
 
+    def as_input(self) -> Progress:
+        """The latest version, for a table that is derived from this one to note what it reflects."""
+        return Progress(self.spec.name, self.state().version)
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, other partitions aren't even listed."""
         return self.rows_in(_within(self.state().folders, partitions))
@@ -213,10 +217,9 @@ class StoredTable:
         if scattered := [partition for partition, folders in counts.items() if folders > max_folders]:
             self.replace(self.read(scattered), scattered)
 
-    def partitions_changed(self, since: int) -> tuple[set[str], int]:
-        """The partitions written or emptied after version ``since``, and the version compared to."""
-        before, now = self._state_at(since), self.state()
-        return set(map(_partition_of, set(before.folders) ^ set(now.folders))), now.version
+    def partitions_changed(self, since: int) -> set[str]:
+        """The partitions written or emptied after version ``since``."""
+        return set(map(_partition_of, set(self._state_at(since).folders) ^ set(self.state().folders)))
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version doesn't need, for a retention job to expire."""

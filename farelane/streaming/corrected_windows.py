@@ -17,7 +17,7 @@ from farelane.operators.days import days_around, distinct_days
 from farelane.operators.joins import matching
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.loads.events import EventMerge
-from farelane.plans.loads.movement import apply_events
+from farelane.plans.loads.movement import apply_events, relink_windows
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
 from farelane.plans.staging.messages import accepted_messages, decode_messages, rejected_messages
 from farelane.plans.warehouse import POSITION_EVENTS, Warehouse
@@ -53,13 +53,15 @@ def start_movement_load(
 ) -> StreamingQuery:
     """Keep the movement fact current from a stream of messages, as the batch job would."""
 
+    def merge_events(events: DataFrame) -> None:
+        relink_windows(warehouse)
+        apply_events(warehouse, _merge(warehouse.position_events, events), run_instant())
+
     def apply(tracked: DataFrame, progress: Progress) -> None:
         concurrently(
             warehouse.spark,
+            lambda: merge_events(accepted_messages(tracked)),
             lambda: warehouse.rejected_messages.log_changes(rejected_messages(tracked), progress=progress),
-            lambda: apply_events(
-                warehouse, _merge(warehouse.position_events, accepted_messages(tracked)), run_instant()
-            ),
         )
 
     # Each rejected message passes through as a group of its own, so that messages are decoded once.

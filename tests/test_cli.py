@@ -11,11 +11,12 @@ import pytest
 
 from farelane.cli import main
 from farelane.plans.catalog import named_queries
+from farelane.plans.facts.movement import WINDOW_KEY
 from farelane.sources.database import private_database
 from farelane.sources.raw import MESSAGES, RIDES
 from farelane.streaming.fleet import FLEET_BOARD
 from tests.awkward_data import LANDINGS, SNAPSHOTS
-from tests.helpers import assert_matches_definition, at, rows_of
+from tests.helpers import assert_matches_definition, assert_same_rows, at, exact_rows, rows_of
 
 
 def dump(folder: Path, fare: float) -> list[str]:
@@ -88,6 +89,21 @@ def test_a_query_is_written_to_a_new_folder_only(spark, awkward_source, tmp_path
     assert_matches_definition(spark.read.parquet(command[-1]), "dq_enum", awkward_source)
 
 
+def test_query_parameters_are_read_in_their_own_types(spark, awkward_source, tmp_path):
+    output = str(tmp_path / "windows")
+    options = ["--source", awkward_source, "--set", "minutes", "360", "--output", output]
+    assert main(["query", "movement_5min", *options], spark) == 0
+    six_hourly = """SELECT vehicle_id, route_number, time_bucket(INTERVAL 6 HOUR, event_time), count(*)
+        FROM stg_vehicle_positions GROUP BY ALL"""
+    found = rows_of(spark.read.parquet(output), *WINDOW_KEY, "events_count")
+    assert_same_rows(found, exact_rows(awkward_source, six_hourly))
+
+
+def test_marts_are_not_published_from_a_mistyped_warehouse(spark, tmp_path):
+    assert main(["publish", "--warehouse", str(tmp_path / "typo"), "--marts", str(tmp_path)], spark) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

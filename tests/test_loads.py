@@ -7,7 +7,12 @@ from farelane.functions.timestamps import instant
 from farelane.operators.constraints import IntegrityError
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.loads.batch import load_warehouse
-from farelane.plans.loads.incremental import fit_late_snapshot, merge_delivery, upsert_rides
+from farelane.plans.loads.incremental import (
+    fit_late_snapshot,
+    merge_delivery,
+    update_dimensions,
+    upsert_rides,
+)
 from farelane.plans.loads.movement import load_events, load_fleet_dimensions, load_movement
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_RIDE, FACT_VEHICLE_MOVEMENT, Warehouse
@@ -108,11 +113,13 @@ def test_messages_merge_into_a_backfilled_fact_exactly_once(raw, warehouse, awkw
     assert fact.state() == merged
 
 
-def test_windows_leave_the_quarantine_once_their_vehicle_is_known(raw, warehouse, assert_holds):
+def test_stored_windows_follow_routes_and_vehicles_that_arrive_later(raw, warehouse, assert_holds):
     events = Star(raw).stg_positions
+    load_fleet_dimensions(raw.arrived_until(LANDINGS[0]), warehouse)
     load_events(warehouse, events)
-    assert warehouse.fact_vehicle_movement.read().isEmpty()
-    load_fleet_dimensions(raw, warehouse)
+    update_dimensions(raw.arrived_after(LANDINGS[0]), warehouse)
+    with failing_to_publish("movement_quarantine"):
+        load_events(warehouse, events.limit(0))
     load_events(warehouse, events.limit(0))
     assert_holds(*MOVEMENT)
     warehouse.validate([FACT_VEHICLE_MOVEMENT])

@@ -62,7 +62,7 @@ def test_rows_without_a_partition_are_set_aside_by_a_draft_and_refused_otherwise
 def test_replacing_partitions_leaves_the_others_untouched(table, rows):
     table.replace(rows((7, "new", 1)), partitions=[1, 2])
     assert rows_of(table.read()) == [(3, "c", 3), (7, "new", 1)]
-    assert table.partitions_changed(since=1) == ({"1", "2"}, 2)
+    assert table.partitions_changed(since=1) == {"1", "2"}
     with pytest.raises(ValueError, match="outside"):
         table.replace(rows((8, "stray", 3)), partitions=[1])
 
@@ -77,7 +77,7 @@ def test_upserts_insert_update_move_and_delete(table, rows, upsert):
 
     table.compact()
     assert rows_of(table.read()) == wanted
-    assert table.partitions_changed(since=1)[0] == {"1", "2", "4"}
+    assert table.partitions_changed(since=1) == {"1", "2", "4"}
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
