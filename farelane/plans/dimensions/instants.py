@@ -7,7 +7,7 @@ from farelane.functions.columns import ColumnOrName
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time, is_weekend
 from farelane.operators.joins import union_all
-from farelane.sources.tables import Draft, StoredTable
+from farelane.sources.tables import Draft, StoredTable, WriteConflict
 
 
 def instants_in(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -43,5 +43,15 @@ def time_dimension(instants: DataFrame, grain_seconds: int = 1) -> DataFrame:
 
 
 def append_instants(table: StoredTable, instants: DataFrame) -> None:
-    """Add the seconds that the stored dimension lacks. Stored rows are neither rewritten nor lost."""
-    table.append(time_dimension(instants).join(table.read().select("ts"), "ts", "left_anti"))
+    """Add the seconds that the stored dimension lacks. Stored rows are neither changed nor lost.
+
+    All fact jobs and streams share this table. If another has added to it meanwhile, this starts over.
+    """
+    while True:
+        seen = table.state()
+        unseen = time_dimension(instants).join(table.rows_in(seen.folders).select("ts"), "ts", "left_anti")
+        try:
+            return table.draft(unseen).append(based_on=seen)
+        except WriteConflict:
+            if table.state() == seen:
+                raise

@@ -51,8 +51,8 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make this file appear with all its content at once; fail if it is already there."""
+    def create(self, text: str) -> bool:
+        """Make this file appear with all its content at once. Returns False if it is already there."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
@@ -60,8 +60,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(self.uri)
+        return not file_system.exists(path) and file_system.rename(draft, path)
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Name a folder in this one that nothing else uses. The first write creates it."""

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist, an
 folder it writes. So every write here is a plain ``DataFrame.write`` to a fresh folder, followed by a
 small numbered JSON file that lists the folders which now make up the table. A job that dies earlier
 leaves only a folder that nothing lists, and a DataFrame read before a write keeps showing the old
-state. Published folders are never changed or removed. A table takes one writing job at a time.
+state. Published folders are never changed or removed.
 """
 
 import json
@@ -31,6 +31,10 @@ _ROWS, _CHANGES = "rows", "changes"
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class WriteConflict(RuntimeError):
+    """Another job has changed a table in a way that a write didn't take into account."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: its DDL columns, its primary key and the column it is partitioned by."""
@@ -120,11 +124,11 @@ class Draft:
             raise ValueError(f"rows for {self.table.spec.name} lie outside the partitions to replace")
         self.table.publish(self.folders, _within(self.table.state().folders, partitions), progress)
 
-    def append(self, progress: Progress | None = None) -> None:
+    def append(self, progress: Progress | None = None, based_on: TableState | None = None) -> None:
         """Publish the rows beside the stored ones. Without any, the table stays as it is."""
         if not self.folders or (not self.table.spec.partition_by and self.table.is_empty(self.folders)):
             return self.discard()
-        self.table.publish(self.folders, progress=progress)
+        self.table.publish(self.folders, progress=progress, based_on=based_on)
         self.table.compact(MAX_FOLDERS_PER_PARTITION)
 
     def discard(self) -> None:
@@ -192,8 +196,9 @@ class StoredTable:
         affected = rows if outdated is None else union_all(rows, outdated)
         partitions = affected.selectExpr(self.spec.partition_by or "''").distinct()
         if touched := [partition for (partition,) in partitions.collect()]:
-            kept = not_matching(self.read(touched), affected, self.spec.key)
-            self.replace(kept.unionByName(self._conform(rows)), touched)
+            old = _within(self.state().folders, touched)
+            kept = not_matching(self.rows_in(old), affected, self.spec.key)
+            self.publish(self.draft(kept.unionByName(self._conform(rows))).whole().folders, removed=old)
 
     def log_changes(
         self, rows: DataFrame, outdated: DataFrame | None = None, progress: Progress | None = None
@@ -213,9 +218,10 @@ class StoredTable:
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition that is spread over more than so many folders."""
-        counts = Counter(map(_partition_of, self.state().folders))
-        if scattered := [partition for partition, folders in counts.items() if folders > max_folders]:
-            self.replace(self.read(scattered), scattered)
+        folders = self.state().folders
+        counts = Counter(map(_partition_of, folders))
+        if scattered := [folder for folder in folders if counts[_partition_of(folder)] > max_folders]:
+            self.publish(self.draft(self.rows_in(scattered)).folders, removed=scattered)
 
     def partitions_changed(self, since: int) -> set[str]:
         """The partitions written or emptied after version ``since``."""
@@ -242,18 +248,27 @@ class StoredTable:
         return self._scan(tuple(folders), self.spec.columns).isEmpty()
 
     def publish(
-        self, added: Sequence[str] = (), removed: Sequence[str] = (), progress: Progress | None = None
+        self,
+        added: Sequence[str] = (),
+        removed: Sequence[str] = (),
+        progress: Progress | None = None,
+        based_on: TableState | None = None,
     ) -> None:
-        """Publish the next version. Threads of one job may write different partitions at once."""
+        """Publish the version after ``based_on``, by default after the latest.
+
+        Raises WriteConflict if another job has published that version, or has removed the same folders.
+        """
         gone = set(removed)
         with self._publishing:
-            state = self.state()
+            state = based_on or self.state()
             published = TableState(
                 version=state.version + 1,
                 folders=[*(folder for folder in state.folders if folder not in gone), *added],
                 progress=state.progress | dict([progress] if progress else []),
             )
-            self._version_file(published.version).create_text(json.dumps(asdict(published), indent=1))
+            listing = json.dumps(asdict(published), indent=1)
+            if not (gone <= set(state.folders) and self._version_file(published.version).create(listing)):
+                raise WriteConflict(f"another job has written {self.spec.name} meanwhile")
             self._last_seen = published
 
     def _version_file(self, version: int) -> Location:

@@ -1,12 +1,13 @@
 """Following payments as their exports land."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.timestamps import HOUR, day_of, floor_time, seconds
+from farelane.functions.timestamps import HOUR, day_of, latest_first, seconds
 from farelane.operators.days import days_around, distinct_days
 from farelane.operators.joins import matching, union_all
+from farelane.operators.ordered import OrderedGroups
 from farelane.plans.facts.payments import succeeded
 from farelane.plans.loads.incremental import upsert_payments
 from farelane.plans.warehouse import FACT_PAYMENT, Warehouse
@@ -50,20 +51,16 @@ def start_payment_fact(
 def _with_first_payment(ends: DataFrame, payments: DataFrame) -> DataFrame:
     """Add to each ride end the earliest payment that is ``found`` within the time allowed after it.
 
-    Ends and payments are sorted together instead of being paired. Each hour of a ride id is sorted on
-    its own, and a payment also takes part in the hour before, whose ends it can still settle.
+    Ends and payments aren't paired, but put in one order that runs back in time. The payment that an end
+    needs is then the last one before it.
     """
-    due = seconds(PAYMENT_DUE_SECONDS)
-    paid_hour = floor_time("created_at", PAYMENT_DUE_SECONDS)
-    hours_settled = F.explode(F.array(paid_hour, paid_hour - due))
-    timeline = union_all(
-        ends.withColumn("hour", floor_time("end_time", PAYMENT_DUE_SECONDS)),
-        payments.select("ride_id", "created_at", hours_settled.alias("hour")),
+    timeline = union_all(ends, payments.select("ride_id", "created_at")).withColumns(
+        {"ago": latest_first(F.coalesce("end_time", "created_at")), "is_end": F.isnotnull("end_time")}
     )
-    backwards = Window.partitionBy("ride_id", "hour").orderBy(F.coalesce("end_time", "created_at").desc())
-    following = F.min("created_at").over(backwards)
-    judged = timeline.withColumn("found", F.when(following <= F.col("end_time") + due, following))
-    return judged.where("end_time IS NOT NULL")
+    payment = F.when(~F.col("is_end"), F.struct("ago", "created_at"))
+    ordered = OrderedGroups.of(timeline, ["ride_id"], ["ago", "is_end"]).with_earlier_max("next", payment)
+    in_time = F.col("next.created_at") <= F.col("end_time") + seconds(PAYMENT_DUE_SECONDS)
+    return ordered.rows.where("is_end").withColumn("found", F.when(in_time, F.col("next.created_at")))
 
 
 def start_ride_matching(

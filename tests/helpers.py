@@ -1,7 +1,7 @@
 """Comparing results, and building small inputs by hand."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -133,6 +133,17 @@ def failing_to_publish(table_name: str) -> Iterator[None]:
         yield
 
 
+def before_next_draft(table: StoredTable, other_job: Callable[[], None]) -> None:
+    """Let another job run once, after a writer has read this table and before it writes."""
+
+    def draft(rows: DataFrame):
+        del table.draft
+        other_job()
+        return table.draft(rows)
+
+    table.draft = draft
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution has left it after running."""
     result.collect()

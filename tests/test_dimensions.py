@@ -13,8 +13,17 @@ from farelane.plans.dimensions.instants import append_instants
 from farelane.plans.dimensions.routes import BEGINNING, FOREVER, SnapshotOutcome, apply_snapshot
 from farelane.plans.quality.history import audit_versions
 from farelane.plans.star import Star
+from farelane.plans.warehouse import Warehouse
 from tests.awkward_data import SNAPSHOTS
-from tests.helpers import assert_matches_definition, at, failing_to_publish, frame, raw_data, rows_of
+from tests.helpers import (
+    assert_matches_definition,
+    at,
+    before_next_draft,
+    failing_to_publish,
+    frame,
+    raw_data,
+    rows_of,
+)
 
 JANUARY, FEBRUARY, MARCH = at("2025-01-01"), at("2025-02-01"), at("2025-03-01")
 
@@ -112,6 +121,16 @@ def test_only_unseen_seconds_are_appended_to_the_time_dimension(spark, warehouse
     assert days == [(2, 5, False), (3, 1, True)]
 
 
+def test_two_jobs_that_append_the_same_second_at_once_store_it_once(spark, warehouse):
+    def append(table, *times):
+        append_instants(table, frame(spark, "ts timestamp_ntz", [(ts,) for ts in times]))
+
+    theirs = Warehouse(spark, warehouse.location).dim_datetime
+    before_next_draft(warehouse.dim_datetime, lambda: append(theirs, JANUARY, FEBRUARY))
+    append(warehouse.dim_datetime, FEBRUARY, MARCH)
+    assert rows_of(theirs.read(), "ts") == [(JANUARY,), (FEBRUARY,), (MARCH,)]
+
+
 def test_keys_collide_only_within_their_dimension(spark):
     keys = frame(spark, "dimension string, surrogate_key int", [("a", 1), ("a", 1), ("a", 2), ("b", 2)])
     assert [collides for *_, collides in rows_of(flag_collisions(keys))] == [True, True, False, False]

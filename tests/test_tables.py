@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.sources import tables
-from farelane.sources.files import Location
-from farelane.sources.tables import Progress, StoredTable, TableSpec
-from tests.helpers import frame, rows_of
+from farelane.sources.tables import Progress, StoredTable, TableSpec, WriteConflict
+from tests.helpers import before_next_draft, frame, rows_of
 
 COLUMNS = "id int, value string, day int"
 
@@ -108,9 +107,19 @@ def test_small_writes_are_joined_up_and_nothing_published_is_removed(table, rows
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
-def test_a_version_cannot_be_published_twice(spark, tmp_path):
-    version = Location(spark, str(tmp_path / "000000001.json"))
-    version.create_text("first")
-    with pytest.raises(FileExistsError):
-        version.create_text("second")
-    assert version.read_text() == "first"
+def test_a_write_that_another_job_has_overtaken_is_refused(spark, tmp_path, table, rows):
+    seen, draft = table.state(), table.draft(rows((8, "mine", 1)))
+    StoredTable(spark, str(tmp_path), table.spec).replace(rows((9, "theirs", 1)))
+    with pytest.raises(WriteConflict):
+        draft.append(based_on=seen)
+    with pytest.raises(WriteConflict):
+        table.publish(draft.folders, removed=seen.folders)
+    assert rows_of(table.read()) == [(9, "theirs", 1)]
+
+
+def test_compaction_keeps_what_another_job_appends_meanwhile(spark, tmp_path, table, rows):
+    table.append(rows((4, "d", 1)))
+    other = StoredTable(spark, str(tmp_path), table.spec)
+    before_next_draft(table, lambda: other.append(rows((5, "theirs", 1))))
+    table.compact()
+    assert rows_of(table.read([1]), "value") == [("a",), ("d",), ("theirs",)]
