@@ -9,10 +9,11 @@ from farelane.functions.keys import time_key
 from farelane.functions.numbers import MEAN_PASSENGERS, SPEED, rounded_mean, speed_total
 from farelane.functions.timestamps import day_of, valid_at
 from farelane.operators.joins import lookup
+from farelane.plans.dimensions.instants import append_instants, drafted_instants
 from farelane.plans.dimensions.routes import number_owners
 from farelane.plans.facts.quarantine import draft_fact, resolved, stamped, unresolved
 from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, Warehouse
-from farelane.sources.tables import Draft
+from farelane.session import concurrently
 
 WINDOW_MINUTES = 5
 WINDOW_KEY = ("vehicle_id", "route_number", "window_start")
@@ -87,13 +88,13 @@ def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
     return known.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
 
 
-def draft_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> Draft:
-    """Write the fact's next content, with the windows for the quarantine set aside."""
+def store_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
+    """Replace the movement fact and its quarantine, adding the window starts to the time dimension first."""
     fact = warehouse.fact_vehicle_movement
-    return draft_fact(fact, with_ids(linked, fact.read(), fact.state().version), run_ts, *MANDATORY)
-
-
-def publish_movement(warehouse: Warehouse, draft: Draft, run_ts: datetime) -> None:
-    """Replace the movement fact and its quarantine by a draft."""
-    warehouse.movement_quarantine.replace(stamped(quarantined_windows(draft.set_aside), run_ts))
+    draft = draft_fact(fact, with_ids(linked, fact.read(), fact.state().version), run_ts, *MANDATORY)
+    concurrently(
+        warehouse.spark,
+        lambda: append_instants(warehouse.dim_datetime, drafted_instants(draft, "window_start")),
+        lambda: warehouse.movement_quarantine.replace(stamped(quarantined_windows(draft.set_aside), run_ts)),
+    )
     draft.replace()

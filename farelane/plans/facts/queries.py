@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.timestamps import run_instant
-from farelane.plans.dimensions.instants import append_instants, drafted_instants
 from farelane.plans.facts.movement import (
     WINDOW_MINUTES,
-    draft_movement,
     movement_windows,
-    publish_movement,
     quarantined_windows,
+    store_movement,
 )
 from farelane.plans.facts.quarantine import stamped
 from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
@@ -49,10 +47,8 @@ def movement_5min(spark: SparkSession, source: str, minutes: int = WINDOW_MINUTE
 
 def fact_vehicle_movement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the archive's windows linked to their vehicle and route version; quarantine the rest."""
-    warehouse, run_ts = Warehouse(spark, target), run_instant()
-    draft = draft_movement(warehouse, Star.from_folder(spark, source).linked_windows, run_ts)
-    append_instants(warehouse.dim_datetime, drafted_instants(draft, "window_start"))
-    publish_movement(warehouse, draft, run_ts)
+    warehouse = Warehouse(spark, target)
+    store_movement(warehouse, Star.from_folder(spark, source).linked_windows, run_instant())
     return warehouse.fact_vehicle_movement.read().drop("route_number", "load_dt", "service_date")
 
 

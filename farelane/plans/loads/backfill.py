@@ -5,9 +5,7 @@ from datetime import datetime
 from functools import partial
 
 from farelane.functions.timestamps import run_instant
-from farelane.operators.joins import union_all
-from farelane.plans.dimensions.instants import append_instants, drafted_instants, instants_in
-from farelane.plans.facts.movement import draft_movement, link_windows, movement_windows, publish_movement
+from farelane.plans.facts.movement import link_windows, movement_windows, store_movement
 from farelane.plans.facts.transactions import TRANSACTION_FACTS
 from farelane.plans.loads.batch import draft_transactions
 from farelane.plans.loads.events import with_service_date
@@ -15,7 +13,7 @@ from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, FACTS, POSITION_EVENTS, Warehouse
 from farelane.session import concurrently
 from farelane.sources.raw import RawData
-from farelane.sources.tables import Draft, TableSpec
+from farelane.sources.tables import TableSpec
 
 
 def backfill(
@@ -29,17 +27,19 @@ def backfill(
     The events are needed only if further ones are to be merged into the movement fact later.
     """
     star, spark, run_ts = Star(raw), raw.spark, run_instant(run_ts)
-    facts = [fact for fact in TRANSACTION_FACTS if fact.table in tables]
 
-    def draft_windows() -> Draft | None:
-        if FACT_VEHICLE_MOVEMENT not in tables:
-            return None
+    def load_transactions() -> None:
+        facts = [fact for fact in TRANSACTION_FACTS if fact.table in tables]
+        drafts = draft_transactions(raw, warehouse, run_ts, facts)
+        concurrently(spark, *(partial(fact.publish, warehouse, drafts[fact], run_ts) for fact in facts))
+
+    def load_windows() -> None:
         events = star.stg_positions
         if POSITION_EVENTS in tables:
             warehouse.position_events.replace(with_service_date(events))
             events = warehouse.position_events.read()
         _, routes, vehicles = warehouse.ride_dimensions()
-        return draft_movement(warehouse, link_windows(movement_windows(events), vehicles, routes), run_ts)
+        store_movement(warehouse, link_windows(movement_windows(events), vehicles, routes), run_ts)
 
     concurrently(
         spark,
@@ -47,15 +47,7 @@ def backfill(
         lambda: warehouse.dim_user.replace(star.dim_user),
         lambda: warehouse.dim_vehicle.replace(star.dim_vehicle),
     )
-    drafts, windows = concurrently(
-        spark, lambda: draft_transactions(raw, warehouse, run_ts, facts), draft_windows
-    )
-    instants = [drafted_instants(draft, *fact.times) for fact, draft in drafts.items()]
-    publications = [partial(fact.publish, warehouse, draft, run_ts) for fact, draft in drafts.items()]
-    if windows:
-        instants.append(drafted_instants(windows, "window_start"))
-        publications.append(partial(publish_movement, warehouse, windows, run_ts))
-
-    signups = instants_in(warehouse.dim_user.read(), "created_at")
-    append_instants(warehouse.dim_datetime, union_all(signups, *instants))
-    concurrently(spark, *publications)
+    if FACT_VEHICLE_MOVEMENT in tables:
+        concurrently(spark, load_transactions, load_windows)
+    else:
+        load_transactions()

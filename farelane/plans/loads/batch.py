@@ -43,20 +43,23 @@ _LOADED = {
 def draft_transactions(
     raw: RawData, warehouse: Warehouse, run_ts: datetime, facts: Sequence[TransactionFact] = TRANSACTION_FACTS
 ) -> FactDrafts:
-    """Stage the facts' raw rows, link them to the stored dimensions, and write them down unpublished."""
+    """Stage and link the facts' raw rows, write them down unpublished, and complete the time dimension.
+
+    The instants are read off the drafts, so the large tables are staged and written just once.
+    """
 
     def draft(fact: TransactionFact) -> Draft:
         return fact.draft(warehouse, fact.link(fact.stage(raw[fact.source]), warehouse), run_ts)
 
-    return dict(zip(facts, concurrently(raw.spark, *(partial(draft, fact) for fact in facts))))
+    drafts = dict(zip(facts, concurrently(raw.spark, *(partial(draft, fact) for fact in facts))))
+    instants = [drafted_instants(drafts[fact], *fact.times) for fact in facts]
+    signups = instants_in(warehouse.dim_user.read(), "created_at")
+    append_instants(warehouse.dim_datetime, union_all(signups, *instants))
+    return drafts
 
 
 def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> FactDrafts:
-    """Bring the four dimensions up to date; of the route snapshots only the latest is applied.
-
-    The time dimension needs every staged ride and payment. They are read off the drafts of the facts,
-    which are returned, so the two large tables are staged and written just once.
-    """
+    """Bring the four dimensions up to date, applying only the latest route snapshot, and draft the facts."""
     star = Star(raw)
 
     def version_routes() -> None:
@@ -69,11 +72,7 @@ def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> Fac
         lambda: warehouse.publish_checked(warehouse.dim_user.draft(star.dim_user)),
         lambda: warehouse.publish_checked(warehouse.dim_vehicle.draft(star.dim_vehicle)),
     )
-    drafts = draft_transactions(raw, warehouse, run_ts)
-    instants = [drafted_instants(draft, *fact.times) for fact, draft in drafts.items()]
-    signups = instants_in(warehouse.dim_user.read(), "created_at")
-    append_instants(warehouse.dim_datetime, union_all(signups, *instants))
-    return drafts
+    return draft_transactions(raw, warehouse, run_ts)
 
 
 def load_facts(warehouse: Warehouse, drafts: FactDrafts, run_ts: datetime) -> None:

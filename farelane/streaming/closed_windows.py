@@ -9,7 +9,7 @@ from farelane.operators.survivors import least_row_per_key
 from farelane.plans.facts.movement import WINDOW_KEY, WINDOW_MINUTES, window_measures
 from farelane.plans.warehouse import WINDOW_MEASURES, Warehouse
 from farelane.sources.tables import TableSpec
-from farelane.streaming.runner import start_appends
+from farelane.streaming.runner import start_aggregate
 
 CLOSED_WINDOWS = TableSpec(
     "closed_movement_windows",
@@ -42,4 +42,5 @@ def start_closed_windows(
     windows = events.groupBy(*group).agg(*window_measures())
     closed = windows.withColumn("window_start", as_zoneless("window.start"))
     dated = closed.withColumn("service_date", day_of("window_start"))
-    return start_appends(dated, warehouse, CLOSED_WINDOWS, every)
+    append = warehouse.table(CLOSED_WINDOWS).append
+    return start_aggregate(dated, warehouse, CLOSED_WINDOWS.name, append, every, mode="append")

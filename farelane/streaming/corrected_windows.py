@@ -23,7 +23,7 @@ from farelane.plans.staging.messages import accepted_messages, decode_messages,
 from farelane.plans.warehouse import POSITION_EVENTS, Warehouse
 from farelane.session import concurrently
 from farelane.sources.tables import Progress, StoredTable, TableSpec
-from farelane.streaming.runner import start_updates
+from farelane.streaming.runner import start_aggregate
 
 ROUTE_SPEED_EVENTS = replace(POSITION_EVENTS, name="route_speed_events")
 ROUTE_SPEEDS = TableSpec(
@@ -57,18 +57,19 @@ def start_movement_load(
         relink_windows(warehouse)
         apply_events(warehouse, _merge(warehouse.position_events, events), run_instant())
 
-    def apply(tracked: DataFrame, progress: Progress) -> None:
+    def apply(batch: DataFrame, progress: Progress) -> None:
         concurrently(
             warehouse.spark,
-            lambda: merge_events(accepted_messages(tracked)),
-            lambda: warehouse.rejected_messages.log_changes(rejected_messages(tracked), progress=progress),
+            lambda: merge_events(accepted_messages(batch)),
+            lambda: warehouse.rejected_messages.log_changes(rejected_messages(batch), progress=progress),
         )
 
     # Each rejected message passes through as a group of its own, so that messages are decoded once.
     decoded = decode_messages(messages).withColumn(
         "rejected_id", F.when(F.col("outcome") != "accepted", F.col("message_id"))
     )
-    return start_updates(_tracked(decoded, ["event_id", "rejected_id"]), warehouse, "movement", apply, every)
+    tracked = _tracked(decoded, ["event_id", "rejected_id"])
+    return start_aggregate(tracked, warehouse, "movement", apply, every)
 
 
 def _in_panes(events: DataFrame) -> DataFrame:
@@ -118,4 +119,4 @@ def start_route_speeds(copies: DataFrame, warehouse: Warehouse, every: str | Non
         speeds.log_changes(matching(route_speeds(counting), touched, ROUTE_SPEEDS.key), outdated=touched)
         merge.commit()
 
-    return start_updates(_tracked(copies, ["event_id"]), warehouse, ROUTE_SPEEDS.name, apply, every)
+    return start_aggregate(_tracked(copies, ["event_id"]), warehouse, ROUTE_SPEEDS.name, apply, every)

@@ -11,7 +11,7 @@ from farelane.plans.facts.movement import with_window
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Progress, TableSpec
-from farelane.streaming.runner import first_arrivals, start_stream, start_updates
+from farelane.streaming.runner import first_arrivals, start_aggregate, start_stream
 
 FLEET_BOARD = TableSpec(
     "fleet_board",
@@ -69,7 +69,7 @@ def start_fleet_board(copies: DataFrame, warehouse: Warehouse, every: str | None
         .agg(F.max(F.struct(*_RECENCY)).alias("latest"))
         .select("vehicle_id", "latest.*")
     )
-    return start_updates(latest, warehouse, FLEET_BOARD.name, upsert, every)
+    return start_aggregate(latest, warehouse, FLEET_BOARD.name, upsert, every)
 
 
 def _with_session(stretches: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def start_sessions(copies: DataFrame, warehouse: Warehouse, every: str | None =
         sessions.log_changes(grown, outdated=absorbed, progress=progress)
 
     new_reports = first_arrivals(copies.select("vehicle_id", "event_time"), ["vehicle_id", "event_time"])
-    return start_updates(new_reports, warehouse, VEHICLE_SESSIONS.name, extend, every)
+    return start_aggregate(new_reports, warehouse, VEHICLE_SESSIONS.name, extend, every)
 
 
 def _as_alerts(overloads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from farelane.plans.warehouse import POSITION_EVENTS, REJECTED_MESSAGES, Warehou
 from farelane.session import concurrently
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Progress
-from farelane.streaming.runner import first_arrivals, start_appends, start_stream
+from farelane.streaming.runner import first_arrivals, start_aggregate, start_stream
 
 INGESTED_EVENTS = replace(
     POSITION_EVENTS,
@@ -41,5 +41,6 @@ def start_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None =
 
 def start_deduplication(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each event once, however far apart its copies arrive. Every id is remembered for that."""
-    first = first_arrivals(copies, ["event_id"], EVENT_PRECEDENCE)
-    return start_appends(with_service_date(first), warehouse, DISTINCT_EVENTS, every, "update")
+    first = with_service_date(first_arrivals(copies, ["event_id"], EVENT_PRECEDENCE))
+    append = warehouse.table(DISTINCT_EVENTS).append
+    return start_aggregate(first, warehouse, DISTINCT_EVENTS.name, append, every)

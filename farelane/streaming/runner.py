@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.warehouse import Warehouse
-from farelane.sources.scratch import materialize, scratch_scope
-from farelane.sources.tables import Progress, TableSpec
+from farelane.sources.scratch import materialize, runs_in_one_process, scratch_scope
+from farelane.sources.tables import Progress
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +42,16 @@ class StreamReport:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Lend it those that the user hasn't set."""
+    defaults = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Each shuffle partition gets a store of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        lent = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
@@ -72,41 +76,30 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         query = writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{name}")
     query_id.set_result(query.id)
     return query
 
 
-def start_updates(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None
+def start_aggregate(
+    aggregate: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: BatchHandler,
+    every: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Hand the rows that each batch changes in a streaming aggregate to ``handle``.
+    """Hand the rows that each batch changes in a streaming aggregate, or else closes, to ``handle``.
 
     They are written down first. So the state is updated exactly once, however often they are read, and
-    the handler's joins run with adaptive execution, which a stateful query's own session turns off.
+    the handler's joins and writes get adaptive execution, which a stateful query's own session turns off.
     """
 
-    def on_updates(batch: DataFrame, progress: Progress) -> None:
+    def on_batch(batch: DataFrame, progress: Progress) -> None:
         handle(materialize(batch, read_with=warehouse.spark), progress)
 
-    return start_stream(aggregate, warehouse, name, on_updates, every, "update")
-
-
-def start_appends(
-    rows: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None, mode: str = "append"
-) -> StreamingQuery:
-    """Append the output of a stream to a table, each batch exactly once."""
-    table = warehouse.table(spec)
-
-    def append(batch: DataFrame, progress: Progress) -> None:
-        if table.state().includes(progress):
-            # The rows are stored already, but the stream's state advances only if they are computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, progress)
-
-    return start_stream(rows, warehouse, spec.name, append, every, mode)
+    return start_stream(aggregate, warehouse, name, on_batch, every, mode)
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -132,3 +132,11 @@ def test_a_continuous_stream_can_take_its_events_from_messages(spark, awkward_so
     query.stop()
     stored = warehouse.table(ingest.DISTINCT_EVENTS).read().drop("service_date")
     assert rows_of(stored) == rows_of(stg_position_messages(spark, awkward_source))
+
+
+def test_a_stream_keeps_its_state_on_disk_without_changing_the_session(spark, awkward_source, warehouse):
+    before = spark.conf.getAll
+    query = start("fleet-board", Feeds(awkward_source), warehouse)
+    follow(query)
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
