@@ -1,5 +1,5 @@
 -- Impossible readings per vehicle and day of arrival.
-WITH judged AS (
+WITH checked AS (
     SELECT
         vehicle_id, received_at::DATE AS received_date,
         event_id NOT IN (SELECT event_id FROM located_events) AS is_lost,
@@ -15,6 +15,6 @@ SELECT
     count(*) FILTER (is_negative) AS negative_passengers, count(*) FILTER (is_ahead) AS clock_ahead,
     count(*) FILTER (is_reset) AS clock_reset,
     count(*) FILTER (is_lost OR is_racing OR is_negative OR is_ahead OR is_reset) / count(*) AS faulty_share
-FROM judged
+FROM checked
 GROUP BY vehicle_id, received_date
 HAVING faulty_share > 0

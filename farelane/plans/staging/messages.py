@@ -71,8 +71,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     accepted = is_complete(POSITIONS)
     outcome = F.when(F.isnull("event"), "malformed").when(accepted, "accepted").otherwise("incomplete")
-    judged = events.withColumns({"outcome": outcome, "payload": F.when(~accepted, F.col("payload"))})
-    return flatten_events(judged, "message_id", "outcome", "payload")
+    marked = events.withColumns({"outcome": outcome, "payload": F.when(~accepted, F.col("payload"))})
+    return flatten_events(marked, "message_id", "outcome", "payload")
 
 
 def accepted_messages(decoded: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH minutes AS (
     FROM located_events
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, minute ORDER BY event_time DESC, event_id) = 1
 ),
-judged AS (
+checked AS (
     SELECT
         route_number, minute, a.vehicle_id,
         bool_or(a.vehicle_id <> b.vehicle_id AND 2 * 6371 * asin(least(1, sqrt(
@@ -17,5 +17,5 @@ judged AS (
 SELECT
     route_number, minute::DATE AS service_date, count(*) AS vehicle_minutes,
     count(*) FILTER (is_bunched) AS bunched_minutes
-FROM judged
+FROM checked
 GROUP BY ALL

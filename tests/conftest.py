@@ -21,8 +21,6 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            # Test queries are over before the JVM's optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
