@@ -4,16 +4,18 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-import farelane
+from farelane import plans, streaming
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name. Each takes a session and a folder of raw tables."""
     found = {}
-    for module in pkgutil.walk_packages(farelane.__path__, f"{farelane.__name__}."):
+    areas = (pkgutil.walk_packages(area.__path__, f"{area.__name__}.") for area in (plans, streaming))
+    for module in chain.from_iterable(areas):
         if module.name.endswith(".queries"):
             for name, member in vars(importlib.import_module(module.name)).items():
                 if inspect.isfunction(member) and member.__module__ == module.name and name[0] != "_":

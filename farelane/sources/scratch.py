@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.sources.files import Location
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -58,3 +60,17 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and have Spark drop the shuffle files behind them now rather than eventually.
+
+    A job of several large passes then needs disk space for its largest pass, not for their sum.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
