@@ -1,4 +1,4 @@
-"""Finding a document again after its parts have been through a shuffle."""
+"""Picking rows of a corpus: by address, after their parts have been through a shuffle, or as a sample."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +25,12 @@ def rows_at(docs: DataFrame, addresses: DataFrame, how: str = "left_semi") -> Da
     """The whole rows at some addresses; with ``left_anti`` all the others."""
     owner, version = address(docs)
     return docs.join(addresses, (owner == addresses["owner"]) & (version == addresses["version"]), how)
+
+
+def bounded_sample(rows: DataFrame, size: int, key: str, total: int) -> DataFrame:
+    """At most ``size`` of ``total`` rows: those with the least hashes of a key, so the same in every run.
+
+    A filter goes first, or else every task would offer that many rows of its own.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    return rows.where(draw * total < 2 * size + 100).orderBy(draw).limit(size)

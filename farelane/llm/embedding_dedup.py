@@ -19,6 +19,7 @@ from farelane.llm.arrays import offsets_of, owners_of
 from farelane.llm.batches import with_computed
 from farelane.llm.cap_filters import CapFilters, unit_rows
 from farelane.llm.components import leaders, with_least_id
+from farelane.llm.documents import bounded_sample
 from farelane.operators.joins import lookup
 from farelane.sources.scratch import materialize
 
@@ -108,7 +109,7 @@ def _with_filters(nodes: DataFrame, cosine: float, miss: float) -> DataFrame:
     count, dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     filters = CapFilters.design(count, dimensions or 1, cosine, miss, _FILTER_MEMBERS)
     reach = math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN
-    sample = nodes.orderBy("digest").select("embedding").limit(_CLIQUE_SAMPLE).toArrow()
+    sample = bounded_sample(nodes, _CLIQUE_SAMPLE, "digest", count).select("embedding").toArrow()
     centres, centre_sizes = _clique_centres(sample["embedding"].combine_chunks(), reach)
 
     def decode(embeddings: pa.ListArray) -> list:

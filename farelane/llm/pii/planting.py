@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import readable_text
+from farelane.llm.documents import bounded_sample
 from farelane.llm.pii.candidates import CUES, LEARNED_KINDS, account_remainder
 from farelane.llm.pii.patterns import Span, digits_of, passes_luhn
 
@@ -87,9 +88,9 @@ def planted_examples(docs: DataFrame, count: int = 6_000, carriers: int = 1_000)
     """So many short texts with their true spans, set in prose from at most ``carriers`` documents."""
     text = readable_text()
     middle = F.substring(text, (F.length(text) / 2).cast("int"), _CARRIER_CHARACTERS).alias("prose")
-    drawn = docs.select(text).orderBy(F.xxhash64("text")).limit(carriers).select(middle).collect()
+    drawn = bounded_sample(docs.select("doc_id", middle), carriers, "doc_id", docs.count()).select("prose").collect()
     # What the prose holds itself is unknown, so anything like personal data is taken out of it.
-    prose = [re.sub(r"\S*[0-9@:]\S*", "", row.prose) for row in drawn] or [""]
+    prose = [re.sub(r"\S*[0-9@:]\S*", "", row.prose) for row in sorted(drawn)] or [""]
     chance = random.Random(0)
     return [_example(chance, prose) for _ in range(count)]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import Strings, Words, offsets_of, owners_of, ranges, scramble, sums_by_part, window_hashes
 from farelane.llm.attention import AttentionModel
 from farelane.llm.batches import with_computed
+from farelane.llm.documents import bounded_sample
 from farelane.sources.scratch import materialize
 
 PASSAGE_BYTES = 512
@@ -95,8 +96,8 @@ def train(
     conflicting labels are averaged. Without any label, the model gives every text one half.
     """
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    present = materialize(usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    drawn = bounded_sample(present, max_documents, "doc_id", present.count())
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def as_lists(texts: pa.Array) -> list:

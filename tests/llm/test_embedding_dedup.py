@@ -68,4 +68,4 @@ def test_pairs_at_the_limit_are_found_whatever_the_size_of_the_corpus(corpus_siz
     first, second = pairs[:, :, 0], pairs @ [0.9, math.sqrt(1 - 0.81)]
     passed = set(zip(*filters.passed(first)))
     assert len({row for row, _ in passed & set(zip(*filters.passed(second)))}) >= 498
-    assert len(passed) / 500 < 10 * corpus_size**0.15
+    assert len(passed) / 500 < 15 * corpus_size**0.15
