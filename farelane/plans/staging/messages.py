@@ -41,6 +41,18 @@ def _number(text: str) -> Column:
     return F.when(F.col(text).rlike(_NUMBER), F.col(text).try_cast("double"))
 
 
+def _is_quoted(field: str) -> Column:
+    """Whether the payload has a field as a JSON string. Read as text, any other value looks like one too."""
+    return F.schema_of_variant(F.from_json("payload", f"{field} variant")[field]).eqNullSafe("STRING")
+
+
+def _text(field: str) -> Column:
+    """A text field; null if it is an object, an array or a truth value. Only a doubtful one is parsed again."""
+    value = F.col(field)
+    is_doubtful = value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    return F.when(~is_doubtful, value).when(is_doubtful, F.when(_is_quoted(field), value))
+
+
 def _with_event(messages: DataFrame) -> DataFrame:
     """Add each payload's ``event``, with null for a field that is unreadable; null if it is malformed."""
     typed = _with_object(messages, "typed", F.col("payload"), PAYLOAD_SCHEMA)
@@ -54,7 +66,8 @@ def _with_event(messages: DataFrame) -> DataFrame:
         _number("text.speed_kmh"),
         F.col("text.passengers_estimated").try_cast("int"),
     ).cast(PAYLOAD_SCHEMA)
-    placed = read.withColumn("place", F.from_json("text.coordinates", _COORDINATES_AS_TEXT, _STRICT_JSON))
+    coordinates = F.when(F.isnotnull("text.coordinates") & ~_is_quoted("coordinates"), F.col("text.coordinates"))
+    placed = read.withColumn("place", F.from_json(coordinates, _COORDINATES_AS_TEXT, _STRICT_JSON))
     return placed.withColumn("event", F.when(F.isnotnull("text"), converted).otherwise(F.col("typed")))
 
 
@@ -66,8 +79,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     # Filters can't pass through a generator. Without it, each would get its own copy of the parsing.
     fields = _with_event(messages).select(*messages.columns, F.explode(F.array("event")).alias("event"))
-    events = fields.select("*", "event.*").withColumn(
-        "event_time", F.regexp_extract("event_time", _UTC_INSTANT, 1).try_cast("timestamp_ntz")
+    events = fields.select("*", "event.*").withColumns(
+        {
+            "event_id": _text("event_id"),
+            "route_number": _text("route_number"),
+            "event_time": F.regexp_extract("event_time", _UTC_INSTANT, 1).try_cast("timestamp_ntz"),
+        }
     )
     accepted = is_complete(POSITIONS)
     outcome = F.when(F.isnull("event"), "malformed").when(accepted, "accepted").otherwise("incomplete")

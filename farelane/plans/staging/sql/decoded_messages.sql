@@ -9,9 +9,11 @@ converted AS (
     SELECT
         message_id,
         body IS NULL AS is_malformed,
-        body ->> '$.event_id' AS event_id,
+        if(json_type(body, '$.event_id') IN ('OBJECT', 'ARRAY', 'BOOLEAN'), NULL, body ->> '$.event_id') AS event_id,
         try_cast(regexp_extract(body ->> '$.vehicle_id', '^\s*[-+]?\d+\s*$') AS BIGINT) AS vehicle_id,
-        body ->> '$.route_number' AS route_number,
+        if(
+            json_type(body, '$.route_number') IN ('OBJECT', 'ARRAY', 'BOOLEAN'), NULL, body ->> '$.route_number'
+        ) AS route_number,
         try_strptime(
             regexp_extract(body ->> '$.event_time', '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$'),
             '%Y-%m-%dT%H:%M:%SZ'

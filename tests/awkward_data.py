@@ -180,6 +180,7 @@ def _payload(dice: _Dice, event: dict) -> str | None:
         + [{"speed_kmh": value} for value in ("12.345", "n/a", 1e3, [1], "1d")]
         + [{"passengers_estimated": value} for value in ("9", "many", 2.5, 2**31)]
         + [{"coordinates": "no fix"}, {"extra": {"speed_kmh": 99}}, {"SPEED_KMH": 99}]
+        + [{"event_id": {"a": 1}}, {"event_id": []}, {"route_number": {}}, {"coordinates": '{"latitude": 5}'}]
     )
     fields = dice.sample(list(body.items()), len(body))
     text = json.dumps(dict(fields), ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, None, 1]))

@@ -105,6 +105,14 @@ def test_an_unreadable_field_is_null_and_spares_the_others(spark):
         assert {row.latitude, row.longitude, row.speed_kmh, row.passengers_estimated} == {None}
 
 
+def test_objects_are_no_text_and_text_is_no_object(spark):
+    ids = [json.dumps(EVENT | dict(event_id=value)) for value in ({"a": 1}, [], True, '{"a":1}', "[]", "true")]
+    assert [row.event_id for row in decoded(spark, *ids)] == [None, None, None, '{"a":1}', "[]", "true"]
+    nested = dict(route_number={"a": 1}, coordinates=json.dumps(EVENT["coordinates"]))
+    (row,) = decoded(spark, json.dumps(EVENT | nested))
+    assert (row.outcome, row.route_number, row.latitude, row.passengers_estimated) == ("accepted", None, None, 7)
+
+
 def test_rejected_messages_are_kept_once_with_payload_and_reason(spark, warehouse):
     for _ in range(2):
         assert admit_messages(messages(spark, json.dumps(EVENT), "{", "{}"), warehouse).count() == 1
