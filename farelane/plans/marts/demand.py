@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from farelane.functions.columns import zero_if_null
 from farelane.functions.numbers import money_total, ratio
-from farelane.functions.timestamps import HOUR, day_of, is_peak, is_weekend, latest_first, seconds, week_start
+from farelane.functions.timestamps import day_of, is_peak, is_weekend, latest_first, week_start
 from farelane.operators.joins import lookup, union_all
 from farelane.operators.medians import summarize_with_median
 from farelane.plans.dimensions.routes import current_routes
 from farelane.sources.scratch import materialize
 
-# A ride that seems to take longer than this is a forgotten check-out.
-LONGEST_RIDE_SECONDS = 3 * HOUR
-
 _CALENDAR = ("year", "month", "day", "hour")
 # Quantile sketches are off by at most one part in this many of a group's ranks.
 _QUANTILE_ACCURACY = 2_000
@@ -141,25 +138,28 @@ def demand_by_city(fact_ride: DataFrame, dim_user: DataFrame) -> DataFrame:
 def peak_onboard(fact_ride: DataFrame) -> DataFrame:
     """The most riders that each route carried at once on each day, and when: what its fleet must hold.
 
+    A ride is on board from its start to its end, however long that is. One without a later end can't be
+    placed in time; it counts among the day's ``rides`` and ``unplaced_rides``, but towards no peak.
+
     Rides aren't compared with each other. Boardings and alightings are netted by the second, so a route's
     day has at most 86,400 rows to add up in order, and only the net of each day is carried over midnight.
     """
-    length = F.col("end_ts") - F.col("start_ts")
-    moves = fact_ride.where(length.between(seconds(1), seconds(LONGEST_RIDE_SECONDS))).selectExpr(
-        "route_id_nk", "stack(2, start_ts, 1, end_ts, -1) AS (at, change)"
+    moves = fact_ride.withColumn("placed", F.expr("if(end_ts > start_ts, 1, 0)")).selectExpr(
+        "route_id_nk", "stack(2, start_ts, placed, 1, end_ts, -placed, 0) AS (at, change, rides)"
     )
     route_day = ("route_id_nk", "ride_date")
-    highest = F.max(F.when(F.col("rides") > 0, F.struct("gained", latest_first("at"), "at")))
+    highest = F.max(F.when(F.expr("rides > unplaced_rides"), F.struct("gained", latest_first("at"), "at")))
     days = (
-        moves.groupBy("route_id_nk", day_of("at").alias("ride_date"), "at")
-        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("rides"))
+        moves.where("rides > 0 OR change < 0")
+        .groupBy("route_id_nk", day_of("at").alias("ride_date"), "at")
+        .agg(*map(F.expr, ("sum(change) AS net", "sum(rides) AS rides", "count_if(change = 0) AS unplaced_rides")))
         .withColumn("gained", F.sum("net").over(Window.partitionBy(*route_day).orderBy("at")))
         .groupBy(*route_day)
-        .agg(F.sum("rides").alias("rides"), F.sum("net").alias("net"), highest.alias("peak"))
+        .agg(*(F.sum(name).alias(name) for name in ("rides", "unplaced_rides", "net")), highest.alias("peak"))
     )
     overnight = F.sum("net").over(Window.partitionBy("route_id_nk").orderBy("ride_date")) - F.col("net")
     return (
         days.withColumn("peak_onboard", overnight + F.col("peak.gained"))
         .where("rides > 0")
-        .selectExpr(*route_day, "rides", "peak_onboard", "peak.at AS peak_at")
+        .selectExpr(*route_day, "rides", "unplaced_rides", "peak_onboard", "peak.at AS peak_at")
     )

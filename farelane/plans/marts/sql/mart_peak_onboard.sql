@@ -1,21 +1,17 @@
 -- For each route and day, the boarding after which most rides were under way; the first of equal ones.
-WITH rides AS MATERIALIZED (
-    SELECT route_id_nk, start_ts, end_ts
-    FROM fact_ride
-    WHERE end_ts > start_ts AND end_ts <= start_ts + INTERVAL 3 HOUR
-),
-boardings AS (
+WITH boardings AS (
     SELECT
         route_id_nk, start_ts,
-        (
-            SELECT count(*) FROM rides AS other
+        CASE WHEN end_ts > start_ts THEN (
+            SELECT count(*) FROM fact_ride AS other
             WHERE other.route_id_nk = r.route_id_nk
                 AND other.start_ts <= r.start_ts AND r.start_ts < other.end_ts
-        ) AS onboard
-    FROM rides AS r
+        ) END AS onboard
+    FROM fact_ride AS r
 )
 SELECT
-    route_id_nk, start_ts::DATE AS ride_date, count(*) AS rides, max(onboard) AS peak_onboard,
-    first(start_ts ORDER BY onboard DESC, start_ts) AS peak_at
+    route_id_nk, start_ts::DATE AS ride_date, count(*) AS rides, count(*) - count(onboard) AS unplaced_rides,
+    max(onboard) AS peak_onboard,
+    first(start_ts ORDER BY onboard DESC, start_ts) FILTER (onboard IS NOT NULL) AS peak_at
 FROM boardings
 GROUP BY ALL
