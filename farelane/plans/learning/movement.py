@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.numbers import ratio
 from farelane.operators.joins import lookup
+from farelane.operators.medians import summarize_with_median
 from farelane.plans.learning.factors import Effect, FactorModel
 from farelane.plans.learning.features import with_time_of_day
 from farelane.plans.learning.ratings import error_against_median, report
@@ -22,14 +24,13 @@ _BY_ROUTE_AND_TIME = [
     Effect(("is_weekend", "hour"), credibility=30),
 ]
 VEHICLE_LOAD = FactorModel("vehicle_load", _BY_ROUTE_AND_TIME, default_rate=0.35)
-USUAL_LOAD = replace(VEHICLE_LOAD, name="usual_load")
-USUAL_SPEED = FactorModel(
-    "usual_speed", [Effect(("vehicle_type",), credibility=5), *_BY_ROUTE_AND_TIME], default_rate=20.0
-)
+# What is usual includes each route's own daily profile, such as a jam at eight every morning.
+_DAILY_PROFILE = [*_BY_ROUTE_AND_TIME, Effect(("route_id_nk", "is_weekend", "hour"), credibility=3)]
+USUAL_LOAD = replace(VEHICLE_LOAD, name="usual_load", effects=_DAILY_PROFILE)
+USUAL_SPEED = FactorModel("usual_speed", [Effect(("vehicle_type",), credibility=5), *_DAILY_PROFILE], default_rate=20.0)
 
-# Load is learned as a share of the places. A vehicle without a believable capacity gets a nominal one.
+# Load is learned as a share of the places. Where a capacity isn't believable, they are learned as well.
 BELIEVABLE_CAPACITY = (1, 3_000)
-NOMINAL_CAPACITY = 100
 # No vehicle holds more than this many times its capacity.
 MAX_LOAD_FACTOR = 3
 # A window is unusual from this many robust standard deviations on.
@@ -40,13 +41,30 @@ _LEAST_SIGMA = 0.05
 _WINDOW = ("vehicle_id_nk", "route_id_nk", "window_start")
 
 
-def _described(fact_movement: DataFrame, dim_vehicle: DataFrame, *columns: str) -> DataFrame:
+def _described(fact_movement: DataFrame, dim_vehicle: DataFrame, is_known: Column, *columns: str) -> DataFrame:
     """Windows with their time of day, their vehicle's ``places`` and some of their columns."""
-    capacity = F.col("capacity")
-    places = F.when(capacity.between(*BELIEVABLE_CAPACITY), capacity).otherwise(NOMINAL_CAPACITY)
-    windows = lookup(fact_movement, dim_vehicle.select("vehicle_sk", "capacity"), ["vehicle_sk"])
-    narrow = windows.select(*_WINDOW, "avg_passengers_estimated", places.alias("places"), *columns)
-    return with_time_of_day(materialize(narrow), "window_start")
+    places = F.when(F.col("capacity").between(*BELIEVABLE_CAPACITY), F.col("capacity"))
+    windows = lookup(fact_movement, dim_vehicle.select("vehicle_sk", places.alias("places")), ["vehicle_sk"])
+    narrow = materialize(windows.select(*_WINDOW, "avg_passengers_estimated", "places", *columns))
+    return with_time_of_day(materialize(_with_learned_places(narrow, is_known)), "window_start")
+
+
+def _with_learned_places(windows: DataFrame, is_known: Column) -> DataFrame:
+    """Fill in missing ``places``, using only the readings of the windows that are known.
+
+    A vehicle gets so many that its median load is the fleet's usual share of them. One that has never
+    carried anyone is taken to be like the others on its route, or else in the fleet.
+    """
+    load = "avg_passengers_estimated"
+    known = windows.where(is_known & (F.col(load) >= 0))
+    share = known.where(_load_is_possible()).agg(ratio(F.sum(load), F.sum("places"))).first()[0]
+    own = summarize_with_median(known.where(f"places IS NULL AND {load} > 0"), ["vehicle_id_nk"], load)
+    sized = lookup(windows, own.select("vehicle_id_nk", "median"), ["vehicle_id_nk"]).withColumn(
+        "places", F.coalesce("places", F.col("median") / (share or VEHICLE_LOAD.default_rate))
+    )
+    routes = materialize(sized.groupBy("route_id_nk").agg(F.avg("places").alias("route_places")))
+    places = F.coalesce("places", "route_places", routes.agg(F.avg("route_places")).scalar(), F.lit(1.0))
+    return lookup(sized, routes, ["route_id_nk"]).withColumn("places", places).select(*windows.columns)
 
 
 def _load_is_possible() -> Column:
@@ -70,9 +88,9 @@ def predict_loads(
     The baseline is to always predict the median of the earlier windows.
     """
     counted = fact_movement.where("avg_passengers_estimated IS NOT NULL")
-    windows = _described(counted, dim_vehicle, "service_date")
-    windows = windows.withColumn("actual", F.col("avg_passengers_estimated"))
     is_scored = F.col("service_date") >= scored_from
+    windows = _described(counted, dim_vehicle, ~is_scored, "service_date")
+    windows = windows.withColumn("actual", F.col("avg_passengers_estimated"))
 
     training = windows.where(~is_scored)
     VEHICLE_LOAD.fit(warehouse, _load_examples(training))
@@ -106,7 +124,8 @@ def flag_anomalies(
     a breakdown, 'too_slow', 'too_fast', 'too_full' and 'too_empty'.
     """
     typed = lookup(fact_movement, dim_route.select("route_sk", "vehicle_type"), ["route_sk"])
-    windows = _described(typed, dim_vehicle, "vehicle_type", "events_count", "avg_speed_kmh", "max_speed_kmh")
+    columns = ("vehicle_type", "events_count", "avg_speed_kmh", "max_speed_kmh")
+    windows = _described(typed, dim_vehicle, F.lit(True), *columns)
     speeds = windows.where(_speed_is_possible()).selectExpr("*", "avg_speed_kmh AS target", "1 AS exposure")
     concurrently(
         warehouse.spark,

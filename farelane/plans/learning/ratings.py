@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import ratio
+from farelane.operators.joins import lookup
+from farelane.operators.medians import summarize_with_median
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-_SCORE_PLACES = 4
+_SCORE_BANDS = 10_000
 
 
 def _table(model: str) -> TableSpec:
@@ -45,19 +47,22 @@ def error_against_baseline(scored: DataFrame, power: int = 1) -> DataFrame:
 
 def error_against_median(scored: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute error against that of always predicting the training rows' median ``actual``."""
-    median = training.agg(F.percentile_approx("actual", 0.5)).scalar()
+    median = summarize_with_median(training, [], "actual").select("median").scalar()
     return error_against_baseline(scored.withColumn("baseline", median))
 
 
 def ranking_and_calibration(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of ``predicted`` for a boolean ``actual``, and the bias of its mean."""
-    # Scores are ranked to four places, so the ordered histogram has 10,001 rows at most.
-    histogram = scored.groupBy(F.round("predicted", _SCORE_PLACES).alias("score")).agg(
+    histogram = scored.groupBy(F.floor(F.col("predicted") * _SCORE_BANDS).alias("band"), "predicted").agg(
         F.count_if("actual").alias("hits"),
         F.count_if(~F.col("actual")).alias("misses"),
         F.sum("predicted").alias("expected_hits"),
     )
-    outranked = F.sum("misses").over(Window.orderBy("score")) - F.col("misses") / 2
+    # Exact scores are ordered within their band, so that only the bands' totals meet in one task.
+    lower = F.sum(F.sum("misses")).over(Window.orderBy("band")) - F.sum("misses")
+    histogram = lookup(histogram, histogram.groupBy("band").agg(lower.alias("lower")), ["band"], "inner")
+    in_band = F.sum("misses").over(Window.partitionBy("band").orderBy("predicted"))
+    outranked = F.col("lower") + in_band - F.col("misses") / 2
     hits, misses = F.sum("hits").cast("double"), F.sum("misses").cast("double")
     return histogram.withColumn("outranked", outranked).agg(
         (hits + misses).alias("rated_rows"),

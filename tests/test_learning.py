@@ -157,7 +157,7 @@ def test_failure_risks_rank_well_and_are_calibrated(learned, warehouse):
     bias = scored.failure_probability.mean() - scored.is_failed.mean()
     assert area >= 0.65 and abs(bias) <= 0.04
     ratings = ratings_of(warehouse, "payment_failure")
-    assert (ratings["roc_area"], ratings["mean_bias"]) == pytest.approx((area, bias), abs=1e-3)
+    assert (ratings["roc_area"], ratings["mean_bias"]) == pytest.approx((area, bias), abs=1e-9)
 
 
 def test_predicted_loads_beat_the_median(learned, warehouse, sample_source):
@@ -236,6 +236,20 @@ def test_breakdowns_and_faulty_sensors_stand_out_from_a_usual_day(spark, warehou
     assert_same_rows(rows_of(flagged.where("is_anomaly"), "vehicle_id_nk", "window_start", "anomaly"), wanted)
 
 
+def test_a_daily_jam_and_a_large_vehicle_without_a_capacity_are_usual(spark, warehouse):
+    dice, windows, breakdown = random.Random(1), [], datetime(2025, 1, 8, 10, 30)
+    for route, day, hour, minute in product(range(6), range(6, 11), range(6, 14), range(0, 60, 5)):
+        start = datetime(2025, 1, day, hour, minute)
+        speed = (10 if (route, hour) == (0, 8) else 25) * dice.uniform(0.95, 1.05) * ((route, start) != (0, breakdown))
+        windows.append((*[route] * 4, start, 10, speed, speed, (400 if route == 5 else 30) * dice.uniform(0.95, 1.05)))
+    columns = """vehicle_sk long, route_sk long, vehicle_id_nk long, route_id_nk long, window_start timestamp_ntz,
+        events_count int, avg_speed_kmh double, max_speed_kmh double, avg_passengers_estimated double"""
+    vehicles = spark.range(6).selectExpr("id AS vehicle_sk", "if(id < 5, 80, NULL) AS capacity")
+    routes = spark.range(6).selectExpr("id AS route_sk", "'bus' AS vehicle_type")
+    flagged = flag_anomalies(warehouse, frame(spark, columns, windows), vehicles, routes).where("is_anomaly")
+    assert rows_of(flagged, "route_id_nk", "window_start", "anomaly") == [(0, breakdown, "standstill")]
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_every_row_gets_a_usable_prediction_whatever_the_data(spark, request, data):
     source = request.getfixturevalue(f"{data}_source")
