@@ -1,8 +1,9 @@
 """Reconstructing each route's path from noisy position traces.
 
 A cloud of positions shows where a route runs but not in which order, while a single trip has the order
-but also all of its receiver's noise. So one typical trip serves as a guide, and points along it are then
-moved to the middle of all the positions near them. This works for bends and loops alike.
+but also all of its receiver's noise. So trips serve as guides: each stretch of ground goes to the best trip
+that covers it, the resulting pieces are put in line, and their points are then moved to the middle of all
+the positions near them. This works for bends and loops, and where no single trip covers the whole route.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.geo import distance_km, is_located
 from farelane.functions.timestamps import HOUR, day_of, epoch_seconds, valid_at
-from farelane.operators.joins import lookup
+from farelane.operators.joins import lookup, not_matching
 from farelane.operators.proximity import AXES, cube_of, in_cubes_within, with_axes
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.dimensions.routes import number_owners
@@ -20,18 +21,27 @@ from farelane.sources.scratch import materialize
 POINT_SPACING_KM = 0.15
 # A position further than this from the guide is taken to be off the route.
 CORRIDOR_KM = 0.2
+# Between points further apart than this, the path is unknown and a new segment starts.
+GAP_KM = 0.6
 
 _TRACE_STEP_SECONDS = 20
+_APPROACH_SECONDS = 180
 _COVERAGE_CUBE_KM = 0.5
 _SPOT_CUBE_KM = 0.025
 # The share of its peak score that a trip keeps to its end: about 1 one way, about 0 there and back.
 _ONE_WAY_SHARE = 0.8
+_IN_DEGREES = ("degrees(atan2(z, hypot(x, y))) AS latitude", "degrees(atan2(y, x)) AS longitude")
 _TRACE = ("route_id_nk", "vehicle_id", "day")
 _TRIP = (*_TRACE, "trip")
+_LEG = (*_TRIP, "is_return")
+# A leg claims the ground this near to it.
+_CLAIM_KM = 0.125
+# Ground with less than this share of a route's heaviest traffic is a detour or a vehicle with the wrong number.
+_LEAST_TRAFFIC_SHARE = 0.1
 
 
 def _along(*group: str) -> WindowSpec:
-    """A trace has at most one position for each step of its day, however much the vehicle sent."""
+    """A trace has at most one position for each second of its day, however much the vehicle sent."""
     return Window.partitionBy(*group).orderBy("second")
 
 
@@ -49,20 +59,24 @@ def _is_drivable(back: int) -> Column:
 
 
 def _trips(fixes: DataFrame) -> DataFrame:
-    """Each vehicle's trace without stray positions, cut into trips at silences and jumps."""
-    stepped = fixes.withColumn("step", F.floor(F.col("second") / _TRACE_STEP_SECONDS))
+    """Each vehicle's trace without stray positions, cut into trips at silences and jumps.
+
+    The positions of each short step are averaged, so that a standing vehicle's jitter doesn't pass for distance.
+    """
     return (
-        least_row_per_key(stepped, [*_TRACE, "step"], ["second", "latitude", "longitude"])
+        with_axes(least_row_per_key(fixes, [*_TRACE, "second"], ["latitude", "longitude"]))
         .withColumn("is_connected", _is_drivable(1) | _is_drivable(-1))
         .where("is_connected")
         .withColumn("departs", ~_is_drivable(1))
         .withColumn("trip", F.count_if("departs").over(_along(*_TRACE)))
-        .select(*_TRIP, "second", "latitude", "longitude")
+        .groupBy(*_TRIP, F.floor(F.col("second") / _TRACE_STEP_SECONDS))
+        .agg(F.min("second").alias("second"), *(F.avg(axis).alias(axis) for axis in AXES))
+        .selectExpr(*_TRIP, "second", *AXES, *_IN_DEGREES)
     )
 
 
-def _best_trips(trips: DataFrame) -> DataFrame:
-    """For each route, the trip that covers most of what its other trips cover before it repeats itself.
+def _rated_trips(trips: DataFrame) -> DataFrame:
+    """For each trip, how much it covers of what its route's other trips cover before it repeats itself.
 
     A trip gains a cube's traffic when it first gets there, and loses it again if it comes back. Its score
     thus peaks at the far end. A short turn gains little, and a vehicle showing the wrong number covers
@@ -75,7 +89,7 @@ def _best_trips(trips: DataFrame) -> DataFrame:
         .agg(F.expr("min(second) AS first"), F.expr("if(count_if(enters) > 1, max(second), NULL) AS again"))
     )
     traffic = visits.groupBy("route_id_nk", "cube").agg(F.count("first").alias("traffic"))
-    rated = (
+    return (
         lookup(visits, traffic, ["route_id_nk", "cube"], "inner")
         .selectExpr(*_TRIP, "cube", "stack(2, first, traffic, again, -traffic) AS (second, gain)")
         .where("second IS NOT NULL")
@@ -83,47 +97,97 @@ def _best_trips(trips: DataFrame) -> DataFrame:
         .groupBy(*_TRIP)
         .agg(F.max(F.struct("score", "second", "cube")).alias("peak"), F.sum("gain").alias("final_score"))
     )
-    return least_row_per_key(rated, ["route_id_nk"], _TRIP[1:], first_by="-peak.score")
 
 
-def _guides(trips: DataFrame) -> DataFrame:
-    """The positions of each route's best trip; of one that comes back the way it went, the outward half."""
+def _legs(trips: DataFrame) -> DataFrame:
+    """All positions with the ``rank`` of their leg, least for the best. A trip that comes back has two legs."""
     placed = trips.withColumn("cube", cube_of(_COVERAGE_CUBE_KM))
     trip = Window.partitionBy(*_TRIP)
-    approach = F.max(F.when(F.expr("second < peak.second"), F.struct("second", "latitude", "longitude")))
+    # A trip turns where it is furthest from the place it had reached some minutes before its score peaked.
+    position = F.struct("second", "latitude", "longitude")
+    is_early = F.expr(f"second < peak.second - {_APPROACH_SECONDS}")
+    approach = F.coalesce(F.max(F.when(is_early, position)).over(trip), F.min(position).over(trip))
     depth = distance_km("approach.latitude", "approach.longitude", "latitude", "longitude")
-    deepest = F.min(F.when(F.expr("cube = peak.cube"), F.struct(-depth, "second")))
+    near_peak = F.expr("cube = peak.cube OR second BETWEEN approach.second AND peak.second")
+    deepest = F.min(F.when(near_peak, F.struct(-depth, "second")))
     is_one_way = F.col("final_score") > _ONE_WAY_SHARE * F.col("peak.score")
     return (
-        lookup(placed, _best_trips(placed), _TRIP, "inner")
-        .withColumn("approach", approach.over(trip))
+        lookup(placed, _rated_trips(placed), _TRIP, "inner")
+        .withColumn("approach", approach)
         .withColumn("turn", deepest.over(trip))
-        .where(is_one_way | F.expr("second <= turn.second"))
+        .withColumn("is_return", ~is_one_way & F.expr("second > turn.second"))
+        .withColumn("rank", F.struct("is_return", (-F.col("peak.score")).alias("shortfall"), *_TRIP[1:]))
     )
 
 
-def _marks(guides: DataFrame) -> DataFrame:
-    """Evenly spaced, numbered marks along each guide, in Earth-centred coordinates."""
-    trip = _along(*_TRIP)
+def _marks(legs: DataFrame) -> DataFrame:
+    """Evenly spaced, numbered marks along each leg, in Earth-centred coordinates."""
+    trip = _along(*_LEG)
     steps = (
-        guides.withColumns({f"from_{axis}": F.lag(axis).over(trip) for axis in AXES})
+        legs.withColumns({f"from_{axis}": F.lag(axis).over(trip) for axis in AXES})
         .withColumn("length", _step_km(trip) / POINT_SPACING_KM)
         .withColumn("reached", F.sum("length").over(trip))
         .where("length > 0 AND ceil(reached - length) <= reached")
         .withColumn("mark", F.explode(F.expr("sequence(ceil(reached - length), floor(reached))")))
     )
     between = [f"{axis} - ({axis} - from_{axis}) * (reached - mark) / length AS {axis}" for axis in AXES]
-    return steps.selectExpr("route_id_nk", "mark", *between)
+    return steps.selectExpr("route_id_nk", "rank", "mark", *between)
+
+
+def _pieces(marks: DataFrame) -> DataFrame:
+    """The runs of marks on well-used ground that no better leg claims, each with one more mark at its ends."""
+    claims = (
+        in_cubes_within(marks, _CLAIM_KM, 2 * _CLAIM_KM)
+        .groupBy("route_id_nk", "cube")
+        .agg(F.min("rank").alias("owner"), F.count_distinct("rank").alias("traffic"))
+    )
+    claims = materialize(claims)
+    routes = claims.groupBy("route_id_nk").agg(F.max("traffic").alias("heaviest"), F.min("owner").alias("best"))
+    used = lookup(claims, routes, ["route_id_nk"], "inner").where(
+        F.expr("owner = best") | (F.col("traffic") >= _LEAST_TRAFFIC_SHARE * F.col("heaviest"))
+    )
+    leg = Window.partitionBy("route_id_nk", "rank").orderBy("mark")
+    return (
+        lookup(marks.withColumn("cube", cube_of(2 * _CLAIM_KM)), used, ["route_id_nk", "cube"])
+        .withColumn("is_guide", F.max(F.expr("rank <=> owner")).over(leg.rowsBetween(-1, 1)))
+        .where("is_guide")
+        .withColumn("piece", F.struct("rank", (F.col("mark") - F.dense_rank().over(leg)).alias("skipped")))
+        .select("route_id_nk", "piece", "mark", *AXES)
+    )
+
+
+def _in_line(pieces: DataFrame) -> DataFrame:
+    """Number each route's marks anew: other pieces go before or after its best one, nearer end first."""
+
+    def apart(end: str, main_end: str) -> Column:
+        return F.expr(" + ".join(f"pow({end}.{axis} - main.{main_end}.{axis}, 2)" for axis in AXES))
+
+    route, piece = Window.partitionBy("route_id_nk"), Window.partitionBy("route_id_nk", "piece")
+    point = F.struct("mark", *AXES)
+    placed = pieces.withColumns({"head": F.min(point).over(piece), "tail": F.max(point).over(piece)})
+    placed = placed.withColumn("main", F.min(F.struct("piece", "head", "tail")).over(route))
+    before, after = (F.least(apart("head", end), apart("tail", end)) for end in ("head", "tail"))
+    is_main = F.expr("piece = main.piece")
+    place = F.when(is_main, 0).when(before < after, -1 - before).otherwise(1 + after)
+    runs_along = F.when(before < after, apart("tail", "head") == before).otherwise(apart("head", "tail") == after)
+    order = F.when(is_main | runs_along, F.col("mark")).otherwise(-F.col("mark"))
+    return placed.select("route_id_nk", F.row_number().over(route.orderBy(place, "piece", order)).alias("mark"), *AXES)
 
 
 def _centred(marks: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Move each mark to the mean of the positions that are nearest to it; drop marks without any."""
-    spots = (
+    """Move each mark to the mean of the positions that are nearest to it; drop marks without any.
+
+    A route on which nothing has moved gets a single mark, where most of its positions are.
+    """
+    spots = materialize(
         with_axes(fixes)
         .groupBy("route_id_nk", cube_of(_SPOT_CUBE_KM).alias("spot"))
         .agg(F.count("*").alias("fixes"), *(F.avg(axis).alias(axis) for axis in AXES))
         .withColumn("cube", cube_of(2 * CORRIDOR_KM))
     )
+    standing = not_matching(spots, marks.where("mark = 1"), ["route_id_nk"])
+    busiest = least_row_per_key(standing, ["route_id_nk"], ["spot"], first_by="-fixes")
+    marks = marks.unionByName(busiest.selectExpr("route_id_nk", "1 AS mark", *AXES))
     reachable = in_cubes_within(marks, CORRIDOR_KM, 2 * CORRIDOR_KM).withColumnsRenamed(
         {axis: f"mark_{axis}" for axis in AXES}
     )
@@ -138,7 +202,9 @@ def _centred(marks: DataFrame, fixes: DataFrame) -> DataFrame:
 def route_shapes(events: DataFrame, dim_route: DataFrame) -> DataFrame:
     """The points of each route's line in order, with the distance along it and the fixes behind each.
 
-    Events belong to the route that had their number at the time. A route needs one trip that moves.
+    Events belong to the route that had their number at the time, and every route with a position has a point.
+    The line is drawn in segments, with a gap wherever no position shows the way; gaps add no distance.
+    ``share_on_line`` is the share of the route's positions that lie within the corridor of its points.
     """
     owned = valid_at("event_time", "owned_from", "owned_to")
     fixes = materialize(
@@ -151,19 +217,21 @@ def route_shapes(events: DataFrame, dim_route: DataFrame) -> DataFrame:
             F.col("longitude").cast("double"),
         )
     )
-    guides = _guides(with_axes(materialize(_trips(fixes))))
-    line = Window.partitionBy("route_id_nk").orderBy("mark")
+    marks = materialize(_marks(_legs(materialize(_trips(fixes)))))
+    points = _centred(materialize(_in_line(_pieces(marks))), fixes).selectExpr("*", *_IN_DEGREES)
+    route = Window.partitionBy("route_id_nk")
+    line = route.orderBy("mark")
+    is_gap = F.col("step_km") > GAP_KM
     return (
-        _centred(_marks(guides), fixes)
-        .selectExpr("*", "degrees(atan2(z, hypot(x, y))) AS latitude", "degrees(atan2(y, x)) AS longitude")
+        lookup(points, fixes.groupBy("route_id_nk").count(), ["route_id_nk"], "inner")
         .withColumn("step_km", F.coalesce(_step_km(line), F.lit(0.0)))
-        .withColumn("points", F.count("*").over(Window.partitionBy("route_id_nk")))
-        .where("points > 1")
         .select(
             "route_id_nk",
+            (F.count_if(is_gap).over(line) + 1).cast("int").alias("segment_no"),
             F.row_number().over(line).alias("point_no"),
             *(F.round(name, 6).alias(name) for name in ("latitude", "longitude")),
-            F.round(F.sum("step_km").over(line), 3).alias("distance_km"),
+            F.round(F.sum(F.when(is_gap, 0).otherwise(F.col("step_km"))).over(line), 3).alias("distance_km"),
             "fixes",
+            (F.sum("fixes").over(route) / F.col("count")).alias("share_on_line"),
         )
     )

@@ -42,11 +42,29 @@ def trace(dice: random.Random, route: int, vehicle: int) -> list[dict]:
     return events
 
 
+# Routes that run 12 km due north, with the stretches on which their even and odd vehicles report: around a
+# six-minute gap in the signal, on two overlapping short turns in opposite directions, and standing still.
+PARTIAL = {4: ([(0, 4.8), (7.2, 12)],) * 2, 5: ([(0, 7)], [(12, 5)]), 6: ([(3, 3)],) * 2}
+
+
+def partial_trace(dice: random.Random, route: int, vehicle: int) -> list[dict]:
+    events = []
+    for first, last in PARTIAL[route][vehicle % 2]:
+        for step in range(round(abs(last - first) * 10) + 1):
+            north = first + math.copysign(step / 10, last - first) + dice.gauss(0, 0.01)
+            place = (1 + north / KM_PER_DEGREE, 50 + dice.gauss(0, 0.01) / KM_PER_DEGREE)
+            sent = at("2025-01-06 08:00") + timedelta(hours=route, seconds=150 * first + 15 * step)
+            identity = dict(event_id=f"{route}/{vehicle}/{sent}", vehicle_id=vehicle, route_number=str(route))
+            events.append(dict(**identity, event_time=sent, received_at=sent, coordinates=place))
+    return events
+
+
 @pytest.fixture(scope="module")
 def shapes(spark):
     dice = random.Random(1)
     events = [event for route in ROUTES for vehicle in range(12) for event in trace(dice, route, vehicle)]
-    routes = [dict(route_id=n, route_number=str(n), snapshot_ts=at("2025-01-01")) for n in ROUTES]
+    events += [event for route in PARTIAL for vehicle in range(12) for event in partial_trace(dice, route, vehicle)]
+    routes = [dict(route_id=n, route_number=str(n), snapshot_ts=at("2025-01-01")) for n in (*ROUTES, *PARTIAL)]
     star = Star(raw_data(spark, vehicle_positions=events, route_snapshots=routes))
     return frame_of(route_shapes(star.stg_positions, star.dim_route)).sort_values("point_no")
 
@@ -64,6 +82,16 @@ def test_a_shape_runs_once_along_its_whole_path(shapes, route):
     assert line.distance_km.max() == pytest.approx(LENGTH_KM, rel=0.06)
 
 
+@pytest.mark.parametrize(("route", "segments"), [(4, [0, 4.8, 7.2, 12]), (5, [0, 12]), (6, [3, 3])])
+def test_a_route_is_covered_wherever_it_has_positions(shapes, route, segments):
+    line = shapes[shapes.route_id_nk == route]
+    north = (line.latitude - 1) * KM_PER_DEGREE
+    ends = north.groupby(line.segment_no).agg(["min", "max"]).to_numpy().ravel()
+    assert sorted(ends) == pytest.approx(segments, abs=0.2)
+    assert line.distance_km.max() == pytest.approx(sum(segments[1::2]) - sum(segments[::2]), rel=0.06)
+    assert line.share_on_line.min() > 0.98
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_senseless_traces_still_give_only_points_on_the_globe(spark, request, data):
     points = route_shape_inference(spark, request.getfixturevalue(f"{data}_source")).collect()
