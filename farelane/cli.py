@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,12 @@ from farelane.functions.timestamps import run_instant, utc_instant
 from farelane.plans.catalog import named_queries
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.loads.batch import load_warehouse, table_counts
-from farelane.plans.loads.export import export_tables, export_warehouse
+from farelane.plans.loads.cycle import run_cycle
+from farelane.plans.loads.database import export_warehouse, import_routes, load_database
+from farelane.plans.loads.export import export_tables
 from farelane.plans.loads.incremental import fit_late_snapshot, merge_delivery
 from farelane.plans.loads.movement import load_movement
+from farelane.plans.loads.upkeep import compact, unused_folders
 from farelane.plans.marts.publishing import publish_marts, published_marts, refresh_daily_revenue
 from farelane.plans.quality.history import require_sound_history
 from farelane.plans.staging.load import load_staging
@@ -26,10 +30,9 @@ from farelane.plans.warehouse import Warehouse
 from farelane.session import build_session
 from farelane.sources.database import Database
 from farelane.sources.lake import Lake
-from farelane.sources.raw import RIDES, RawData, read_table
+from farelane.sources.raw import FILES_PER_BATCH, RIDES, RawData, read_table
 from farelane.sources.topic import MessageFolder, MessageSource, Topic
 from farelane.streaming import jobs
-from farelane.streaming.runner import follow
 
 log = logging.getLogger("farelane")
 
@@ -37,27 +40,38 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _ROWS_SHOWN = 30
+_MESSAGES_PER_BATCH = 50_000_000
 _PARAMETER_READERS = {datetime: utc_instant, date: date.fromisoformat, int: int}
 
 
 def _raw(spark: SparkSession, options: Options) -> RawData:
+    if options.bucket:
+        return RawData.from_bucket(spark, options.bucket, options.run_ts)
     if options.dump:
         return RawData.from_export(spark, dict(options.dump), options.run_ts)
     return RawData.from_folder(spark, options.source)
 
 
 def _existing(spark: SparkSession, options: Options) -> Warehouse:
-    """A missing table reads as empty, so a mistyped location would otherwise publish empty marts."""
+    """A mistyped location would otherwise pass for a warehouse with nothing to do."""
     warehouse = Warehouse(spark, options.warehouse)
-    if not any(table.exists() for table in warehouse.tables()):
+    if not any(table.exists() for table in warehouse.tables()) and not (warehouse.root / "_checkpoints").exists():
         raise ValueError(f"there is no warehouse at {options.warehouse}")
     return warehouse
 
 
 def _messages(options: Options) -> MessageSource | None:
     if options.kafka:
-        return Topic(options.kafka, options.topic, options.starting_offsets, options.ending_offsets)
-    return options.messages and MessageFolder(options.messages)
+        settings = {"maxOffsetsPerTrigger": str(options.messages_per_batch), **dict(options.kafka_option)}
+        return Topic(options.kafka, options.topic, options.starting_offsets, options.ending_offsets, settings)
+    return options.messages and MessageFolder(options.messages, options.files_per_batch)
+
+
+def _database(spark: SparkSession, options: Options) -> Database:
+    database = Database.from_environment(spark, **dict(options.jdbc_option))
+    if not database:
+        raise ValueError("set JDBC_URL, and JDBC_USER and JDBC_PASSWORD if the database needs them")
+    return replace(database, connections=options.connections)
 
 
 def _land(spark: SparkSession, options: Options) -> None:
@@ -90,6 +104,12 @@ def _merge(spark: SparkSession, options: Options) -> DataFrame:
     return table_counts(warehouse)
 
 
+def _cycle(spark: SparkSession, options: Options) -> DataFrame:
+    """Bring all three facts up to date, check their keys, and publish the marts."""
+    raw, warehouse = RawData.from_folder(spark, options.source), Warehouse(spark, options.warehouse)
+    return run_cycle(raw, warehouse, options.marts, options.run_ts, options.since)
+
+
 def _late_snapshot(spark: SparkSession, options: Options) -> DataFrame:
     """Fit a route snapshot that arrived out of order into the history, and relink the facts."""
     warehouse, snapshots = Warehouse(spark, options.warehouse), Star(_raw(spark, options)).stg_routes
@@ -103,8 +123,8 @@ def _movement(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a stream until it has caught up, or with --every until it is stopped."""
-    feeds, warehouse = jobs.Feeds(options.source, _messages(options)), Warehouse(spark, options.warehouse)
-    log.info("%s", follow(jobs.start(options.name, feeds, warehouse, options.every)))
+    feeds = jobs.Feeds(options.source, _messages(options), options.files_per_batch)
+    log.info("%s", jobs.run(options.name, feeds, Warehouse(spark, options.warehouse), options.every))
 
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
@@ -117,15 +137,22 @@ def _refresh_revenue(spark: SparkSession, options: Options) -> DataFrame:
     return refresh_daily_revenue(_existing(spark, options), options.marts)
 
 
+def _load_database(spark: SparkSession, options: Options) -> None:
+    """Run the batch job straight into the database that JDBC_URL names, continuing its instants and routes."""
+    load_database(_raw(spark, options), _database(spark, options), options.run_ts, options.all_snapshots)
+
+
+def _import_routes(spark: SparkSession, options: Options) -> None:
+    """Start a warehouse from the route history in the database that JDBC_URL names."""
+    import_routes(_database(spark, options), Warehouse(spark, options.warehouse))
+
+
 def _export(spark: SparkSession, options: Options) -> None:
-    """Reload the star schema, or with --marts the marts, in the database that JDBC_URL names."""
-    database = Database.from_environment(spark, **dict(options.jdbc_option))
-    if not database:
-        raise ValueError("set JDBC_URL, and JDBC_USER and JDBC_PASSWORD if the database needs them")
+    """Bring the database that JDBC_URL names up to the star schema, or with --marts to the marts."""
     if options.marts:
-        export_tables(database, published_marts(spark, options.marts))
+        export_tables(_database(spark, options), published_marts(spark, options.marts))
     else:
-        export_warehouse(_existing(spark, options), database)
+        export_warehouse(_existing(spark, options), _database(spark, options), options.rebuild)
 
 
 def _validate(spark: SparkSession, options: Options) -> None:
@@ -136,10 +163,13 @@ def _validate(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Join up the folders that small writes have left, and list those that are no longer in use."""
-    for table in _existing(spark, options).tables():
-        table.compact()
-        for folder in table.unused_folders():
+    """Fold the streams' batches into their tables, join up small folders, and list the unused ones."""
+    warehouse = _existing(spark, options)
+    for stream in jobs.STREAMS.values():
+        stream.fold(warehouse)
+    for table in {*warehouse.tables(), *map(warehouse.table, jobs.APPENDED)}:
+        compact(table)
+        for folder in unused_folders(table):
             print(folder)
 
 
@@ -159,6 +189,7 @@ def _summary(function: Callable) -> str:
 def _add_raw_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="the folder of raw tables")
+    source.add_argument("--bucket", help="the bucket or folder of plain dumps, each in its usual place")
     source.add_argument(
         "--dump",
         nargs=2,
@@ -175,6 +206,14 @@ def _add_message_options(parser: argparse.ArgumentParser, required: bool) -> Non
     parser.add_argument("--topic", default=Topic.name)
     parser.add_argument("--starting-offsets", default=Topic.starting_offsets)
     parser.add_argument("--ending-offsets", default=Topic.ending_offsets)
+    parser.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    parser.add_argument("--messages-per-batch", type=int, default=_MESSAGES_PER_BATCH, help="of a topic's stream")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="of a folder's stream")
+
+
+def _add_database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    parser.add_argument("--connections", type=int, default=Database.connections, help="how many tasks may connect")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -191,8 +230,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--warehouse", required=True, help="the location of the stored tables")
         return added
 
-    def load(name: str, run: Command) -> argparse.ArgumentParser:
-        added = on_warehouse(name, run)
+    def load(name: str, run: Command, kind: Callable = on_warehouse) -> argparse.ArgumentParser:
+        added = kind(name, run)
         added.add_argument("--run-ts", type=run_instant, default=run_instant(), help="ISO time, default now")
         return added
 
@@ -209,6 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_raw_options(late := load("late-snapshot", _late_snapshot))
     late.add_argument("--snapshot-ts", type=utc_instant, required=True, help="when the snapshot was taken")
     _add_message_options(load("movement", _movement), required=True)
+    cycle = load("cycle", _cycle)
+    cycle.add_argument("--source", required=True, help="the folder of raw tables")
+    cycle.add_argument("--marts", required=True, help="the location of the marts")
+    cycle.add_argument("--since", type=utc_instant, help="the last arrival already loaded")
 
     _add_message_options(stream := on_warehouse("stream", _stream), required=False)
     stream.add_argument("name", choices=jobs.STREAMS)
@@ -221,7 +264,11 @@ def _parser() -> argparse.ArgumentParser:
     exported = export.add_mutually_exclusive_group(required=True)
     exported.add_argument("--warehouse", help="the location of the stored tables")
     exported.add_argument("--marts", help="the location of the marts")
-    export.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    export.add_argument("--rebuild", action="store_true", help="replace the database's instants and routes too")
+    _add_raw_options(direct := load("load-database", _load_database, kind=command))
+    direct.add_argument("--all-snapshots", action="store_true", help="apply each route snapshot at its own time")
+    for connected in (export, direct, on_warehouse("import-routes", _import_routes)):
+        _add_database_options(connected)
     on_warehouse("validate", _validate)
     on_warehouse("compact", _compact)
 

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelane.functions.columns import ColumnOrName
 
@@ -13,6 +14,12 @@ def distinct_days(rows: DataFrame, day: ColumnOrName) -> set[date]:
     return {found for (found,) in rows.select(day).distinct().collect()}
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """A filter on a date column that Parquet can skip row groups and pages by."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
     """The days together with so many days before and after each."""
     return {

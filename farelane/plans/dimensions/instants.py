@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from farelane.functions.columns import ColumnOrName
 from farelane.functions.keys import time_key
 from farelane.functions.timestamps import day_of, floor_time, is_weekend
+from farelane.operators.days import distinct_days, on_days
 from farelane.operators.joins import union_all
-from farelane.sources.tables import Draft, StoredTable, WriteConflict
+from farelane.sources.scratch import materialize
+from farelane.sources.tables import Draft, StoredTable
 
 
 def instants_in(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -45,13 +47,17 @@ def time_dimension(instants: DataFrame, grain_seconds: int = 1) -> DataFrame:
 def append_instants(table: StoredTable, instants: DataFrame) -> None:
     """Add the seconds that the stored dimension lacks. Stored rows are neither changed nor lost.
 
-    All fact jobs and streams share this table. If another has added to it meanwhile, this starts over.
+    Only the stored rows of the days concerned are read. All fact jobs and streams share this table, so if
+    another has added to it meanwhile, this starts over.
     """
+    wanted = time_dimension(instants)
     while True:
-        seen = table.state()
-        unseen = time_dimension(instants).join(table.rows_in(seen.folders).select("ts"), "ts", "left_anti")
-        try:
-            return table.draft(unseen).append(based_on=seen)
-        except WriteConflict:
-            if table.state() == seen:
-                raise
+        unseen, seen = wanted, table.folders()
+        if seen:
+            wanted = materialize(wanted)
+            stored = table.rows_in(seen).where(on_days("date", distinct_days(wanted, "date")))
+            unseen = wanted.join(stored.select("ts"), "ts", "left_anti")
+        draft = table.draft(unseen.sortWithinPartitions("ts"))
+        if table.folders() == seen:
+            return draft.append()
+        draft.discard()

@@ -116,6 +116,24 @@ def extend_routes(dim_route: DataFrame, stg_routes: DataFrame) -> DataFrame:
     return route_dimension(least_row_per_key(listings, ["route_id", "snapshot_ts"], ["is_new"]))
 
 
+def continue_routes(dim_route: DataFrame, stg_routes: DataFrame) -> DataFrame:
+    """The same for a history that others have written, in which nothing may change but current versions' ends.
+
+    Every version keeps its key and start. Listings that aren't later than a route's current version are moot.
+    """
+    current = current_routes(dim_route)
+    stored = current.selectExpr("route_id_nk", "route_sk AS stored_sk", "valid_from AS stored_from")
+    listings = lookup(stg_routes, stored.selectExpr("route_id_nk AS route_id", "stored_from"), ["route_id"])
+    later = listings.where("stored_from IS NULL OR snapshot_ts > stored_from").drop("stored_from")
+    is_stored = F.isnotnull("stored_sk") & (F.col("valid_from") == instant(BEGINNING))
+    restored = {
+        name: F.when(is_stored, F.col(original)).otherwise(F.col(name))
+        for name, original in (("route_sk", "stored_sk"), ("valid_from", "stored_from"))
+    }
+    extended = extend_routes(current, later).join(stored, "route_id_nk", "left").withColumns(restored)
+    return dim_route.where("NOT is_current").unionByName(extended.drop("stored_sk", "stored_from"))
+
+
 def merge_snapshots(warehouse: Warehouse, stg_routes: DataFrame, latest: datetime) -> SnapshotOutcome:
     """Merge staged snapshots, the last of them taken at ``latest``, into the stored dimension.
 

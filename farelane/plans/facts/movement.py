@@ -12,8 +12,10 @@ from farelane.operators.joins import lookup
 from farelane.plans.dimensions.instants import append_instants, drafted_instants
 from farelane.plans.dimensions.routes import number_owners
 from farelane.plans.facts.quarantine import draft_fact, resolved, stamped, unresolved
-from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, Warehouse
+from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, MOVEMENT_QUARANTINE, REJECTED_MESSAGES, Warehouse
 from farelane.session import concurrently
+from farelane.sources.basis import Basis
+from farelane.sources.tables import Draft
 
 WINDOW_MINUTES = 5
 WINDOW_KEY = ("vehicle_id", "route_number", "window_start")
@@ -74,13 +76,15 @@ def quarantined_windows(linked: DataFrame) -> DataFrame:
     return waiting.select(*WINDOW_KEY, *MEASURES, "reason", day_of("window_start").alias("service_date"))
 
 
-def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
+def with_ids(rows: DataFrame, stored: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give fact rows a unique ``id``; a window that is in ``stored`` keeps the one it has.
 
     There are too many windows for a 64-bit hash to stay unique. So each load has an id range of its
     own, and its rows are spread over many lanes that count through that range in parallel.
     """
-    key = FACT_VEHICLE_MOVEMENT.key
+    counter, key = warehouse.fact_vehicle_movement.root / "_last_id_range", FACT_VEHICLE_MOVEMENT.key
+    load_number = max(map(int, counter.read_lines()), default=-1) + 1
+    counter.write_lines([str(load_number)])
     lane = F.pmod(F.xxhash64(*key), _ID_LANES)
     step = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint")
     numbered = rows.withColumn("new_id", step * _ID_LANES + lane + load_number * _IDS_PER_LOAD)
@@ -88,13 +92,27 @@ def with_ids(rows: DataFrame, stored: DataFrame, load_number: int) -> DataFrame:
     return known.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
 
 
-def store_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> None:
-    """Replace the movement fact and its quarantine, adding the window starts to the time dimension first."""
+def fold_streamed_movement(warehouse: Warehouse) -> None:
+    """Merge what the movement stream has written into the stored tables. Batch jobs do so before they write."""
+    linked = (FACT_VEHICLE_MOVEMENT, MOVEMENT_QUARANTINE)
+    dimensions = (warehouse.dim_route, warehouse.dim_vehicle)
+    if any(warehouse.live(spec).updates.unfolded() for spec in (*linked, REJECTED_MESSAGES)):
+        bases = [Basis(warehouse.table(spec), dimension) for spec in linked for dimension in dimensions]
+        concurrently(warehouse.spark, *(warehouse.live(spec).fold for spec in (*linked, REJECTED_MESSAGES)))
+        # If a dimension is still the one that the stored windows were linked to, the stream has used it too.
+        for basis in bases:
+            if not basis.has_changed:
+                basis.note()
+
+
+def draft_movement(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> Draft:
+    """Write the movement fact's next content, replace its quarantine and complete the time dimension."""
+    fold_streamed_movement(warehouse)
     fact = warehouse.fact_vehicle_movement
-    draft = draft_fact(fact, with_ids(linked, fact.read(), fact.state().version), run_ts, *MANDATORY)
+    draft = draft_fact(fact, with_ids(linked, fact.read(), warehouse), run_ts, *MANDATORY)
     concurrently(
         warehouse.spark,
         lambda: append_instants(warehouse.dim_datetime, drafted_instants(draft, "window_start")),
         lambda: warehouse.movement_quarantine.replace(stamped(quarantined_windows(draft.set_aside), run_ts)),
     )
-    draft.replace()
+    return draft

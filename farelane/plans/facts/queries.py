@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.timestamps import run_instant
-from farelane.plans.facts.movement import (
-    WINDOW_MINUTES,
-    movement_windows,
-    quarantined_windows,
-    store_movement,
-)
+from farelane.plans.facts.movement import WINDOW_MINUTES, draft_movement, movement_windows, quarantined_windows
 from farelane.plans.facts.quarantine import stamped
 from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
 from farelane.plans.star import Star
@@ -48,7 +43,7 @@ def movement_5min(spark: SparkSession, source: str, minutes: int = WINDOW_MINUTE
 def fact_vehicle_movement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the archive's windows linked to their vehicle and route version; quarantine the rest."""
     warehouse = Warehouse(spark, target)
-    store_movement(warehouse, Star.from_folder(spark, source).linked_windows, run_instant())
+    draft_movement(warehouse, Star.from_folder(spark, source).linked_windows, run_instant()).replace()
     return warehouse.fact_vehicle_movement.read().drop("route_number", "load_dt", "service_date")
 
 

@@ -5,15 +5,24 @@ from datetime import datetime
 from functools import partial
 
 from farelane.functions.timestamps import run_instant
-from farelane.plans.facts.movement import link_windows, movement_windows, store_movement
-from farelane.plans.facts.transactions import TRANSACTION_FACTS
-from farelane.plans.loads.batch import draft_transactions
+from farelane.operators.constraints import enforce
+from farelane.plans.facts.movement import draft_movement, link_windows, movement_windows
+from farelane.plans.facts.transactions import TRANSACTION_FACTS, TransactionFact
+from farelane.plans.loads.batch import draft_transactions, refresh_dimensions
 from farelane.plans.loads.events import with_service_date
 from farelane.plans.star import Star
-from farelane.plans.warehouse import FACT_VEHICLE_MOVEMENT, FACTS, POSITION_EVENTS, Warehouse
+from farelane.plans.warehouse import (
+    DIM_DATETIME,
+    FACT_VEHICLE_MOVEMENT,
+    FACTS,
+    FOREIGN_KEYS,
+    MOVEMENT_QUARANTINE,
+    POSITION_EVENTS,
+    Warehouse,
+)
 from farelane.session import concurrently
 from farelane.sources.raw import RawData
-from farelane.sources.tables import TableSpec
+from farelane.sources.tables import Draft, TableSpec
 
 
 def backfill(
@@ -22,32 +31,32 @@ def backfill(
     run_ts: datetime | str | None = None,
     tables: Collection[TableSpec] = (*FACTS, POSITION_EVENTS),
 ) -> None:
-    """Replace the dimensions and the given tables: facts with their quarantines, and position events.
+    """Replace the given tables, and those dimensions that their facts point at. Each is checked first.
 
     The events are needed only if further ones are to be merged into the movement fact later.
     """
     star, spark, run_ts = Star(raw), raw.spark, run_instant(run_ts)
 
+    def publish(fact: TransactionFact, draft: Draft) -> None:
+        enforce(warehouse.violations(fact.table, draft.rows))
+        fact.publish(warehouse, draft, run_ts)
+        warehouse.note_links(fact.table)
+
     def load_transactions() -> None:
-        facts = [fact for fact in TRANSACTION_FACTS if fact.table in tables]
-        drafts = draft_transactions(raw, warehouse, run_ts, facts)
-        concurrently(spark, *(partial(fact.publish, warehouse, drafts[fact], run_ts) for fact in facts))
+        if facts := [fact for fact in TRANSACTION_FACTS if fact.table in tables]:
+            drafts = draft_transactions(raw, warehouse, run_ts, facts)
+            concurrently(spark, *(partial(publish, *drafted) for drafted in drafts.items()))
 
     def load_windows() -> None:
         events = star.stg_positions
         if POSITION_EVENTS in tables:
             warehouse.position_events.replace(with_service_date(events))
             events = warehouse.position_events.read()
-        _, routes, vehicles = warehouse.ride_dimensions()
-        store_movement(warehouse, link_windows(movement_windows(events), vehicles, routes), run_ts)
-
-    concurrently(
-        spark,
-        lambda: warehouse.dim_route.replace(star.dim_route),
-        lambda: warehouse.dim_user.replace(star.dim_user),
-        lambda: warehouse.dim_vehicle.replace(star.dim_vehicle),
-    )
-    if FACT_VEHICLE_MOVEMENT in tables:
-        concurrently(spark, load_transactions, load_windows)
-    else:
-        load_transactions()
+        if FACT_VEHICLE_MOVEMENT in tables:
+            linked = link_windows(movement_windows(events), warehouse.dim_vehicle.read(), warehouse.dim_route.read())
+            warehouse.publish_checked(draft_movement(warehouse, linked, run_ts))
+            warehouse.note_links(FACT_VEHICLE_MOVEMENT, MOVEMENT_QUARANTINE)
+
+    needed = {dimension for table in tables for dimension in FOREIGN_KEYS.get(table, ())}
+    refresh_dimensions(star, warehouse, needed - {DIM_DATETIME})
+    concurrently(spark, load_transactions, load_windows)

@@ -5,7 +5,7 @@ is checked before it is published and every key is repeatable, so a run that sto
 readable tables, and is finished by starting it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -24,7 +24,7 @@ from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
 from farelane.session import concurrently
 from farelane.sources.raw import ROUTES, RawData
-from farelane.sources.tables import Draft
+from farelane.sources.tables import Draft, TableSpec
 
 FactDrafts = dict[TransactionFact, Draft]
 
@@ -40,6 +40,15 @@ _LOADED = {
 }
 
 
+def refresh_dimensions(star: Star, warehouse: Warehouse, specs: Iterable[TableSpec]) -> None:
+    """Replace some of the dimensions of users, vehicles and routes, each only if its keys are sound."""
+
+    def refresh(spec: TableSpec) -> None:
+        warehouse.publish_checked(warehouse.table(spec).draft(getattr(star, spec.name)))
+
+    concurrently(warehouse.spark, *(partial(refresh, spec) for spec in specs))
+
+
 def draft_transactions(
     raw: RawData, warehouse: Warehouse, run_ts: datetime, facts: Sequence[TransactionFact] = TRANSACTION_FACTS
 ) -> FactDrafts:
@@ -66,12 +75,8 @@ def load_dimensions(raw: RawData, warehouse: Warehouse, run_ts: datetime) -> Fac
         if latest := raw.last_arrival(ROUTES):
             apply_snapshot(warehouse, star.stg_routes.where(F.col("snapshot_ts") == instant(latest)), run_ts)
 
-    concurrently(
-        raw.spark,
-        version_routes,
-        lambda: warehouse.publish_checked(warehouse.dim_user.draft(star.dim_user)),
-        lambda: warehouse.publish_checked(warehouse.dim_vehicle.draft(star.dim_vehicle)),
-    )
+    entities = (tables.DIM_USER, tables.DIM_VEHICLE)
+    concurrently(raw.spark, version_routes, partial(refresh_dimensions, star, warehouse, entities))
     return draft_transactions(raw, warehouse, run_ts)
 
 
@@ -88,6 +93,7 @@ def load_facts(warehouse: Warehouse, drafts: FactDrafts, run_ts: datetime) -> No
         publish_quarantine,
         partial(warehouse.validate, [tables.DIM_DATETIME]),
     )
+    warehouse.note_links(tables.FACT_RIDE)
 
 
 def load_warehouse(raw: RawData, warehouse: Warehouse, run_ts: datetime | str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from farelane.functions.timestamps import day_of
 from farelane.operators.joins import matching, not_matching
 from farelane.operators.survivors import nulls_last
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
+from farelane.sources.basis import days_holding
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Draft, StoredTable
 
@@ -41,9 +42,9 @@ class EventMerge:
 
     @classmethod
     def of_unseen(cls, table: StoredTable, events: DataFrame) -> "EventMerge":
-        """Add the events whose id isn't stored on any day. Of the stored ones only the ids are read."""
+        """Add the events whose id isn't stored on any day. Only days that may hold one of them are read."""
         # Cutting the stored ids down first lets a small set of events be the side that is broadcast.
-        known = table.read().select("event_id").join(events, "event_id", "left_semi")
+        known = table.read(days_holding(table, events)).select("event_id").join(events, "event_id", "left_semi")
         draft = table.draft(with_service_date(events.join(known, "event_id", "left_anti")))
         return cls(table, draft.rows, set(map(date.fromisoformat, draft.partitions)), draft=draft)
 
@@ -51,7 +52,7 @@ class EventMerge:
     def of_earliest(cls, table: StoredTable, events: DataFrame, days: set[date]) -> "EventMerge":
         """Add unseen events, and copies received before the stored one. All copies must lie on ``days``."""
         events = with_service_date(events)
-        if not table.exists():
+        if not table.folders():
             return cls(table, events, days)
         known = matching(table.read(days), events, ["event_id"]).selectExpr("event_id", "struct(*) AS stored")
         precedes = F.struct(*nulls_last(EVENT_PRECEDENCE)) < F.struct(*nulls_last(EVENT_PRECEDENCE, "stored"))
@@ -71,9 +72,10 @@ class EventMerge:
         return stored if self.displaced is None else not_matching(stored, self.displaced, ["event_id"])
 
     def commit(self) -> None:
+        """Append the events. Days are rewritten only if a copy has overtaken one that was received before it."""
         if self.draft:
             self.draft.append()
         elif self.displaced is None:
             self.table.append(self.added)
         else:
-            self.table.log_changes(self.added, outdated=self.displaced)
+            self.table.merge(self.added, outdated=self.displaced)

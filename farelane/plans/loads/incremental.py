@@ -15,18 +15,20 @@ from farelane.functions.timestamps import instant, run_instant, valid_at
 from farelane.operators.changes import compare_states
 from farelane.operators.constraints import dangling_keys, enforce
 from farelane.operators.days import distinct_days
-from farelane.operators.joins import lookup, matching, union_all
+from farelane.operators.joins import lookup, matching
 from farelane.plans.dimensions.entities import upsert_dimension
 from farelane.plans.dimensions.instants import append_instants, drafted_instants, instants_in
-from farelane.plans.dimensions.routes import merge_snapshots, refit_routes
+from farelane.plans.dimensions.routes import refit_routes
 from farelane.plans.facts.quarantine import stamped
 from farelane.plans.facts.transactions import PAYMENT_FACT, RIDE_FACT, TransactionFact
-from farelane.plans.loads.movement import relink_windows
+from farelane.plans.loads.movement import load_fleet_dimensions, relink_windows
+from farelane.plans.loads.relinking import rows_on_changed_routes
 from farelane.plans.quality.history import require_sound_history
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_RIDE, Warehouse
 from farelane.session import concurrently
-from farelane.sources.raw import PAYMENTS, RIDES, ROUTES, RawData
+from farelane.sources.basis import Basis, days_holding
+from farelane.sources.raw import PAYMENTS, RIDES, RawData
 from farelane.sources.schemas import no_rows
 from farelane.sources.scratch import materialize, scratch_scope
 from farelane.sources.tables import StoredTable
@@ -57,11 +59,11 @@ class FactChanges(NamedTuple):
 def _stored_rows(table: StoredTable, ids: DataFrame, also: DataFrame | None) -> DataFrame:
     """The stored rows with these ids, and those that ``also`` addresses.
 
-    A correction doesn't say on which day its row lies. So that is looked up first, in the ids alone,
-    and whole rows are read from just those days.
+    A correction doesn't say on which day its row lies. So that is looked up first, in an index of
+    the ids, and just those days are read.
     """
     spec = table.spec
-    found = matching(table.read().select(*spec.address), ids, spec.key)
+    found = matching(table.read(days_holding(table, ids)).select(*spec.address), ids, spec.key)
     found = materialize(found if also is None else found.unionByName(also))
     return materialize(matching(table.read(distinct_days(found, spec.partition_by)), found, spec.key))
 
@@ -115,19 +117,33 @@ def _upsert(
 
 
 def _stale_rides(warehouse: Warehouse) -> DataFrame:
-    """Stored rides whose route version no longer covers them, or whose vehicle is known by now."""
-    rides = warehouse.fact_ride.read().select(*FACT_RIDE.address, "route_sk", "vehicle_sk", "as_staged.*")
+    """Stored rides whose route version no longer covers them, or whose vehicle is known by now.
+
+    They follow from what has changed in the dimensions. If nothing has, no ride is read.
+    """
+
+    def periods(dim_route: DataFrame) -> DataFrame:
+        return dim_route.selectExpr("route_id_nk", "route_sk", "valid_from AS starts", "valid_to AS ends")
+
+    fact, start = warehouse.fact_ride, "as_staged.start_time"
+    doubtful = rows_on_changed_routes(fact, warehouse.dim_route, periods, "route_id_nk", start)
     versions = warehouse.dim_route.read().select("route_sk", "valid_from", "valid_to")
-    vehicles = warehouse.dim_vehicle.read().selectExpr("vehicle_id_nk AS vehicle_id")
-    return union_all(
-        lookup(rides, versions, ["route_sk"], "left_anti", valid_at("start_time")),
-        matching(rides.where("vehicle_sk IS NULL AND vehicle_id IS NOT NULL"), vehicles, ["vehicle_id"]),
-    ).select(*FACT_RIDE.address)
+    stale = lookup(doubtful, versions, ["route_sk"], "left_anti", valid_at(start)).select(*FACT_RIDE.address)
+
+    basis, arrived = Basis(fact, warehouse.dim_vehicle), warehouse.dim_vehicle.read().select("vehicle_id_nk")
+    if (earlier := basis.earlier_rows()) is not None:
+        arrived = arrived.subtract(earlier.select("vehicle_id_nk"))
+    if not basis.has_changed or arrived.isEmpty():
+        return stale
+    lacking = fact.read().where("vehicle_sk IS NULL").withColumn("vehicle_id_nk", F.col("as_staged.vehicle_id"))
+    return stale.union(matching(lacking, arrived, ["vehicle_id_nk"]).select(*FACT_RIDE.address))
 
 
 def upsert_rides(warehouse: Warehouse, raw: DataFrame, run_ts: datetime | str | None = None) -> FactChanges:
     """Merge new, late and corrected raw rides into the stored fact, and retry the quarantined ones."""
-    return _upsert(warehouse, RIDE_FACT, raw, run_instant(run_ts), _stale_rides(warehouse))
+    changes = _upsert(warehouse, RIDE_FACT, raw, run_instant(run_ts), _stale_rides(warehouse))
+    warehouse.note_links(FACT_RIDE)
+    return changes
 
 
 def upsert_payments(
@@ -137,23 +153,25 @@ def upsert_payments(
     return _upsert(warehouse, PAYMENT_FACT, raw, run_instant(run_ts))
 
 
-def update_dimensions(delivery: RawData, warehouse: Warehouse) -> None:
-    """Merge a delivery's users, vehicles and route snapshots into the stored dimensions."""
+def update_users(delivery: RawData, warehouse: Warehouse) -> None:
+    """Merge a delivery's users into their dimension, and their sign-ups into the time dimension."""
     star = Star(delivery)
-
-    def update_routes() -> None:
-        if latest := delivery.last_arrival(ROUTES):
-            merge_snapshots(warehouse, star.stg_routes, latest)
-
     concurrently(
         warehouse.spark,
-        update_routes,
         lambda: upsert_dimension(warehouse.dim_user, star.dim_user),
-        lambda: upsert_dimension(warehouse.dim_vehicle, star.dim_vehicle),
         lambda: append_instants(warehouse.dim_datetime, instants_in(star.stg_users, "created_at")),
     )
 
 
+def update_dimensions(delivery: RawData, warehouse: Warehouse) -> None:
+    """Merge a delivery's users, vehicles and route snapshots into the stored dimensions."""
+    concurrently(
+        warehouse.spark,
+        lambda: update_users(delivery, warehouse),
+        lambda: load_fleet_dimensions(delivery, warehouse),
+    )
+
+
 def merge_delivery(delivery: RawData, warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
     """The nightly job: merge the newly arrived raw rows, dimensions first, then rides and payments."""
     run_ts = run_instant(run_ts)

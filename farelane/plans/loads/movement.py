@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from farelane.functions.timestamps import run_instant
 from farelane.operators.days import distinct_days
 from farelane.operators.joins import matching
+from farelane.plans.dimensions.entities import upsert_dimension
 from farelane.plans.dimensions.instants import append_instants, instants_in
+from farelane.plans.dimensions.routes import merge_snapshots, number_owners
 from farelane.plans.facts.movement import (
     MANDATORY,
     MEASURES,
     WINDOW_KEY,
+    fold_streamed_movement,
     link_windows,
     movement_fact,
     movement_windows,
@@ -22,24 +25,40 @@ from farelane.plans.facts.movement import (
     with_window,
 )
 from farelane.plans.facts.quarantine import reason, stamped
+from farelane.plans.loads.batch import refresh_dimensions
 from farelane.plans.loads.events import EventMerge
+from farelane.plans.loads.relinking import rows_on_changed_routes
 from farelane.plans.staging.load import admit_messages
 from farelane.plans.star import Star
-from farelane.plans.warehouse import Warehouse
+from farelane.plans.warehouse import DIM_ROUTE, DIM_VEHICLE, FACT_VEHICLE_MOVEMENT, MOVEMENT_QUARANTINE, Warehouse
 from farelane.session import concurrently
-from farelane.sources.raw import RawData
+from farelane.sources.basis import Basis
+from farelane.sources.batches import LiveTable
+from farelane.sources.raw import ROUTES, RawData
 from farelane.sources.scratch import materialize, scratch_scope
+from farelane.sources.tables import StoredTable, TableSpec
 from farelane.sources.topic import MessageSource
 
+_LINKED = (FACT_VEHICLE_MOVEMENT, MOVEMENT_QUARANTINE)
+
 
 def load_fleet_dimensions(raw: RawData, warehouse: Warehouse) -> None:
-    """Store the two dimensions that windows are linked to, for a warehouse without the batch job."""
+    """Merge vehicles and route snapshots into their dimensions. Stored rows and their keys stay."""
     star = Star(raw)
-    concurrently(
-        raw.spark,
-        lambda: warehouse.dim_vehicle.replace(star.dim_vehicle),
-        lambda: warehouse.dim_route.replace(star.dim_route),
-    )
+
+    def load_vehicles() -> None:
+        if warehouse.dim_vehicle.exists():
+            upsert_dimension(warehouse.dim_vehicle, star.dim_vehicle)
+        else:
+            refresh_dimensions(star, warehouse, [DIM_VEHICLE])
+
+    def load_routes() -> None:
+        if not warehouse.dim_route.exists():
+            refresh_dimensions(star, warehouse, [DIM_ROUTE])
+        elif latest := raw.last_arrival(ROUTES):
+            merge_snapshots(warehouse, star.stg_routes, latest)
+
+    concurrently(raw.spark, load_vehicles, load_routes)
 
 
 def _link(warehouse: Warehouse, windows: DataFrame) -> DataFrame:
@@ -47,42 +66,50 @@ def _link(warehouse: Warehouse, windows: DataFrame) -> DataFrame:
 
 
 class _WindowUpdate(NamedTuple):
-    """``linked`` is the new state of the ``touched`` windows, which all lie on ``days``."""
+    """``linked`` is the new state of the ``touched`` windows, which all lie on ``days``.
+
+    A batch job rewrites those days. A stream gives the number of its ``batch``, and writes just the windows.
+    """
 
     warehouse: Warehouse
     linked: DataFrame
     touched: DataFrame
     days: set[date]
     run_ts: datetime
+    batch: int | None = None
+
+    def table(self, spec: TableSpec) -> StoredTable | LiveTable:
+        return self.warehouse.table(spec) if self.batch is None else self.warehouse.live(spec, self.batch)
 
     def write_instants(self) -> None:
         append_instants(self.warehouse.dim_datetime, instants_in(self.linked, "window_start"))
 
     def write_fact(self) -> None:
-        fact = self.warehouse.fact_vehicle_movement
+        fact = self.table(FACT_VEHICLE_MOVEMENT)
         touched = self.touched.withColumnRenamed("vehicle_id", "vehicle_id_nk")
         before = matching(fact.read(self.days), touched, fact.spec.key)
-        rows = with_ids(movement_fact(self.linked), before, fact.state().version)
-        fact.log_changes(stamped(rows, self.run_ts), outdated=before)
+        rows = with_ids(movement_fact(self.linked), before, self.warehouse)
+        fact.merge(stamped(rows, self.run_ts), outdated=before)
 
     def write_quarantine(self) -> None:
-        quarantine = self.warehouse.movement_quarantine
+        quarantine = self.table(MOVEMENT_QUARANTINE)
         before = matching(quarantine.read(self.days), self.touched, WINDOW_KEY)
-        quarantine.log_changes(stamped(quarantined_windows(self.linked), self.run_ts), outdated=before)
+        quarantine.merge(stamped(quarantined_windows(self.linked), self.run_ts), outdated=before)
 
 
-def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime) -> None:
+def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime, batch: int | None = None) -> None:
     """Recompute the windows that a merge touches, reading only their days, and then commit it."""
     if not merge.table.exists():
         if warehouse.fact_vehicle_movement.exists():
             raise ValueError("the movement fact was stored without its events; backfill it before merging")
         merge.table.publish()
+        warehouse.note_links(*_LINKED)
     if not merge.days:
         return merge.commit()
     touched = with_window(merge.changed).select(*WINDOW_KEY).distinct()
     neighbours = matching(with_window(merge.unchanged_on(merge.days)), touched, WINDOW_KEY)
     windows = movement_windows(merge.added.unionByName(neighbours.drop("window_start")))
-    update = _WindowUpdate(warehouse, materialize(_link(warehouse, windows)), touched, merge.days, run_ts)
+    update = _WindowUpdate(warehouse, materialize(_link(warehouse, windows)), touched, merge.days, run_ts, batch)
     concurrently(warehouse.spark, update.write_instants, update.write_quarantine)
     update.write_fact()
     merge.commit()
@@ -96,7 +123,12 @@ def _moving(warehouse: Warehouse, linked: DataFrame, run_ts: datetime) -> _Windo
 
 
 def _relink_fact(warehouse: Warehouse, run_ts: datetime) -> None:
-    stored = warehouse.fact_vehicle_movement.read().selectExpr(
+    def periods(dim_route: DataFrame) -> DataFrame:
+        owners = number_owners(dim_route)
+        return owners.selectExpr("route_number", "route_sk", "owned_from AS starts", "owned_to AS ends")
+
+    fact = warehouse.fact_vehicle_movement
+    stored = rows_on_changed_routes(fact, warehouse.dim_route, periods, "route_number", "window_start").selectExpr(
         "vehicle_id_nk AS vehicle_id", "route_number", "window_start", *MEASURES, "route_sk AS stored_sk"
     )
     if update := _moving(warehouse, _link(warehouse, stored).where("NOT route_sk <=> stored_sk"), run_ts):
@@ -113,20 +145,21 @@ def _retry_quarantine(warehouse: Warehouse, run_ts: datetime) -> None:
 
 
 def relink_windows(warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:
-    """Link stored windows anew if routes or vehicles have changed since; otherwise this costs nothing.
+    """Fold in the stream's windows, and link those anew that changed routes or vehicles concern.
 
     Windows move to the route version that now owns their number, and into or out of the quarantine. One
     that changes tables enters the new one before it leaves the old, so no failure can lose it.
     """
+    fold_streamed_movement(warehouse)
     fact, quarantine = warehouse.fact_vehicle_movement, warehouse.movement_quarantine
-    routes, vehicles = warehouse.dim_route.as_input(), warehouse.dim_vehicle.as_input()
-    changed = [version for version in (routes, vehicles) if not quarantine.state().includes(version)]
-    if routes in changed and fact.state().folders:
+    dimensions = (warehouse.dim_route, warehouse.dim_vehicle)
+    is_worth_retrying = any(Basis(quarantine, dimension).has_changed for dimension in dimensions)
+    if fact.folders() and Basis(fact, warehouse.dim_route).has_changed:
         _relink_fact(warehouse, run_instant(run_ts))
-    if changed and quarantine.state().folders:
+    if quarantine.folders() and is_worth_retrying:
         _retry_quarantine(warehouse, run_instant(run_ts))
-    for version in changed:
-        quarantine.publish(progress=version)
+    if fact.exists():
+        warehouse.note_links(*_LINKED)
 
 
 def load_events(warehouse: Warehouse, events: DataFrame, run_ts: datetime | str | None = None) -> None:
@@ -139,7 +172,7 @@ def load_events(warehouse: Warehouse, events: DataFrame, run_ts: datetime | str
             lambda: relink_windows(warehouse, run_ts),
         )
         apply_events(warehouse, merge, run_ts)
-        concurrently(spark, warehouse.fact_vehicle_movement.compact, warehouse.movement_quarantine.compact)
+        warehouse.note_links(*_LINKED)
 
 
 def load_movement(source: MessageSource, warehouse: Warehouse, run_ts: datetime | str | None = None) -> None:

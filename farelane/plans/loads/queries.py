@@ -18,10 +18,12 @@ from farelane.plans.facts.rides import link_rides
 from farelane.plans.facts.transactions import RIDE_FACT
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.loads.batch import daily_fact_summary, load_dimensions, load_warehouse
+from farelane.plans.loads.cycle import route_version_totals, run_cycle
 from farelane.plans.loads.export import export_tables, served_route_totals
 from farelane.plans.loads.incremental import (
     fit_late_snapshot,
     update_dimensions,
+    update_users,
     upsert_payments,
     upsert_rides,
 )
@@ -30,7 +32,7 @@ from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_PAYMENT, FACT_RIDE, Warehouse
 from farelane.sources.database import Database, private_database
 from farelane.sources.lake import Lake
-from farelane.sources.raw import MESSAGES, PAYMENTS, RIDES, ROUTES, VEHICLES, RawData
+from farelane.sources.raw import MESSAGES, PAYMENTS, RIDES, ROUTES, RawData
 from farelane.sources.scratch import materialize, scratch_folder
 from farelane.sources.topic import MessageFolder
 
@@ -66,6 +68,18 @@ def warehouse_restart(
     return daily_fact_summary(reopened)
 
 
+def warehouse_full_cycle(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Run a whole cycle at ``cutoff`` and one on the rest and the messages; total the facts after each."""
+    raw, warehouse = RawData.from_folder(spark, source), Warehouse(spark, target)
+    marts = f"{warehouse.location}/marts"
+    run_cycle(raw.arrived_until(cutoff).replacing(MESSAGES, raw[MESSAGES].where("false")), warehouse, marts, cutoff)
+    first = route_version_totals(warehouse).selectExpr("1 AS cycle_no", "*")
+    run_cycle(raw.arrived_after(cutoff).replacing(MESSAGES, raw[MESSAGES]), warehouse, marts)
+    return first.union(route_version_totals(warehouse).selectExpr("2 AS cycle_no", "*"))
+
+
 def fact_ride_upsert(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
@@ -82,10 +96,10 @@ def fact_payment_upsert(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Store the payment fact as of ``cutoff``, merge in everything later, and list the changed payments."""
-    raw, warehouse = RawData.from_folder(spark, source).without(ROUTES, VEHICLES), Warehouse(spark, target)
+    raw, warehouse = RawData.from_folder(spark, source), Warehouse(spark, target)
     backfill(raw.arrived_until(cutoff), warehouse, cutoff, [FACT_PAYMENT])
     delivery = raw.arrived_after(cutoff)
-    update_dimensions(delivery, warehouse)
+    update_users(delivery, warehouse)
     changes = upsert_payments(warehouse, delivery[PAYMENTS])
     return changes.report(["user_id_nk", "ride_id_nk", "created_ts", "amount", "payment_method", "status"])
 
@@ -94,7 +108,7 @@ def scd2_late_snapshot(
     spark: SparkSession, source: str, target: str | None = None, snapshot_ts: datetime = CUTOFF
 ) -> DataFrame:
     """Load without one route snapshot, fit it in afterwards, and list the rides that it moves."""
-    raw, warehouse = RawData.from_folder(spark, source).without(VEHICLES), Warehouse(spark, target)
+    raw, warehouse = RawData.from_folder(spark, source), Warehouse(spark, target)
     punctual = raw.replacing(ROUTES, raw[ROUTES].where(F.col("snapshot_ts") != instant(snapshot_ts)))
     backfill(punctual, warehouse, tables=[FACT_RIDE])
     return fit_late_snapshot(warehouse, Star(raw).stg_routes, snapshot_ts)

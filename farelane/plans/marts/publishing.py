@@ -20,6 +20,7 @@ from farelane.plans.warehouse import (
     Warehouse,
 )
 from farelane.session import concurrently
+from farelane.sources.basis import Basis
 from farelane.sources.tables import StoredTable, TableSpec
 
 DAILY_REVENUE = TableSpec(
@@ -133,7 +134,7 @@ def publish_mart(mart: Mart, stored: dict[TableSpec, DataFrame], location: str)
 
 def publish_marts(warehouse: Warehouse, location: str) -> DataFrame:
     """Rebuild the analysts' marts from the stored warehouse. Returns the totals of each."""
-    stored = {spec: warehouse.table(spec).read() for spec in {s for mart in MARTS for s in mart.inputs}}
+    stored = {spec: warehouse.loaded(spec) for spec in {s for mart in MARTS for s in mart.inputs}}
     jobs = [partial(publish_mart, mart, stored, location) for mart in MARTS]
     return union_all(*concurrently(warehouse.spark, *jobs))
 
@@ -147,16 +148,16 @@ def published_marts(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def refresh_daily_revenue(warehouse: Warehouse, location: str) -> DataFrame:
     """Rebuild the days of the revenue mart whose rides have changed. Returns the restated figures.
 
-    The mart notes which version of the ride fact it reflects. So a refresh catches up on any number of
+    The mart notes which folders of the ride fact it reflects. So a refresh catches up on any number of
     loads, reads only the days they rewrote, and does nothing when repeated.
     """
     mart = StoredTable(warehouse.spark, location, DAILY_REVENUE)
-    latest = warehouse.fact_ride.as_input()
-    days = warehouse.fact_ride.partitions_changed(since=mart.state().progress.get(latest.source, 0))
+    basis = Basis(mart, warehouse.fact_ride)
+    days = basis.changed_partitions()
     before = mart.read(days)
-    if days:
-        rebuilt = revenue.revenue_by_route_and_day(warehouse.fact_ride.read(days))
-        mart.replace(rebuilt, partitions=days, progress=latest)
+    if basis.has_changed:
+        mart.replace(revenue.revenue_by_route_and_day(warehouse.loaded(FACT_RIDE, days)), partitions=days)
+        basis.note()
     return (
         compare_states(before, mart.read(days), DAILY_REVENUE.key, ["rides", "revenue"])
         .where("merge_action != 'kept'")

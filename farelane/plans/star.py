@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.plans import warehouse as tables
 from farelane.plans.dimensions.entities import user_dimension, vehicle_dimension
 from farelane.plans.dimensions.routes import route_dimension
 from farelane.plans.facts.movement import link_windows, movement_fact, movement_windows
@@ -99,19 +100,22 @@ class Star:
 
 
 class StoredStar:
-    """The dimensions, facts and position events of a warehouse, under the names that ``Star`` has."""
+    """The dimensions, facts and position events of a warehouse, under the names that ``Star`` has.
+
+    Asking for a table that was never loaded raises LookupError.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    dim_user = cached_property(lambda self: self.warehouse.dim_user.read())
-    dim_vehicle = cached_property(lambda self: self.warehouse.dim_vehicle.read())
-    dim_route = cached_property(lambda self: self.warehouse.dim_route.read())
-    fact_ride = cached_property(lambda self: self.warehouse.fact_ride.read())
+    dim_user = cached_property(lambda self: self.warehouse.loaded(tables.DIM_USER))
+    dim_vehicle = cached_property(lambda self: self.warehouse.loaded(tables.DIM_VEHICLE))
+    dim_route = cached_property(lambda self: self.warehouse.loaded(tables.DIM_ROUTE))
+    fact_ride = cached_property(lambda self: self.warehouse.loaded(tables.FACT_RIDE))
     rides = cached_property(lambda self: self.fact_ride)
-    fact_payment = cached_property(lambda self: self.warehouse.fact_payment.read())
-    fact_movement = cached_property(lambda self: self.warehouse.fact_vehicle_movement.read())
-    stg_positions = cached_property(lambda self: self.warehouse.position_events.read())
+    fact_payment = cached_property(lambda self: self.warehouse.loaded(tables.FACT_PAYMENT))
+    fact_movement = cached_property(lambda self: self.warehouse.loaded(tables.FACT_VEHICLE_MOVEMENT))
+    stg_positions = cached_property(lambda self: self.warehouse.loaded(tables.POSITION_EVENTS))
 
 
 def open_star(spark: SparkSession, source: str) -> Star | StoredStar:

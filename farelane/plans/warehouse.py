@@ -9,6 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.constraints import dangling_keys, enforce, incomplete_rows, repeated_keys
+from farelane.sources.basis import Basis
+from farelane.sources.batches import BatchFolders, LiveTable
+from farelane.sources.files import Location
 from farelane.sources.scratch import scratch_folder
 from farelane.sources.tables import Draft, StoredTable, TableSpec
 
@@ -151,6 +154,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location or scratch_folder(spark, "warehouse"))
+        self.root = Location(spark, self.location)
         self._tables: dict[TableSpec, StoredTable] = {}
         self.dim_user = self.table(DIM_USER)
         self.dim_vehicle = self.table(DIM_VEHICLE)
@@ -168,6 +172,26 @@ class Warehouse:
         """Any table of this warehouse. All threads of a job get the same object, and so can't collide."""
         return self._tables.setdefault(spec, StoredTable(self.spark, self.location, spec))
 
+    def loaded(self, spec: TableSpec, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of a table for its readers, to whom a missing one must not look empty."""
+        if not self.table(spec).exists():
+            raise LookupError(f"{spec.name} has not been loaded into {self.location}")
+        return self.table(spec).read(partitions)
+
+    def live(self, spec: TableSpec, batch: int | None = None) -> LiveTable:
+        """A table with the upserts of its stream, also those that haven't been folded into it yet."""
+        return LiveTable(self.table(spec), batch)
+
+    def batches(self, spec: TableSpec) -> BatchFolders:
+        """A table to which a stream only appends."""
+        return BatchFolders(self.root, spec)
+
+    def note_links(self, *specs: TableSpec) -> None:
+        """Record that these tables are linked to the present routes and vehicles, so merges needn't check."""
+        for spec in specs:
+            Basis(self.table(spec), self.dim_route).note()
+            Basis(self.table(spec), self.dim_vehicle).note()
+
     def tables(self) -> list[StoredTable]:
         """The star schema with its quarantines and events, and any other table that has been opened."""
         return list(self._tables.values())

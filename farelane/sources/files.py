@@ -1,9 +1,13 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss")
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -43,24 +47,37 @@ class Location:
         file_system, path = self._resolve()
         return bool(file_system.globStatus(path))
 
-    def read_text(self) -> str:
+    def read_lines(self) -> list[str]:
+        """The lines of a small text file; none if it is missing."""
         file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create(self, text: str) -> bool:
-        """Make this file appear with all its content at once. Returns False if it is already there."""
+        if not file_system.exists(path):
+            return []
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Give a small text file new content. A reader sees all of the old or all of the new."""
         file_system, path = self._resolve()
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        return not file_system.exists(path) and file_system.rename(draft, path)
+        scheme = file_system.getUri().getScheme()
+        if scheme == "file":
+            # Checksums are separate files there, which couldn't be switched along with their content.
+            file_system = file_system.getRawFileSystem()
+        # An object store replaces an object in one step as it is; file systems do so only by renaming.
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft") if scheme in _RENAMING_SCHEMES else path
+        with closing(file_system.create(draft, True)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+        if draft is not path and not file_system.rename(draft, path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, options)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this folder a name that isn't taken yet."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Name a folder in this one that nothing else uses. The first write creates it."""

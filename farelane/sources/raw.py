@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from farelane.functions.timestamps import as_zoneless, instant
 from farelane.sources.files import Location
-from farelane.sources.schemas import no_rows, require_columns, schema_of
+from farelane.sources.schemas import require_columns, schema_of
 
 FILES_PER_BATCH = 1_000
 
@@ -105,6 +105,14 @@ MESSAGES = RawTable(
 
 # The tables that hold entities, as opposed to undecoded messages.
 ENTITY_TABLES = (USERS, ROUTES, VEHICLES, RIDES, PAYMENTS, POSITIONS)
+# Where the operational database leaves its plain dumps in a bucket.
+DUMPS = {
+    USERS: "users/users.parquet",
+    ROUTES: "routes/routes.parquet",
+    VEHICLES: "vehicles/vehicles.parquet",
+    RIDES: "rides/data.parquet",
+    PAYMENTS: "payments/payments.parquet",
+}
 
 
 def read_table(spark: SparkSession, table: RawTable, path: str) -> DataFrame:
@@ -175,6 +183,12 @@ class RawData:
         """One plain dump of the operational database, given as a path for each table name."""
         return cls(spark, lambda table: read_export(spark, table, paths[table.name], arrived_at))
 
+    @classmethod
+    def from_bucket(cls, spark: SparkSession, bucket: str, arrived_at: datetime) -> "RawData":
+        """The same for dumps that lie in their usual places in one bucket or folder."""
+        paths = {table.name: (Location(spark, bucket) / path).uri for table, path in DUMPS.items()}
+        return cls.from_export(spark, paths, arrived_at)
+
     def arrived_until(self, cutoff: datetime) -> "RawData":
         """What a run at ``cutoff`` would have found."""
         return RawData(self.spark, lambda t: self[t].where(F.col(t.arrival) <= instant(cutoff)))
@@ -187,10 +201,6 @@ class RawData:
         """The same data with other rows for one table."""
         return RawData(self.spark, lambda wanted: rows if wanted == table else self[wanted])
 
-    def without(self, *tables: RawTable) -> "RawData":
-        """The same data with some tables left unread, as if they were empty."""
-        return RawData(self.spark, lambda t: no_rows(self.spark, t.schema) if t in tables else self[t])
-
     def last_arrival(self, table: RawTable) -> datetime | None:
         """When the latest rows of a table arrived; None if it is empty."""
         if table not in self._last_arrivals:

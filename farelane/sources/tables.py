@@ -1,40 +1,27 @@
-"""Parquet tables whose writes become visible all at once (write, audit, publish).
+"""Parquet tables whose writes become visible all at once: write a new folder, check it, switch a pointer.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and can't read from the
-folder it writes. So every write here is a plain ``DataFrame.write`` to a fresh folder, followed by a
-small numbered JSON file that lists the folders which now make up the table. A job that dies earlier
-leaves only a folder that nothing lists, and a DataFrame read before a write keeps showing the old
-state. Published folders are never changed or removed.
+folder it writes. So every write is a plain ``DataFrame.write`` to a fresh folder, and the text file
+``_current`` then names the folders that hold the table. A job that dies earlier leaves only a folder that
+nothing names, and a DataFrame read before a write keeps showing the old rows.
 """
 
-import json
 import threading
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelane.operators.joins import not_matching, union_all
-from farelane.operators.survivors import least_row_per_key
 from farelane.sources.files import Location, OwnFolder
 from farelane.sources.schemas import no_rows, schema_of
 
-# A partition that small writes have spread over more folders than this is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 64
-
-_ROWS, _CHANGES = "rows", "changes"
 # What Spark calls the folder of rows whose partition column is null.
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class WriteConflict(RuntimeError):
-    """Another job has changed a table in a way that a write didn't take into account."""
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: its DDL columns, its primary key and the column it is partitioned by."""
@@ -53,38 +40,32 @@ class TableSpec:
         """The columns that say which row is meant and where it lies."""
         return list(dict.fromkeys(filter(None, (*self.key, self.partition_by))))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly the table's columns and types."""
+        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema))
 
-class Progress(NamedTuple):
-    """How far a named input has been applied, such as a stream and its batch number.
-
-    It is published together with the rows, so an input that comes again is recognised and skipped.
-    """
-
-    source: str
-    position: int
-
+    def write(self, rows: DataFrame, folder: Location) -> None:
+        """Write rows to a new folder. A small partition gets one file, and a large one many tasks."""
+        rows, column = self.conform(rows), self.partition_by
+        (rows.hint("rebalance", column) if column else rows).write.parquet(folder.uri, partitionBy=column)
 
-@dataclass(frozen=True)
-class TableState:
-    """One published version: its folders, one per write and partition, and the progress of its inputs."""
-
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, progress: Progress | None) -> bool:
-        return progress is not None and self.progress.get(progress.source, -1) >= progress.position
+    def scan(self, root: Location, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders under ``root``."""
+        if not folders:
+            return no_rows(root.spark, self.schema)
+        reader = root.spark.read.schema(self.schema).option("basePath", root.uri)
+        return reader.parquet(*((root / folder).uri for folder in folders)).selectExpr(*self.schema.names)
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
     """The partition value in a folder's name; empty in a table that isn't partitioned."""
     return folder.partition("/")[2].partition("=")[2]
 
 
-def _within(folders: Iterable[str], partitions: Iterable[object] | None) -> list[str]:
+def within(folders: Iterable[str], partitions: Iterable[object] | None) -> list[str]:
     """The folders of some partitions; None stands for the whole table."""
     labels = None if partitions is None else set(map(str, partitions))
-    return [folder for folder in folders if labels is None or _partition_of(folder) in labels]
+    return [folder for folder in folders if labels is None or partition_of(folder) in labels]
 
 
 @dataclass(frozen=True)
@@ -110,7 +91,7 @@ class Draft:
 
     @property
     def partitions(self) -> set[str]:
-        return set(map(_partition_of, self.folders))
+        return set(map(partition_of, self.folders))
 
     def whole(self) -> "Draft":
         """This draft, for a writer that expects no rejects: raises if a row was set aside."""
@@ -118,184 +99,83 @@ class Draft:
             raise ValueError(f"rows for {self.table.spec.name} lack their {self.table.spec.partition_by}")
         return self
 
-    def replace(self, partitions: Iterable[object] | None = None, progress: Progress | None = None) -> None:
+    def replace(self, partitions: Collection[object] | None = None) -> None:
         """Publish the rows as the content of the table, or of just the given partitions."""
-        if _within(self.folders, partitions) != self.folders:
+        if within(self.folders, partitions) != self.folders:
             raise ValueError(f"rows for {self.table.spec.name} lie outside the partitions to replace")
-        self.table.publish(self.folders, _within(self.table.state().folders, partitions), progress)
+        self.table.publish(self.folders, removed=self.table.folders(partitions))
 
-    def append(self, progress: Progress | None = None, based_on: TableState | None = None) -> None:
+    def append(self) -> None:
         """Publish the rows beside the stored ones. Without any, the table stays as it is."""
-        if not self.folders or (not self.table.spec.partition_by and self.table.is_empty(self.folders)):
+        if not self.folders or (not self.table.spec.partition_by and self.rows.isEmpty()):
             return self.discard()
-        self.table.publish(self.folders, progress=progress, based_on=based_on)
-        self.table.compact(MAX_FOLDERS_PER_PARTITION)
+        self.table.publish(self.folders)
 
     def discard(self) -> None:
         self.location.remove()
 
 
 class StoredTable:
-    """The table ``spec`` under ``location``. A table that was never written reads as empty."""
+    """The table ``spec`` under ``location``, for one writing job at a time. Until written it reads as empty."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
+        self.location = location
         self.spec = spec
         self.root = Location(spark, location) / spec.name
-        self._last_seen = TableState()
+        self._pointer = self.root / "_current"
         self._publishing = threading.Lock()
         # Folders never change, so their files needn't be listed again for each read.
-        self._scan = lru_cache(maxsize=4)(self._open)
-
-    def state(self) -> TableState:
-        """The latest version. The versions are listed only once, as a stream publishes very many."""
-        seen = self._last_seen
-        listed = [] if seen.version else (self.root / "_versions").names()
-        published = [int(name.removesuffix(".json")) for name in listed if name.endswith(".json")]
-        version = max(published, default=seen.version)
-        while self._version_file(version + 1).exists():
-            version += 1
-        if version != seen.version:
-            self._last_seen = seen = self._state_at(version)
-        return seen
+        self._scan = lru_cache(maxsize=4)(lambda folders: spec.scan(self.root, folders))
 
     def exists(self) -> bool:
-        return self.state().version > 0
+        return self._pointer.exists()
 
-    def as_input(self) -> Progress:
-        """The latest version, for a table that is derived from this one to note what it reflects."""
-        return Progress(self.spec.name, self.state().version)
+    def folders(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """The folders under ``root`` whose Parquet files hold exactly the current rows."""
+        return within(self._pointer.read_lines(), partitions)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, other partitions aren't even listed."""
-        return self.rows_in(_within(self.state().folders, partitions))
+        return self.rows_in(self.folders(partitions))
+
+    def rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(tuple(folders))
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows with the table's columns and types, without publishing them."""
-        return self._write(self._conform(rows), _ROWS)
+        location, column = self.root.new_folder("rows=write"), self.spec.partition_by
+        self.spec.write(rows, location)
+        if not column:
+            return Draft(self, location, [location.name], aside=[])
+        folders = [f"{location.name}/{name}" for name in location.names() if name.startswith(f"{column}=")]
+        aside = within(folders, [_NO_PARTITION])
+        return Draft(self, location, [folder for folder in folders if folder not in aside], aside)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[object] | None = None, progress: Progress | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[object] | None = None) -> None:
         """Make ``rows`` the content of the table, or of just the given partitions."""
-        self.draft(rows).whole().replace(partitions, progress)
+        self.draft(rows).whole().replace(partitions)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows whose keys the table has never held."""
-        if not self.state().includes(progress):
-            self.draft(rows).whole().append(progress)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table doesn't hold."""
+        self.draft(rows).whole().append()
 
     def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Upsert by key for batch jobs: rewrite the partitions concerned and leave the others.
+        """Upsert by key: rewrite the partitions concerned and leave the others.
 
         ``outdated`` holds stored rows that go: deleted ones, and those that move to another partition.
         Both inputs are read more than once, so they should be stored or materialized.
         """
-        if not self.state().folders:
-            return self.append(rows)
+        if not self.exists():
+            return self.replace(rows)
         affected = rows if outdated is None else union_all(rows, outdated)
         partitions = affected.selectExpr(self.spec.partition_by or "''").distinct()
         if touched := [partition for (partition,) in partitions.collect()]:
-            old = _within(self.state().folders, touched)
-            kept = not_matching(self.rows_in(old), affected, self.spec.key)
-            self.publish(self.draft(kept.unionByName(self._conform(rows))).whole().folders, removed=old)
-
-    def log_changes(
-        self, rows: DataFrame, outdated: DataFrame | None = None, progress: Progress | None = None
-    ) -> None:
-        """The same upsert for streams: write only the changes, and let readers take each key's last.
+            kept = not_matching(self.read(touched), affected, self.spec.key)
+            self.replace(kept.unionByName(self.spec.conform(rows)), touched)
 
-        A micro-batch thus costs what it holds, not what its partitions hold.
-        """
-        state = self.state()
-        if not state.folders or state.includes(progress):
-            return self.append(rows, progress)
-        changes = self._conform(rows).selectExpr("*", "false AS _deleted")
-        if outdated is not None:
-            changes = union_all(changes, outdated.selectExpr(*self.spec.address, "true AS _deleted"))
-        numbered = changes.selectExpr("*", f"{state.version} AS _version")
-        self._write(numbered, _CHANGES).whole().append(progress)
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each partition that is spread over more than so many folders."""
-        folders = self.state().folders
-        counts = Counter(map(_partition_of, folders))
-        if scattered := [folder for folder in folders if counts[_partition_of(folder)] > max_folders]:
-            self.publish(self.draft(self.rows_in(scattered)).folders, removed=scattered)
-
-    def partitions_changed(self, since: int) -> set[str]:
-        """The partitions written or emptied after version ``since``."""
-        return set(map(_partition_of, set(self._state_at(since).folders) ^ set(self.state().folders)))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the latest version doesn't need, for a retention job to expire."""
-        used = {folder.partition("/")[0] for folder in self.state().folders}
-        return [(self.root / name).uri for name in self.root.names() if "=" in name and name not in used]
-
-    def rows_in(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that some of the table's folders add up to, logged changes applied."""
-        plain, logged = (tuple(f for f in folders if f.startswith(kind)) for kind in (_ROWS, _CHANGES))
-        rows = self._scan(plain, self.spec.columns)
-        if not logged:
-            return rows
-        changes = self._scan(logged, f"{self.spec.columns}, _deleted boolean, _version int")
-        last = least_row_per_key(changes, self.spec.address, ["_deleted"], first_by="-_version")
-        live = last.where("NOT _deleted").drop("_deleted", "_version")
-        return not_matching(rows, last, self.spec.address).unionByName(live)
-
-    def is_empty(self, folders: Sequence[str]) -> bool:
-        """Whether some of the table's folders hold neither rows nor changes."""
-        return self._scan(tuple(folders), self.spec.columns).isEmpty()
-
-    def publish(
-        self,
-        added: Sequence[str] = (),
-        removed: Sequence[str] = (),
-        progress: Progress | None = None,
-        based_on: TableState | None = None,
-    ) -> None:
-        """Publish the version after ``based_on``, by default after the latest.
-
-        Raises WriteConflict if another job has published that version, or has removed the same folders.
-        """
+    def publish(self, added: Sequence[str] = (), removed: Iterable[str] = ()) -> None:
+        """Switch the pointer."""
         gone = set(removed)
         with self._publishing:
-            state = based_on or self.state()
-            published = TableState(
-                version=state.version + 1,
-                folders=[*(folder for folder in state.folders if folder not in gone), *added],
-                progress=state.progress | dict([progress] if progress else []),
-            )
-            listing = json.dumps(asdict(published), indent=1)
-            if not (gone <= set(state.folders) and self._version_file(published.version).create(listing)):
-                raise WriteConflict(f"another job has written {self.spec.name} meanwhile")
-            self._last_seen = published
-
-    def _version_file(self, version: int) -> Location:
-        return self.root / "_versions" / f"{version:09d}.json"
-
-    def _state_at(self, version: int) -> TableState:
-        return TableState(**json.loads(self._version_file(version).read_text())) if version else TableState()
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema)
-        )
-
-    def _open(self, folders: tuple[str, ...], columns: str) -> DataFrame:
-        schema = schema_of(columns)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(*((self.root / folder).uri for folder in folders)).selectExpr(*schema.names)
-
-    def _write(self, rows: DataFrame, kind: str) -> Draft:
-        location, column = self.root.new_folder(f"{kind}={self.state().version + 1}"), self.spec.partition_by
-        if not column:
-            rows.write.parquet(location.uri)
-            return Draft(self, location, [location.name], aside=[])
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(location.uri)
-        folders = [f"{location.name}/{name}" for name in location.names() if name.startswith(f"{column}=")]
-        aside = _within(folders, [_NO_PARTITION])
-        return Draft(self, location, [folder for folder in folders if folder not in aside], aside)
+            self._pointer.write_lines([*(folder for folder in self.folders() if folder not in gone), *added])

@@ -25,8 +25,9 @@ class MessageFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, MESSAGES, self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, MESSAGES, self.path, self.files_per_batch)
+    def stream(self, spark: SparkSession, at_once: bool = False) -> DataFrame:
+        """New messages; ``at_once`` lifts the limit on the size of a batch."""
+        return stream_table(spark, MESSAGES, self.path, None if at_once else self.files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,12 @@ class Topic:
         reader = spark.read.format("kafka").options(**self.reader_options())
         return messages_of(reader.option("endingOffsets", self.ending_offsets).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return messages_of(spark.readStream.format("kafka").options(**self.reader_options()).load())
+    def stream(self, spark: SparkSession, at_once: bool = False) -> DataFrame:
+        """New messages; ``at_once`` lifts the limit on the size of a batch."""
+        options = self.reader_options()
+        if at_once:
+            options.pop("maxOffsetsPerTrigger", None)
+        return messages_of(spark.readStream.format("kafka").options(**options).load())
 
 
 MessageSource = MessageFolder | Topic

@@ -4,6 +4,9 @@ Each ``start_*`` function takes a streaming DataFrame and a warehouse, and retur
 Without ``every`` it works off what has arrived and stops; with an interval such as "1 minute" it runs
 on. Starting it again on the same warehouse resumes without losing or doubling a row.
 
+A batch writes only its own rows, to a folder of its own. ``Warehouse.live`` shows a table with those batches
+applied, and folding merges them into the stored table: at the end of a run, or by the nightly ``compact``.
+
 Only ``closed_windows`` trades completeness for bounded state. The others accept a row however late it
 is, so the order of arrival and the cut into batches never change what they end up storing.
 """

@@ -1,15 +1,27 @@
-"""Five-minute movement windows that are written once, after a fixed wait for late events."""
+"""Five-minute movement windows that are written once, after a fixed wait for late events.
+
+A watermark is only fair to events that come in the order in which the broker received them, and the files of a
+backlog are in no such order. So whatever has arrived is first cut into slices by ``received_at``, and the
+windowing stream is fed one slice after the other. Its state holds one slice and the wait, never the backlog.
+"""
+
+import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.timestamps import as_zoned, as_zoneless, day_of
+from farelane.functions.timestamps import DAY, as_zoned, as_zoneless, day_of, epoch_seconds
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.facts.movement import WINDOW_KEY, WINDOW_MINUTES, window_measures
 from farelane.plans.warehouse import WINDOW_MEASURES, Warehouse
+from farelane.sources.files import Location
+from farelane.sources.schemas import no_rows
 from farelane.sources.tables import TableSpec
-from farelane.streaming.runner import start_aggregate
+from farelane.streaming.runner import follow, start_file_sink, start_stream
+
+log = logging.getLogger(__name__)
 
 CLOSED_WINDOWS = TableSpec(
     "closed_movement_windows",
@@ -18,6 +30,14 @@ CLOSED_WINDOWS = TableSpec(
     key=WINDOW_KEY,
     partition_by="service_date",
 )
+# A slice ends after so many events, or with its fortnight.
+SLICE_EVENTS = 50_000_000
+SLICE_SECONDS = 14 * DAY
+
+_EVENT = """event_id string, vehicle_id bigint, route_number string, event_time timestamp_ntz,
+    speed_kmh decimal(6,2), passengers_estimated int, received_at timestamp_ntz"""
+_WAITING = TableSpec("closed_windows_waiting", f"{_EVENT}, slice bigint", key=(), partition_by="slice")
+_FED = "closed_windows_fed"
 
 
 def start_closed_windows(
@@ -25,22 +45,65 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Write each window once the stream is ``lateness`` past it, then forget it and its event ids.
 
-    Events must arrive in about the order in which the broker received them; those for a closed window
-    are dropped, and ``follow`` reports how many. An event dated after its own arrival is ignored, since
-    a single fast clock would otherwise close everyone's windows hours early.
+    Events for a closed window are dropped, and ``late_events`` says how many. An event dated after its own
+    arrival is ignored, since a single fast clock would otherwise close everyone's windows hours early.
     """
+    waiting, fed = warehouse.batches(_WAITING), warehouse.root / _FED
+
+    def catch_up() -> None:
+        events = warehouse.spark.readStream.schema(_EVENT).option("recursiveFileLookup", True).parquet(fed.uri)
+        report = follow(start_file_sink(_closed(events, lateness), warehouse, CLOSED_WINDOWS))
+        _late_count(warehouse).write_lines([str(late_events(warehouse) + report.late_rows)])
+
+    def feed(batch: DataFrame, number: int) -> None:
+        if waiting.folder(number).exists() and fed.exists():
+            catch_up()
+        waiting.write(_with_slice(batch), number)
+        names = [name for name in waiting.folder(number).names() if name.startswith("slice=")]
+        for name in sorted(names, key=lambda name: int(name.removeprefix("slice="))):
+            (waiting.folder(number) / name).move_to(fed / f"batch={number}" / name)
+            catch_up()
+        log.info("%d events have been dropped as late so far", late_events(warehouse))
+
+    return start_stream(copies.where("event_time <= received_at"), warehouse, _WAITING.name, feed, every)
+
+
+def read_closed_windows(warehouse: Warehouse) -> DataFrame:
+    """The windows that have been written so far."""
+    folder, schema = warehouse.root / CLOSED_WINDOWS.name, CLOSED_WINDOWS.schema
+    if not folder.exists():
+        return no_rows(warehouse.spark, schema)
+    return warehouse.spark.read.schema(schema).parquet(folder.uri)
+
+
+def late_events(warehouse: Warehouse) -> int:
+    """How many events have come after their window was closed, as Spark counts them."""
+    return sum(map(int, _late_count(warehouse).read_lines()))
+
+
+def _late_count(warehouse: Warehouse) -> Location:
+    return warehouse.root / CLOSED_WINDOWS.name / "_late_events"
+
+
+def _with_slice(events: DataFrame) -> DataFrame:
+    """Add a ``slice`` number that never falls as ``received_at`` rises."""
+    second, parts = epoch_seconds("received_at"), math.ceil(events.count() / SLICE_EVENTS)
+    number = F.floor(second / SLICE_SECONDS)
+    if shares := [part / parts for part in range(1, parts)]:
+        cuts = events.agg(F.percentile_approx(second, shares, 100 * parts)).first()[0]
+        number += F.size(F.filter(F.lit(cuts), lambda cut: cut < second))
+    return events.withColumn("slice", number)
+
+
+def _closed(events: DataFrame, lateness: str) -> DataFrame:
     group, readings = ["vehicle_id", "route_number", "window"], ["speed_kmh", "passengers_estimated"]
     windowed = (
-        copies.where("event_time <= received_at")
-        .withColumn("clock", as_zoned("event_time"))
+        events.withColumn("clock", as_zoned("event_time"))
         .withWatermark("clock", lateness)
         .withColumn("window", F.window("clock", f"{WINDOW_MINUTES} minutes"))
         .select(*group, "event_id", "received_at", *readings)
     )
     # An aggregate, unlike dropDuplicates, combines the copies of a hot id before the shuffle.
-    events = least_row_per_key(windowed, [*group, "event_id"], ["received_at", *readings])
-    windows = events.groupBy(*group).agg(*window_measures())
-    closed = windows.withColumn("window_start", as_zoneless("window.start"))
-    dated = closed.withColumn("service_date", day_of("window_start"))
-    append = warehouse.table(CLOSED_WINDOWS).append
-    return start_aggregate(dated, warehouse, CLOSED_WINDOWS.name, append, every, mode="append")
+    distinct = least_row_per_key(windowed, [*group, "event_id"], ["received_at", *readings])
+    closed = distinct.groupBy(*group).agg(*window_measures()).withColumn("window_start", as_zoneless("window.start"))
+    return closed.withColumn("service_date", day_of("window_start"))

@@ -4,7 +4,6 @@ The events that count are kept in a table by day. The stream's state knows for e
 days its copies lie, so a batch reads only the days it concerns, never the whole history.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,17 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.numbers import ratio, speed_total
 from farelane.functions.timestamps import MINUTE, day_of, floor_time, run_instant, seconds
-from farelane.operators.days import days_around, distinct_days
+from farelane.operators.days import distinct_days
 from farelane.operators.joins import matching
-from farelane.operators.survivors import least_row_per_key
 from farelane.plans.loads.events import EventMerge
-from farelane.plans.loads.movement import apply_events, relink_windows
-from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
+from farelane.plans.loads.movement import apply_events
+from farelane.plans.staging.cleaning import EVENT_PRECEDENCE, first_copies
 from farelane.plans.staging.messages import accepted_messages, decode_messages, rejected_messages
-from farelane.plans.warehouse import POSITION_EVENTS, Warehouse
+from farelane.plans.warehouse import POSITION_EVENTS, REJECTED_MESSAGES, Warehouse
 from farelane.session import concurrently
-from farelane.sources.tables import Progress, StoredTable, TableSpec
-from farelane.streaming.runner import start_aggregate
+from farelane.sources.scratch import materialize
+from farelane.sources.tables import StoredTable, TableSpec
+from farelane.streaming.runner import start_aggregate, with_history
 
 ROUTE_SPEED_EVENTS = replace(POSITION_EVENTS, name="route_speed_events")
 ROUTE_SPEEDS = TableSpec(
@@ -38,14 +37,15 @@ PANE_SECONDS = 5 * MINUTE
 PANES_PER_WINDOW = 3
 
 
-def _tracked(copies: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each event its best copy so far, and the ``days`` of all its copies."""
-    return least_row_per_key(copies, key, EVENT_PRECEDENCE, days=F.collect_set(day_of("event_time")))
+def _with_days(copies: DataFrame) -> DataFrame:
+    """Each batch's rows, and as each event's history the days of all its copies."""
+    return with_history(copies, ["event_id"], F.collect_set(day_of("event_time")))
 
 
-def _merge(table: StoredTable, tracked: DataFrame) -> EventMerge:
-    days = distinct_days(tracked, F.explode("days"))
-    return EventMerge.of_earliest(table, tracked.select("event_id", *EVENT_PRECEDENCE), days)
+def _merge(table: StoredTable, copies: DataFrame, batch: DataFrame) -> EventMerge:
+    events = materialize(first_copies(copies.select("event_id", *EVENT_PRECEDENCE)))
+    days = distinct_days(batch.where("event_id IS NOT NULL"), F.explode("history"))
+    return EventMerge.of_earliest(table, events, days)
 
 
 def start_movement_load(
@@ -53,23 +53,15 @@ def start_movement_load(
 ) -> StreamingQuery:
     """Keep the movement fact current from a stream of messages, as the batch job would."""
 
-    def merge_events(events: DataFrame) -> None:
-        relink_windows(warehouse)
-        apply_events(warehouse, _merge(warehouse.position_events, events), run_instant())
-
-    def apply(batch: DataFrame, progress: Progress) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
+        merge = _merge(warehouse.position_events, accepted_messages(batch), batch)
         concurrently(
             warehouse.spark,
-            lambda: merge_events(accepted_messages(batch)),
-            lambda: warehouse.rejected_messages.log_changes(rejected_messages(batch), progress=progress),
+            lambda: apply_events(warehouse, merge, run_instant(), number),
+            lambda: warehouse.live(REJECTED_MESSAGES, number).merge(rejected_messages(batch)),
         )
 
-    # Each rejected message passes through as a group of its own, so that messages are decoded once.
-    decoded = decode_messages(messages).withColumn(
-        "rejected_id", F.when(F.col("outcome") != "accepted", F.col("message_id"))
-    )
-    tracked = _tracked(decoded, ["event_id", "rejected_id"])
-    return start_aggregate(tracked, warehouse, "movement", apply, every)
+    return start_aggregate(_with_days(decode_messages(messages)), warehouse, "movement", apply, every)
 
 
 def _in_panes(events: DataFrame) -> DataFrame:
@@ -83,16 +75,10 @@ def _in_windows(panes: DataFrame) -> DataFrame:
     return windows.withColumn("service_date", day_of("window_start"))
 
 
-def route_speeds(events: DataFrame) -> DataFrame:
+def _window_speeds(readings: DataFrame) -> DataFrame:
     """Each route number's sliding windows. Events are summed per pane first, then shared out."""
-    panes = (
-        _in_panes(events)
-        .groupBy("route_number", "pane")
-        .agg(
-            F.count("*").alias("events"),
-            speed_total().alias("total"),
-            F.max("speed_kmh").alias("top"),
-        )
+    panes = readings.groupBy("route_number", "pane").agg(
+        F.count("*").alias("events"), speed_total().alias("total"), F.max("speed_kmh").alias("top")
     )
     return (
         _in_windows(panes)
@@ -107,16 +93,18 @@ def route_speeds(events: DataFrame) -> DataFrame:
 
 def start_route_speeds(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each route's speed over fifteen minutes, in windows that start every five."""
-    events, speeds = warehouse.table(ROUTE_SPEED_EVENTS), warehouse.table(ROUTE_SPEEDS)
 
-    def apply(tracked: DataFrame, _: Progress) -> None:
-        merge = _merge(events, tracked)
+    def apply(batch: DataFrame, number: int) -> None:
+        merge = _merge(warehouse.table(ROUTE_SPEED_EVENTS), batch.where("history IS NULL"), batch)
         if not merge.days:
             return
-        touched = _in_windows(_in_panes(merge.changed)).select(*ROUTE_SPEEDS.address).distinct()
-        # A window around midnight takes events from the neighbouring day as well.
-        counting = merge.added.unionByName(merge.unchanged_on(days_around(merge.days, before=1, after=1)))
-        speeds.log_changes(matching(route_speeds(counting), touched, ROUTE_SPEEDS.key), outdated=touched)
+        touched = materialize(_in_windows(_in_panes(merge.changed)).select(*ROUTE_SPEEDS.address).distinct())
+        # Only the panes of touched windows are summed again; around midnight they lie on another day.
+        starts = [F.col("window_start") + seconds(later * PANE_SECONDS) for later in range(PANES_PER_WINDOW)]
+        needed = touched.select("route_number", F.explode(F.array(*starts)).alias("pane"))
+        stored = _in_panes(merge.unchanged_on(distinct_days(needed, day_of("pane"))))
+        speeds = _window_speeds(_in_panes(merge.added).union(matching(stored, needed, needed.columns)))
+        warehouse.live(ROUTE_SPEEDS, number).merge(materialize(matching(speeds, touched, ROUTE_SPEEDS.key)), touched)
         merge.commit()
 
-    return start_aggregate(_tracked(copies, ["event_id"]), warehouse, ROUTE_SPEEDS.name, apply, every)
+    return start_aggregate(_with_days(copies), warehouse, ROUTE_SPEEDS.name, apply, every)

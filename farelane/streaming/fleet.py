@@ -10,8 +10,8 @@ from farelane.operators.joins import lookup, matching, union_all
 from farelane.plans.facts.movement import with_window
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.scratch import materialize
-from farelane.sources.tables import Progress, TableSpec
-from farelane.streaming.runner import first_arrivals, start_aggregate, start_stream
+from farelane.sources.tables import TableSpec
+from farelane.streaming.runner import first_arrivals, start_aggregate, start_stream, with_history
 
 FLEET_BOARD = TableSpec(
     "fleet_board",
@@ -20,10 +20,12 @@ FLEET_BOARD = TableSpec(
        passengers_estimated int, license_plate string, capacity int""",
     key=("vehicle_id",),
 )
+# A session that runs past midnight has a row for each day, so that a batch needs only its own days.
 VEHICLE_SESSIONS = TableSpec(
     "vehicle_sessions",
-    "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, reports bigint",
+    "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, reports bigint, service_date date",
     key=("vehicle_id", "session_start"),
+    partition_by="service_date",
 )
 OVERLOAD_ALERTS = TableSpec(
     "overload_alerts",
@@ -58,10 +60,9 @@ def start_fleet_board(copies: DataFrame, warehouse: Warehouse, every: str | None
 
     An event dated after its own arrival is ignored, so that a fast clock cannot freeze the board.
     """
-    board = warehouse.table(FLEET_BOARD)
 
-    def upsert(moved: DataFrame, progress: Progress) -> None:
-        board.log_changes(lookup(moved, _vehicles(warehouse), ["vehicle_id"]), progress=progress)
+    def upsert(moved: DataFrame, number: int) -> None:
+        warehouse.live(FLEET_BOARD, number).merge(lookup(moved, _vehicles(warehouse), ["vehicle_id"]))
 
     latest = (
         copies.where("event_time <= received_at")
@@ -72,13 +73,22 @@ def start_fleet_board(copies: DataFrame, warehouse: Warehouse, every: str | None
     return start_aggregate(latest, warehouse, FLEET_BOARD.name, upsert, every)
 
 
-def _with_session(stretches: DataFrame) -> DataFrame:
-    """Add to each stretch of reports the start of the session that it is now part of."""
-    in_order = Window.partitionBy("vehicle_id").orderBy("session_start")
+def _joined_up(stretches: DataFrame, *group: str) -> DataFrame:
+    """The sessions that stretches of reports form within each group."""
+    in_order = Window.partitionBy(*group).orderBy("session_start")
     heard_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     joins_on = F.col("session_start") <= heard_until + seconds(SESSION_GAP_SECONDS)
-    opened = stretches.withColumn("opens", F.when(joins_on, None).otherwise(F.col("session_start")))
-    return opened.withColumn("merged_start", F.max("opens").over(in_order))
+    return (
+        stretches.withColumn("opens", F.when(joins_on, None).otherwise(F.col("session_start")))
+        .withColumn("session_start", F.max("opens").over(in_order))
+        .groupBy(*group, "session_start")
+        .agg(F.max("session_end").alias("session_end"), F.sum("reports").alias("reports"))
+    )
+
+
+def read_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions so far, each as one row however many days it lasts."""
+    return _joined_up(warehouse.live(VEHICLE_SESSIONS).read(), "vehicle_id")
 
 
 def start_sessions(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -87,33 +97,24 @@ def start_sessions(copies: DataFrame, warehouse: Warehouse, every: str | None =
     Reports within one ten-minute slot of the clock are always in the same session, so they are summed
     up first. However much a vehicle sends, a task then has at most 144 of its slots a day to order.
     """
-    sessions, gap = warehouse.table(VEHICLE_SESSIONS), seconds(SESSION_GAP_SECONDS)
-
-    def extend(reports: DataFrame, progress: Progress) -> None:
-        first, last = F.min("event_time"), F.max("event_time")
-        slot = floor_time("event_time", SESSION_GAP_SECONDS).alias("slot")
-        stretches = reports.groupBy("vehicle_id", slot).agg(
-            first.alias("session_start"), last.alias("session_end"), F.count("*").alias("reports")
-        )
-        reach = reports.groupBy("vehicle_id").agg((first - gap).alias("since"), (last + gap).alias("until"))
-        in_reach = F.expr("since <= session_end AND session_start <= until")
-        nearby = lookup(sessions.read(), reach, ["vehicle_id"], "left_semi", in_reach)
-
-        parts = _with_session(union_all(stretches, nearby))
-        grown = (
-            parts.groupBy("vehicle_id", F.col("merged_start").alias("session_start"))
-            .agg(
-                F.max("session_end").alias("session_end"),
-                F.sum("reports").alias("reports"),
-                F.count("slot").alias("new_stretches"),
+    report, vehicle_day = ["vehicle_id", "event_time"], ["vehicle_id", "service_date"]
+
+    def extend(batch: DataFrame, number: int) -> None:
+        sessions = warehouse.live(VEHICLE_SESSIONS, number)
+        reports = first_arrivals(batch, report).withColumn("service_date", day_of("event_time"))
+        stretches = materialize(
+            reports.groupBy(*vehicle_day, floor_time("event_time", SESSION_GAP_SECONDS).alias("slot")).agg(
+                F.min("event_time").alias("session_start"),
+                F.max("event_time").alias("session_end"),
+                F.count("*").alias("reports"),
             )
-            .where("new_stretches > 0")
         )
-        absorbed = matching(parts.where("session_start != merged_start"), nearby, VEHICLE_SESSIONS.key)
-        sessions.log_changes(grown, outdated=absorbed, progress=progress)
+        known = matching(sessions.read(distinct_days(stretches, "service_date")), stretches, vehicle_day)
+        joined = materialize(_joined_up(union_all(stretches, known), *vehicle_day).select(*known.columns))
+        sessions.merge(joined.subtract(known), outdated=known.subtract(joined))
 
-    new_reports = first_arrivals(copies.select("vehicle_id", "event_time"), ["vehicle_id", "event_time"])
-    return start_aggregate(new_reports, warehouse, VEHICLE_SESSIONS.name, extend, every)
+    counted = with_history(copies.select(*report), report, F.count("*"))
+    return start_aggregate(counted, warehouse, VEHICLE_SESSIONS.name, extend, every)
 
 
 def _as_alerts(overloads: DataFrame) -> DataFrame:
@@ -129,14 +130,14 @@ def start_overload_alerts(
     copies: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one alert per vehicle and five minutes in which it reports more passengers than places."""
-    alerts = warehouse.table(OVERLOAD_ALERTS)
 
-    def upsert(batch: DataFrame, progress: Progress) -> None:
+    def upsert(batch: DataFrame, number: int) -> None:
+        alerts = warehouse.live(OVERLOAD_ALERTS, number)
         is_overload = F.expr("capacity > 0 AND passengers_estimated > capacity")
         overloads = with_window(lookup(batch, _vehicles(warehouse), ["vehicle_id"], "inner", is_overload))
         names = {"event_time": "first_overload_at", "passengers_estimated": "peak_passengers"}
         raised = materialize(_as_alerts(overloads.withColumnsRenamed(names)))
         known = matching(alerts.read(distinct_days(raised, "service_date")), raised, OVERLOAD_ALERTS.key)
-        alerts.log_changes(_as_alerts(raised.unionByName(known)), progress=progress)
+        alerts.merge(_as_alerts(raised.unionByName(known)))
 
     return start_stream(copies, warehouse, OVERLOAD_ALERTS.name, upsert, every)

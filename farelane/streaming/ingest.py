@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.plans.loads.events import with_service_date
@@ -11,8 +12,7 @@ from farelane.plans.staging.messages import accepted_messages, decode_messages,
 from farelane.plans.warehouse import POSITION_EVENTS, REJECTED_MESSAGES, Warehouse
 from farelane.session import concurrently
 from farelane.sources.scratch import materialize
-from farelane.sources.tables import Progress
-from farelane.streaming.runner import first_arrivals, start_aggregate, start_stream
+from farelane.streaming.runner import first_arrivals, start_aggregate, start_stream, with_history
 
 INGESTED_EVENTS = replace(
     POSITION_EVENTS,
@@ -26,21 +26,25 @@ DISTINCT_EVENTS = replace(POSITION_EVENTS, name="stg_distinct_events")
 
 def start_ingest(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Decode messages into staging; broken ones go to the dead letters with their payload."""
-    events, dead_letters = warehouse.table(INGESTED_EVENTS), warehouse.table(DEAD_LETTERS)
+    events, dead_letters = warehouse.batches(INGESTED_EVENTS), warehouse.batches(DEAD_LETTERS)
 
-    def split(batch: DataFrame, progress: Progress) -> None:
+    def split(batch: DataFrame, number: int) -> None:
         decoded = materialize(batch)
         concurrently(
             warehouse.spark,
-            lambda: events.append(with_service_date(accepted_messages(decoded)), progress),
-            lambda: dead_letters.append(rejected_messages(decoded), progress),
+            lambda: events.write(with_service_date(accepted_messages(decoded)), number),
+            lambda: dead_letters.write(rejected_messages(decoded), number),
         )
 
     return start_stream(decode_messages(messages), warehouse, "ingest", split, every)
 
 
 def start_deduplication(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each event once, however far apart its copies arrive. Every id is remembered for that."""
-    first = with_service_date(first_arrivals(copies, ["event_id"], EVENT_PRECEDENCE))
-    append = warehouse.table(DISTINCT_EVENTS).append
-    return start_aggregate(first, warehouse, DISTINCT_EVENTS.name, append, every)
+    """Append each event once, however far apart its copies arrive. The state is a count for every id."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        first = first_arrivals(batch, ["event_id"], EVENT_PRECEDENCE)
+        warehouse.batches(DISTINCT_EVENTS).write(with_service_date(first), number)
+
+    counted = with_history(copies, ["event_id"], F.count("*"))
+    return start_aggregate(counted, warehouse, DISTINCT_EVENTS.name, append, every)

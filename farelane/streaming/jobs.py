@@ -6,25 +6,48 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farelane.plans.loads.movement import relink_windows
 from farelane.plans.staging.cleaning import event_copies
 from farelane.plans.staging.messages import decode_messages, message_copies
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.raw import FILES_PER_BATCH, MESSAGES, PAYMENTS, POSITIONS, RIDES, RawTable, stream_table
+from farelane.sources.tables import TableSpec
 from farelane.sources.topic import MessageSource
 from farelane.streaming import closed_windows, corrected_windows, fleet, ingest, payments
+from farelane.streaming.runner import StreamReport, follow
 
-STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[RawTable, ...]]] = {
-    "ingest": (ingest.start_ingest, (MESSAGES,)),
-    "dedup": (ingest.start_deduplication, (POSITIONS,)),
-    "closed-windows": (closed_windows.start_closed_windows, (POSITIONS,)),
-    "movement": (corrected_windows.start_movement_load, (MESSAGES,)),
-    "route-speeds": (corrected_windows.start_route_speeds, (POSITIONS,)),
-    "fleet-board": (fleet.start_fleet_board, (POSITIONS,)),
-    "sessions": (fleet.start_sessions, (POSITIONS,)),
-    "overloads": (fleet.start_overload_alerts, (POSITIONS,)),
-    "payments": (payments.start_payment_fact, (PAYMENTS,)),
-    "ride-matching": (payments.start_ride_matching, (RIDES, PAYMENTS)),
+
+@dataclass(frozen=True)
+class Stream:
+    """How a stream starts, what it follows, and how its batches are folded into the stored tables.
+
+    One that ``sorts_backlog`` takes all that has arrived at once, and cuts it into batches itself.
+    """
+
+    start: Callable[..., StreamingQuery]
+    follows: tuple[RawTable, ...]
+    fold: Callable[[Warehouse], None] = lambda warehouse: None
+    sorts_backlog: bool = False
+
+
+def _into(spec: TableSpec) -> Callable[[Warehouse], None]:
+    return lambda warehouse: warehouse.live(spec).fold()
+
+
+STREAMS = {
+    "ingest": Stream(ingest.start_ingest, (MESSAGES,)),
+    "dedup": Stream(ingest.start_deduplication, (POSITIONS,)),
+    "closed-windows": Stream(closed_windows.start_closed_windows, (POSITIONS,), sorts_backlog=True),
+    "movement": Stream(corrected_windows.start_movement_load, (MESSAGES,), relink_windows),
+    "route-speeds": Stream(corrected_windows.start_route_speeds, (POSITIONS,), _into(corrected_windows.ROUTE_SPEEDS)),
+    "fleet-board": Stream(fleet.start_fleet_board, (POSITIONS,), _into(fleet.FLEET_BOARD)),
+    "sessions": Stream(fleet.start_sessions, (POSITIONS,), _into(fleet.VEHICLE_SESSIONS)),
+    "overloads": Stream(fleet.start_overload_alerts, (POSITIONS,), _into(fleet.OVERLOAD_ALERTS)),
+    "payments": Stream(payments.start_payment_fact, (PAYMENTS,), payments.fold_payments),
+    "ride-matching": Stream(payments.start_ride_matching, (RIDES, PAYMENTS), _into(payments.RIDE_MATCHES)),
 }
+# Tables of their own to which streams append a folder for each batch.
+APPENDED = (corrected_windows.ROUTE_SPEED_EVENTS, payments.SUCCESSFUL_PAYMENTS)
 
 
 @dataclass(frozen=True)
@@ -38,19 +61,27 @@ class Feeds:
     messages: MessageSource | None = None
     files_per_batch: int | None = FILES_PER_BATCH
 
-    def stream(self, spark: SparkSession, table: RawTable) -> DataFrame:
+    def stream(self, spark: SparkSession, table: RawTable, at_once: bool = False) -> DataFrame:
         """The raw rows of a table as they arrive; position events come flat and typed."""
         if self.messages and table == MESSAGES:
-            return self.messages.stream(spark)
+            return self.messages.stream(spark, at_once)
         if self.messages and table == POSITIONS:
-            return message_copies(decode_messages(self.messages.stream(spark)))
+            return message_copies(decode_messages(self.messages.stream(spark, at_once)))
         if not self.folder:
             raise ValueError(f"following {table.name} needs a folder of raw tables")
-        rows = stream_table(spark, table, table.path_in(self.folder), self.files_per_batch)
+        rows = stream_table(spark, table, table.path_in(self.folder), None if at_once else self.files_per_batch)
         return event_copies(rows) if table == POSITIONS else rows
 
 
 def start(name: str, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Start a stream, or resume it if it has run on this warehouse before."""
-    starter, tables = STREAMS[name]
-    return starter(*(feeds.stream(warehouse.spark, table) for table in tables), warehouse, every)
+    stream = STREAMS[name]
+    inputs = (feeds.stream(warehouse.spark, table, stream.sorts_backlog) for table in stream.follows)
+    return stream.start(*inputs, warehouse, every)
+
+
+def run(name: str, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamReport:
+    """Run a stream until it has caught up or is stopped, and then fold its batches into the stored tables."""
+    report = follow(start(name, feeds, warehouse, every))
+    STREAMS[name].fold(warehouse)
+    return report

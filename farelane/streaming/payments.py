@@ -6,16 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.timestamps import HOUR, day_of, latest_first, seconds
 from farelane.operators.days import days_around, distinct_days
-from farelane.operators.joins import matching, union_all
+from farelane.operators.joins import matching, not_matching, union_all
 from farelane.operators.ordered import OrderedGroups
 from farelane.plans.facts.payments import succeeded
+from farelane.plans.facts.transactions import PAYMENT_FACT
 from farelane.plans.loads.incremental import upsert_payments
-from farelane.plans.warehouse import FACT_PAYMENT, Warehouse
+from farelane.plans.staging.cleaning import stage_payments
+from farelane.plans.warehouse import FACT_PAYMENT, STAGED_PAYMENT, Warehouse
 from farelane.session import concurrently
-from farelane.sources.scratch import materialize
-from farelane.sources.tables import Progress, TableSpec
+from farelane.sources.scratch import materialize, scratch_scope
+from farelane.sources.tables import TableSpec
 from farelane.streaming.runner import start_stream
 
+STREAMED_PAYMENTS = TableSpec("streamed_payments", f"{STAGED_PAYMENT}, landed_at timestamp_ntz", key=("payment_id",))
 RIDE_MATCHES = TableSpec(
     "ride_payment_matches",
     "ride_id string, end_time timestamp_ntz, paid_at timestamp_ntz, is_overdue boolean, day date",
@@ -38,14 +41,32 @@ def start_payment_fact(
 ) -> StreamingQuery:
     """Keep the payment fact at each payment's latest export, so that pending ones settle.
 
-    Each batch goes through the merge of the nightly job. The stored fact is thus the only state, and the
-    stream can take over from a batch load. A batch that is replayed, or older than the fact, changes nothing.
+    A batch only appends its latest export of each payment, and reads nothing. ``current_payments`` lets those
+    compete with the stored rows, and ``fold_payments`` merges them in for good. So the stream can take over
+    from a batch load, and a batch that is replayed, or older than the fact, changes nothing.
     """
 
-    def upsert(batch: DataFrame, _: Progress) -> None:
-        upsert_payments(warehouse, batch)
+    def append(batch: DataFrame, number: int) -> None:
+        warehouse.batches(STREAMED_PAYMENTS).write(stage_payments(batch), number)
 
-    return start_stream(raw_payments, warehouse, FACT_PAYMENT.name, upsert, every)
+    return start_stream(raw_payments, warehouse, FACT_PAYMENT.name, append, every)
+
+
+def current_payments(warehouse: Warehouse) -> DataFrame:
+    """The payment fact as of the stream's latest batch, whether or not that has been folded in."""
+    streamed, stored = warehouse.batches(STREAMED_PAYMENTS).read(), warehouse.fact_payment.read().drop("load_dt")
+    ids = streamed.selectExpr("payment_id AS payment_id_nk").distinct()
+    held = warehouse.fact_quarantine.read([FACT_PAYMENT.name]).select("payment.*")
+    rivals = held.unionByName(PAYMENT_FACT.unlink(matching(stored, ids, FACT_PAYMENT.key)))
+    latest = PAYMENT_FACT.accepted(PAYMENT_FACT.link(stage_payments(streamed, rivals), warehouse))
+    return not_matching(stored, ids, FACT_PAYMENT.key).unionByName(matching(latest, ids, FACT_PAYMENT.key))
+
+
+def fold_payments(warehouse: Warehouse) -> None:
+    """Upsert the streamed payments into the stored fact, and quarantine those of unknown users."""
+    streamed = warehouse.batches(STREAMED_PAYMENTS)
+    with scratch_scope(warehouse.spark):
+        streamed.fold(lambda batches: upsert_payments(warehouse, streamed.rows_of(batches).drop("batch")))
 
 
 def _with_first_payment(ends: DataFrame, payments: DataFrame) -> DataFrame:
@@ -71,9 +92,9 @@ def start_ride_matching(
     Either side may arrive first, any time apart. A stream-stream join would have to give up on one of
     them at a watermark, so both are kept in tables by day, and a late payment withdraws its ride's flag.
     """
-    matches, payments = warehouse.table(RIDE_MATCHES), warehouse.table(SUCCESSFUL_PAYMENTS)
 
-    def match(batch: DataFrame, progress: Progress) -> None:
+    def match(batch: DataFrame, number: int) -> None:
+        matches, payments = warehouse.live(RIDE_MATCHES, number), warehouse.table(SUCCESSFUL_PAYMENTS)
         arrivals = materialize(batch.distinct())
         days, ride_ids = distinct_days(arrivals, "day"), arrivals.select("ride_id").distinct()
         known_ends = matching(matches.read(days_around(days, before=1)), ride_ids, ["ride_id"])
@@ -92,11 +113,7 @@ def start_ride_matching(
             .where("stored_rows = 0 OR NOT paid_at <=> known")
             .withColumn("is_overdue", F.isnull("paid_at"))
         )
-        concurrently(
-            warehouse.spark,
-            lambda: matches.log_changes(changed, progress=progress),
-            lambda: payments.append(new_payments, progress),
-        )
+        concurrently(warehouse.spark, lambda: matches.merge(changed), lambda: payments.append(new_payments))
 
     both = union_all(
         raw_rides.select("ride_id", "end_time").dropna(),

@@ -14,8 +14,7 @@ from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.raw import RawData
 from farelane.streaming import closed_windows, corrected_windows, fleet, ingest, payments
-from farelane.streaming.jobs import Feeds, start
-from farelane.streaming.runner import follow
+from farelane.streaming.jobs import Feeds, run
 
 
 def _with_vehicles(spark: SparkSession, source: str, target: str | None) -> Warehouse:
@@ -27,65 +26,61 @@ def _with_vehicles(spark: SparkSession, source: str, target: str | None) -> Ware
 def stream_position_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Decode messages into staging or the dead letters, and list what became of each."""
     warehouse = Warehouse(spark, target)
-    follow(start("ingest", Feeds(source), warehouse))
-    accepted = warehouse.table(ingest.INGESTED_EVENTS).read()
+    run("ingest", Feeds(source), warehouse)
+    accepted = warehouse.batches(ingest.INGESTED_EVENTS).read()
     return union_all(
         accepted.selectExpr("message_id", "'accepted' AS outcome", "event_id", *EVENT_ATTRIBUTES),
-        warehouse.table(ingest.DEAD_LETTERS).read().select("message_id", "outcome"),
+        warehouse.batches(ingest.DEAD_LETTERS).read().select("message_id", "outcome"),
     )
 
 
 def stream_dedup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each position event once, with redeliveries suppressed as they arrive."""
     warehouse = Warehouse(spark, target)
-    follow(start("dedup", Feeds(source), warehouse))
-    return warehouse.table(ingest.DISTINCT_EVENTS).read().drop("received_at", "service_date")
+    run("dedup", Feeds(source), warehouse)
+    return warehouse.batches(ingest.DISTINCT_EVENTS).read().drop("received_at", "service_date")
 
 
 def stream_movement_5min(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The five-minute movement windows that have closed, after ten minutes' wait for late events.
-
-    Files that are already there needn't be in order of arrival, so they are taken as a single batch,
-    in which no event is late for another.
-    """
+    """The five-minute movement windows that have closed, after ten minutes' wait for late events."""
     warehouse = Warehouse(spark, target)
-    follow(start("closed-windows", Feeds(source, files_per_batch=None), warehouse))
-    return warehouse.table(closed_windows.CLOSED_WINDOWS).read().drop("service_date")
+    run("closed-windows", Feeds(source), warehouse)
+    return closed_windows.read_closed_windows(warehouse).drop("service_date")
 
 
 def stream_movement_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The movement fact as kept current from the message stream, late events included."""
     warehouse = Warehouse(spark, target)
     load_fleet_dimensions(RawData.from_folder(spark, source), warehouse)
-    follow(start("movement", Feeds(source), warehouse))
+    run("movement", Feeds(source), warehouse)
     return warehouse.fact_vehicle_movement.read().select(*NATURAL_COLUMNS)
 
 
 def stream_route_speed_sliding(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each route number's speed over fifteen minutes, in windows that start every five."""
     warehouse = Warehouse(spark, target)
-    follow(start("route-speeds", Feeds(source), warehouse))
+    run("route-speeds", Feeds(source), warehouse)
     return warehouse.table(corrected_windows.ROUTE_SPEEDS).read().drop("service_date")
 
 
 def stream_vehicle_latest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The fleet board: each vehicle's last known position, with its plate and capacity."""
     warehouse = _with_vehicles(spark, source, target)
-    follow(start("fleet-board", Feeds(source), warehouse))
+    run("fleet-board", Feeds(source), warehouse)
     return warehouse.table(fleet.FLEET_BOARD).read()
 
 
 def stream_vehicle_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The periods in which each vehicle was in service and reporting."""
     warehouse = Warehouse(spark, target)
-    follow(start("sessions", Feeds(source), warehouse))
-    return warehouse.table(fleet.VEHICLE_SESSIONS).read()
+    run("sessions", Feeds(source), warehouse)
+    return fleet.read_sessions(warehouse)
 
 
 def stream_overload_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One alert per vehicle and five minutes in which it carried more passengers than it has places."""
     warehouse = _with_vehicles(spark, source, target)
-    follow(start("overloads", Feeds(source), warehouse))
+    run("overloads", Feeds(source), warehouse)
     return warehouse.table(fleet.OVERLOAD_ALERTS).read().drop("service_date")
 
 
@@ -93,12 +88,12 @@ def stream_payment_upsert(spark: SparkSession, source: str, target: str | None =
     """The payment fact as kept current from the exports, each payment in its latest state."""
     warehouse = Warehouse(spark, target)
     warehouse.dim_user.replace(Star.from_folder(spark, source).dim_user)
-    follow(start("payments", Feeds(source), warehouse))
+    run("payments", Feeds(source), warehouse)
     return warehouse.fact_payment.read().drop("user_sk", "time_sk", "as_staged", "load_dt", "payment_date")
 
 
 def stream_ride_payment_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each finished ride with its first successful payment within the hour, or flagged as overdue."""
     warehouse = Warehouse(spark, target)
-    follow(start("ride-matching", Feeds(source), warehouse))
+    run("ride-matching", Feeds(source), warehouse)
     return warehouse.table(payments.RIDE_MATCHES).read().drop("day")

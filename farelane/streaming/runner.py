@@ -3,22 +3,22 @@
 import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelane.operators.joins import union_all
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.warehouse import Warehouse
 from farelane.sources.scratch import materialize, runs_in_one_process, scratch_scope
-from farelane.sources.tables import Progress
+from farelane.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-BatchHandler = Callable[[DataFrame, Progress], None]
+BatchHandler = Callable[[DataFrame, int], None]
 
 # State grows with the number of keys, so it belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -59,6 +59,18 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_defaults(warehouse.spark):
+        return writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{name}")
+
+
+def start_file_sink(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> StreamingQuery:
+    """Append the rows that have arrived to a plain Parquet folder, each exactly once."""
+    writer = spec.conform(rows).writeStream.format("parquet").partitionBy(spec.partition_by)
+    return _start(writer.option("path", (warehouse.root / spec.name).uri), warehouse, spec.name, None)
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -67,19 +79,13 @@ def start_stream(
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to ``handle``, with a ``Progress`` that is the same if the batch is replayed."""
-    query_id: Future[str] = Future()
+    """Hand each batch to ``handle`` with its number, which is the same if the batch is replayed."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            handle(batch, Progress(query_id.result(), number))
+            handle(batch, number)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(rows.sparkSession):
-        query = writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{name}")
-    query_id.set_result(query.id)
-    return query
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(on_batch), warehouse, name, every)
 
 
 def start_aggregate(
@@ -96,21 +102,29 @@ def start_aggregate(
     the handler's joins and writes get adaptive execution, which a stateful query's own session turns off.
     """
 
-    def on_batch(batch: DataFrame, progress: Progress) -> None:
-        handle(materialize(batch, read_with=warehouse.spark), progress)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        handle(materialize(batch, read_with=warehouse.spark), number)
 
     return start_stream(aggregate, warehouse, name, on_batch, every, mode)
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """In update mode, one row for each key, in the batch that first brings it: the least by ``order``.
+def with_history(rows: DataFrame, key: Sequence[str], summary: Column) -> DataFrame:
+    """In update mode: each batch's rows, and for each of their keys one more row that has its ``history``.
+
+    That is the aggregate ``summary`` of all the key's rows so far. Only it is kept as state, not the rows.
+    """
+    return union_all(rows, rows.groupBy(*key).agg(summary.alias("history")))
+
+
+def first_arrivals(batch: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Of a batch whose history is a count, the least row by ``order`` of each key that no earlier batch had.
 
-    ``dropDuplicates`` would send all copies of a key to one task. An aggregate combines them before the
-    shuffle, and tells a new key from a known one by the times of the batches that brought it.
+    ``dropDuplicates`` would send all copies of a key to one task, while counts are combined before the
+    shuffle. A key is new if this batch holds all the rows that it has ever had.
     """
-    timed = rows.withColumn("seen", F.current_timestamp())
-    tracked = least_row_per_key(timed, key, order, first_seen=F.min("seen"), last_seen=F.max("seen"))
-    return tracked.where("first_seen = last_seen").select(*rows.columns)
+    is_new = F.count_if(F.isnull("history")) == F.max("history")
+    firsts = least_row_per_key(batch, key, order, first_by="history IS NOT NULL", is_new=is_new)
+    return firsts.where("is_new").drop("history", "is_new")
 
 
 def follow(query: StreamingQuery) -> StreamReport:

@@ -1,4 +1,4 @@
--- The windows that the watermark has passed, if no event is dropped as late. Watermarks start in 1970.
+-- The windows that the watermark has passed. Watermarks start in 1970.
 SELECT *
 FROM movement_5min__of_timely_events
 WHERE window_start >= TIMESTAMP '1970-01-01'

@@ -10,6 +10,12 @@ from farelane.session import build_session
 from tests import awkward_data
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables of {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving exposes any plan that depends on the session's time zone.
@@ -31,13 +37,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """Six weeks of realistic raw tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_source() -> str:
     """The same at ten times the size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,14 +10,15 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelane.plans.definitions import definition, self_contained
-from farelane.sources.raw import ENTITY_TABLES, MESSAGES, RawData, RawTable
+from farelane.sources.raw import DUMPS, ENTITY_TABLES, MESSAGES, RawData, RawTable
 from farelane.sources.schemas import schema_of
-from farelane.sources.tables import StoredTable
+from farelane.sources.tables import StoredTable, partition_of
 
 
 def at(text: str) -> datetime:
@@ -98,6 +99,39 @@ def raw_data(spark: SparkSession, **tables: list[dict]) -> RawData:
     return RawData(spark, lambda table: raw_frame(spark, table, tables.get(table.name, [])))
 
 
+def write_dumps(bucket: Path, fare: float) -> str:
+    """Write a bucket with the dumps of one made-up user's two rides."""
+    signup = at("2024-12-01")
+    trip = dict(user_id=1, route_id=1, vehicle_id=101, end_time=signup, fare_amount=45, ride_duration_sec=60)
+    payment = dict(ride_id="a", user_id=1, amount=45.0, payment_method="card", status="success")
+    tables = {
+        "raw_users": [dict(user_id=1, name="Ann", email="a@example.org", city="Orel", created_at=signup)],
+        "route_snapshots": [dict(route_id=1, route_number="7", vehicle_type="bus", base_fare=fare)],
+        "raw_vehicles": [dict(vehicle_id=101, route_id=1, license_plate="X001", capacity=80)],
+        "raw_rides": [dict(trip, ride_id=f"r{day}", start_time=at(f"2025-01-{day}")) for day in (10, 20)],
+        "raw_payments": [dict(payment, payment_id="p", created_at="2025-01-10T10:00:00")],
+    }
+    for table, path in DUMPS.items():
+        (bucket / path).parent.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist(tables[table.name]), bucket / path)
+    return str(bucket)
+
+
+@contextmanager
+def partitions_read(table_name: str) -> Iterator[set[str]]:
+    """The partitions of a stored table that a block opens."""
+    opened, rows_in = set(), StoredTable.rows_in
+
+    def watched(table: StoredTable, folders: list[str]) -> DataFrame:
+        if table.spec.name == table_name:
+            opened.update(map(partition_of, folders))
+        return rows_in(table, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "rows_in", watched)
+        yield opened
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change SQL settings for a block."""

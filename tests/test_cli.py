@@ -5,36 +5,22 @@ import sys
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from farelane.cli import main
 from farelane.plans.catalog import named_queries
 from farelane.plans.facts.movement import WINDOW_KEY
 from farelane.sources.database import private_database
-from farelane.sources.raw import MESSAGES, RIDES
+from farelane.sources.raw import DUMPS, MESSAGES, RIDES
 from farelane.streaming.fleet import FLEET_BOARD
 from tests.awkward_data import LANDINGS, SNAPSHOTS
-from tests.helpers import assert_matches_definition, assert_same_rows, at, exact_rows, rows_of
+from tests.helpers import assert_matches_definition, assert_same_rows, at, exact_rows, rows_of, write_dumps
 
 
 def dump(folder: Path, fare: float) -> list[str]:
-    """Write a dump of one made-up user's two rides, and return the options that name its files."""
-    signup = at("2024-12-01")
-    trip = dict(user_id=1, route_id=1, vehicle_id=101, end_time=signup, fare_amount=45, ride_duration_sec=60)
-    payment = dict(ride_id="a", user_id=1, amount=45.0, payment_method="card", status="success")
-    tables = {
-        "raw_users": [dict(user_id=1, name="Ann", email="a@example.org", city="Orel", created_at=signup)],
-        "route_snapshots": [dict(route_id=1, route_number="7", vehicle_type="bus", base_fare=fare)],
-        "raw_vehicles": [dict(vehicle_id=101, route_id=1, license_plate="X001", capacity=80)],
-        "raw_rides": [dict(trip, ride_id=f"r{day}", start_time=at(f"2025-01-{day}")) for day in (10, 20)],
-        "raw_payments": [dict(payment, payment_id="p", created_at="2025-01-10T10:00:00")],
-    }
-    folder.mkdir()
-    for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows), folder / name)
-    return [part for name in tables for part in ("--dump", name, str(folder / name))]
+    """Write dumps, and return the options that name each of their files."""
+    bucket = write_dumps(folder, fare)
+    return [part for table, path in DUMPS.items() for part in ("--dump", table.name, f"{bucket}/{path}")]
 
 
 @pytest.fixture
@@ -47,7 +33,7 @@ def run(spark, warehouse):
 
 def test_a_fare_changed_between_two_dumps_splits_the_rides_between_two_versions(run, warehouse, tmp_path):
     run("load", *dump(tmp_path / "first", fare=45.0), "--run-ts", "2025-01-01T00:00:00")
-    run("load", *dump(tmp_path / "second", fare=50.0), "--run-ts", "2025-01-15T15:00:00.7+03:00")
+    run("load", "--bucket", write_dumps(tmp_path / "second", fare=50.0), "--run-ts", "2025-01-15T15:00:00.7+03:00")
     rides = warehouse.fact_ride.read().join(warehouse.dim_route.read(), "route_sk")
     assert rows_of(rides, "ride_id_nk", "ride_duration_sec", "base_fare", "valid_from", "is_current") == [
         ("r10", 60, Decimal(45), at("1900-01-01"), False),

@@ -53,12 +53,12 @@ def test_a_fare_change_closes_one_version_and_opens_the_next(spark, warehouse):
         (4, BEGINNING, FOREVER, Decimal(0)),
     ]
 
-    settled = warehouse.dim_route.state()
+    settled = warehouse.dim_route.folders()
     for again in (FEBRUARY, MARCH):
         assert apply_snapshot(warehouse, changed, again) == SnapshotOutcome(0, 0)
     with pytest.raises(ValueError, match="earlier than a current route version"):
         apply_snapshot(warehouse, snapshot(spark, {1: 1}), JANUARY)
-    assert warehouse.dim_route.state() == settled
+    assert warehouse.dim_route.folders() == settled
 
 
 def test_stored_route_versions_keep_their_keys(spark, warehouse):
@@ -102,9 +102,9 @@ def test_an_upsert_overwrites_attributes_keeps_keys_and_can_be_repeated(spark, w
     table = warehouse.dim_user
     table.replace(users({1: "Orel", 2: "Tula"}).withColumn("user_sk", F.col("user_id_nk")))
     upsert_dimension(table, users({1: None, 3: "Omsk"}))
-    merged = table.state()
+    merged = table.folders()
     upsert_dimension(table, users({1: None, 3: "Omsk"}))
-    assert table.state() == merged
+    assert table.folders() == merged
     kept_key = table.read().selectExpr("user_id_nk", "city", "user_sk = user_id_nk")
     assert rows_of(kept_key) == [(1, None, True), (2, "Tula", True), (3, "Omsk", False)]
 
@@ -112,11 +112,11 @@ def test_an_upsert_overwrites_attributes_keeps_keys_and_can_be_repeated(spark, w
 def test_only_unseen_seconds_are_appended_to_the_time_dimension(spark, warehouse):
     def append(*times):
         append_instants(warehouse.dim_datetime, frame(spark, "ts timestamp_ntz", [(ts,) for ts in times]))
-        return warehouse.dim_datetime.state()
+        return warehouse.dim_datetime.folders()
 
     first = append(at("2024-02-29 23:59:59.1"), None)
     assert append(at("2024-02-29 23:59:59.9")) == first
-    assert append(at("2024-02-29 23:59:59"), at("2024-03-03")).folders[:1] == first.folders
+    assert append(at("2024-02-29 23:59:59"), at("2024-03-03"))[:1] == first
     days = rows_of(warehouse.dim_datetime.read(), "month", "day_of_week", "is_weekend")
     assert days == [(2, 5, False), (3, 1, True)]
 

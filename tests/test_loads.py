@@ -14,12 +14,14 @@ from farelane.plans.loads.incremental import (
     upsert_rides,
 )
 from farelane.plans.loads.movement import load_events, load_fleet_dimensions, load_movement
+from farelane.plans.loads.queries import fact_payment_upsert, scd2_late_snapshot
+from farelane.plans.marts.queries import mart_revenue_refresh
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_RIDE, FACT_VEHICLE_MOVEMENT, Warehouse
 from farelane.sources.raw import MESSAGES, RIDES, ROUTES, RawData
 from farelane.sources.topic import MessageFolder
 from tests.awkward_data import LANDINGS, SNAPSHOTS
-from tests.helpers import assert_matches_definition, failing_to_publish, rows_of
+from tests.helpers import assert_matches_definition, at, failing_to_publish, partitions_read, raw_frame, rows_of
 
 RIDES_AND_PAYMENTS = ("fact_ride", "fact_payment", "fact_quarantine")
 MOVEMENT = ("fact_vehicle_movement", "movement_quarantine")
@@ -42,8 +44,8 @@ def assert_holds(warehouse, awkward_source):
     return check
 
 
-def versions(warehouse: Warehouse) -> dict[str, int]:
-    return {table.spec.name: table.state().version for table in warehouse.tables()}
+def versions(warehouse: Warehouse) -> dict[str, list[str]]:
+    return {table.spec.name: table.folders() for table in warehouse.tables()}
 
 
 def test_a_batch_run_that_stops_between_its_facts_is_finished_by_the_next(raw, warehouse, assert_holds):
@@ -61,11 +63,11 @@ def test_a_batch_run_that_stops_between_its_facts_is_finished_by_the_next(raw, w
 
 def test_a_fact_with_broken_keys_is_never_published(raw, warehouse):
     backfill(raw, warehouse, tables=[FACT_RIDE])
-    sound = warehouse.fact_ride.read()
+    sound, published = warehouse.fact_ride.read(), warehouse.fact_ride.folders()
     broken = sound.union(sound.limit(1).withColumns({"user_sk": F.lit(None), "end_time_sk": F.lit(-12345)}))
     with pytest.raises(IntegrityError, match="to dim_datetime: 1 .* not null: 1 .* primary key: 1 "):
         warehouse.publish_checked(warehouse.fact_ride.draft(broken))
-    assert warehouse.fact_ride.state().version == 1
+    assert warehouse.fact_ride.folders() == published
 
 
 def test_nightly_merges_survive_a_stop_and_end_where_a_backfill_would(raw, warehouse, assert_holds):
@@ -108,9 +110,9 @@ def test_messages_merge_into_a_backfilled_fact_exactly_once(raw, warehouse, awkw
     assert ids < set(rows_of(fact.read(), "id", *fact.spec.key))
     warehouse.validate([FACT_VEHICLE_MOVEMENT])
 
-    merged = fact.state()
+    merged = fact.folders()
     load_movement(messages, warehouse)
-    assert fact.state() == merged
+    assert fact.folders() == merged
 
 
 def test_stored_windows_follow_routes_and_vehicles_that_arrive_later(raw, warehouse, assert_holds):
@@ -129,3 +131,24 @@ def test_a_fact_that_was_stored_without_its_events_refuses_a_merge(raw, warehous
     backfill(raw, warehouse, tables=[FACT_VEHICLE_MOVEMENT])
     with pytest.raises(ValueError, match="without its events"):
         load_events(warehouse, Star(raw).stg_positions)
+
+
+def test_jobs_for_one_fact_leave_a_filled_warehouse_whole(raw, warehouse, awkward_source, assert_holds):
+    backfill(raw, warehouse)
+    for query in (fact_payment_upsert, scd2_late_snapshot, mart_revenue_refresh):
+        query(raw.spark, awkward_source, warehouse.location)
+        assert_holds("dim_route", "dim_vehicle", "fact_ride")
+    warehouse.validate()
+
+
+def test_a_merge_under_unchanged_dimensions_reads_only_the_days_it_concerns(raw, warehouse):
+    def deliver(fare: float, landed: str) -> None:
+        ride = dict(ride_id="new", user_id=1, route_id=1, start_time=at("2025-02-01"), fare_amount=fare)
+        upsert_rides(warehouse, raw_frame(raw.spark, RIDES, [ride | dict(landed_at=at(landed))]))
+
+    backfill(raw, warehouse, tables=[FACT_RIDE])
+    deliver(45.0, "2025-02-02")
+    with partitions_read("fact_ride") as days:
+        deliver(50.0, "2025-02-03")
+    assert days == {"2025-02-01"}
+    assert rows_of(warehouse.fact_ride.read(days), "fare_amount") == [(50,)]

@@ -46,6 +46,14 @@ def test_reports_give_the_same_rows_from_a_stored_warehouse(spark, loaded, awkwa
     assert_matches_definition(named_queries()[name](spark, loaded.location), name, awkward_source)
 
 
+def test_a_report_refuses_to_answer_from_a_table_that_was_never_loaded(spark, loaded, warehouse, tmp_path):
+    warehouse.dim_route.replace(loaded.dim_route.read())
+    with pytest.raises(LookupError, match="stg_position_events has not been loaded"):
+        named_queries()["congestion_grid"](spark, warehouse.location)
+    with pytest.raises(LookupError):
+        publishing.publish_marts(warehouse, str(tmp_path))
+
+
 def test_daily_revenue_from_a_warehouse_is_one_narrow_scan_without_joins(spark, loaded):
     plan = executed_plan(named_queries()["mart_revenue_route_day"](spark, loaded.location))
     assert "Join" not in plan and plan.count("Exchange") == 1
@@ -59,7 +67,7 @@ def test_a_refresh_rewrites_only_the_days_whose_rides_changed(spark, warehouse):
 
     def refresh():
         restated = rows_of(publishing.refresh_daily_revenue(warehouse, warehouse.location))
-        return restated, set(warehouse.table(publishing.DAILY_REVENUE).state().folders)
+        return restated, set(warehouse.table(publishing.DAILY_REVENUE).folders())
 
     raw = raw_data(
         spark,

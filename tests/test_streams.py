@@ -1,9 +1,10 @@
 """Streams end with the same tables however their input is ordered, cut into batches or interrupted."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,25 +13,25 @@ from pyspark.errors import StreamingQueryException
 
 from farelane.plans.definitions import definition
 from farelane.plans.staging.queries import stg_position_messages
-from farelane.plans.warehouse import FACT_PAYMENT, FACT_VEHICLE_MOVEMENT, Warehouse
+from farelane.plans.warehouse import FACT_PAYMENT, FACT_VEHICLE_MOVEMENT, MOVEMENT_QUARANTINE, Warehouse
+from farelane.sources.batches import BatchFolders
 from farelane.sources.raw import MESSAGES
-from farelane.sources.tables import StoredTable
 from farelane.sources.topic import MessageFolder
-from farelane.streaming import closed_windows, ingest, queries
-from farelane.streaming.jobs import Feeds, start
+from farelane.streaming import closed_windows, corrected_windows, fleet, ingest, payments, queries
+from farelane.streaming.jobs import Feeds, run, start
 from farelane.streaming.runner import follow
 from tests import awkward_data
-from tests.helpers import Interruption, assert_matches_definition, at, defined_frame, rows_of, run_sql
+from tests.helpers import Interruption, assert_matches_definition, at, defined_frame, partitions_read, rows_of, run_sql
 
-# Each stream with the table after whose publication its second batch is made to fail.
+# Each stream with the table after whose folder of the second batch it is made to fail.
 INTERRUPTED_AT = {
-    "stream_movement_load": "fact_vehicle_movement",
-    "stream_payment_upsert": "fact_payment",
-    "stream_route_speed_sliding": "route_speed_windows",
-    "stream_ride_payment_match": "successful_payments",
-    "stream_vehicle_sessions": "vehicle_sessions",
-    "stream_overload_alerts": "overload_alerts",
-    "stream_vehicle_latest": "fleet_board",
+    "stream_movement_load": "fact_vehicle_movement_updates",
+    "stream_payment_upsert": "streamed_payments",
+    "stream_route_speed_sliding": "route_speed_windows_updates",
+    "stream_ride_payment_match": "ride_payment_matches_updates",
+    "stream_vehicle_sessions": "vehicle_sessions_updates",
+    "stream_overload_alerts": "overload_alerts_updates",
+    "stream_vehicle_latest": "fleet_board_updates",
     "stream_position_ingest": "dead_letters",
     "stream_dedup": "stg_distinct_events",
 }
@@ -50,10 +51,10 @@ def deliver(folder: Path, tables: dict[str, list[dict]], batch: int) -> None:
 @pytest.fixture(scope="module")
 def replays(spark, tmp_path_factory):
     """For each stream its source, warehouse and result after three runs, the second of which fails."""
-    tables, armed, publish = awkward_data.generate(seed=2), set(), StoredTable.publish
+    tables, armed, write = awkward_data.generate(seed=2), set(), BatchFolders.write
 
-    def publish_and_fail(table: StoredTable, *arguments, **options) -> None:
-        publish(table, *arguments, **options)
+    def write_and_fail(table: BatchFolders, *arguments, **options) -> None:
+        write(table, *arguments, **options)
         if table.root.uri in armed:
             armed.remove(table.root.uri)
             raise Interruption(table.spec.name)
@@ -71,7 +72,7 @@ def replays(spark, tmp_path_factory):
         return source, Warehouse(spark, target), result
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
-        patch.setattr(StoredTable, "publish", publish_and_fail)
+        patch.setattr(BatchFolders, "write", write_and_fail)
         return {name: pool.submit(replay, name, tmp_path_factory.mktemp(name)) for name in INTERRUPTED_AT}
 
 
@@ -104,24 +105,87 @@ def test_streamed_facts_have_sound_keys_and_their_rejects_are_kept(replays):
 
 
 def test_closed_windows_wait_ten_minutes_and_count_what_comes_later(tmp_path, warehouse):
-    def run(batch: str, *events: tuple[str, int, int, float]):
+    def arrive(batch: str, *events: tuple[str, int, int, float]):
         """Events are an id, the minutes after ten at which they were sent and received, and a speed."""
         rows = [
             dict(event_id=name, vehicle_id=1, event_time=ten(sent), received_at=ten(received), speed_kmh=kmh)
             for name, sent, received, kmh in events
         ]
         awkward_data.write_file(tmp_path / "vehicle_positions.parquet" / batch, "vehicle_positions", rows)
-        report = follow(start("closed-windows", Feeds(str(tmp_path)), warehouse))
-        stored = warehouse.table(closed_windows.CLOSED_WINDOWS).read()
-        return report.late_rows, rows_of(stored, "window_start", "events_count", "avg_speed_kmh")
+        follow(start("closed-windows", Feeds(str(tmp_path)), warehouse))
+        stored = closed_windows.read_closed_windows(warehouse)
+        return closed_windows.late_events(warehouse), rows_of(stored, "window_start", "events_count", "avg_speed_kmh")
 
     def ten(minutes: int):
         return at("2025-01-06 10:00") + timedelta(minutes=minutes)
 
     first = (ten(0), 2, Decimal("15.00"))
-    assert run("1", ("a", 1, 1, 10), ("b", 13, 13, 5), ("fast clock", 180, 13, 1)) == (0, [])
-    assert run("2", ("a", 1, 14, 10), ("just in time", 4, 14, 20), ("c", 16, 16, 5)) == (0, [first])
-    assert run("3", ("too late", 2, 17, 99), ("d", 25, 25, 5)) == (1, [first, (ten(10), 1, Decimal("5.00"))])
+    assert arrive("1", ("a", 1, 1, 10), ("b", 13, 13, 5), ("fast clock", 180, 13, 1)) == (0, [])
+    assert arrive("2", ("a", 1, 14, 10), ("just in time", 4, 14, 20), ("c", 16, 16, 5)) == (0, [first])
+    assert arrive("3", ("too late", 2, 17, 99), ("d", 25, 25, 5)) == (1, [first, (ten(10), 1, Decimal("5.00"))])
+
+
+def report(name: str, sent: datetime) -> dict:
+    return dict(event_id=name, vehicle_id=1, route_number="7", event_time=sent, received_at=sent, speed_kmh=20.0)
+
+
+def test_a_shuffled_backlog_loses_no_punctual_event_even_if_stopped_between_slices(tmp_path, warehouse, monkeypatch):
+    events = [report(str(minute), at("2025-01-06 10:00") + timedelta(minutes=minute)) for minute in range(131)]
+    events.append(report("late", at("2025-01-06 10:00")) | dict(received_at=at("2025-01-06 12:10")))
+    random.Random(1).shuffle(events)
+    for part in range(6):
+        path = tmp_path / "vehicle_positions.parquet" / str(part)
+        awkward_data.write_file(path, "vehicle_positions", events[part::6])
+    feeds, fed, start_file_sink = Feeds(str(tmp_path), files_per_batch=1), [], closed_windows.start_file_sink
+
+    def failing_once(*arguments):
+        fed.append(arguments)
+        if len(fed) == 2:
+            raise Interruption("between two slices")
+        return start_file_sink(*arguments)
+
+    monkeypatch.setattr(closed_windows, "SLICE_EVENTS", 50)
+    monkeypatch.setattr(closed_windows, "start_file_sink", failing_once)
+    with pytest.raises(StreamingQueryException, match="between two slices"):
+        run("closed-windows", feeds, warehouse)
+    run("closed-windows", feeds, warehouse)
+    assert rows_of(closed_windows.read_closed_windows(warehouse), "events_count") == [(5,)] * 24
+    assert len(fed) == 4 and closed_windows.late_events(warehouse) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "spec", "consulted", "written"),
+    [
+        ("sessions", fleet.VEHICLE_SESSIONS, "vehicle_sessions", 1),
+        ("route-speeds", corrected_windows.ROUTE_SPEEDS, "route_speed_events", 3),
+        ("movement", MOVEMENT_QUARANTINE, "stg_position_events", 1),
+    ],
+)
+def test_a_small_batch_writes_only_its_rows_and_reads_only_its_day(tmp_path, warehouse, name, spec, consulted, written):
+    def arrive(batch: int, times: list[datetime]) -> Feeds:
+        events = [report(str(sent), sent) | dict(event_time=f"{sent.isoformat()}Z", received_at=None) for sent in times]
+        rows = [dict(message_id=n, received_at=times[n], payload=json.dumps(e)) for n, e in enumerate(events)]
+        awkward_data.write_file(tmp_path / "messages" / str(batch), "position_messages", rows)
+        return Feeds(messages=MessageFolder(str(tmp_path / "messages")))
+
+    run(name, arrive(0, [datetime(2025, 1, day, hour) for day in (5, 6, 7) for hour in range(24)]), warehouse)
+    stored = warehouse.table(spec).folders()
+    with partitions_read(consulted) as days:
+        follow(start(name, arrive(1, [at("2025-01-06 12:01")]), warehouse))
+    assert days == {"2025-01-06"} and warehouse.table(spec).folders() == stored
+    assert warehouse.live(spec).updates.read().count() == written
+
+
+def test_streamed_payments_show_at_once_without_a_rewrite_of_the_fact(spark, tmp_path, warehouse):
+    tables, source = awkward_data.generate(seed=2), tmp_path / "raw"
+    deliver(source, tables, 0)
+    queries.stream_payment_upsert(spark, str(source), warehouse.location)
+    stored = warehouse.fact_payment.folders()
+    deliver(source, tables, 1)
+    with partitions_read("fact_payment") as days:
+        follow(start("payments", Feeds(str(source)), warehouse))
+    assert not days and warehouse.fact_payment.folders() == stored
+    assert_matches_definition(payments.current_payments(warehouse), "fact_payment", str(source))
 
 
 def test_a_continuous_stream_can_take_its_events_from_messages(spark, awkward_source, warehouse):
@@ -130,7 +194,7 @@ def test_a_continuous_stream_can_take_its_events_from_messages(spark, awkward_so
     query.processAllAvailable()
     assert query.isActive
     query.stop()
-    stored = warehouse.table(ingest.DISTINCT_EVENTS).read().drop("service_date")
+    stored = warehouse.batches(ingest.DISTINCT_EVENTS).read().drop("service_date")
     assert rows_of(stored) == rows_of(stg_position_messages(spark, awkward_source))
 
 

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.sources import tables
-from farelane.sources.tables import Progress, StoredTable, TableSpec, WriteConflict
+from farelane.plans.loads.upkeep import compact, unused_folders
+from farelane.sources.basis import Basis
+from farelane.sources.batches import LiveTable
+from farelane.sources.tables import StoredTable, TableSpec
 from tests.helpers import before_next_draft, frame, rows_of
 
 COLUMNS = "id int, value string, day int"
@@ -29,8 +31,8 @@ def test_a_missing_table_is_empty_but_a_damaged_one_is_an_error(spark, tmp_path,
     assert not missing.exists() and missing.read().isEmpty()
     assert missing.read().dtypes == table.read().dtypes
 
-    (tmp_path / "things" / "_versions" / "000000002.json").write_text("{")
-    with pytest.raises(ValueError):
+    (tmp_path / "things" / "_current").write_text("rows=lost/day=1")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         table.read()
 
 
@@ -40,7 +42,7 @@ def test_a_write_that_fails_or_stays_a_draft_changes_nothing(table, rows):
         table.replace(table.read().withColumn("value", F.when(F.col("id") > 1, F.raise_error("halfway"))))
     draft = table.draft(rows((9, "z", 9)))
     assert rows_of(table.read()) == before
-    assert draft.location.uri in table.unused_folders()
+    assert draft.location.uri in unused_folders(table)
 
 
 def test_an_earlier_read_keeps_its_rows_and_can_feed_the_next_write(table):
@@ -61,22 +63,25 @@ def test_rows_without_a_partition_are_set_aside_by_a_draft_and_refused_otherwise
 def test_replacing_partitions_leaves_the_others_untouched(table, rows):
     table.replace(rows((7, "new", 1)), partitions=[1, 2])
     assert rows_of(table.read()) == [(3, "c", 3), (7, "new", 1)]
-    assert table.partitions_changed(since=1) == {"1", "2"}
     with pytest.raises(ValueError, match="outside"):
         table.replace(rows((8, "stray", 3)), partitions=[1])
 
 
-@pytest.mark.parametrize("upsert", [StoredTable.merge, StoredTable.log_changes])
-def test_upserts_insert_update_move_and_delete(table, rows, upsert):
-    upsert(table, rows((1, "moved", 4), (5, "new", 2)), outdated=rows((1, "a", 1), (2, "b", 2)))
-    upsert(table, rows((5, None, 2), (2, "back", 2)))
+@pytest.mark.parametrize("streamed", [False, True])
+def test_upserts_insert_update_move_and_delete(spark, table, rows, streamed):
+    first, second = (LiveTable(table, batch) if streamed else table for batch in range(2))
+    untouched = table.folders([3])
+    first.merge(rows((1, "moved", 4), (5, "new", 2)), outdated=rows((1, "a", 1), (2, "b", 2)))
+    second.merge(rows((5, None, 2), (2, "back", 2)), outdated=rows((5, "new", 2)))
     wanted = [(1, "moved", 4), (2, "back", 2), (3, "c", 3), (5, None, 2)]
-    assert rows_of(table.read()) == wanted
-    assert rows_of(table.read([1, 4])) == wanted[:1]
+    assert rows_of(second.read()) == wanted
+    assert rows_of(second.read([1, 4])) == wanted[:1]
 
-    table.compact()
-    assert rows_of(table.read()) == wanted
-    assert table.partitions_changed(since=1) == {"1", "2", "4"}
+    LiveTable(table).fold()
+    assert rows_of(table.read()) == wanted and table.folders([3]) == untouched
+    assert LiveTable(table).updates.unfolded() == []
+    plain = spark.read.parquet(*((table.root / folder).uri for folder in table.folders()))
+    assert rows_of(plain, "id", "value") == [row[:2] for row in wanted]
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
@@ -84,42 +89,41 @@ def test_writing_no_rows_leaves_no_trace(spark, tmp_path, rows, partition_by):
     table = StoredTable(spark, str(tmp_path), TableSpec("quiet", COLUMNS, ("id",), partition_by))
     table.append(rows((1, "a", 1)))
     files = set(tmp_path.rglob("*"))
-    for write in (table.append, table.merge, table.log_changes):
+    for write in (table.append, table.merge):
         write(rows())
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("write", [StoredTable.append, StoredTable.log_changes])
-def test_a_replayed_batch_is_skipped_even_after_a_restart(spark, tmp_path, table, rows, write):
-    write(table, rows((4, "once", 1)), progress=Progress("stream", 0))
-    reopened = StoredTable(spark, str(tmp_path), table.spec)
-    write(reopened, rows((4, "twice", 1)), progress=Progress("stream", 0))
-    write(reopened, rows((5, "next", 1)), progress=Progress("stream", 1))
-    assert rows_of(table.read([1]), "value") == [("a",), ("next",), ("once",)]
+def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_is_noticed(table, rows):
+    for batch, row in ((0, (4, "once", 1)), (0, (4, "twice", 1)), (1, (5, "next", 1))):
+        LiveTable(table, batch).merge(rows(row))
+    assert rows_of(LiveTable(table).read([1]), "value") == [("a",), ("next",), ("once",)]
+    with pytest.raises(ValueError, match="ahead of"):
+        LiveTable(table, 0).merge(rows((6, "from a new checkpoint", 1)))
 
 
-def test_small_writes_are_joined_up_and_nothing_published_is_removed(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
-    table.log_changes(rows((1, "second", 1)))
-    table.log_changes(rows((1, "third", 1)))
-    assert len(table.state().folders) == 3
-    assert rows_of(table.read([1])) == [(1, "third", 1)]
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
+def test_small_writes_are_joined_up_and_nothing_published_is_removed(table, rows):
+    table.append(rows((4, "second", 1)))
+    table.append(rows((5, "third", 1)))
+    compact(table)
+    assert len(table.folders()) == 3
+    assert rows_of(table.read([1]), "id") == [(1,), (4,), (5,)]
+    assert [Path(folder).is_dir() for folder in unused_folders(table)] == [True, True]
 
 
-def test_a_write_that_another_job_has_overtaken_is_refused(spark, tmp_path, table, rows):
-    seen, draft = table.state(), table.draft(rows((8, "mine", 1)))
-    StoredTable(spark, str(tmp_path), table.spec).replace(rows((9, "theirs", 1)))
-    with pytest.raises(WriteConflict):
-        draft.append(based_on=seen)
-    with pytest.raises(WriteConflict):
-        table.publish(draft.folders, removed=seen.folders)
-    assert rows_of(table.read()) == [(9, "theirs", 1)]
+def test_a_basis_names_the_changed_partitions_until_another_job_writes(spark, tmp_path, table, rows):
+    derived = StoredTable(spark, str(tmp_path / "derived"), table.spec)
+    Basis(derived, table).note()
+    assert not Basis(derived, table).has_changed
+    table.replace(rows((7, "new", 1)), partitions=[1, 2])
+    assert Basis(derived, table).changed_partitions() == {"1", "2"}
+    derived.replace(rows((1, "theirs", 1)))
+    assert Basis(derived, table).changed_partitions() is None
 
 
 def test_compaction_keeps_what_another_job_appends_meanwhile(spark, tmp_path, table, rows):
     table.append(rows((4, "d", 1)))
     other = StoredTable(spark, str(tmp_path), table.spec)
     before_next_draft(table, lambda: other.append(rows((5, "theirs", 1))))
-    table.compact()
+    compact(table)
     assert rows_of(table.read([1]), "value") == [("a",), ("d",), ("theirs",)]
