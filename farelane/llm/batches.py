@@ -69,6 +69,8 @@ def with_computed(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in small_batches(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield batch_of(compute(*batch.columns), schema).to_struct_array()
+        # The worker lives on, and would keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function once more for every filter on its result.
     function = F.arrow_udf(run, schema_of(outputs)).asNondeterministic()

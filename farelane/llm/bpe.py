@@ -11,7 +11,6 @@ import json
 import math
 import re
 import struct
-from collections.abc import Callable, Hashable
 from pathlib import Path
 
 import ahocorasick
@@ -28,22 +27,38 @@ _NO_TOKEN = -1
 # Stands for a vocabulary's end-of-word suffix; byte-level spelling never uses this character.
 _WORD_END = "\x01"
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
-_MEMO_ENTRIES = 1 << 19
+# A task remembers about so many encoded chunks, and as many pairs of tokens.
+_REMEMBERED = 1 << 18
 # Each distinct word of a slice is looked up once, so larger slices than usual pay off.
 _SLICE_BYTES = 1 << 21
 
 
-class _Memo(dict):
-    """A table that fills itself on demand, and starts over when it is full."""
+class PairTable(dict):
+    """Whether two tokens may stand side by side. It fills itself on demand, and starts over when it is full."""
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
+    def __init__(self, merges: list[tuple[int, int, int]], size: int):
+        self.merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        # For each token: the rank of the merge that makes it, and its two halves.
+        self.origins = [(-1, _NO_TOKEN, _NO_TOKEN)] * size
 
-    def __missing__(self, key: Hashable):
-        if len(self) >= _MEMO_ENTRIES:
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= _REMEMBERED:
             self.clear()
-        value = self[key] = self.compute(key)
-        return value
+        verdict = self[pair] = self.stay_apart(*pair)
+        return verdict
+
+    def stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
+        """Whether no merge would cross the seam of two tokens, seen by undoing their merges, latest first."""
+        while self.merge_ranks.get((left, right), before) >= before:
+            (left_rank, _, left_end), (right_rank, right_start, _) = self.origins[left], self.origins[right]
+            if left_rank > right_rank:
+                before, left = left_rank, left_end
+            elif right_rank >= 0:
+                # Of two places for the same merge, the left one comes first.
+                before, right = right_rank + 1, right_start
+            else:
+                return True
+        return False
 
 
 def _byte_spelling() -> dict[str, int]:
@@ -56,9 +71,7 @@ class BacktrackingEncoder:
     """Encodes single words, given the ids of the alphabet and the merges as (left, right, merged) by rank."""
 
     def __init__(self, alphabet: dict[str, int], merges: list[tuple[int, int, int]], size: int):
-        self._merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        # For each token: the rank of the merge that makes it, and its two halves.
-        self._origins = [(-1, _NO_TOKEN, _NO_TOKEN)] * size
+        self._compatible = PairTable(merges, size)
         spellings = {token: symbol for symbol, token in alphabet.items()}
         known = set(spellings)
         for rank, (left, right, merged) in enumerate(merges):
@@ -66,9 +79,9 @@ class BacktrackingEncoder:
                 raise ValueError("a merge uses a token that no earlier merge makes")
             known.add(merged)
             # A token that its own spelling wouldn't be encoded as can never occur.
-            if left in spellings and right in spellings and self._stay_apart((left, right), rank):
+            if left in spellings and right in spellings and self._compatible.stay_apart(left, right, rank):
                 spellings[merged] = spellings[left] + spellings[right]
-                self._origins[merged] = (rank, left, right)
+                self._compatible.origins[merged] = (rank, left, right)
 
         tokens = {spelling: token for token, spelling in spellings.items()}
         self._lengths, self._shorter = [0] * size, [_NO_TOKEN] * size
@@ -79,21 +92,6 @@ class BacktrackingEncoder:
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._shorter[token] = next((tokens[prefix] for prefix in prefixes if prefix in tokens), _NO_TOKEN)
         self._automaton.make_automaton()
-        self._compatible = _Memo(self._stay_apart)
-
-    def _stay_apart(self, pair: tuple[int, int], before: float = math.inf) -> bool:
-        """Whether no merge would cross the seam of two tokens, seen by undoing their merges, latest first."""
-        left, right = pair
-        while self._merge_ranks.get((left, right), before) >= before:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                before, left = left_rank, left_end
-            elif right_rank >= 0:
-                # Of two places for the same merge, the left one comes first.
-                before, right = right_rank + 1, right_start
-            else:
-                return True
-        return False
 
     def encode(self, word: str) -> list[int]:
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
@@ -141,7 +139,7 @@ class Codec:
         self._specials = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._chunks = _Memo(self._encode_chunk)
+        self._chunks: dict[str, bytes] = {}
 
         # Most chunks are a space and Latin letters. What the library makes of each of those is asked once.
         probes = {letter: self._words(f"a{letter}a") for letter in _LATIN_LETTERS}
@@ -165,7 +163,10 @@ class Codec:
         strings = Strings.of(texts)
         cuts = _chunk_offsets(strings)
         chunks = Strings(strings.data, cuts).to_arrow().view(pa.large_string()).dictionary_encode()
-        distinct = [self._chunks[chunk] for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
+        if len(known := self._chunks) >= _REMEMBERED:
+            known.clear()
+        spellings = chunks.dictionary.to_numpy(zero_copy_only=False)
+        distinct = [known.get(chunk) or known.setdefault(chunk, self._encode_chunk(chunk)) for chunk in spellings]
         encoded = Strings.of(pa.array(distinct, pa.large_binary()).take(chunks.indices))
         return Strings(encoded.data, encoded.offsets[np.searchsorted(cuts, strings.offsets)])
 
