@@ -1,5 +1,7 @@
 """The time dimension: a row for each instant that the data mentions, and for no other."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from farelane.operators.joins import union_all
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Draft, StoredTable
 
+# Makes looking at the table and adding to it one step for all threads of a job.
+_appending = threading.Lock()
+
 
 def instants_in(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The values of several timestamp columns as one column ``ts``, in a single pass."""
@@ -58,6 +63,9 @@ def append_instants(table: StoredTable, instants: DataFrame) -> None:
             stored = table.rows_in(seen).where(on_days("date", distinct_days(wanted, "date")))
             unseen = wanted.join(stored.select("ts"), "ts", "left_anti")
         draft = table.draft(unseen.sortWithinPartitions("ts"))
-        if table.folders() == seen:
-            return draft.append()
+        if draft.rows.isEmpty():
+            return draft.discard()
+        with _appending:
+            if table.folders() == seen:
+                return table.publish(draft.folders)
         draft.discard()

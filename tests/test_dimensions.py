@@ -1,5 +1,6 @@
 """Keeping the stored dimensions, one delivery after another."""
 
+import threading
 from decimal import Decimal
 
 import pytest
@@ -14,6 +15,7 @@ from farelane.plans.dimensions.routes import BEGINNING, FOREVER, SnapshotOutcome
 from farelane.plans.quality.history import audit_versions
 from farelane.plans.star import Star
 from farelane.plans.warehouse import Warehouse
+from farelane.session import concurrently
 from tests.awkward_data import SNAPSHOTS
 from tests.helpers import (
     assert_matches_definition,
@@ -131,6 +133,21 @@ def test_two_jobs_that_append_the_same_second_at_once_store_it_once(spark, wareh
     assert rows_of(theirs.read(), "ts") == [(JANUARY,), (FEBRUARY,), (MARCH,)]
 
 
+def test_threads_that_finish_their_drafts_together_store_a_second_once(spark, warehouse, monkeypatch):
+    table, together = warehouse.dim_datetime, threading.Barrier(2, timeout=120)
+    write = table.draft
+
+    def draft(rows):
+        written = write(rows)
+        if not table.exists():
+            together.wait()
+        return written
+
+    monkeypatch.setattr(table, "draft", draft)
+    concurrently(spark, *[lambda: append_instants(table, frame(spark, "ts timestamp_ntz", [(JANUARY,)]))] * 2)
+    assert rows_of(table.read(), "ts") == [(JANUARY,)]
+
+
 def test_keys_collide_only_within_their_dimension(spark):
     keys = frame(spark, "dimension string, surrogate_key int", [("a", 1), ("a", 1), ("a", 2), ("b", 2)])
     assert [collides for *_, collides in rows_of(flag_collisions(keys))] == [True, True, False, False]
