@@ -169,4 +169,7 @@ def in_buckets(
         results = [batch_of(columns, output_schema) for columns in settle(records)]
         return pa.Table.from_batches(results, output_schema)
 
-    return rows.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(receive, outputs)
+    # Buckets are dealt in turn; hashing would give some tasks several times their share.
+    tasks = min(len(splitters) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.mapInArrow(send, _PARCEL).repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(receive, outputs)
