@@ -1,5 +1,8 @@
 """Near duplicates among embeddings: a join on spherical-cap filters, verified by the exact cosine.
 
+A vector passes some tens of filters and has a partner in few of them. So only its sketch goes to them all, and
+the vector follows to those where another sketch is close.
+
 Pairs never become rows. The members of a filter are compared as a matrix, a pair counts only in the first
 filter that it shares, and out come a count per vector and a spanning forest. Three steps keep crowds cheap:
 
@@ -20,10 +23,14 @@ from farelane.llm.batches import with_computed
 from farelane.llm.cap_filters import CapFilters, unit_rows
 from farelane.llm.components import leaders, with_least_id
 from farelane.llm.documents import bounded_sample
-from farelane.operators.joins import lookup
-from farelane.sources.scratch import materialize
+from farelane.llm.sign_sketches import SignSketches
+from farelane.operators.joins import lookup, not_matching
+from farelane.sources.scratch import materialize, materialize_and_free
 
 _FILTER_MEMBERS = 192
+_SKETCHES_PER_BUCKET = 1 << 15
+# The part of the allowed misses that falls to the sketches. The filters get the rest.
+_SKETCH_MISSES = 0.05
 # Cliques are looked for in a sample of this many distinct vectors. Missing one costs time, never a link.
 _CLIQUE_SAMPLE = 2048
 _SAMPLED_PER_CLIQUE = 4
@@ -38,7 +45,7 @@ def near_duplicate_vectors(
 
     Rows link if their cosine, in double precision, is at least ``cosine``. No other pair ever links, and one
     right at that limit is missed with probability ``miss``. The component id is the least id that links lead
-    to, and the rows with that id are kept. A task compares at most about ``part_size`` by ``part_size``.
+    to, and the rows with that id are kept. A task holds at most a few times ``part_size`` vectors at once.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and neither
     do vectors of different lengths. Repeated rows link with each other. A null id never names a component
@@ -51,12 +58,17 @@ def near_duplicate_vectors(
     nodes = distinct.agg(
         F.any_value("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("weight")
     )
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(_with_filters(nodes, cosine, miss).drop("digest", "first_id"))
+    nodes = materialize_and_free(nodes.withColumn("node", F.monotonically_increasing_id()))
+    count, dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    filters = CapFilters.design(count, dimensions or 1, cosine, miss * (1 - _SKETCH_MISSES), _FILTER_MEMBERS)
+    sketches = SignSketches.design(dimensions or 1, cosine, miss * _SKETCH_MISSES)
+    members = materialize(_described(nodes, count, cosine, filters, sketches).drop("digest", "first_id"))
 
-    tiles = _tiles(members, part_size).groupBy("filter", "low", "high")
+    crowded = materialize_and_free(_crowded_filters(members, part_size))
+    promising = materialize_and_free(_promising_filters(members, crowded, sketches))
+    tiles = _tiles(members, crowded, promising, part_size).groupBy("tile", "low", "high")
     found = tiles.applyInArrow(lambda tile: _compare_tile(tile, cosine), "node bigint, partner bigint, links bigint")
-    found = materialize(found.unionByName(_within_cliques(members)))
+    found = materialize_and_free(found.unionByName(_within_cliques(members)))
 
     links = found.where("node != partner").selectExpr("node AS source", "partner AS target")
     counted = nodes.drop("embedding").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -104,10 +116,8 @@ def _clique_centres(sample: pa.ListArray, reach: float) -> tuple[np.ndarray, np.
     return unit_rows(near[seeds] @ units), sizes[seeds]
 
 
-def _with_filters(nodes: DataFrame, cosine: float, miss: float) -> DataFrame:
-    """Add the sorted ``filters`` that each vector passes, and the number of its ``clique``."""
-    count, dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    filters = CapFilters.design(count, dimensions or 1, cosine, miss, _FILTER_MEMBERS)
+def _described(nodes: DataFrame, count: int, cosine: float, filters: CapFilters, sketches: SignSketches) -> DataFrame:
+    """Add the sorted ``filters`` that each vector passes, its ``sketch``, and the number of its ``clique``."""
     reach = math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN
     sample = bounded_sample(nodes, _CLIQUE_SAMPLE, "digest", count).select("embedding").toArrow()
     centres, centre_sizes = _clique_centres(sample["embedding"].combine_chunks(), reach)
@@ -119,9 +129,10 @@ def _with_filters(nodes: DataFrame, cosine: float, miss: float) -> DataFrame:
         within = units[:, :shared] @ centres[:, :shared].T >= reach
         within &= embeddings.value_lengths().to_numpy()[:, None] == centre_sizes
         cliques = np.max(np.where(within, np.arange(len(centres)), _NO_CLIQUE), axis=1, initial=_NO_CLIQUE)
-        return [pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(units))), passed), cliques]
+        lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(units))), passed)
+        return [lists, sketches.of(units), cliques]
 
-    return with_computed(nodes, decode, ["embedding"], "filters array<bigint>, clique int")
+    return with_computed(nodes, decode, ["embedding"], "filters array<bigint>, sketch binary, clique int")
 
 
 def _within_cliques(members: DataFrame) -> DataFrame:
@@ -131,23 +142,51 @@ def _within_cliques(members: DataFrame) -> DataFrame:
     return lookup(inside, cliques, ["clique"], "inner").selectExpr("node", "partner", "total - weight AS links")
 
 
-def _tiles(members: DataFrame, part_size: int) -> DataFrame:
-    """A row for each node and tile, which is a ``filter`` with the ``low`` and ``high`` part to compare.
-
-    Nearly every filter is one part. In a crowded one the largest clique gets the last parts, which needn't
-    be compared with each other.
-    """
-    passing = members.select("*", F.posexplode("filters").alias("place", "filter"))
+def _crowded_filters(members: DataFrame, part_size: int) -> DataFrame:
+    """The filters that need several parts. Their largest clique, ``main``, gets the last ones to itself."""
+    passing = members.select("clique", F.explode("filters").alias("filter"))
     clique_size = F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique"))
     sizes = passing.groupBy("filter", "clique").count().groupBy("filter")
     sizes = sizes.agg(F.sum("count").alias("total"), F.max(clique_size).alias("largest"))
-    crowded = sizes.where(F.col("total") > part_size).selectExpr(
+    return sizes.where(F.col("total") > part_size).selectExpr(
         "filter",
         "largest.clique AS main",
         f"int(ceil((total - nvl(largest.count, 0)) / {part_size})) AS other_parts",
         f"int(ceil(nvl(largest.count, 0) / {part_size})) AS main_parts",
     )
-    placed = lookup(passing, materialize(crowded), ["filter"]).fillna({"other_parts": 1, "main_parts": 0})
+
+
+def _filter_bucket(rows: DataFrame, lists: str, size: float) -> Column:
+    """A bucket for each ``filter``, such that about ``size`` of the entries in a column of lists share one."""
+    entries = rows.agg(F.sum(F.size(lists))).first()[0] or 1
+    return F.pmod(F.xxhash64("filter"), math.ceil(entries / size))
+
+
+def _promising_filters(members: DataFrame, crowded: DataFrame, sketches: SignSketches) -> DataFrame:
+    """By node, the filters that are ``promising``: not crowded, and holding a sketch close to its own."""
+
+    def screen(bucket: pa.Table) -> pa.Table:
+        has_partner = sketches.have_partner(bucket["sketch"].combine_chunks(), bucket["filter"].to_numpy())
+        return bucket.select(["node", "filter"]).filter(has_partner)
+
+    passing = not_matching(members.select("node", "sketch", F.explode("filters").alias("filter")), crowded, ["filter"])
+    buckets = passing.withColumn("bucket", _filter_bucket(members, "filters", _SKETCHES_PER_BUCKET))
+    screened = buckets.groupBy("bucket").applyInArrow(screen, "node bigint, filter bigint")
+    return screened.groupBy("node").agg(F.collect_list("filter").alias("promising"))
+
+
+def _tiles(members: DataFrame, crowded: DataFrame, promising: DataFrame, part_size: int) -> DataFrame:
+    """A row for each node and filter in each ``tile``, with the ``low`` and ``high`` part to compare there.
+
+    Promising filters have few members left, so several share a tile, which has a negative number. A crowded one
+    has a tile for each pair of its parts, except that those of its main clique needn't face each other.
+    """
+    passing = members.join(promising, "node", "left").select("*", F.posexplode("filters").alias("place", "filter"))
+    passing = passing.withColumn("is_promising", F.array_contains("promising", F.col("filter")))
+    is_crowded = F.col("other_parts").isNotNull()
+    tile = F.when(is_crowded, F.col("filter")).otherwise(-1 - _filter_bucket(promising, "promising", part_size / 4))
+    placed = lookup(passing, crowded, ["filter"]).where(is_crowded | F.col("is_promising"))
+    placed = placed.withColumn("tile", tile).fillna({"other_parts": 1, "main_parts": 0})
 
     others, mains, is_main = F.col("other_parts"), F.col("main_parts"), F.col("clique") == F.col("main")
     part = F.when(is_main, others + F.pmod(F.hash("node"), mains)).otherwise(F.pmod(F.hash("node"), others))
@@ -155,6 +194,7 @@ def _tiles(members: DataFrame, part_size: int) -> DataFrame:
     faced = placed.where(others > 0).withColumn("part", part)
     faced = faced.withColumn("facing", F.explode(F.sequence(F.lit(0), last_facing)))
     return faced.selectExpr(
+        "tile",
         "filter",
         "least(part, facing) AS low",
         "greatest(part, facing) AS high",
@@ -170,6 +210,7 @@ def _tiles(members: DataFrame, part_size: int) -> DataFrame:
 def _compare_tile(tile: pa.Table, cosine: float) -> pa.Table:
     """For the linked nodes of a tile: a partner that connects them, and the weight they are linked to."""
     part, nodes, weights, cliques = (tile[name].to_numpy() for name in ("part", "node", "weight", "clique"))
+    filters = tile["filter"].to_numpy()
     embeddings = tile["embedding"].combine_chunks()
     matrix, sizes = _matrix(embeddings), embeddings.value_lengths().to_numpy()
     norms = np.linalg.norm(matrix, axis=1)
@@ -177,7 +218,8 @@ def _compare_tile(tile: pa.Table, cosine: float) -> pa.Table:
 
     left, right = np.nonzero(matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= cosine)
     left, right = low[left], high[right]
-    counts = (sizes[left] == sizes[right]) & ((left < right) | (part[left] != part[right]))
+    counts = (filters[left] == filters[right]) & (sizes[left] == sizes[right])
+    counts &= (left < right) | (part[left] != part[right])
     counts &= (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
     left, right = left[counts], right[counts]
     if len(left):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.cap_filters import CapFilters, unit_rows
 from farelane.llm.embedding_dedup import near_duplicate_vectors
+from farelane.llm.sign_sketches import SignSketches
 from tests.helpers import frame
 from tests.llm.corpora import CLASHING, counted, groups_of
 
@@ -69,3 +70,18 @@ def test_pairs_at_the_limit_are_found_whatever_the_size_of_the_corpus(corpus_siz
     passed = set(zip(*filters.passed(first)))
     assert len({row for row, _ in passed & set(zip(*filters.passed(second)))}) >= 498
     assert len(passed) / 500 < 15 * corpus_size**0.15
+
+
+@pytest.mark.parametrize("dimensions", [2, 64, 768])
+def test_sketches_keep_pairs_at_the_limit_but_only_within_their_group(dimensions):
+    sketches = SignSketches.design(dimensions, 0.9, 5e-6)
+    pairs = np.linalg.qr(np.random.default_rng(3).normal(size=(2000, dimensions, 2))).Q
+    both = sketches.of(np.concatenate([pairs[:, :, 0], pairs @ [0.9, math.sqrt(1 - 0.81)]]))
+    assert sketches.have_partner(both, np.tile(np.arange(2000), 2)).all()
+    assert not sketches.have_partner(both, np.arange(4000)).any()
+
+
+def test_sketches_hold_back_nearly_all_unrelated_vectors():
+    sketches = SignSketches.design(64, 0.9, 5e-6)
+    unrelated = sketches.of(np.random.default_rng(4).normal(size=(4000, 64)))
+    assert sketches.have_partner(unrelated, np.arange(4000) % 20).mean() < 0.01
