@@ -26,7 +26,7 @@ _SEND_BUFFER_BYTES = 16 << 20
 _PARCEL = "bucket int, fields binary, sizes binary, strings binary"
 
 # Every record says where in which document it starts, and whether other buckets hold its key too.
-ORIGIN = [("owner", "i8"), ("version", "i4"), ("start", "i4"), ("is_spread", "?")]
+ORIGIN = [("owner", "i8"), ("version", "i8"), ("start", "i4"), ("is_spread", "?")]
 
 
 @dataclass(frozen=True)

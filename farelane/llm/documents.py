@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.constraints import repeated_keys
+
 ADDRESS = ["owner", "version"]
 _LAST_ID = 2**63 - 1
+_MAX_LISTED_IDS = 1024
 
 
 def address(docs: DataFrame) -> list[Column]:
@@ -13,7 +16,7 @@ def address(docs: DataFrame) -> list[Column]:
     Neither is ever null. Rows with the same id and text have the same address.
     """
     owner = F.coalesce(docs["doc_id"].cast("bigint"), F.lit(_LAST_ID))
-    return [owner.alias("owner"), F.hash(docs["text"]).alias("version")]
+    return [owner.alias("owner"), F.xxhash64(docs["text"]).alias("version")]
 
 
 def addressed(docs: DataFrame) -> DataFrame:
@@ -21,6 +24,19 @@ def addressed(docs: DataFrame) -> DataFrame:
     return docs.select(docs["text"].cast("string"), "doc_id", *address(docs))
 
 
+def compactly_addressed(docs: DataFrame) -> DataFrame:
+    """Like ``addressed``, for jobs that put the address on every small part of a text.
+
+    An id that one row has to itself needs no version, and zeros compress to nothing. If too many ids are shared
+    to list them, all rows keep their version.
+    """
+    rows = addressed(docs)
+    shared = [row.owner for row in repeated_keys(rows, ["owner"]).take(_MAX_LISTED_IDS + 1)]
+    if len(shared) > _MAX_LISTED_IDS:
+        return rows
+    return rows.withColumn("version", F.when(F.col("owner").isin(shared), F.col("version")).otherwise(0))
+
+
 def rows_at(docs: DataFrame, addresses: DataFrame, how: str = "left_semi") -> DataFrame:
     """The whole rows at some addresses; with ``left_anti`` all the others."""
     owner, version = address(docs)

@@ -17,7 +17,7 @@ from farelane.llm.buckets import Records
 from farelane.llm.documents import ADDRESS
 
 # A span without a ``window`` is to be removed. One with it has yet to be compared with other buckets.
-FINDINGS = "owner bigint, version int, start int, end int, window binary"
+FINDINGS = "owner bigint, version bigint, start int, end int, window binary"
 REMOVED_SPANS = "removed array<struct<start bigint, end bigint>>"
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)

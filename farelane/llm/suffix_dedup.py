@@ -31,7 +31,7 @@ from farelane.llm.arrays import (
 )
 from farelane.llm.batches import with_computed
 from farelane.llm.buckets import ORIGIN, Records, in_buckets, sample_splitters
-from farelane.llm.documents import ADDRESS, addressed
+from farelane.llm.documents import ADDRESS, compactly_addressed
 from farelane.llm.repeats import (
     FINDINGS,
     REMOVED_SPANS,
@@ -66,7 +66,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, bucket_records: in
     """
     if not 1 <= length < 2**15:
         raise ValueError("the length must be between 1 and 32,767 bytes")
-    docs = addressed(docs)
+    docs = compactly_addressed(docs)
     marked = docs.join(_shared_anchors(docs, length, bucket_records * _HASHES_PER_ANCHOR), ADDRESS)
     keys_of = partial(_all_leading_bytes, length=length)
     splitters = sample_splitters(docs, keys_of, f"S{_key_size(length)}", bucket_records)
@@ -164,7 +164,7 @@ def _shared_anchors(docs: DataFrame, length: int, bucket_records: int) -> DataFr
         yield [chosen["owner"], chosen["version"], start << 32 | lead << 16 | windows]
 
     splitters = sample_splitters(docs, lambda batch: hashed(batch)[0], "u8", bucket_records)
-    marks = in_buckets(docs, hashed, _HASHED_ANCHOR, splitters, shared, "owner bigint, version int, mark bigint")
+    marks = in_buckets(docs, hashed, _HASHED_ANCHOR, splitters, shared, "owner bigint, version bigint, mark bigint")
     gathered = marks.repartition(*ADDRESS).groupBy(*ADDRESS).agg(F.collect_set("mark").alias("marks"))
     return materialize_and_free(gathered)
 

@@ -32,6 +32,13 @@ def odd_rows(first_id: int = 1000, long_words: int = 40_000) -> list[Row]:
     return [*rows, (None, other), (None, prose(chance, 50)), (None, None), (-(2**63), other), (2**62, "Two words")]
 
 
+def colliding_texts(spark: SparkSession, start: str) -> tuple[str, str]:
+    """A text that begins with ``start`` and a one-word text, which have the same 32-bit hash in Spark."""
+    word = F.md5(F.col("id").cast("string"))
+    texts = spark.range(300_000).select(F.concat(F.lit(f"{start} "), word).alias("long"), word.alias("short"))
+    return tuple(texts.select("long").join(texts.select("short"), F.hash("long") == F.hash("short")).first())
+
+
 def corpus(spark: SparkSession, rows: list[Row], clashing: bool = True) -> DataFrame:
     """Documents over several partitions, with extra columns named like the operators' working columns."""
     docs = frame(spark, "doc_id bigint, text string", rows).coalesce(3)

@@ -19,7 +19,7 @@ from farelane.llm.repeats import MinimiserRuns
 from farelane.llm.substring_dedup import remove_repeated_windows
 from farelane.llm.suffix_dedup import multikey_quicksort, remove_earlier_strings
 from tests.helpers import AS_IF_LARGE, session_settings
-from tests.llm.corpora import Row, corpus, odd_rows, prose
+from tests.llm.corpora import Row, colliding_texts, corpus, odd_rows, prose
 
 
 def crowded_rows(seed: int) -> list[Row]:
@@ -91,6 +91,17 @@ def test_texts_too_short_for_any_window_are_left_alone(spark):
     assert sorted(row.kept_bytes for row in remove_earlier_strings(docs).collect()) == [b"", *[b"same text"] * 2]
 
 
+@pytest.mark.parametrize("other_shared_ids", [0, 1_100])
+def test_texts_under_one_id_never_get_the_spans_of_each_other(spark, other_shared_ids):
+    passage = prose(random.Random(3), 40)
+    copy, clean = colliding_texts(spark, passage)
+    others = [(doc_id, None) for doc_id in range(2, 2 + other_shared_ids)] * 2
+    docs = corpus(spark, [(1, passage), (None, copy), (None, clean), *others])
+    words, data = (remove(docs).where("doc_id IS NULL") for remove in (remove_repeated_windows, remove_earlier_strings))
+    assert {row.kept_text for row in words.collect()} == {copy.split()[-1], clean}
+    assert {row.kept_bytes.decode() for row in data.collect()} == {copy.removeprefix(passage), clean}
+
+
 def test_a_key_with_a_third_of_all_records_fills_no_bucket(spark):
     layout = np.dtype(ORIGIN)
 
