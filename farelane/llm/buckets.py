@@ -22,6 +22,7 @@ from farelane.sources.scratch import materialize
 # Bounds the splitters, which every task gets. Beyond it buckets grow instead of multiplying.
 MAX_BUCKETS = 1 << 22
 _SAMPLES_PER_BUCKET = 32
+_MAX_BUCKETS_PER_TASK = 16
 _SEND_BUFFER_BYTES = 16 << 20
 _PARCEL = "bucket int, fields binary, sizes binary, strings binary"
 
@@ -169,7 +170,8 @@ def in_buckets(
         results = [batch_of(columns, output_schema) for columns in settle(records)]
         return pa.Table.from_batches(results, output_schema)
 
+    count, partitions = len(splitters) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(count, partitions), math.ceil(count / _MAX_BUCKETS_PER_TASK))
     # Buckets are dealt in turn; hashing would give some tasks several times their share.
-    tasks = min(len(splitters) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = rows.mapInArrow(send, _PARCEL).repartitionById(tasks, "bucket")
     return dealt.groupBy("bucket").applyInArrow(receive, outputs)

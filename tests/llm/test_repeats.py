@@ -116,6 +116,18 @@ def test_a_key_with_a_third_of_all_records_fills_no_bucket(spark):
     assert total == 30_000 and largest < 2_500
 
 
+def test_more_buckets_get_more_tasks_rather_than_larger_ones(spark):
+    layout = np.dtype(ORIGIN)
+
+    def cut(batch):
+        owners = batch["owner"].to_numpy()
+        return owners, Records.of(layout, owner=owners, start=owners)
+
+    docs = addressed(spark.range(0, 320, 1, 1).selectExpr("id AS doc_id", "'' AS text"))
+    buckets = in_buckets(docs, cut, layout, np.arange(1, 320), lambda records: [[[len(records)]]], "size bigint")
+    assert {row["count"] for row in buckets.groupBy(F.spark_partition_id()).count().collect()} == {16}
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.sampled_from(b"\x00\x00a\xff"), min_size=20, max_size=200).map(bytes), st.integers(1, 20))
 def test_multikey_quicksort_ranks_like_a_plain_sort(data, length):
