@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import union_all
@@ -17,9 +17,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
+def _lacks_any(required: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in required))
+
+
 def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows with a null in any of the required columns."""
-    return rows.where(" OR ".join(f"`{name}` IS NULL" for name in required))
+    return rows.where(_lacks_any(required))
 
 
 def dangling_keys(
@@ -33,11 +37,36 @@ def dangling_keys(
     return used.groupBy(parent_key).count().join(parents.select(parent_key), parent_key, "left_anti")
 
 
+def broken_rules(
+    rows: DataFrame, required: Sequence[str], references: Mapping[str, tuple[Sequence[str], DataFrame]]
+) -> DataFrame:
+    """What breaks a table's not-null and foreign keys, each with the name of its ``rule``, from a single scan.
+
+    ``references`` gives, by the name of a parent table, the bigint columns that refer to it and its keys. A null
+    in a required column is treated as a reference to no parent, and rows with equal required columns count once.
+    """
+    rules = ["not null", *(f"foreign key to {parent}" for parent in references)]
+    uses, known = [(0, F.when(_lacks_any(required), F.xxhash64(*required)))], []
+    for rule, (columns, keys) in enumerate(references.values(), 1):
+        uses += [(rule, F.col(column)) for column in columns]
+        known.append(keys.toDF("key").withColumn("rule", F.lit(rule)))
+    pairs = F.array(*(F.struct(F.lit(rule).alias("rule"), key.alias("key")) for rule, key in uses))
+    used = rows.select(F.inline(pairs)).dropna().groupBy("rule", "key").count()
+    unknown = used.join(union_all(*known), ["rule", "key"], "left_anti") if known else used
+    return unknown.withColumn("rule", F.get(F.lit(rules), F.col("rule")))
+
+
 def enforce(violations: Mapping[str, DataFrame]) -> None:
-    """Evaluate named constraints in one Spark action, and raise if any has violating rows."""
+    """Evaluate named constraints in one Spark action, and raise if any has violating rows.
+
+    Rows with a column ``rule`` are reported under their name and that rule.
+    """
     if not violations:
         return
-    labelled = [rows.select(F.lit(name).alias("constraint")) for name, rows in violations.items()]
+    labelled = [
+        rows.select(F.concat_ws(" ", F.lit(name), *{"rule"}.intersection(rows.columns)).alias("constraint"))
+        for name, rows in violations.items()
+    ]
     broken = union_all(*labelled).groupBy("constraint").count().collect()
     if broken:
         raise IntegrityError("; ".join(f"{name}: {n} violation(s)" for name, n in sorted(broken)))

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.operators.constraints import dangling_keys, enforce, incomplete_rows, repeated_keys
+from farelane.operators.constraints import broken_rules, enforce, incomplete_rows, repeated_keys
 from farelane.sources.basis import Basis
 from farelane.sources.batches import BatchFolders, LiveTable
 from farelane.sources.files import Location
@@ -201,19 +201,18 @@ class Warehouse:
         return self.dim_user.read(), self.dim_route.read(), self.dim_vehicle.read()
 
     def violations(self, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
-        """For each constraint of a table, what would break it if the table held ``rows``."""
+        """What would break the constraints of a table if it held ``rows``, by name."""
         required = (*spec.key, *NOT_NULL.get(spec, ()))
-        found = {
-            f"{spec.name} primary key": repeated_keys(rows, spec.key),
-            f"{spec.name} not null": incomplete_rows(rows, required),
-        }
+        found = {f"{spec.name} primary key": repeated_keys(rows, spec.key)}
         if spec in SURROGATE_KEYS:
             found[f"{spec.name} surrogate key"] = repeated_keys(rows, [SURROGATE_KEYS[spec]])
-        for parent, columns in FOREIGN_KEYS.get(spec, {}).items():
-            found[f"{spec.name} foreign key to {parent.name}"] = dangling_keys(
-                rows, columns, self.table(parent).read(), SURROGATE_KEYS[parent]
-            )
-        return found
+        if spec not in FOREIGN_KEYS:
+            return found | {f"{spec.name} not null": incomplete_rows(rows, required)}
+        references = {
+            parent.name: (columns, self.table(parent).read().select(SURROGATE_KEYS[parent]))
+            for parent, columns in FOREIGN_KEYS[spec].items()
+        }
+        return found | {spec.name: broken_rules(rows, required, references)}
 
     def publish_checked(self, draft: Draft) -> None:
         """Replace a table by a draft, unless that breaks a constraint: then raise IntegrityError."""

@@ -18,7 +18,7 @@ from farelane.operators.ordered import OrderedGroups
 from farelane.operators.proximity import count_neighboured
 from farelane.operators.spans import summaries_within
 from farelane.operators.survivors import least_row_per_key
-from tests.helpers import AS_IF_LARGE, assert_same_rows, at, frame, rows_of, session_settings
+from tests.helpers import AS_IF_LARGE, assert_same_rows, at, executed_plan, frame, rows_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -169,3 +169,18 @@ def test_page_rank_equals_the_step_by_step_definition(spark, dice):
     rows = [(*edge, weight) for edge, weight in weights.items()]
     found = graph.page_rank(frame(spark, "source bigint, target bigint, weight bigint", rows), iterations=7)
     assert_same_rows(rows_of(found, "node", "score"), list(scores.items()))
+
+
+def test_nulls_and_all_foreign_keys_are_checked_in_one_scan(spark, tmp_path):
+    rows = [(1, 10, 20, None), (2, 20, 20, 21), (3, 20, 10, 22), (None, 10, 20, 20), (5, None, 20, 20)]
+    frame(spark, "id bigint, user bigint, starts bigint, ends bigint", rows).write.parquet(f"{tmp_path}/rides")
+    references = {"users": (["user"], spark.range(10, 11)), "times": (["starts", "ends"], spark.range(20, 22))}
+    broken = constraints.broken_rules(spark.read.parquet(f"{tmp_path}/rides"), ["id", "user"], references)
+    assert executed_plan(broken).count("FileScan") == 1
+    with pytest.raises(constraints.IntegrityError) as failure:
+        constraints.enforce({"rides": broken})
+    assert str(failure.value).split("; ") == [
+        "rides foreign key to times: 2 violation(s)",
+        "rides foreign key to users: 1 violation(s)",
+        "rides not null: 2 violation(s)",
+    ]
