@@ -3,6 +3,10 @@
 As a Spark row, such a record would cost more in overhead than it holds. So each task packs its records for
 one bucket into one compressed row, and Spark shuffles those. The ranges come from a sample, so their number
 grows with the data and their size doesn't. A key that would overfill a bucket is spread over several.
+
+With very many buckets, a task has hardly a record for each and packing gains nothing. Records then travel like
+mail: first to a depot, which serves a range of buckets, and from there to their own. Each of the two shuffles
+has only the square root of that many destinations.
 """
 
 import math
@@ -14,6 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelane.llm.arrays import Strings, offsets_of, scramble
 from farelane.llm.batches import arrow_schema, batch_of, small_batches
@@ -24,10 +29,12 @@ MAX_BUCKETS = 1 << 22
 _SAMPLES_PER_BUCKET = 32
 _MAX_BUCKETS_PER_TASK = 16
 _SEND_BUFFER_BYTES = 16 << 20
-_PARCEL = "bucket int, fields binary, sizes binary, strings binary"
+# Up to so many buckets, thin parcels cost less than a second shuffle.
+_MAX_DIRECT_BUCKETS = 1 << 15
+_PARCEL = pa.schema({"destination": pa.int32(), "fields": pa.binary(), "sizes": pa.binary(), "strings": pa.binary()})
 
-# Every record says where in which document it starts, and whether other buckets hold its key too.
-ORIGIN = [("owner", "i8"), ("version", "i8"), ("start", "i4"), ("is_spread", "?")]
+# Every record says where in which document it starts, its bucket, and whether others hold its key too.
+ORIGIN = [("owner", "i8"), ("version", "i8"), ("start", "i4"), ("bucket", "i4"), ("is_spread", "?")]
 
 
 @dataclass(frozen=True)
@@ -113,8 +120,8 @@ def sample_splitters(
     return np.sort(np.frombuffer(Strings.of(chosen).data.tobytes(), sortable).astype(key_type))
 
 
-def _buckets_of(keys: np.ndarray, records: Records, splitters: np.ndarray) -> np.ndarray:
-    """Each record's bucket. Those of a hot key are flagged and dealt by their origin, as a retry would too."""
+def _placed(keys: np.ndarray, records: Records, splitters: np.ndarray) -> Records:
+    """Fill in each record's bucket. Those of a hot key are flagged and dealt by their origin, as a retry would too."""
     buckets = np.searchsorted(splitters, keys, "right")
     hot = np.flatnonzero(buckets >= 2)
     hot = hot[splitters[buckets[hot] - 2] == keys[hot]]
@@ -122,17 +129,53 @@ def _buckets_of(keys: np.ndarray, records: Records, splitters: np.ndarray) -> np
     origins = records.fields[hot]
     salt = scramble(scramble(origins["owner"] ^ origins["version"]) + origins["start"].astype(np.uint64))
     buckets[hot] -= (salt % choices).astype(np.int64)
+    records.fields["bucket"] = buckets
     records.fields["is_spread"][hot] = True
-    return buckets.astype(np.int32)
+    return records
+
+
+def _buffered(parts: Iterable[Records]) -> Iterator[Records]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= _SEND_BUFFER_BYTES:
+            full, held, size = Records.joined(held), [], 0
+            yield full
+    if any(map(len, held)):
+        yield Records.joined(held)
+
 
+def _parcels(parts: Iterable[Records], span: int) -> Iterator[pa.RecordBatch]:
+    """For each buffer of records, one row per destination, which is a range of ``span`` buckets."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for records in _buffered(parts):
+        destinations = records["bucket"] // span
+        order = np.argsort(destinations, kind="stable")
+        shares = np.split(order, np.flatnonzero(np.diff(destinations[order])) + 1)
+        rows = [(destinations[share[0]], *map(compress, records.take(share).packed())) for share in shares]
+        yield batch_of(list(zip(*rows)), _PARCEL)
 
-def _parcels(buckets: np.ndarray, records: Records) -> list[Sequence]:
-    """The columns of one row per bucket."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    order = np.argsort(buckets, kind="stable")
-    shares = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
-    rows = [(buckets[share[0]], *map(compressor.compress, records.take(share).packed())) for share in shares]
-    return list(zip(*rows))
+
+def _opened(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> Iterator[Records]:
+    expand = zstandard.ZstdDecompressor().decompress
+    for parts in zip(parcels["fields"], parcels["sizes"], parcels["strings"]):
+        yield Records.unpacked(layout, *(expand(part.as_py()) for part in parts))
+
+
+def _through_depots(parcels: DataFrame, layout: np.dtype, depots: int, span: int) -> DataFrame:
+    """Repack parcels for ranges of ``span`` buckets into parcels for single ones.
+
+    A depot has several tasks, and each sender keeps to one of them. So where a record goes doesn't depend on
+    what it was packed with, and a repeated task sends it the same way.
+    """
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parcels((part for batch in batches for part in _opened(batch, layout)), 1)
+
+    lanes = math.ceil(span / _MAX_BUCKETS_PER_TASK)
+    routed = parcels.withColumn("lane", F.col("destination") * lanes + F.spark_partition_id() % lanes)
+    return routed.repartitionById(depots * lanes, "lane").mapInArrow(repack, from_arrow_schema(_PARCEL))
 
 
 def in_buckets(
@@ -144,34 +187,20 @@ def in_buckets(
     outputs: str,
 ) -> DataFrame:
     """``cut`` rows into keys and records, and let ``settle`` turn each bucket into columns of ``outputs``."""
-    shared = rows.sparkSession.sparkContext.broadcast(splitters)
-    parcel_schema, output_schema = arrow_schema(_PARCEL), arrow_schema(outputs)
-
-    def buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
-        buckets, parts, held = [], [], 0
-        for batch in small_batches(batches):
-            keys, records = cut(batch)
-            buckets.append(_buckets_of(keys, records, shared.value))
-            parts.append(records)
-            held += records.nbytes
-            if held >= _SEND_BUFFER_BYTES:
-                full, buckets, parts, held = (np.concatenate(buckets), Records.joined(parts)), [], [], 0
-                yield full
-        if any(map(len, parts)):
-            yield np.concatenate(buckets), Records.joined(parts)
+    shared, schema = rows.sparkSession.sparkContext.broadcast(splitters), arrow_schema(outputs)
+    count, partitions = len(splitters) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    span = 1 if count <= _MAX_DIRECT_BUCKETS else math.isqrt(count)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(_parcels(*full), parcel_schema) for full in buffered(batches))
+        return _parcels((_placed(*cut(batch), shared.value) for batch in small_batches(batches)), span)
 
     def receive(parcels: pa.Table) -> pa.Table:
-        expand = zstandard.ZstdDecompressor().decompress
-        packed = zip(*(parcels[name].to_pylist() for name in ("fields", "sizes", "strings")))
-        records = Records.joined([Records.unpacked(layout, *map(expand, parts)) for parts in packed])
-        results = [batch_of(columns, output_schema) for columns in settle(records)]
-        return pa.Table.from_batches(results, output_schema)
+        records = Records.joined(list(_opened(parcels, layout)))
+        return pa.Table.from_batches([batch_of(columns, schema) for columns in settle(records)], schema)
 
-    count, partitions = len(splitters) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parcels = rows.mapInArrow(send, from_arrow_schema(_PARCEL))
+    if span > 1:
+        parcels = _through_depots(parcels, layout, math.ceil(count / span), span)
     tasks = max(min(count, partitions), math.ceil(count / _MAX_BUCKETS_PER_TASK))
     # Buckets are dealt in turn; hashing would give some tasks several times their share.
-    dealt = rows.mapInArrow(send, _PARCEL).repartitionById(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(receive, outputs)
+    return parcels.repartitionById(tasks, "destination").groupBy("destination").applyInArrow(receive, outputs)

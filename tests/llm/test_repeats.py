@@ -18,7 +18,7 @@ from farelane.llm.documents import addressed
 from farelane.llm.repeats import MinimiserRuns
 from farelane.llm.substring_dedup import remove_repeated_windows
 from farelane.llm.suffix_dedup import multikey_quicksort, remove_earlier_strings
-from tests.helpers import AS_IF_LARGE, session_settings
+from tests.helpers import AS_IF_LARGE, executed_plan, session_settings
 from tests.llm.corpora import Row, colliding_texts, corpus, odd_rows, prose
 
 
@@ -128,6 +128,31 @@ def test_more_buckets_get_more_tasks_rather_than_larger_ones(spark):
     assert {row["count"] for row in buckets.groupBy(F.spark_partition_id()).count().collect()} == {16}
 
 
+def test_very_many_buckets_are_reached_through_depots_that_lose_no_record(spark, monkeypatch):
+    monkeypatch.setattr("farelane.llm.buckets._MAX_DIRECT_BUCKETS", 100)
+    layout = np.dtype(ORIGIN)
+
+    def cut(batch):
+        owners = batch["owner"].to_numpy()
+        return owners % 300, Records.of(layout, owner=owners, start=owners)
+
+    def owners(records):
+        return [[[sorted(records["owner"].tolist())]]]
+
+    docs = addressed(spark.range(0, 3_000, 1, 3).selectExpr("id AS doc_id", "'' AS text"))
+    buckets = in_buckets(docs, cut, layout, np.arange(1, 300), owners, "owners array<bigint>")
+    assert sorted(row.owners for row in buckets.collect()) == [list(range(key, 3_000, 300)) for key in range(300)]
+    assert executed_plan(buckets).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_windows, remove_earlier_strings])
+def test_depots_change_no_result(spark, monkeypatch, remove):
+    docs = corpus(spark, crowded_rows(1))
+    direct = collected(remove(docs))
+    monkeypatch.setattr("farelane.llm.buckets._MAX_DIRECT_BUCKETS", 3)
+    assert collected(remove(docs, bucket_records=40)) == direct
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.sampled_from(b"\x00\x00a\xff"), min_size=20, max_size=200).map(bytes), st.integers(1, 20))
 def test_multikey_quicksort_ranks_like_a_plain_sort(data, length):
