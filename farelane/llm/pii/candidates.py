@@ -11,13 +11,23 @@ import regex
 
 from farelane.llm.pii.patterns import Span, digits_of, passes_luhn
 
-LEARNED_KINDS = ("spelled_email", "long_ip", "crowded_card", "local_phone", "social_security", "bank_account")
+# A crowded value has another number right beside it, so that the standard pattern takes both and fails its test.
+LEARNED_KINDS = (
+    "spelled_email",
+    "long_ip",
+    "crowded_card",
+    "crowded_phone",
+    "local_phone",
+    "social_security",
+    "bank_account",
+)
 
 # No pattern or generator finds anything in a text without one of these. The syntax is that of RE2.
 ANY_SIGN = r"(?i)[0-9@]|:[a-f]*:|[\[({]\s?at\s?[\])}]|[ \[({]dot[ \])}]"
 
 # The fewest and most digits of each kind that is written as groups of digits.
 _DIGITS = {"crowded_card": (13, 19), "local_phone": (7, 13), "social_security": (9, 9)}
+_DIGITS_AFTER_PLUS = range(9, 16)
 _MOST_GROUPS = 6
 _DIGIT_GROUP = regex.compile(r"\([0-9]{1,5}\)|[0-9]+")
 _GROUP_GAPS = ("", " ", "-", ".", "/", " - ", " / ")
@@ -31,11 +41,13 @@ _COLON_GROUPS = regex.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,
 _ACCOUNT = regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}( ?[A-Z0-9]{1,4}){1,6}")
 
 # Words that tend to announce each kind, in English, German, French and Spanish; the last announce look-alikes.
+_PHONE_CUES = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono", "móvil")
 CUES = {
     "spelled_email": ("mail", "email", "contact", "write", "kontakt", "courriel", "correo"),
     "long_ip": ("ip", "host", "client", "address", "adresse", "dirección"),
     "crowded_card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-    "local_phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono", "móvil"),
+    "crowded_phone": _PHONE_CUES,
+    "local_phone": _PHONE_CUES,
     "social_security": ("ssn", "social", "security", "taxpayer"),
     "bank_account": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "other": ("order", "invoice", "isbn", "serial", "version", "build", "part", "ref", "tracking", "total"),
@@ -44,6 +56,7 @@ CUES = {
 _TOP_LEVEL = regex.compile(r"(?i)\b(?:com|org|net|edu|gov|info|io|eu|uk|ca|de|ch|fr|es|mx)$")
 _CONTEXT = 32
 _WORD = regex.compile(r"\p{L}+")
+_NEXT_NUMBER = regex.compile(r"(?: [0-9][0-9./-]*)?")
 _DATE = regex.compile(r"(?:19|20)\d\d([./-])\d\d?\1\d\d?\b|\b\d\d?([./-])\d\d?\2(?:19|20)\d\d")
 _YEARS = regex.compile(r"(?:(?:1[6-9]|20)\d\d\D*)+")
 
@@ -70,6 +83,8 @@ def _digit_runs(text: str) -> Iterator[Span]:
         for start, size in recent:
             digits += size
             yield from (Span(kind, start, end) for kind, (low, high) in _DIGITS.items() if low <= digits <= high)
+            if digits in _DIGITS_AFTER_PLUS and text[start - 1 : start] == "+":
+                yield Span("crowded_phone", start - 1, end)
 
 
 def _spelled_emails(text: str) -> Iterator[Span]:
@@ -147,4 +162,5 @@ def _context(text: str, span: Span) -> list[float]:
         return [outward[:1].isalnum(), beyond, beyond and not outward.startswith(" "), outward[:1] in ("+", "#", "$")]
 
     goes_on = bool(regex.match(rf"(?i){_DOT}\w", after))
-    return [distance(CUES[span.kind]), distance(CUES["other"]), *edge(before[::-1]), *edge(after), goes_on]
+    edges = [*edge(before[::-1]), *edge(after), goes_on, len(_NEXT_NUMBER.match(after)[0])]
+    return [distance(CUES[span.kind]), distance(CUES["other"]), *edges]

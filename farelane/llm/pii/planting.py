@@ -32,6 +32,16 @@ _FORMATS = {
     ),
     "long_ip": ("2XXX:XXX:XXXX:XXXX:XXXX:XXXX:XXX:XXXX", "2XXX:XXX::XXXX:XXX:XXXX", "2XXX:XXX::X", "fe80::XXXX:XXXX"),
     "crowded_card": ("N###############", "N### #### #### ####", "N###-####-####-####", "3### ###### #####"),
+    "crowded_phone": (
+        "+1 (N##) N##-####",
+        "+1-N##-N##-####",
+        "+1 N## N## ####",
+        "+N# N# #### ####",
+        "+N# N ## ## ## ##",
+        "+N# N## ### ###",
+        "+N# N# ########",
+        "+N##########",
+    ),
     "local_phone": (
         "(N##) N##-####",
         "N##-N##-####",
@@ -59,6 +69,8 @@ _LOOK_ALIKES = (
     "19## 20## 20##",
     "N ### ###",
     "N#.###.###",
+    "+N## ### ### ### ### ###",
+    "+N#.######## N#.########",
     "N#####.##",
     "#.########",
     "978-#-###-#####-#",
@@ -78,7 +90,11 @@ _LOOK_ALIKES = (
     "W at the dot on W",
     "W at W dot W",
 )
-_AFTER_CARDS = (" 0N/N#", " ###", " 1# N# ###")
+# What follows a crowded value where no card does: expiry dates, codes, other numbers and dates.
+_NEIGHBOURS = {
+    "crowded_card": ("0N/N#", "###", "1# N# ###", "N###########", "1##.1#.1##.N#"),
+    "crowded_phone": ("N#####", "N###########", "1##.1#.1##.N#", "20##-0N-1#", "1#.0N.19##"),
+}
 _CUE_ENDINGS = (" ", ": ", " no. ", " is ", " me at ", " #")
 _GAPS = (" ", " ", " ", ". ", ", ", "\n", " | ", '" ')
 _CARRIER_CHARACTERS = 120
@@ -103,17 +119,16 @@ def _example(chance: random.Random, prose: Sequence[str]) -> Example:
     text = chance.choice(prose)[: chance.randrange(_CARRIER_CHARACTERS)] + chance.choice(_GAPS)
     if (is_personal and is_ambiguous) or chance.random() < 0.4:
         text += chance.choice(CUES[kind if is_personal else "other"]) + chance.choice(_CUE_ENDINGS)
-    spans, is_card = [], is_personal and kind == "crowded_card"
-    for place in range(chance.randint(1, 2) if is_card else 1):
-        text += " " * place
-        value = _filled(chance, chance.choice(formats))
-        if is_personal:
-            value = _with_checksum(value, kind)
-            spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += value
-    if is_card and len(spans) == 1:
-        text += chance.choice(_AFTER_CARDS)
-    return text + chance.choice(_GAPS) + chance.choice(prose), spans
+    values = [(kind if is_personal else None, formats)]
+    if is_personal and kind in _NEIGHBOURS:
+        values.append(chance.choice([("crowded_card", _FORMATS["crowded_card"]), (None, _NEIGHBOURS[kind])]))
+    spans = []
+    for true_kind, templates in values:
+        value = _with_checksum(_filled(chance, chance.choice(templates)), true_kind)
+        if true_kind:
+            spans.append(Span(true_kind, len(text), len(text) + len(value)))
+        text += f"{value} "
+    return text[:-1] + chance.choice(_GAPS) + chance.choice(prose), spans
 
 
 def _filled(chance: random.Random, template: str) -> str:
@@ -125,7 +140,7 @@ def _filled(chance: random.Random, template: str) -> str:
     return re.sub(r"[#NXW]", drawn, template)
 
 
-def _with_checksum(value: str, kind: str) -> str:
+def _with_checksum(value: str, kind: str | None) -> str:
     if kind == "crowded_card":
         return next(card for digit in string.digits if passes_luhn(digits_of(card := value[:-1] + digit)))
     if kind == "bank_account":

@@ -83,6 +83,12 @@ def test_held_out_spans_are_found_precisely(examples, detector):
         ("Pay DE89 3704 0044 0532 0130 00 soon", "Pay [BANK_ACCOUNT] soon"),
         ("from 2001:db8::8a2e:370:7334 again", "from [LONG_IP] again"),
         ("both 4539578763621486 5425233430109903 work", "both [CROWDED_CARD] [CROWDED_CARD] work"),
+        ("card 4539 5787 6362 1486 09/27 is new", "card [CROWDED_CARD] 09/27 is new"),
+        ("use 4539578763621486 1234 there", "use [CROWDED_CARD] 1234 there"),
+        ("so +1 (415) 555-0134 4539578763621486 went", "so [CROWDED_PHONE] [CROWDED_CARD] went"),
+        ("so +1 (415) 555-0134 198.51.100.27 went", "so [CROWDED_PHONE] [IP] went"),
+        ("rang +44 20 7946 0958 2024-03-15 twice", "rang [CROWDED_PHONE] 2024-03-15 twice"),
+        ("It lies at +48.85837009 12.29448130 on the map.", None),
         ("é x@10.0.0.1 and +1 (555) 555-0100", "é [EMAIL] and [PHONE]"),
         ("On 2024-03-15 at 10:30:45 we sold 1 250 000 units, up on 1998-2004.", None),
         ("Look at the dot on the map, or at example.com, for build 10.0.19045.2965.", None),
