@@ -120,8 +120,8 @@ def _example(chance: random.Random, prose: Sequence[str]) -> Example:
     if (is_personal and is_ambiguous) or chance.random() < 0.4:
         text += chance.choice(CUES[kind if is_personal else "other"]) + chance.choice(_CUE_ENDINGS)
     values = [(kind if is_personal else None, formats)]
-    if is_personal and kind in _NEIGHBOURS:
-        values.append(chance.choice([("crowded_card", _FORMATS["crowded_card"]), (None, _NEIGHBOURS[kind])]))
+    while (last := values[-1][0]) in _NEIGHBOURS and (len(values) == 1 or chance.random() < 0.5):
+        values.append(chance.choice([("crowded_card", _FORMATS["crowded_card"]), (None, _NEIGHBOURS[last])]))
     spans = []
     for true_kind, templates in values:
         value = _with_checksum(_filled(chance, chance.choice(templates)), true_kind)

@@ -87,6 +87,7 @@ def test_held_out_spans_are_found_precisely(examples, detector):
         ("use 4539578763621486 1234 there", "use [CROWDED_CARD] 1234 there"),
         ("so +1 (415) 555-0134 4539578763621486 went", "so [CROWDED_PHONE] [CROWDED_CARD] went"),
         ("so +1 (415) 555-0134 198.51.100.27 went", "so [CROWDED_PHONE] [IP] went"),
+        ("so +1 (415) 555-0134 4539578763621486 203.0.113.9 it", "so [CROWDED_PHONE] [CROWDED_CARD] [IP] it"),
         ("rang +44 20 7946 0958 2024-03-15 twice", "rang [CROWDED_PHONE] 2024-03-15 twice"),
         ("It lies at +48.85837009 12.29448130 on the map.", None),
         ("é x@10.0.0.1 and +1 (555) 555-0100", "é [EMAIL] and [PHONE]"),
