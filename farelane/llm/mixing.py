@@ -45,25 +45,40 @@ class Mixture:
         return F.least(product, F.lit(1.0))
 
 
-def mix(docs: DataFrame, keep: float, targets: Targets | None = None, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    keep: float,
+    targets: Targets | None = None,
+    seed: int = 0,
+    tokens: str | None = None,
+    topic: str | None = None,
+) -> DataFrame:
     """The plan of a mix that keeps the share ``keep`` of all tokens and meets the targets.
 
-    Targets may be given for ``source``, ``lang`` and ``topic``; by default all three are tempered. Returns
-    for each input row its ``doc_id``, those three, ``n_tokens``, its ``probability`` and whether it is
+    Targets may be given for ``source``, ``lang`` and ``topic``; by default all three are tempered. ``tokens``
+    and ``topic`` name the corpus's own columns of token counts and topics. Without them, both come from the text.
+
+    Returns for each input row its ``doc_id``, those three, ``n_tokens``, its ``probability`` and whether it is
     ``sampled``. Null is a value like any other, and a null or empty text has no tokens but the chance of its
     peers. Repeated rows are drawn together. Other columns are ignored, and no rows give no rows.
     """
-    profiles, mixture = _fitted(docs, keep, targets, seed)
+    profiles, mixture = _fitted(*_profiled(docs, tokens, topic), keep, targets, seed)
     planned = profiles.withColumn("probability", mixture.probability())
     return planned.withColumn("sampled", F.col("draw") < F.col("probability")).drop("draw")
 
 
-def sample(docs: DataFrame, keep: float, targets: Targets | None = None, seed: int = 0) -> DataFrame:
+def sample(
+    docs: DataFrame,
+    keep: float,
+    targets: Targets | None = None,
+    seed: int = 0,
+    tokens: str | None = None,
+    topic: str | None = None,
+) -> DataFrame:
     """The whole rows that ``mix`` samples. Texts are profiled once more, which is cheaper than shuffling them."""
-    _, mixture = _fitted(docs, keep, targets, seed)
-    tokens, topic = unused_name(docs, "n_tokens"), unused_name(docs, "topic")
-    profiled = with_tokens_and_topic(docs, names=(tokens, topic))
-    return profiled.where(draw(seed) < mixture.probability(topic=topic)).drop(tokens, topic)
+    profiled, tokens, topic = _profiled(docs, tokens, topic)
+    _, mixture = _fitted(profiled, tokens, topic, keep, targets, seed)
+    return profiled.where(draw(seed) < mixture.probability(topic=topic)).drop(*profiled.columns[len(docs.columns) :])
 
 
 def draw(seed: int) -> Column:
@@ -166,9 +181,17 @@ def rake(
     return factors, float(max(gaps))
 
 
-def _fitted(docs: DataFrame, keep: float, targets: Targets | None, seed: int) -> tuple[DataFrame, Mixture]:
-    profiled = with_tokens_and_topic(docs.select("doc_id", "source", "lang", "text", draw(seed).alias("draw")))
-    profiles = materialize(profiled.drop("text"))
+def _profiled(docs: DataFrame, tokens: str | None, topic: str | None) -> tuple[DataFrame, str, str]:
+    """Documents with columns of token counts and topics, and the names of those. Unused ones are never computed."""
+    derived = unused_name(docs, "n_tokens"), unused_name(docs, "topic")
+    return with_tokens_and_topic(docs, names=derived), tokens or derived[0], topic or derived[1]
+
+
+def _fitted(
+    docs: DataFrame, tokens: str, topic: str, keep: float, targets: Targets | None, seed: int
+) -> tuple[DataFrame, Mixture]:
+    described = [F.col(tokens).cast("bigint").alias("n_tokens"), F.col(topic).alias("topic"), draw(seed).alias("draw")]
+    profiles = materialize(docs.select("doc_id", "source", "lang", *described))
     return profiles, fit(profiles, targets or tempered_targets(profiles, ["source", "lang", "topic"]), keep)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.llm import mixing
-from tests.helpers import frame, frame_of
+from tests.helpers import executed_plan, frame, frame_of
 from tests.llm.corpora import corpus, counted, odd_rows
 
 
@@ -72,6 +72,22 @@ def test_odd_rows_are_planned_and_sampled_alike(spark):
     assert plan.where("probability BETWEEN 0 AND 1").count() == len(rows) and sample.dtypes == docs.dtypes
 
 
+def test_a_corpus_with_its_own_topics_and_token_counts_is_mixed_by_those(spark):
+    docs = spark.range(4_000).selectExpr(
+        "id AS doc_id",
+        "'same words' AS text",
+        "'web' AS source",
+        "'en' AS lang",
+        "IF(id % 4 = 0, 'law', 'sport') AS subject",
+        "IF(id % 4 = 0, 30, 20) AS n_tokens",
+    )
+    options = dict(keep=0.4, targets={"topic": {"law": 0.5, "sport": 0.5}}, tokens="n_tokens", topic="subject")
+    plan, sample = mixing.mix(docs, **options), mixing.sample(docs, **options)
+    assert dict(plan.select("topic", "probability").collect()) == pytest.approx({"law": 0.6, "sport": 0.3})
+    assert counted(sample, "doc_id") == counted(plan.where("sampled"), "doc_id")
+    assert sample.dtypes == docs.dtypes and "Python" not in executed_plan(sample)
+
+
 def test_impossible_targets_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1"):
         mixing.fit(corpus(spark, []), {"source": {"a": 0.7, "b": 0.7}}, keep=0.5)
