@@ -37,6 +37,16 @@ def compactly_addressed(docs: DataFrame) -> DataFrame:
     return rows.withColumn("version", F.when(F.col("owner").isin(shared), F.col("version")).otherwise(0))
 
 
+def merged_repeats(rows: DataFrame, copies: int) -> DataFrame:
+    """Compactly addressed rows, where up to ``copies`` stand for all that are equal.
+
+    Such rows have one address, so nothing could spread their parts. Rows without a version aren't shuffled.
+    """
+    counted = rows.where("version != 0").groupBy(*rows.columns).count()
+    standing = counted.withColumn("count", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(copies)))))
+    return rows.where("version = 0").union(standing.drop("count"))
+
+
 def rows_at(docs: DataFrame, addresses: DataFrame, how: str = "left_semi") -> DataFrame:
     """The whole rows at some addresses; with ``left_anti`` all the others."""
     owner, version = address(docs)

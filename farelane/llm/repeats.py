@@ -15,6 +15,7 @@ from farelane.llm.arrays import Strings, offsets_of, ranges, window_hashes
 from farelane.llm.batches import slices
 from farelane.llm.buckets import Records
 from farelane.llm.documents import ADDRESS
+from farelane.operators.joins import lookup
 
 # A span without a ``window`` is to be removed. One with it has yet to be compared with other buckets.
 FINDINGS = "owner bigint, version bigint, start int, end int, window binary"
@@ -98,7 +99,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     packed = spans.select(*ADDRESS, (F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")).alias("span"))
     # A document's spans come from different buckets, so there is nothing to combine before the shuffle.
     gathered = packed.repartition(*ADDRESS).groupBy(*ADDRESS).agg(F.collect_set("span").alias("spans"))
-    return docs.join(gathered, ADDRESS, "left")
+    return lookup(docs, gathered, ADDRESS)
 
 
 def coverage(offsets: np.ndarray, spans: pa.ListArray) -> tuple[np.ndarray, pa.ListArray]:

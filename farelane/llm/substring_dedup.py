@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import Strings, Words, offsets_of, owners_of, ranges, string_ids, sums_by_part
 from farelane.llm.batches import with_computed
 from farelane.llm.buckets import ORIGIN, Records, in_buckets, sample_splitters
-from farelane.llm.documents import compactly_addressed
+from farelane.llm.documents import compactly_addressed, merged_repeats
 from farelane.llm.repeats import (
     FINDINGS,
     REMOVED_SPANS,
@@ -51,10 +51,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, bucket_records: i
     if window < 1:
         raise ValueError("a window has at least one word")
     docs = compactly_addressed(docs)
-    cut = partial(_super_kmers, window=window)
-    splitters = sample_splitters(docs, lambda batch: cut(batch)[0], "u8", bucket_records)
+    # Two equal rows remove each other just as any number of them do.
+    texts, cut = merged_repeats(docs, 2), partial(_super_kmers, window=window)
+    splitters = sample_splitters(texts, lambda batch: cut(batch)[0], "u8", bucket_records)
     count = partial(_count_bucket, window=window)
-    found = materialize_and_free(in_buckets(docs, cut, _SUPER_KMER, splitters, count, FINDINGS))
+    found = materialize_and_free(in_buckets(texts, cut, _SUPER_KMER, splitters, count, FINDINGS))
 
     # Each bucket reports a window once, so these groups stay small however common the window is.
     reports = F.count("*").over(Window.partitionBy("window"))

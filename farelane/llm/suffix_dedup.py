@@ -31,7 +31,7 @@ from farelane.llm.arrays import (
 )
 from farelane.llm.batches import with_computed
 from farelane.llm.buckets import ORIGIN, Records, in_buckets, sample_splitters
-from farelane.llm.documents import ADDRESS, compactly_addressed
+from farelane.llm.documents import ADDRESS, compactly_addressed, merged_repeats
 from farelane.llm.repeats import (
     FINDINGS,
     REMOVED_SPANS,
@@ -67,9 +67,11 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, bucket_records: in
     if not 1 <= length < 2**15:
         raise ValueError("the length must be between 1 and 32,767 bytes")
     docs = compactly_addressed(docs)
-    marked = docs.join(_shared_anchors(docs, length, bucket_records * _HASHES_PER_ANCHOR), ADDRESS)
+    texts = merged_repeats(docs, 1)
+    marks = _shared_anchors(texts, length, bucket_records * _HASHES_PER_ANCHOR)
+    marked = merged_repeats(docs.join(marks, ADDRESS), 1)
     keys_of = partial(_all_leading_bytes, length=length)
-    splitters = sample_splitters(docs, keys_of, f"S{_key_size(length)}", bucket_records)
+    splitters = sample_splitters(texts, keys_of, f"S{_key_size(length)}", bucket_records)
     cut, sort = partial(_anchors, length=length), partial(_sort_bucket, length=length)
     found = in_buckets(marked.select("text", *ADDRESS, "marks"), cut, _ANCHOR, splitters, sort, FINDINGS)
     found = materialize_and_free(found)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import Strings, Words
 from farelane.llm.buckets import ORIGIN, Records, in_buckets, sample_splitters
-from farelane.llm.documents import addressed
+from farelane.llm.documents import addressed, compactly_addressed, merged_repeats
 from farelane.llm.repeats import MinimiserRuns
 from farelane.llm.substring_dedup import remove_repeated_windows
 from farelane.llm.suffix_dedup import multikey_quicksort, remove_earlier_strings
 from tests.helpers import AS_IF_LARGE, executed_plan, session_settings
-from tests.llm.corpora import Row, colliding_texts, corpus, odd_rows, prose
+from tests.llm.corpora import Row, colliding_texts, corpus, counted, odd_rows, prose
 
 
 def crowded_rows(seed: int) -> list[Row]:
@@ -102,6 +102,30 @@ def test_texts_under_one_id_never_get_the_spans_of_each_other(spark, other_share
     assert {row.kept_bytes.decode() for row in data.collect()} == {copy.removeprefix(passage), clean}
 
 
+@pytest.mark.parametrize(("remove", "first_goes"), [(remove_repeated_windows, True), (remove_earlier_strings, False)])
+def test_one_row_repeated_for_a_third_of_the_table_is_split_over_tasks(spark, remove, first_goes):
+    rows = spark.range(-1, 9_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    words = F.expr("transform(sequence(1, 40), n -> hex(hash(greatest(doc_id, 0), n)))")
+    docs = rows.withColumn("text", F.array_join(words, " "))
+    eager_to_split = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, AS_IF_LARGE | eager_to_split):
+        result = remove(docs).selectExpr("sign(doc_id)", "n_removed > 0")
+        assert "Join(skew=true)" in executed_plan(result)
+        assert Counter(map(tuple, result.collect())) == {(-1, first_goes): 1, (0, True): 3_000, (1, False): 6_000}
+
+
+def test_repeated_rows_are_merged_before_they_are_cut_and_other_rows_are_not_shuffled(spark):
+    single = [(1, "one"), (2, "one"), (3, None)]
+    merged = merged_repeats(compactly_addressed(corpus(spark, [*single, (4, "other"), *[(4, "many")] * 50])), 2)
+    assert counted(merged, "owner", "text") == Counter([*single, (4, "other"), *[(4, "many")] * 2])
+    assert "Exchange" not in executed_plan(merged_repeats(compactly_addressed(corpus(spark, single)), 2))
+
+
 def test_a_key_with_a_third_of_all_records_fills_no_bucket(spark):
     layout = np.dtype(ORIGIN)
 
