@@ -5,6 +5,7 @@ for each of their values, so that sampling a document with the product of its fa
 once, and otherwise changes the corpus as little as possible.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import Words, owners_of
 from farelane.llm.batches import unused_name, with_computed
-from farelane.sources.scratch import materialize
+from farelane.sources.files import Location
+from farelane.sources.scratch import materialize, scratch_folder, scratch_scope
 
-# Bounds the table that is raked, which has a cell for each combination of listed values that occurs.
-MAX_CELLS = 1_000_000
+# A cell is a combination of values that occurs. Up to this many are raked in memory, which saves several Spark
+# jobs a sweep; more are raked by joins, with the same result.
+_CELLS_IN_MEMORY = 1_000_000
 _MAX_SWEEPS, _TOLERANCE = 500, 1e-9
-_FACTOR_RANGE = (1e-12, 1e12)
 _KEYWORD_BYTES = 6
 
 # For each dimension, the share of tokens that each value should have; None is the value null.
@@ -33,16 +35,33 @@ class Mixture:
     """For each dimension, a factor for each value of its target, in order, and a last one for all others."""
 
     targets: Targets
-    factors: Mapping[str, list[float]]
+    log_factors: Mapping[str, list[float]]
     # The largest difference between a target and the share that sampling is expected to give.
     gap: float
 
     def probability(self, **columns: str) -> Column:
         """A document's chance of being sampled. ``columns`` names those that differ from their dimension."""
-        product = F.lit(1.0)
-        for name, factors in self.factors.items():
-            product *= F.get(F.lit(factors), _level(columns.get(name, name), self.targets[name]))
-        return F.least(product, F.lit(1.0))
+        levels = {name: _level(columns.get(name, name), shares) for name, shares in self.targets.items()}
+        return _chance([F.get(F.lit(logs), levels[name]) for name, logs in self.log_factors.items()])
+
+    def with_probability(self, docs: DataFrame, output: str, /, **columns: str) -> DataFrame:
+        """Add each document's chance of being sampled as the column ``output``."""
+        return docs.withColumn(output, self.probability(**columns))
+
+
+@dataclass(frozen=True)
+class TemperedMixture:
+    """A table of all cells, each with its label in every dimension and then its probability."""
+
+    dimensions: list[str]
+    cells: DataFrame
+    gap: float
+
+    def with_probability(self, docs: DataFrame, output: str, /, **columns: str) -> DataFrame:
+        """Join the fitted documents to their chances. ``columns`` names those that differ from their dimension."""
+        keys = [unused_name(docs, key) for key in self.cells.columns[:-1]]
+        same_cell = [_label(columns.get(name, name)) == F.col(key) for name, key in zip(self.dimensions, keys)]
+        return docs.join(self.cells.toDF(*keys, output), same_cell, "left").drop(*keys)
 
 
 def mix(
@@ -63,7 +82,7 @@ def mix(
     peers. Repeated rows are drawn together. Other columns are ignored, and no rows give no rows.
     """
     profiles, mixture = _fitted(*_profiled(docs, tokens, topic), keep, targets, seed)
-    planned = profiles.withColumn("probability", mixture.probability())
+    planned = mixture.with_probability(profiles, "probability")
     return planned.withColumn("sampled", F.col("draw") < F.col("probability")).drop("draw")
 
 
@@ -75,10 +94,15 @@ def sample(
     tokens: str | None = None,
     topic: str | None = None,
 ) -> DataFrame:
-    """The whole rows that ``mix`` samples. Texts are profiled once more, which is cheaper than shuffling them."""
+    """The whole rows that ``mix`` samples.
+
+    Texts are profiled once more, so they are shuffled only if the cells are too many for Spark to broadcast.
+    """
     profiled, tokens, topic = _profiled(docs, tokens, topic)
     _, mixture = _fitted(profiled, tokens, topic, keep, targets, seed)
-    return profiled.where(draw(seed) < mixture.probability(topic=topic)).drop(*profiled.columns[len(docs.columns) :])
+    chance = unused_name(docs, "probability")
+    planned = mixture.with_probability(profiled, chance, topic=topic)
+    return planned.where(draw(seed) < F.col(chance)).drop(*planned.columns[len(docs.columns) :])
 
 
 def draw(seed: int) -> Column:
@@ -107,26 +131,25 @@ def with_tokens_and_topic(
     return with_computed(docs, compute, [F.col("text").cast("string")], "`{}` bigint, `{}` int".format(*names))
 
 
-def tempered_targets(
-    docs: DataFrame, dimensions: list[str], tokens: str = "n_tokens", power: float = 0.5, least_share: float = 0.001
-) -> Targets:
-    """Targets that even out a corpus: shares in proportion to a ``power`` of the present ones.
+def fit_tempered(
+    docs: DataFrame, dimensions: list[str], keep: float, tokens: str = "n_tokens", power: float = 0.5
+) -> TemperedMixture:
+    """Like ``fit``, with targets that even out a corpus: shares in proportion to a ``power`` of the present ones.
 
-    Values below ``least_share`` of all tokens aren't listed, so together they keep the share they have. That
-    also bounds the targets, however many values there are.
+    Every value has its own target and factor, however rare it is and however many there are. One with too few
+    tokens for its target is kept whole, and the others make up for it in proportion to their targets.
     """
-    pairs = [F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in dimensions]
-    sizes = docs.select(F.inline(F.array(*pairs)), _weight(tokens)).groupBy("name", "value").sum("weight")
-    total = docs.agg(F.sum(_weight(tokens))).first()[0] or 1
-    shares = {name: {} for name in dimensions}
-    for name, value, size in sizes.where(F.col("sum(weight)") >= least_share * total).collect():
-        shares[name][value] = size / total
-
-    def tempered(listed: dict) -> dict:
-        scale = sum(sorted(listed.values())) / (sum(share**power for share in sorted(listed.values())) or 1)
-        return {value: scale * listed[value] ** power for value in sorted(listed, key=repr)}
-
-    return {name: tempered(listed) for name, listed in shares.items()}
+    if not dimensions or not 0 < keep <= 1:
+        raise ValueError("mixing needs a dimension, and a share to keep above 0 and up to 1")
+    levels, shares, logs = _cell_columns(len(dimensions))
+    cells = sizes = materialize(_cells(docs, [_label(name) for name in dimensions], tokens))
+    tempered, keeps = F.when(F.sum("size") > 0, F.sum("size") ** power).otherwise(0.0), []
+    for level, share in zip(levels, shares):
+        values = materialize(sizes.groupBy(level).agg(F.sum("size").alias("tokens"), tempered.alias(share)))
+        cells = cells.join(values.drop("tokens"), level)
+        keeps.append(_share_to_ask(values, share, keep))
+    raked, gap = _rake_cells(cells, keeps)
+    return TemperedMixture(dimensions, materialize(raked.select(*levels, _chance(logs).alias("probability"))), gap)
 
 
 def fit(docs: DataFrame, targets: Targets, keep: float, tokens: str = "n_tokens") -> Mixture:
@@ -141,44 +164,127 @@ def fit(docs: DataFrame, targets: Targets, keep: float, tokens: str = "n_tokens"
         raise ValueError("mixing needs a target, and a share to keep above 0 and up to 1")
     if any(min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-6 for shares in targets.values()):
         raise ValueError("the shares of a target must not be negative or add up to more than 1")
-    cells = docs.groupBy(*(_level(name, shares) for name, shares in targets.items())).agg(F.sum(_weight(tokens)))
-    table = cells.toDF(*map(str, range(len(targets) + 1))).limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        raise ValueError(f"the targets list so many values that over {MAX_CELLS} combinations occur")
-    *levels, sizes = (column.to_numpy() for column in table.sort_by([(n, "ascending") for n in table.column_names]))
+    levels, shares, logs = _cell_columns(len(targets))
+    wanted = [[*map(float, listed.values()), max(0.0, 1.0 - sum(listed.values()))] for listed in targets.values()]
+    cells = _cells(docs, [_level(name, listed) for name, listed in targets.items()], tokens)
+    for level, share, values in zip(levels, shares, wanted):
+        cells = cells.withColumn(share, F.get(F.lit(values), F.col(level)))
+    raked, gap = _rake_cells(cells, [keep] * len(targets))
 
-    wanted = [np.array([*shares.values(), max(0, 1 - sum(shares.values()))], float) for shares in targets.values()]
-    factors, gap = rake(levels, sizes.astype(np.float64), wanted, keep)
-    return Mixture(targets, {name: values.tolist() for name, values in zip(targets, factors)}, gap)
+    log_factors, start = {}, math.log(keep) / len(targets)
+    for name, level, factor, values in zip(targets, levels, logs, wanted):
+        found = dict(raked.select(level, factor).distinct().collect())
+        log_factors[name] = [found.get(position, start) for position in range(len(values))]
+    return Mixture(targets, log_factors, gap)
 
 
 def rake(
-    levels: list[np.ndarray], sizes: np.ndarray, shares: list[np.ndarray], keep: float
+    levels: list[np.ndarray],
+    sizes: np.ndarray,
+    shares: list[np.ndarray],
+    keep: float | list[float],
+    as_logs: bool = False,
 ) -> tuple[list[np.ndarray], float]:
-    """The factors and the remaining gap for cells of these ``sizes``, given their level in each dimension."""
+    """The factors and the remaining gap for cells of these ``sizes``, given their level in each dimension.
+
+    ``keep`` may be given for each dimension. Where targets are out of reach, factors drift apart without bound
+    while the probabilities settle. Taken ``as_logs``, they can't overflow.
+    """
 
     def margin(dimension: int, weights: np.ndarray) -> np.ndarray:
         return np.bincount(levels[dimension], weights, len(shares[dimension]))
 
     def expected() -> np.ndarray:
-        return sizes * np.minimum(np.prod([factor[level] for factor, level in zip(factors, levels)], axis=0), 1)
+        return sizes * np.exp(np.minimum(sum(factor[level] for factor, level in zip(logs, levels)), 0))
 
     def normalised(values: np.ndarray) -> np.ndarray:
         return values / (values.sum() or 1)
 
     goals = [normalised(share * (margin(dimension, sizes) > 0)) for dimension, share in enumerate(shares)]
-    factors = [np.full(len(share), keep ** (1 / len(shares))) for share in shares]
+    keeps = np.broadcast_to(keep, len(shares))
+    logs = [np.full(len(share), math.log(asked) / len(shares)) for share, asked in zip(shares, keeps)]
     for _ in range(_MAX_SWEEPS):
         before = expected()
-        for dimension, (factor, goal) in enumerate(zip(factors, goals)):
+        for dimension, (factor, goal) in enumerate(zip(logs, goals)):
             reached = margin(dimension, expected())
             live = reached > 0
-            scaled = factor[live] * goal[live] * keep * sizes.sum() / reached[live]
-            factor[live] = np.clip(scaled, *_FACTOR_RANGE) * (scaled > 0)
+            with np.errstate(divide="ignore"):
+                factor[live] += np.log(goal[live] * keeps[dimension] * sizes.sum() / reached[live])
         if np.abs(expected() - before).sum() <= _TOLERANCE * sizes.sum():
             break
-    gaps = (np.abs(normalised(margin(dimension, expected())) - goal).max() for dimension, goal in enumerate(goals))
-    return factors, float(max(gaps))
+    gaps = [np.abs(normalised(margin(dimension, expected())) - goal) for dimension, goal in enumerate(goals)]
+    return logs if as_logs else [np.exp(factor) for factor in logs], float(np.concatenate(gaps).max(initial=0))
+
+
+def _share_to_ask(values: DataFrame, share: str, keep: float) -> float:
+    """The share of all tokens to divide among values so that ``keep`` comes of it, though some have too few."""
+    total, shares = values.agg(F.sum("tokens"), F.sum(share)).first()
+    asked = keep
+    while total:
+        is_short = F.col("tokens") / total < asked * F.col(share) / shares
+        sums = F.sum(F.when(is_short, F.col("tokens"))), F.sum(F.when(~is_short, F.col(share)))
+        whole, others = values.agg(*sums).first()
+        needed = (keep - whole / total) * shares / others if whole and others else asked
+        if needed <= asked:
+            break
+        asked = needed
+    return asked
+
+
+def _rake_cells(cells: DataFrame, keeps: list[float]) -> tuple[DataFrame, float]:
+    """From cells with their size, levels and wanted shares, those with their levels and log factors, and the gap."""
+    cells = materialize(cells)
+    return (_rake_in_memory if cells.count() <= _CELLS_IN_MEMORY else _rake_by_joins)(cells, keeps)
+
+
+def _rake_in_memory(cells: DataFrame, keeps: list[float]) -> tuple[DataFrame, float]:
+    levels, shares, logs = _cell_columns(len(keeps))
+    table = cells.toArrow().sort_by([(level, "ascending") for level in levels])
+    codes = [table[level].combine_chunks().dictionary_encode().indices.to_numpy() for level in levels]
+    wanted = [table[share].to_numpy()[np.unique(code, return_index=True)[1]] for share, code in zip(shares, codes)]
+    factors, gap = rake(codes, table["size"].to_numpy(), wanted, keeps, as_logs=True)
+    raked = table.select(levels)
+    for name, factor, code in zip(logs, factors, codes):
+        raked = raked.append_column(name, pa.array(factor[code]))
+    return cells.sparkSession.createDataFrame(raked), gap
+
+
+def _rake_by_joins(cells: DataFrame, keeps: list[float]) -> tuple[DataFrame, float]:
+    """The sweeps of ``rake``, each step a sum by level that is joined to the cells. Only totals are collected."""
+    spark, (levels, shares, logs) = cells.sparkSession, _cell_columns(len(keeps))
+    expected = F.col("size") * _chance(logs)
+
+    def total_of(rows: DataFrame, value: Column | str) -> float:
+        return rows.agg(F.sum(value)).first()[0] or 0.0
+
+    def margin(level: str, share: str) -> DataFrame:
+        return cells.where("size > 0").groupBy(level).agg(F.max(share).alias("goal"), F.sum(expected).alias("reached"))
+
+    total = total_of(cells, "size")
+    cells = cells.withColumns({factor: F.lit(math.log(keep) / len(keeps)) for factor, keep in zip(logs, keeps)})
+    for level, share in zip(levels, shares):
+        cells = cells.withColumn(share, F.col(share) / (total_of(margin(level, share), "goal") or 1))
+
+    scratch, stored = Location(spark, scratch_folder(spark, "raking")), None
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("before", expected)
+        for level, share, factor, keep in zip(levels, shares, logs, keeps):
+            step = F.coalesce(F.log(F.col("goal") * keep * total / F.col("reached")), F.lit(-math.inf)).alias("step")
+            outdated, stored = stored, scratch.new_folder("cells")
+            with scratch_scope(spark):
+                # Spark splits a hot level in a join with stored steps, but not in one with their aggregation.
+                steps = materialize(margin(level, share).where("reached > 0").select(level, step))
+                moved = F.col(factor) + F.coalesce("step", F.lit(0.0))
+                cells = cells.join(steps, level, "left").withColumn(factor, moved).drop("step")
+                cells.write.parquet(stored.uri)
+            cells = spark.read.schema(cells.schema).parquet(stored.uri)
+            if outdated:
+                outdated.remove()
+        if total_of(cells, F.abs(expected - F.col("before"))) <= _TOLERANCE * total:
+            break
+    gap = F.max(F.abs(F.col("reached") / (total_of(cells, expected) or 1) - F.col("goal")))
+    gaps = [margin(level, share).agg(gap).first()[0] or 0.0 for level, share in zip(levels, shares)]
+    return cells.select(*levels, *logs), max(gaps)
 
 
 def _profiled(docs: DataFrame, tokens: str | None, topic: str | None) -> tuple[DataFrame, str, str]:
@@ -189,14 +295,31 @@ def _profiled(docs: DataFrame, tokens: str | None, topic: str | None) -> tuple[D
 
 def _fitted(
     docs: DataFrame, tokens: str, topic: str, keep: float, targets: Targets | None, seed: int
-) -> tuple[DataFrame, Mixture]:
+) -> tuple[DataFrame, Mixture | TemperedMixture]:
     described = [F.col(tokens).cast("bigint").alias("n_tokens"), F.col(topic).alias("topic"), draw(seed).alias("draw")]
     profiles = materialize(docs.select("doc_id", "source", "lang", *described))
-    return profiles, fit(profiles, targets or tempered_targets(profiles, ["source", "lang", "topic"]), keep)
+    mixture = fit(profiles, targets, keep) if targets else fit_tempered(profiles, ["source", "lang", "topic"], keep)
+    return profiles, mixture
+
+
+def _cell_columns(dimensions: int) -> list[list[str]]:
+    """The names of a cell's levels, of their wanted shares and of their log factors."""
+    return [[f"{kind}_{dimension}" for dimension in range(dimensions)] for kind in ("level", "share", "log")]
+
+
+def _cells(docs: DataFrame, levels: list[Column], tokens: str) -> DataFrame:
+    named = (level.alias(name) for level, name in zip(levels, _cell_columns(len(levels))[0]))
+    return docs.groupBy(*named).agg(F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("size"))
+
+
+def _chance(logs: list[Column] | list[str]) -> Column:
+    """The product of some factors, given as logarithms, or 1 if that is less."""
+    return F.exp(F.least(sum(F.col(term) if isinstance(term, str) else term for term in logs), F.lit(0.0)))
 
 
-def _weight(tokens: str) -> Column:
-    return F.greatest(F.col(tokens), F.lit(0)).alias("weight")
+def _label(name: str) -> Column:
+    """A row's value as a join key that is never null, and that tells null from every text."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")).cast("binary")
 
 
 def _level(name: str, shares: Mapping[str | None, float]) -> Column:

@@ -56,10 +56,65 @@ def test_a_target_out_of_reach_takes_all_there_is_and_reports_the_gap(spark):
     assert mixture.gap == pytest.approx(0.4)
 
 
-def test_tempering_lifts_small_values_and_pools_tiny_ones(spark):
-    docs = frame(spark, "source string, n_tokens bigint", [("big", 7_920), (None, 1_980), ("tiny", 100)])
-    targets = mixing.tempered_targets(docs, ["source"], least_share=0.05)
-    assert targets == {"source": pytest.approx({"big": 0.66, None: 0.33})}
+def plan_of(spark, rows: list[tuple], keep: float = 0.5):
+    docs = frame(spark, "source string, lang string, subject string, n_tokens bigint", rows)
+    docs = docs.withColumns({"doc_id": F.xxhash64(*docs.columns), "text": F.lit("")})
+    return frame_of(mixing.mix(docs, keep, tokens="n_tokens", topic="subject"))
+
+
+def test_tempering_lifts_small_and_tiny_values_alike(spark):
+    sizes = {"big": 100**2, None: 50**2, "": 9**2, "tiny": 1}
+    plan = plan_of(spark, [(source, "en", "law", size) for source, size in sizes.items()], keep=0.01)
+    wanted = {"big": 100 / 160, "null": 50 / 160, "": 9 / 160, "tiny": 1 / 160}
+    assert shares(plan, "source", plan.probability) == pytest.approx(wanted)
+
+
+def test_rare_languages_are_kept_whole_and_the_others_fill_the_mix(spark):
+    sizes = {"en": 9_000, "de": 500} | {f"rare{number}": 5 for number in range(100)}
+    plan = plan_of(spark, [("web", lang, "law", size) for lang, size in sizes.items()])
+    rare = plan[plan.lang.str.startswith("rare")]
+    assert list(rare.probability) == [1] * 100 and rare.sampled.all()
+    assert (plan.n_tokens * plan.probability).sum() == pytest.approx(0.5 * plan.n_tokens.sum())
+
+
+def test_a_hot_source_gives_way_to_over_a_thousand_small_ones(spark):
+    sizes = {"hot": 30**2} | {f"small{number}": 1 for number in range(1_800)}
+    plan = plan_of(spark, [(source, "en", "law", size) for source, size in sizes.items()])
+    wanted = {source: size**0.5 / 1_830 for source, size in sizes.items()}
+    assert shares(plan, "source", plan.probability) == pytest.approx(wanted)
+
+
+def test_common_languages_stay_tempered_while_the_factors_of_rare_ones_run_away(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_TOLERANCE", -1)
+    sizes = {"en": 800**2, "de": 600**2} | {f"rare{number}": 9 for number in range(300)}
+    plan = plan_of(spark, [("web", lang, "law", size) for lang, size in sizes.items()])
+    reached = shares(plan, "lang", plan.probability)
+    assert reached["en"] / reached["de"] == pytest.approx(8 / 6)
+    assert (plan.probability[plan.n_tokens == 9] == 1).all()
+
+
+def test_cells_too_many_for_memory_are_raked_to_the_same_result(spark, monkeypatch):
+    rows = [("a", "en", 900), ("a", "de", 200), ("b", "en", 100), (None, "de", 300), ("b", None, 1), ("c", "en", None)]
+    docs = frame(spark, "source string, lang string, n_tokens bigint", rows)
+
+    def fitted() -> list[float]:
+        tempered = mixing.fit_tempered(docs, ["source", "lang"], 0.5)
+        listed = mixing.fit(docs, {"source": {"a": 0.5, "b": 0, "absent": 0.1}, "lang": {"en": 0.3}}, 0.5)
+        plans = [mixture.with_probability(docs, "chance").sort("n_tokens") for mixture in (tempered, listed)]
+        return [tempered.gap, listed.gap, *(row.chance for plan in plans for row in plan.collect())]
+
+    # Both ways take the same steps, so they must agree after any number of sweeps.
+    monkeypatch.setattr(mixing, "_MAX_SWEEPS", 3)
+    in_memory = fitted()
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 2)
+    monkeypatch.delattr(mixing, "rake")
+    assert fitted() == pytest.approx(in_memory, abs=1e-12)
+
+
+def test_no_rows_give_no_rows_and_no_tokens_give_the_share_to_keep(spark):
+    assert plan_of(spark, []).empty
+    plan = plan_of(spark, [("web", "en", "law", 0), (None, None, None, None)])
+    assert list(plan.probability) == pytest.approx([0.5, 0.5])
 
 
 def test_odd_rows_are_planned_and_sampled_alike(spark):
