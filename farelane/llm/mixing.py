@@ -5,6 +5,7 @@ for each of their values, so that sampling a document with the product of its fa
 once, and otherwise changes the corpus as little as possible.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -20,10 +21,13 @@ from farelane.llm.batches import unused_name, with_computed
 from farelane.sources.files import Location
 from farelane.sources.scratch import materialize, scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # A cell is a combination of values that occurs. Up to this many are raked in memory, which saves several Spark
 # jobs a sweep; more are raked by joins, with the same result.
 _CELLS_IN_MEMORY = 1_000_000
 _MAX_SWEEPS, _TOLERANCE = 500, 1e-9
+_NOTABLE_GAP = 1e-6
 _KEYWORD_BYTES = 6
 
 # For each dimension, the share of tokens that each value should have; None is the value null.
@@ -80,6 +84,9 @@ def mix(
     Returns for each input row its ``doc_id``, those three, ``n_tokens``, its ``probability`` and whether it is
     ``sampled``. Null is a value like any other, and a null or empty text has no tokens but the chance of its
     peers. Repeated rows are drawn together. Other columns are ignored, and no rows give no rows.
+
+    No document is repeated, so a target can be out of reach. The largest gap between a target and its expected
+    share is logged, as a warning if the target is missed.
     """
     profiles, mixture = _fitted(*_profiled(docs, tokens, topic), keep, targets, seed)
     planned = mixture.with_probability(profiles, "probability")
@@ -94,7 +101,7 @@ def sample(
     tokens: str | None = None,
     topic: str | None = None,
 ) -> DataFrame:
-    """The whole rows that ``mix`` samples.
+    """The whole rows that ``mix`` samples. The gap to the targets is logged as there.
 
     Texts are profiled once more, so they are shuffled only if the cells are too many for Spark to broadcast.
     """
@@ -299,6 +306,8 @@ def _fitted(
     described = [F.col(tokens).cast("bigint").alias("n_tokens"), F.col(topic).alias("topic"), draw(seed).alias("draw")]
     profiles = materialize(docs.select("doc_id", "source", "lang", *described))
     mixture = fit(profiles, targets, keep) if targets else fit_tempered(profiles, ["source", "lang", "topic"], keep)
+    severity = logging.WARNING if mixture.gap > _NOTABLE_GAP else logging.INFO
+    log.log(severity, "the mix's expected shares of tokens are up to %.3g off their targets", mixture.gap)
     return profiles, mixture
 
 

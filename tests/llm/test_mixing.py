@@ -56,6 +56,17 @@ def test_a_target_out_of_reach_takes_all_there_is_and_reports_the_gap(spark):
     assert mixture.gap == pytest.approx(0.4)
 
 
+@pytest.mark.parametrize("operator", [mixing.mix, mixing.sample])
+@pytest.mark.parametrize("keep, severity, gap", [(0.5, "WARNING", 1 / 10 - 1 / 41), (0.1, "INFO", 0)])
+def test_the_gap_is_logged_and_a_missed_target_is_a_warning(spark, caplog, operator, keep, severity, gap):
+    rows = [(1, "", "web", "en", "law", 81), (2, "", "web", None, "law", 1)]
+    docs = frame(spark, "doc_id bigint, text string, source string, lang string, subject string, size bigint", rows)
+    with caplog.at_level("INFO", mixing.__name__):
+        operator(docs, keep, tokens="size", topic="subject")
+    logged = [(record.levelname, *record.args) for record in caplog.records if record.name == mixing.__name__]
+    assert logged == [(severity, pytest.approx(gap, abs=1e-6))]
+
+
 def plan_of(spark, rows: list[tuple], keep: float = 0.5):
     docs = frame(spark, "source string, lang string, subject string, n_tokens bigint", rows)
     docs = docs.withColumns({"doc_id": F.xxhash64(*docs.columns), "text": F.lit("")})
