@@ -17,6 +17,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
+def repeated_long_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same for a key much longer than its hash. Hashes are compared at once, and keys only if one repeats."""
+    hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
+    return repeated_keys(rows.limit(0) if repeated_keys(hashes, ["key_hash"]).isEmpty() else rows, key)
+
+
 def _lacks_any(required: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in required))
 

@@ -33,8 +33,8 @@ def failed() -> Column:
     return F.col("status") == "failed"
 
 
-def link_payments(stg_payments: DataFrame, dim_user: DataFrame) -> DataFrame:
-    """Every staged payment in the form of the fact; ``user_sk`` is null if the user is unknown."""
+def link_payments(stg_payments: DataFrame, dim_user: DataFrame, *keep: str) -> DataFrame:
+    """Every staged payment in the form of the fact, then ``keep``; ``user_sk`` is null if the user is unknown."""
     return lookup(stg_payments, dim_user.selectExpr("user_id_nk AS user_id", "user_sk"), ["user_id"]).select(
         F.expr("payment_id AS payment_id_nk"),
         "user_sk",
@@ -47,4 +47,5 @@ def link_payments(stg_payments: DataFrame, dim_user: DataFrame) -> DataFrame:
         "status",
         F.expr("struct(created_at, landed_at) AS as_staged"),
         day_of("created_at").alias("payment_date"),
+        *keep,
     )

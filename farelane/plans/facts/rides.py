@@ -23,12 +23,12 @@ AS_STAGED = (
 
 
 def link_rides(
-    stg_rides: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame | None
+    stg_rides: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame | None, *keep: str
 ) -> DataFrame:
     """Every staged ride in the form of the fact, on the route version that was valid at its start.
 
     A key is null where the dimension has no such row. Vehicles never decide whether a ride counts, so
-    work that doesn't need them can leave out their dimension, and with it a join.
+    work that doesn't need them can leave out their dimension, and with it a join. Columns in ``keep`` stay.
     """
     versions = dim_route.selectExpr("route_id_nk AS route_id", "route_sk", "valid_from", "valid_to")
     rides = lookup(stg_rides, versions, ["route_id"], where=valid_at("start_time"))
@@ -55,4 +55,5 @@ def link_rides(
         "is_completed",
         F.expr("struct(vehicle_id, start_time, end_time, landed_at) AS as_staged"),
         day_of("start_time").alias("ride_date"),
+        *keep,
     )

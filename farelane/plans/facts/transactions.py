@@ -27,7 +27,7 @@ class TransactionFact:
     source: RawTable
     table: TableSpec
     stage: Callable[..., DataFrame]
-    link: Callable[[DataFrame, Warehouse], DataFrame]
+    link: Callable[..., DataFrame]
     mandatory: tuple[str, ...]
     times: tuple[str, ...]
     record: str
@@ -69,7 +69,7 @@ RIDE_FACT = TransactionFact(
     RIDES,
     FACT_RIDE,
     stage=stage_rides,
-    link=lambda staged, warehouse: rides.link_rides(staged, *warehouse.ride_dimensions()),
+    link=lambda staged, warehouse, *keep: rides.link_rides(staged, *warehouse.ride_dimensions(), *keep),
     mandatory=("user", "route"),
     times=("start_ts", "end_ts"),
     record="ride",
@@ -80,7 +80,7 @@ PAYMENT_FACT = TransactionFact(
     PAYMENTS,
     FACT_PAYMENT,
     stage=stage_payments,
-    link=lambda staged, warehouse: payments.link_payments(staged, warehouse.dim_user.read()),
+    link=lambda staged, warehouse, *keep: payments.link_payments(staged, warehouse.dim_user.read(), *keep),
     mandatory=("user",),
     times=("created_ts",),
     record="payment",

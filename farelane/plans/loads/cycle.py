@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelane.functions.columns import zero_if_null
 from farelane.functions.numbers import money_total
-from farelane.operators.joins import lookup, union_all
+from farelane.functions.uuids import packed_id
+from farelane.operators.joins import union_all
 from farelane.plans.facts.payments import succeeded
 from farelane.plans.loads.backfill import backfill
 from farelane.plans.loads.incremental import merge_delivery
@@ -46,14 +47,16 @@ def run_cycle(
 def route_version_totals(warehouse: Warehouse) -> DataFrame:
     """What all three facts hold for each route version, reached through their surrogate keys."""
     star = StoredStar(warehouse)
-    paid = star.fact_payment.where(succeeded()).groupBy("ride_id_nk").agg(F.sum("amount").alias("collected"))
-    rides = lookup(star.fact_ride, paid, ["ride_id_nk"])
+    ride = packed_id("ride_id_nk").alias("ride")
+    paid = star.fact_payment.where(succeeded()).groupBy(ride).agg(F.sum("amount").alias("collected"))
+    # Both sides hold each ride once, so there is no hot key to split and the sums needn't be shuffled again.
+    rides = star.fact_ride.select("*", ride).join(paid, "ride", "left")
     facts = union_all(
-        rides.select("route_sk", "vehicle_sk", "ride_id_nk", "fare_amount", "collected"),
+        rides.select("route_sk", "vehicle_sk", "ride", "fare_amount", "collected"),
         star.fact_movement.select("route_sk", "vehicle_sk", "events_count"),
     )
     totals = facts.groupBy("route_sk").agg(
-        F.count("ride_id_nk").alias("rides"),
+        F.count("ride").alias("rides"),
         money_total("fare_amount").alias("fares_total"),
         money_total("collected").alias("collected_total"),
         F.count("events_count").alias("window_count"),

@@ -15,7 +15,7 @@ from farelane.functions.timestamps import day_of
 from farelane.operators.joins import matching, not_matching
 from farelane.operators.survivors import nulls_last
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE
-from farelane.sources.basis import days_holding
+from farelane.sources.basis import candidate_rows
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import Draft, StoredTable
 
@@ -43,8 +43,7 @@ class EventMerge:
     @classmethod
     def of_unseen(cls, table: StoredTable, events: DataFrame) -> "EventMerge":
         """Add the events whose id isn't stored on any day. Only days that may hold one of them are read."""
-        # Cutting the stored ids down first lets a small set of events be the side that is broadcast.
-        known = table.read(days_holding(table, events)).select("event_id").join(events, "event_id", "left_semi")
+        known = candidate_rows(table, events).select("event_id")
         draft = table.draft(with_service_date(events.join(known, "event_id", "left_anti")))
         return cls(table, draft.rows, set(map(date.fromisoformat, draft.partitions)), draft=draft)
 

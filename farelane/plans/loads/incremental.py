@@ -27,7 +27,7 @@ from farelane.plans.quality.history import require_sound_history
 from farelane.plans.star import Star
 from farelane.plans.warehouse import FACT_RIDE, Warehouse
 from farelane.session import concurrently
-from farelane.sources.basis import Basis, days_holding
+from farelane.sources.basis import Basis, candidate_rows
 from farelane.sources.raw import PAYMENTS, RIDES, RawData
 from farelane.sources.schemas import no_rows
 from farelane.sources.scratch import materialize, scratch_scope
@@ -60,10 +60,10 @@ def _stored_rows(table: StoredTable, ids: DataFrame, also: DataFrame | None) ->
     """The stored rows with these ids, and those that ``also`` addresses.
 
     A correction doesn't say on which day its row lies. So that is looked up first, in an index of
-    the ids, and just those days are read.
+    the ids, and just those days are read. A row that only shares an id's hash is linked again to no effect.
     """
     spec = table.spec
-    found = matching(table.read(days_holding(table, ids)).select(*spec.address), ids, spec.key)
+    found = candidate_rows(table, ids).select(*spec.address)
     found = materialize(found if also is None else found.unionByName(also))
     return materialize(matching(table.read(distinct_days(found, spec.partition_by)), found, spec.key))
 
@@ -73,10 +73,11 @@ def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     return compare_states(before, after, key, compared).where("merge_action != 'kept'")
 
 
-def _apply(table: StoredTable, differences: DataFrame, run_ts: datetime) -> None:
+def _apply(table: StoredTable, differences: DataFrame, run_ts: datetime, unseen: DataFrame | None = None) -> None:
     table.merge(
         stamped(differences.where("new IS NOT NULL").select(*table.spec.key, "new.*"), run_ts),
         outdated=differences.where("old IS NOT NULL").select(*table.spec.key, "old.*"),
+        unseen=None if unseen is None else stamped(unseen, run_ts),
     )
 
 
@@ -90,7 +91,7 @@ def _upsert(
     """Merge raw rows into a stored fact, and settle its quarantined and ``stale`` rows as well.
 
     A stored row competes with its correction by the rules of staging, so deliveries may come in any
-    order and any number of times.
+    order and any number of times. Rows whose id isn't stored are inserted without a comparison.
     """
     table, quarantine, (key,) = warehouse.table(fact.table), warehouse.fact_quarantine, fact.table.key
     waiting = quarantine.read([fact.table.name])
@@ -101,19 +102,25 @@ def _upsert(
         fact.publish(warehouse, draft, run_ts)
         return FactChanges(key, _differences(draft.rows.limit(0), draft.rows, [key]), waiting)
 
-    ids = raw.select(*fact.source.key).union(held.select(*fact.source.key)).distinct()
+    ids = raw.select(*fact.source.key).union(held.select(*fact.source.key))
     before = _stored_rows(table, ids.toDF(key), stale)
-    linked = materialize(fact.link(fact.stage(raw, held.unionByName(fact.unlink(before))), warehouse))
+    stored = fact.unlink(before)
+    # Staging leaves the rows partitioned by their id, so this join doesn't shuffle them again.
+    flags = stored.selectExpr(*fact.source.key, "true AS was_stored")
+    staged = fact.stage(raw, held.unionByName(stored)).join(flags, list(fact.source.key), "left")
+    linked = materialize(fact.link(staged, warehouse, "was_stored"), dense=True)
+    revised = fact.accepted(linked).where("was_stored").drop("was_stored")
+    unseen = fact.accepted(linked).where("was_stored IS NULL").drop("was_stored")
     in_fact, in_quarantine, _ = concurrently(
         warehouse.spark,
-        lambda: materialize(_differences(before, fact.accepted(linked), [key])),
+        lambda: materialize(_differences(before, revised, [key])),
         lambda: materialize(_differences(waiting, fact.quarantined(linked), quarantine.spec.key)),
         lambda: append_instants(warehouse.dim_datetime, instants_in(linked, *fact.times)),
     )
     # The fact goes first: if the job stops in between, a released row is still there to be retried.
-    _apply(table, in_fact, run_ts)
+    _apply(table, in_fact, run_ts, unseen)
     _apply(quarantine, in_quarantine, run_ts)
-    return FactChanges(key, in_fact, waiting)
+    return FactChanges(key, in_fact.unionByName(_differences(before.limit(0), unseen, [key])), waiting)
 
 
 def _stale_rides(warehouse: Warehouse) -> DataFrame:

@@ -72,6 +72,6 @@ def load_staging(raw: RawData, warehouse: Warehouse) -> DataFrame:
 
 def admit_messages(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Decode messages once, set the rejected ones aside, and return the staged events."""
-    decoded = materialize(decode_messages(messages))
+    decoded = materialize(decode_messages(messages), dense=True)
     warehouse.rejected_messages.merge(rejected_messages(decoded))
     return stage_messages(decoded)

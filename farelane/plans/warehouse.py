@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.operators.constraints import broken_rules, enforce, incomplete_rows, repeated_keys
+from farelane.operators.constraints import broken_rules, enforce, incomplete_rows, repeated_keys, repeated_long_keys
 from farelane.sources.basis import Basis
 from farelane.sources.batches import BatchFolders, LiveTable
 from farelane.sources.files import Location
@@ -62,6 +62,7 @@ FACT_RIDE = TableSpec(
        load_dt timestamp_ntz, ride_date date""",
     key=("ride_id_nk",),
     partition_by="ride_date",
+    uuids=("ride_id_nk",),
 )
 FACT_PAYMENT = TableSpec(
     "fact_payment",
@@ -71,6 +72,7 @@ FACT_PAYMENT = TableSpec(
        load_dt timestamp_ntz, payment_date date""",
     key=("payment_id_nk",),
     partition_by="payment_date",
+    uuids=("payment_id_nk", "ride_id_nk"),
 )
 FACT_QUARANTINE = TableSpec(
     "fact_quarantine",
@@ -103,6 +105,7 @@ POSITION_EVENTS = TableSpec(
     f"{STAGED_EVENT}, service_date date",
     key=("event_id",),
     partition_by="service_date",
+    uuids=("event_id",),
 )
 REJECTED_MESSAGES = TableSpec(
     "rejected_messages",
@@ -203,7 +206,8 @@ class Warehouse:
     def violations(self, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
         """What would break the constraints of a table if it held ``rows``, by name."""
         required = (*spec.key, *NOT_NULL.get(spec, ()))
-        found = {f"{spec.name} primary key": repeated_keys(rows, spec.key)}
+        repeated = repeated_long_keys if spec.uuids else repeated_keys
+        found = {f"{spec.name} primary key": repeated(rows, spec.key)}
         if spec in SURROGATE_KEYS:
             found[f"{spec.name} surrogate key"] = repeated_keys(rows, [SURROGATE_KEYS[spec]])
         if spec not in FOREIGN_KEYS:

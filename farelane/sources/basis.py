@@ -1,13 +1,12 @@
 """Telling whether a table is still in line with one that it was built from, as ``make`` does with files."""
 
 import hashlib
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.days import distinct_days
-from farelane.operators.joins import matching
+from farelane.sources.scratch import materialize
 from farelane.sources.tables import StoredTable, TableSpec, partition_of
 
 
@@ -47,14 +46,14 @@ class Basis:
         return hashlib.sha256("\n".join(self._derived.folders()).encode()).hexdigest()
 
 
-def days_holding(table: StoredTable, ids: DataFrame) -> set[date]:
-    """The days on which a table may hold any of these ids, found without reading the table's other days.
+def candidate_rows(table: StoredTable, ids: DataFrame) -> DataFrame:
+    """The stored rows with any of these ids or an id of equal hash, found without reading the table's other days.
 
     An index beside it has eight bytes for each row, the hash of its id. It first catches up on the days that
-    have been written since its last use.
+    have been written since its last use. Only hashes are shuffled to search it.
     """
     if not table.folders():
-        return set()
+        return table.read()
     day, hashed = table.spec.partition_by, F.xxhash64(*table.spec.key).alias("id_hash")
     spec = TableSpec(f"{table.spec.name}_ids", f"id_hash bigint, {day} date", ("id_hash",), day)
     index = StoredTable(table.spark, table.location, spec)
@@ -63,4 +62,6 @@ def days_holding(table: StoredTable, ids: DataFrame) -> set[date]:
         days = basis.changed_partitions()
         index.replace(table.read(days).select(hashed, day), days)
         basis.note()
-    return distinct_days(matching(index.read(), ids.select(hashed), ["id_hash"]), day)
+    hits = materialize(index.read().join(ids.select(hashed).distinct(), "id_hash", "left_semi"))
+    rows = table.read(distinct_days(hits, day)).select("*", hashed)
+    return rows.join(hits, "id_hash", "left_semi").drop("id_hash")

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.sources.files import Location
 
+# Unlike Spark's default codec, this one also shrinks values that never repeat, such as ids in hexadecimal.
+DENSE_CODEC = "zstd"
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str | None], str] = {}
@@ -51,14 +54,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, read_with: SparkSession | None = None, dense: bool = False) -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 
     This cuts lineage like a checkpoint. Unlike one, later steps read only the columns they need, and
-    the planner learns the true size, on which it decides whether a broadcast is safe.
+    the planner learns the true size, on which it decides whether a broadcast is safe. A ``dense`` table
+    takes less disk and somewhat more time.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=DENSE_CODEC if dense else None)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

@@ -14,9 +14,11 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farelane.functions.uuids import packed_id, unpacked_id
 from farelane.operators.joins import not_matching, union_all
 from farelane.sources.files import Location, OwnFolder
 from farelane.sources.schemas import no_rows, schema_of
+from farelane.sources.scratch import DENSE_CODEC
 
 # What Spark calls the folder of rows whose partition column is null.
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,12 +26,16 @@ _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its DDL columns, its primary key and the column it is partitioned by."""
+    """A stored table: its DDL columns, its primary key and the column it is partitioned by.
+
+    ``uuids`` names the text columns that usually hold a UUID. That only saves work; any text may stand there.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...]
     partition_by: str | None = None
+    uuids: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -47,7 +53,10 @@ class TableSpec:
     def write(self, rows: DataFrame, folder: Location) -> None:
         """Write rows to a new folder. A small partition gets one file, and a large one many tasks."""
         rows, column = self.conform(rows), self.partition_by
-        (rows.hint("rebalance", column) if column else rows).write.parquet(folder.uri, partitionBy=column)
+        if column:
+            packed = rows.withColumns({name: packed_id(name) for name in self.uuids})
+            rows = packed.hint("rebalance", column).withColumns({name: unpacked_id(name) for name in self.uuids})
+        rows.write.parquet(folder.uri, partitionBy=column, compression=DENSE_CODEC)
 
     def scan(self, root: Location, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders under ``root``."""
@@ -160,19 +169,22 @@ class StoredTable:
         """Add rows whose keys the table doesn't hold."""
         self.draft(rows).whole().append()
 
-    def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, outdated: DataFrame | None = None, unseen: DataFrame | None = None) -> None:
         """Upsert by key: rewrite the partitions concerned and leave the others.
 
         ``outdated`` holds stored rows that go: deleted ones, and those that move to another partition.
-        Both inputs are read more than once, so they should be stored or materialized.
+        ``unseen`` holds further rows whose keys the table is known to lack, so they aren't looked for.
+        All inputs are read more than once, so they should be stored or materialized.
         """
+        added = [] if unseen is None else [self.spec.conform(unseen)]
+        written = union_all(self.spec.conform(rows), *added)
         if not self.exists():
-            return self.replace(rows)
+            return self.replace(written)
         affected = rows if outdated is None else union_all(rows, outdated)
-        partitions = affected.selectExpr(self.spec.partition_by or "''").distinct()
+        partitions = union_all(affected, *added).selectExpr(self.spec.partition_by or "''").distinct()
         if touched := [partition for (partition,) in partitions.collect()]:
             kept = not_matching(self.read(touched), affected, self.spec.key)
-            self.replace(kept.unionByName(self.spec.conform(rows)), touched)
+            self.replace(kept.unionByName(written), touched)
 
     def publish(self, added: Sequence[str] = (), removed: Iterable[str] = ()) -> None:
         """Switch the pointer."""
