@@ -23,22 +23,37 @@ def with_axes(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(AXES, cartesian_km("latitude", "longitude"))))
 
 
-def _cube_number(indices: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"shiftleft({index}, {n * _AXIS_BITS})" for n, index in enumerate(indices)))
+def _cube_number(indices: Sequence[str]) -> str:
+    return " + ".join(f"shiftleft({index}, {n * _AXIS_BITS})" for n, index in enumerate(indices))
+
+
+def _indices_within(coordinate: str, radius_km: float, side_km: float) -> str:
+    low, high = (f"floor(({coordinate} {sign} {radius_km}D) / {side_km}D)" for sign in "-+")
+    return f"sequence({low}, {high})"
 
 
 def cube_of(side_km: float) -> Column:
     """The number of the grid cube that holds a point with axes."""
-    return _cube_number([f"floor({axis} / {side_km}D)" for axis in AXES])
+    return F.expr(_cube_number([f"floor({axis} / {side_km}D)" for axis in AXES]))
 
 
 def in_cubes_within(points: DataFrame, radius_km: float, side_km: float) -> DataFrame:
     """Each point once for every ``cube`` that comes within a radius of it."""
     indices = [f"_index_{axis}" for axis in AXES]
     for index, axis in zip(indices, AXES):
-        low, high = (f"floor(({axis} {sign} {radius_km}D) / {side_km}D)" for sign in "-+")
-        points = points.withColumn(index, F.expr(f"explode(sequence({low}, {high}))"))
-    return points.withColumn("cube", _cube_number(indices)).drop(*indices)
+        points = points.withColumn(index, F.expr(f"explode({_indices_within(axis, radius_km, side_km)})"))
+    return points.withColumn("cube", F.expr(_cube_number(indices))).drop(*indices)
+
+
+def paths_in_cubes_within(paths: DataFrame, points: str, radius_km: float, side_km: float) -> DataFrame:
+    """The same for rows with an array of ``points``: each once for every ``cube`` near any of them."""
+    indices = [f"_index_{axis}" for axis in AXES]
+    cubes = f"array({_cube_number(indices)})"
+    for index, axis in zip(indices, AXES):
+        reached = _indices_within(f"_point.{axis}", radius_km, side_km)
+        cubes = f"flatten(transform({reached}, {index} -> {cubes}))"
+    distinct = F.expr(f"array_distinct(flatten(transform(`{points}`, _point -> {cubes})))")
+    return paths.withColumn("cube", F.explode(distinct)).drop(points)
 
 
 def count_neighboured(points: DataFrame, group: Sequence[str], radius_km: float) -> DataFrame:

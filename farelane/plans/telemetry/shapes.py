@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from farelane.functions.geo import distance_km, is_located
 from farelane.functions.timestamps import HOUR, day_of, epoch_seconds, valid_at
-from farelane.operators.joins import lookup, not_matching
-from farelane.operators.proximity import AXES, cube_of, in_cubes_within, with_axes
+from farelane.operators.joins import lookup, matching, not_matching
+from farelane.operators.ordered import OrderedGroups
+from farelane.operators.proximity import AXES, cube_of, in_cubes_within, paths_in_cubes_within, with_axes
 from farelane.operators.survivors import least_row_per_key
 from farelane.plans.dimensions.routes import number_owners
 from farelane.plans.telemetry.fleet import MAX_REPORT_INTERVAL_SECONDS, MAX_SPEED_KMH
@@ -33,7 +34,10 @@ _ONE_WAY_SHARE = 0.8
 _IN_DEGREES = ("degrees(atan2(z, hypot(x, y))) AS latitude", "degrees(atan2(y, x)) AS longitude")
 _TRACE = ("route_id_nk", "vehicle_id", "day")
 _TRIP = (*_TRACE, "trip")
-_LEG = (*_TRIP, "is_return")
+_RANKED_TRIP = ("route_id_nk", "trip_rank")
+_LEG = (*_RANKED_TRIP, "is_return")
+# Added to the rank of a way back, which puts it behind all ways out.
+_RETURN_RANKS = 2**62
 # A leg claims the ground this near to it.
 _CLAIM_KM = 0.125
 # Ground with less than this share of a route's heaviest traffic is a detour or a vehicle with the wrong number.
@@ -63,15 +67,19 @@ def _trips(fixes: DataFrame) -> DataFrame:
 
     The positions of each short step are averaged, so that a standing vehicle's jitter doesn't pass for distance.
     """
-    return (
-        with_axes(least_row_per_key(fixes, [*_TRACE, "second"], ["latitude", "longitude"]))
+    position = ("latitude", "longitude")
+    connected = (
+        least_row_per_key(fixes, [*_TRACE, "second"], position, filled=position)
         .withColumn("is_connected", _is_drivable(1) | _is_drivable(-1))
         .where("is_connected")
         .withColumn("departs", ~_is_drivable(1))
         .withColumn("trip", F.count_if("departs").over(_along(*_TRACE)))
+    )
+    return (
+        with_axes(connected)
         .groupBy(*_TRIP, F.floor(F.col("second") / _TRACE_STEP_SECONDS))
         .agg(F.min("second").alias("second"), *(F.avg(axis).alias(axis) for axis in AXES))
-        .selectExpr(*_TRIP, "second", *AXES, *_IN_DEGREES)
+        .select(*_TRIP, "second", *AXES)
     )
 
 
@@ -100,9 +108,16 @@ def _rated_trips(trips: DataFrame) -> DataFrame:
 
 
 def _legs(trips: DataFrame) -> DataFrame:
-    """All positions with the ``rank`` of their leg, least for the best. A trip that comes back has two legs."""
-    placed = trips.withColumn("cube", cube_of(_COVERAGE_CUBE_KM))
-    trip = Window.partitionBy(*_TRIP)
+    """All positions with their ``trip_rank``, least for a route's best. A trip that comes back has two legs.
+
+    Tasks get ranges of trips. A busy route is thus spread over many, while the trips of a small one stay
+    together, so that what they share is summed up before it is shuffled.
+    """
+    cube = cube_of(_COVERAGE_CUBE_KM)
+    rated = materialize(_rated_trips(trips.withColumn("cube", cube)).withColumn("shortfall", -F.col("peak.score")))
+    in_order = OrderedGroups.of(rated, ["route_id_nk"], ["shortfall", *_TRIP[1:]]).with_position("trip_rank")
+    ranked = materialize(in_order.rows.select(*_TRIP, "trip_rank", "peak", "final_score"))
+    trip = Window.partitionBy(*_RANKED_TRIP)
     # A trip turns where it is furthest from the place it had reached some minutes before its score peaked.
     position = F.struct("second", "latitude", "longitude")
     is_early = F.expr(f"second < peak.second - {_APPROACH_SECONDS}")
@@ -112,16 +127,21 @@ def _legs(trips: DataFrame) -> DataFrame:
     deepest = F.min(F.when(near_peak, F.struct(-depth, "second")))
     is_one_way = F.col("final_score") > _ONE_WAY_SHARE * F.col("peak.score")
     return (
-        lookup(placed, _rated_trips(placed), _TRIP, "inner")
+        lookup(trips, ranked, _TRIP, "inner")
+        .repartitionByRange(*_RANKED_TRIP)
+        .selectExpr("*", *_IN_DEGREES)
+        .withColumn("cube", cube)
         .withColumn("approach", approach)
         .withColumn("turn", deepest.over(trip))
         .withColumn("is_return", ~is_one_way & F.expr("second > turn.second"))
-        .withColumn("rank", F.struct("is_return", (-F.col("peak.score")).alias("shortfall"), *_TRIP[1:]))
     )
 
 
 def _marks(legs: DataFrame) -> DataFrame:
-    """Evenly spaced, numbered marks along each leg, in Earth-centred coordinates."""
+    """Each leg with its ``rank`` and its evenly spaced, numbered ``marks`` in Earth-centred coordinates.
+
+    A leg has no more marks than fit on one day's drive.
+    """
     trip = _along(*_LEG)
     steps = (
         legs.withColumns({f"from_{axis}": F.lag(axis).over(trip) for axis in AXES})
@@ -131,21 +151,31 @@ def _marks(legs: DataFrame) -> DataFrame:
         .withColumn("mark", F.explode(F.expr("sequence(ceil(reached - length), floor(reached))")))
     )
     between = [f"{axis} - ({axis} - from_{axis}) * (reached - mark) / length AS {axis}" for axis in AXES]
-    return steps.selectExpr("route_id_nk", "rank", "mark", *between)
+    return (
+        steps.selectExpr(*_LEG, f"struct(mark, {', '.join(between)}) AS point")
+        .groupBy(*_LEG)
+        .agg(F.collect_list("point").alias("marks"))
+        .selectExpr("route_id_nk", f"trip_rank + if(is_return, {_RETURN_RANKS}, 0) AS rank", "marks")
+    )
 
 
-def _pieces(marks: DataFrame) -> DataFrame:
-    """The runs of marks on well-used ground that no better leg claims, each with one more mark at its ends."""
+def _pieces(legs: DataFrame) -> DataFrame:
+    """The runs of marks on well-used ground that no better leg claims, each with one more mark at its ends.
+
+    Only legs that own some of that ground can have such a run, so the others' marks aren't shuffled.
+    """
     claims = (
-        in_cubes_within(marks, _CLAIM_KM, 2 * _CLAIM_KM)
+        paths_in_cubes_within(legs, "marks", _CLAIM_KM, 2 * _CLAIM_KM)
         .groupBy("route_id_nk", "cube")
-        .agg(F.min("rank").alias("owner"), F.count_distinct("rank").alias("traffic"))
+        .agg(F.min("rank").alias("owner"), F.count("*").alias("traffic"))
     )
-    claims = materialize(claims)
+    claims = materialize(claims, dense=True)
     routes = claims.groupBy("route_id_nk").agg(F.max("traffic").alias("heaviest"), F.min("owner").alias("best"))
     used = lookup(claims, routes, ["route_id_nk"], "inner").where(
         F.expr("owner = best") | (F.col("traffic") >= _LEAST_TRAFFIC_SHARE * F.col("heaviest"))
     )
+    owners = materialize(used.selectExpr("route_id_nk", "owner AS rank").distinct())
+    marks = matching(legs, owners, owners.columns).select(*owners.columns, F.inline("marks"))
     leg = Window.partitionBy("route_id_nk", "rank").orderBy("mark")
     return (
         lookup(marks.withColumn("cube", cube_of(2 * _CLAIM_KM)), used, ["route_id_nk", "cube"])
@@ -174,6 +204,27 @@ def _in_line(pieces: DataFrame) -> DataFrame:
     return placed.select("route_id_nk", F.row_number().over(route.orderBy(place, "piece", order)).alias("mark"), *AXES)
 
 
+def _with_nearest_mark(spots: DataFrame, marks: DataFrame) -> DataFrame:
+    """The spots that lie in the corridor of their route, each with its nearest ``mark``; the least wins a tie.
+
+    The marks that reach a cube come from the few legs that own the ground there. A spot gets them as one
+    array and picks from it, so pairs of spots and marks never become rows that have to be sorted.
+    """
+    reachable = (
+        in_cubes_within(marks, CORRIDOR_KM, 2 * CORRIDOR_KM)
+        .groupBy("route_id_nk", "cube")
+        .agg(F.collect_list(F.struct("mark", *AXES)).alias("marks"))
+    )
+    squared_km = " + ".join(f"pow({axis} - near.{axis}, 2)" for axis in AXES)
+    nearest = f"array_min(transform(marks, near -> struct({squared_km} AS squared_km, near.mark AS mark)))"
+    # Filters can't pass through a generator. Without it, the one below would repeat the search.
+    return (
+        lookup(spots, reachable, ["route_id_nk", "cube"], "inner")
+        .selectExpr(*spots.columns, f"inline(array({nearest}))")
+        .where(F.col("squared_km") <= CORRIDOR_KM**2)
+    )
+
+
 def _centred(marks: DataFrame, fixes: DataFrame) -> DataFrame:
     """Move each mark to the mean of the positions that are nearest to it; drop marks without any.
 
@@ -183,18 +234,13 @@ def _centred(marks: DataFrame, fixes: DataFrame) -> DataFrame:
         with_axes(fixes)
         .groupBy("route_id_nk", cube_of(_SPOT_CUBE_KM).alias("spot"))
         .agg(F.count("*").alias("fixes"), *(F.avg(axis).alias(axis) for axis in AXES))
-        .withColumn("cube", cube_of(2 * CORRIDOR_KM))
+        .withColumn("cube", cube_of(2 * CORRIDOR_KM)),
+        dense=True,
     )
     standing = not_matching(spots, marks.where("mark = 1"), ["route_id_nk"])
     busiest = least_row_per_key(standing, ["route_id_nk"], ["spot"], first_by="-fixes")
     marks = marks.unionByName(busiest.selectExpr("route_id_nk", "1 AS mark", *AXES))
-    reachable = in_cubes_within(marks, CORRIDOR_KM, 2 * CORRIDOR_KM).withColumnsRenamed(
-        {axis: f"mark_{axis}" for axis in AXES}
-    )
-    squared_km = F.expr(" + ".join(f"pow({axis} - mark_{axis}, 2)" for axis in AXES))
-    candidates = lookup(spots, reachable, ["route_id_nk", "cube"], "inner", squared_km <= CORRIDOR_KM**2)
-    nearest = least_row_per_key(candidates, ["route_id_nk", "spot"], ["mark"], first_by=squared_km)
-    return nearest.groupBy("route_id_nk", "mark").agg(
+    return _with_nearest_mark(spots, marks).groupBy("route_id_nk", "mark").agg(
         F.sum("fixes").alias("fixes"), *(F.sum(F.col(axis) * F.col("fixes")).alias(axis) for axis in AXES)
     )
 
@@ -207,18 +253,20 @@ def route_shapes(events: DataFrame, dim_route: DataFrame) -> DataFrame:
     ``share_on_line`` is the share of the route's positions that lie within the corridor of its points.
     """
     owned = valid_at("event_time", "owned_from", "owned_to")
+    owners = materialize(number_owners(dim_route).select("route_number", "route_id_nk", "owned_from", "owned_to"))
     fixes = materialize(
-        lookup(events.where(is_located()), number_owners(dim_route), ["route_number"], "inner", owned).select(
+        lookup(events.where(is_located()), owners, ["route_number"], "inner", owned).select(
             "route_id_nk",
             "vehicle_id",
             day_of("event_time").alias("day"),
             epoch_seconds("event_time").alias("second"),
-            F.col("latitude").cast("double"),
-            F.col("longitude").cast("double"),
-        )
+            "latitude",
+            "longitude",
+        ),
+        dense=True,
     )
-    marks = materialize(_marks(_legs(materialize(_trips(fixes)))))
-    points = _centred(materialize(_in_line(_pieces(marks))), fixes).selectExpr("*", *_IN_DEGREES)
+    legs = materialize(_marks(_legs(materialize(_trips(fixes), dense=True))), dense=True)
+    points = _centred(materialize(_in_line(_pieces(legs))), fixes).selectExpr("*", *_IN_DEGREES)
     route = Window.partitionBy("route_id_nk")
     line = route.orderBy("mark")
     is_gap = F.col("step_km") > GAP_KM

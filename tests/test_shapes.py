@@ -6,10 +6,11 @@ from datetime import timedelta
 
 import pytest
 
+from farelane.operators.proximity import cube_of, in_cubes_within, paths_in_cubes_within
 from farelane.plans.star import Star
 from farelane.plans.telemetry.queries import route_shape_inference
-from farelane.plans.telemetry.shapes import route_shapes
-from tests.helpers import at, frame_of, raw_data
+from farelane.plans.telemetry.shapes import CORRIDOR_KM, _with_nearest_mark, route_shapes
+from tests.helpers import at, executed_plan, frame, frame_of, raw_data, rows_of
 
 KM_PER_DEGREE = 111.195
 LENGTH_KM = 6
@@ -97,3 +98,24 @@ def test_senseless_traces_still_give_only_points_on_the_globe(spark, request, da
     points = route_shape_inference(spark, request.getfixturevalue(f"{data}_source")).collect()
     assert all(abs(point.latitude) <= 90 and abs(point.longitude) <= 180 for point in points)
     assert len({(point.route_id_nk, point.point_no) for point in points}) == len(points)
+
+
+def test_a_path_claims_each_cube_near_it_once_without_a_shuffle(spark):
+    there = [dict(x=step / 20 - 0.5, y=step / 30, z=-4000.0) for step in range(20)]
+    columns = "leg int, points array<struct<x double, y double, z double>>"
+    paths = frame(spark, columns, [(1, there), (2, there + there[::-1]), (3, [])])
+    claimed = paths_in_cubes_within(paths, "points", 0.125, 0.25)
+    by_point = in_cubes_within(paths.selectExpr("leg", "inline(points)"), 0.125, 0.25)
+    assert rows_of(claimed) == rows_of(by_point.select("leg", "cube").distinct())
+    assert "Exchange" not in executed_plan(claimed)
+
+
+def test_spots_find_their_nearest_mark_without_a_sort_of_all_pairs(spark):
+    def on_a_line(name: str, places: list[float]):
+        rows = [(1, number, km, 0.0, 0.0) for number, km in enumerate(places, 1)]
+        return frame(spark, f"route_id_nk int, {name} int, x double, y double, z double", rows)
+
+    spots = on_a_line("spot", [-0.1, 0.0625, 0.1, 0.35]).withColumn("cube", cube_of(2 * CORRIDOR_KM))
+    nearest = _with_nearest_mark(spots, on_a_line("mark", [0.0, 0.125]))
+    assert rows_of(nearest, "spot", "mark") == [(1, 1), (2, 1), (3, 2)]
+    assert "SortAggregate" not in executed_plan(nearest)
