@@ -15,6 +15,7 @@ from farelane.sources.files import Location
 from farelane.sources.schemas import require_columns, schema_of
 
 FILES_PER_BATCH = 1_000
+BYTES_PER_BATCH = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -145,17 +146,24 @@ def read_export(spark: SparkSession, table: RawTable, path: str, arrived_at: dat
 
 
 def stream_table(
-    spark: SparkSession, table: RawTable, path: str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession,
+    table: RawTable,
+    path: str,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream.
 
-    A backlog is worked off in batches of ``files_per_batch``; with None it forms a single batch.
+    A backlog is worked off in batches of ``files_per_batch``; with None it forms a single batch. Spark takes
+    only one limit, so ``bytes_per_batch`` replaces that one. A file that exceeds it is a batch of its own.
     """
     if Location(spark, path).is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    if files_per_batch:
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    elif files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 

@@ -10,7 +10,16 @@ from farelane.plans.loads.movement import relink_windows
 from farelane.plans.staging.cleaning import event_copies
 from farelane.plans.staging.messages import decode_messages, message_copies
 from farelane.plans.warehouse import Warehouse
-from farelane.sources.raw import FILES_PER_BATCH, MESSAGES, PAYMENTS, POSITIONS, RIDES, RawTable, stream_table
+from farelane.sources.raw import (
+    BYTES_PER_BATCH,
+    FILES_PER_BATCH,
+    MESSAGES,
+    PAYMENTS,
+    POSITIONS,
+    RIDES,
+    RawTable,
+    stream_table,
+)
 from farelane.sources.tables import TableSpec
 from farelane.sources.topic import MessageSource
 from farelane.streaming import closed_windows, corrected_windows, fleet, ingest, payments
@@ -21,13 +30,15 @@ from farelane.streaming.runner import StreamReport, follow
 class Stream:
     """How a stream starts, what it follows, and how its batches are folded into the stored tables.
 
-    One that ``sorts_backlog`` takes all that has arrived at once, and cuts it into batches itself.
+    One that ``sorts_backlog`` takes all that has arrived at once, and cuts it into batches itself. One that
+    ``counts_rows`` holds a count for each of a batch's rows in its tasks' memory, so its batches are cut by size.
     """
 
     start: Callable[..., StreamingQuery]
     follows: tuple[RawTable, ...]
     fold: Callable[[Warehouse], None] = lambda warehouse: None
     sorts_backlog: bool = False
+    counts_rows: bool = False
 
 
 def _into(spec: TableSpec) -> Callable[[Warehouse], None]:
@@ -36,12 +47,12 @@ def _into(spec: TableSpec) -> Callable[[Warehouse], None]:
 
 STREAMS = {
     "ingest": Stream(ingest.start_ingest, (MESSAGES,)),
-    "dedup": Stream(ingest.start_deduplication, (POSITIONS,)),
+    "dedup": Stream(ingest.start_deduplication, (POSITIONS,), counts_rows=True),
     "closed-windows": Stream(closed_windows.start_closed_windows, (POSITIONS,), sorts_backlog=True),
     "movement": Stream(corrected_windows.start_movement_load, (MESSAGES,), relink_windows),
     "route-speeds": Stream(corrected_windows.start_route_speeds, (POSITIONS,), _into(corrected_windows.ROUTE_SPEEDS)),
     "fleet-board": Stream(fleet.start_fleet_board, (POSITIONS,), _into(fleet.FLEET_BOARD)),
-    "sessions": Stream(fleet.start_sessions, (POSITIONS,), _into(fleet.VEHICLE_SESSIONS)),
+    "sessions": Stream(fleet.start_sessions, (POSITIONS,), _into(fleet.VEHICLE_SESSIONS), counts_rows=True),
     "overloads": Stream(fleet.start_overload_alerts, (POSITIONS,), _into(fleet.OVERLOAD_ALERTS)),
     "payments": Stream(payments.start_payment_fact, (PAYMENTS,), payments.fold_payments),
     "ride-matching": Stream(payments.start_ride_matching, (RIDES, PAYMENTS), _into(payments.RIDE_MATCHES)),
@@ -55,13 +66,14 @@ class Feeds:
     """Where rows arrive: as files in the tables of a raw ``folder``, and as ``messages`` of a topic.
 
     Given ``messages``, the streams over position events decode those instead of following the archive.
+    A ``files_per_batch`` other than the default also holds for streams that would cut their batches by size.
     """
 
     folder: str | None = None
     messages: MessageSource | None = None
     files_per_batch: int | None = FILES_PER_BATCH
 
-    def stream(self, spark: SparkSession, table: RawTable, at_once: bool = False) -> DataFrame:
+    def stream(self, spark: SparkSession, table: RawTable, at_once: bool = False, by_size: bool = False) -> DataFrame:
         """The raw rows of a table as they arrive; position events come flat and typed."""
         if self.messages and table == MESSAGES:
             return self.messages.stream(spark, at_once)
@@ -69,14 +81,15 @@ class Feeds:
             return message_copies(decode_messages(self.messages.stream(spark, at_once)))
         if not self.folder:
             raise ValueError(f"following {table.name} needs a folder of raw tables")
-        rows = stream_table(spark, table, table.path_in(self.folder), None if at_once else self.files_per_batch)
+        size = BYTES_PER_BATCH if by_size and self.files_per_batch == FILES_PER_BATCH else None
+        rows = stream_table(spark, table, table.path_in(self.folder), None if at_once else self.files_per_batch, size)
         return event_copies(rows) if table == POSITIONS else rows
 
 
 def start(name: str, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Start a stream, or resume it if it has run on this warehouse before."""
     stream = STREAMS[name]
-    inputs = (feeds.stream(warehouse.spark, table, stream.sorts_backlog) for table in stream.follows)
+    inputs = (feeds.stream(warehouse.spark, table, stream.sorts_backlog, stream.counts_rows) for table in stream.follows)
     return stream.start(*inputs, warehouse, every)
 
 

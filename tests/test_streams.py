@@ -204,3 +204,20 @@ def test_a_stream_keeps_its_state_on_disk_without_changing_the_session(spark, aw
     follow(query)
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("name", ["sessions", "dedup"])
+def test_a_backlog_of_few_large_files_is_counted_in_batches_of_bounded_size(tmp_path, warehouse, monkeypatch, name):
+    times = [at("2025-01-06 10:00") + timedelta(minutes=6 * step) for step in range(10)]
+    folder = tmp_path / "vehicle_positions.parquet"
+    for part in range(2):
+        events = [report(str(sent), sent) for sent in (times[0], *times[part::2])]
+        awkward_data.write_file(folder / str(part), "vehicle_positions", events)
+    largest = max(path.stat().st_size for path in folder.iterdir())
+    monkeypatch.setattr("farelane.streaming.jobs.BYTES_PER_BATCH", largest, raising=False)
+
+    assert run(name, Feeds(str(tmp_path)), warehouse).batches == 2
+    if name == "sessions":
+        assert rows_of(fleet.read_sessions(warehouse)) == [(1, times[0], times[-1], len(times))]
+    else:
+        assert rows_of(warehouse.batches(ingest.DISTINCT_EVENTS).read(), "event_id") == [(str(t),) for t in times]
