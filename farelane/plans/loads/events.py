stream_route_speed_sliding: go through a batch's events once

Symptom: Each batch was read twice in full, and its distinct events were written to scratch and read three more times.
Evidence: On 1.1 million positions the stream read 10,800,356 rows in 14 scans and 26 stages, and shuffled 257 MB.
Fix: Sum the events per pane once and take both the changed windows and their speeds from those sums; events on new days go straight to their table, and readers of a batch skip the rows they don't need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 837 -> 719 s, shuffle 2.80 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.67 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2985 -> 2436 s, shuffle 18.46 -> 14.64 GB, spill 0.00 -> 0.00 GB, read 22.67 -> 10.03 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 834 -> 712 s, shuffle 2.74 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 1.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -40,19 +40,24 @@ class EventMerge:
     displaced: DataFrame | None = None
     draft: Draft | None = None
 
+    @classmethod
+    def of_new(cls, table: StoredTable, events: DataFrame) -> "EventMerge":
+        """Add events that the table is known to lack. They are written once, and read from where they will stay."""
+        draft = table.draft(with_service_date(events))
+        return cls(table, draft.rows, set(map(date.fromisoformat, draft.partitions)), draft=draft)
+
     @classmethod
     def of_unseen(cls, table: StoredTable, events: DataFrame) -> "EventMerge":
         """Add the events whose id isn't stored on any day. Only days that may hold one of them are read."""
         known = candidate_rows(table, events).select("event_id")
-        draft = table.draft(with_service_date(events.join(known, "event_id", "left_anti")))
-        return cls(table, draft.rows, set(map(date.fromisoformat, draft.partitions)), draft=draft)
+        return cls.of_new(table, events.join(known, "event_id", "left_anti"))
 
     @classmethod
     def of_earliest(cls, table: StoredTable, events: DataFrame, days: set[date]) -> "EventMerge":
-        """Add unseen events, and copies received before the stored one. All copies must lie on ``days``."""
-        events = with_service_date(events)
-        if not table.folders():
-            return cls(table, events, days)
+        """Add unseen events, and copies received before the stored one. Stored copies must lie on ``days``."""
+        if not table.folders(days):
+            return cls.of_new(table, events)
+        events = with_service_date(materialize(events))
         known = matching(table.read(days), events, ["event_id"]).selectExpr("event_id", "struct(*) AS stored")
         precedes = F.struct(*nulls_last(EVENT_PRECEDENCE)) < F.struct(*nulls_last(EVENT_PRECEDENCE, "stored"))
         winners = materialize(events.join(known, "event_id", "left").where(F.isnull("stored") | precedes))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelane.functions.numbers import ratio, speed_total
 from farelane.functions.timestamps import MINUTE, day_of, floor_time, run_instant, seconds
 from farelane.operators.days import distinct_days
-from farelane.operators.joins import matching
+from farelane.operators.joins import matching, union_all
 from farelane.plans.loads.events import EventMerge
 from farelane.plans.loads.movement import apply_events
 from farelane.plans.staging.cleaning import EVENT_PRECEDENCE, first_copies
@@ -38,13 +38,18 @@ PANES_PER_WINDOW = 3
 
 
 def _with_days(copies: DataFrame) -> DataFrame:
-    """Each batch's rows, and as each event's history the days of all its copies."""
-    return with_history(copies, ["event_id"], F.collect_set(day_of("event_time")))
+    """Each batch's rows, and as each event's history the days of all its copies.
+
+    Parquet can't skip rows by an array, so the flag ``is_history`` lets a reader pass over the other kind.
+    """
+    rows = with_history(copies, ["event_id"], F.collect_set(day_of("event_time")))
+    return rows.withColumn("is_history", F.isnotnull("history"))
 
 
 def _merge(table: StoredTable, copies: DataFrame, batch: DataFrame) -> EventMerge:
-    events = materialize(first_copies(copies.select("event_id", *EVENT_PRECEDENCE)))
-    days = distinct_days(batch.where("event_id IS NOT NULL"), F.explode("history"))
+    events = first_copies(copies.select("event_id", *EVENT_PRECEDENCE))
+    histories = batch.where("is_history AND event_id IS NOT NULL")
+    days = distinct_days(histories, F.explode("history")) if table.folders() else set()
     return EventMerge.of_earliest(table, events, days)
 
 
@@ -71,23 +76,34 @@ def _in_panes(events: DataFrame) -> DataFrame:
 
 def _in_windows(panes: DataFrame) -> DataFrame:
     starts = [F.col("pane") - seconds(earlier * PANE_SECONDS) for earlier in range(PANES_PER_WINDOW)]
-    windows = panes.withColumn("window_start", F.explode(F.array(*starts)))
-    return windows.withColumn("service_date", day_of("window_start"))
+    return panes.withColumn("window_start", F.explode(F.array(*starts)))
 
 
-def _window_speeds(readings: DataFrame) -> DataFrame:
-    """Each route number's sliding windows. Events are summed per pane first, then shared out."""
-    panes = readings.groupBy("route_number", "pane").agg(
-        F.count("*").alias("events"), speed_total().alias("total"), F.max("speed_kmh").alias("top")
+def _pane_totals(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("route_number", "pane").agg(
+        F.count("speed_kmh").alias("events"), speed_total().alias("total"), F.max("speed_kmh").alias("top")
     )
+
+
+def _changed_panes(merge: EventMerge) -> DataFrame:
+    """The totals of the added events. A pane that has only lost events is there too, with a count of zero."""
+    lost = [] if merge.displaced is None else [_in_panes(merge.displaced).drop("speed_kmh")]
+    return _pane_totals(union_all(_in_panes(merge.added), *lost))
+
+
+def _window_speeds(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
+    """The sliding windows that hold a ``changed`` pane. The totals of both kinds are shared out to them."""
     return (
-        _in_windows(panes)
-        .groupBy(*ROUTE_SPEEDS.address)
+        _in_windows(union_all(changed.withColumn("is_changed", F.lit(True)), unchanged))
+        .groupBy(*ROUTE_SPEEDS.key)
         .agg(
             F.sum("events").alias("events_count"),
             ratio(F.sum("total"), F.sum("events")).alias("avg_speed_kmh"),
             F.max("top").alias("max_speed_kmh"),
+            F.bool_or("is_changed").alias("is_changed"),
         )
+        .where("is_changed")
+        .withColumn("service_date", day_of("window_start"))
     )
 
 
@@ -95,16 +111,21 @@ def start_route_speeds(copies: DataFrame, warehouse: Warehouse, every: str | Non
     """Keep each route's speed over fifteen minutes, in windows that start every five."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        merge = _merge(warehouse.table(ROUTE_SPEED_EVENTS), batch.where("history IS NULL"), batch)
+        merge = _merge(warehouse.table(ROUTE_SPEED_EVENTS), batch.where("NOT is_history"), batch)
         if not merge.days:
-            return
-        touched = materialize(_in_windows(_in_panes(merge.changed)).select(*ROUTE_SPEEDS.address).distinct())
-        # Only the panes of touched windows are summed again; around midnight they lie on another day.
-        starts = [F.col("window_start") + seconds(later * PANE_SECONDS) for later in range(PANES_PER_WINDOW)]
-        needed = touched.select("route_number", F.explode(F.array(*starts)).alias("pane"))
+            return merge.commit()
+        changed = materialize(_changed_panes(merge))
+        # Only panes that share a window with these are summed again; around midnight they lie on another day.
+        nearby = [F.col("pane") + seconds(n * PANE_SECONDS) for n in range(1 - PANES_PER_WINDOW, PANES_PER_WINDOW)]
+        needed = changed.select("route_number", F.explode(F.array(*nearby)).alias("pane"))
         stored = _in_panes(merge.unchanged_on(distinct_days(needed, day_of("pane"))))
-        speeds = _window_speeds(_in_panes(merge.added).union(matching(stored, needed, needed.columns)))
-        warehouse.live(ROUTE_SPEEDS, number).merge(materialize(matching(speeds, touched, ROUTE_SPEEDS.key)), touched)
+        speeds = _window_speeds(changed, _pane_totals(matching(stored, needed.distinct(), needed.columns)))
+        windows = warehouse.live(ROUTE_SPEEDS, number)
+        if merge.displaced is None:
+            windows.merge(speeds)
+        else:
+            speeds = materialize(speeds)
+            windows.merge(speeds.where("events_count > 0"), outdated=speeds.where("events_count = 0"))
         merge.commit()
 
     return start_aggregate(_with_days(copies), warehouse, ROUTE_SPEEDS.name, apply, every)

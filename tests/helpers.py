@@ -186,6 +186,22 @@ def executed_plan(result: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the Spark stages of a job read from files."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages_after(number: int) -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        latest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while latest_first.hasNext() and (stage := latest_first.next()).stageId() > number:
+            yield stage
+
+    last = next((stage.stageId() for stage in stages_after(-1)), -1)
+    job()
+    return sum(stage.inputRecords() for stage in stages_after(last))
+
+
 # With these, tiny inputs take the paths of large ones: shuffled joins and many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
