@@ -32,6 +32,16 @@ def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where(_lacks_any(required))
 
 
+def has_sound_keys(rows: DataFrame, surrogate: str, derived: Column, required: Sequence[str]) -> bool:
+    """Whether a single scan proves that the rows are complete and that neither of their keys repeats.
+
+    ``derived`` computes the ``surrogate`` key from the primary one. While all rows agree with it, the primary key
+    can't repeat unless the surrogate does. Rows with other surrogate keys may be sound too, but need the full checks.
+    """
+    regular = F.when(~_lacks_any(required) & (F.col(surrogate) == derived), F.col(surrogate))
+    return rows.groupBy(regular.alias("key")).count().where("count > 1 OR key IS NULL").isEmpty()
+
+
 def dangling_keys(
     rows: DataFrame, columns: Sequence[str], parents: DataFrame, parent_key: str
 ) -> DataFrame:
@@ -57,9 +67,10 @@ def broken_rules(
         uses += [(rule, F.col(column)) for column in columns]
         known.append(keys.toDF("key").withColumn("rule", F.lit(rule)))
     pairs = F.array(*(F.struct(F.lit(rule).alias("rule"), key.alias("key")) for rule, key in uses))
-    used = rows.select(F.inline(pairs)).dropna().groupBy("rule", "key").count()
-    unknown = used.join(union_all(*known), ["rule", "key"], "left_anti") if known else used
-    return unknown.withColumn("rule", F.get(F.lit(rules), F.col("rule")))
+    # The key comes first, since the join sorts fastest by a first column that has few ties.
+    used = rows.select(F.inline(pairs)).dropna().groupBy("key", "rule").count()
+    unknown = used.join(union_all(*known), ["key", "rule"], "left_anti") if known else used
+    return unknown.select(F.get(F.lit(rules), F.col("rule")).alias("rule"), "key", "count")
 
 
 def enforce(violations: Mapping[str, DataFrame]) -> None:
@@ -73,6 +84,7 @@ def enforce(violations: Mapping[str, DataFrame]) -> None:
         rows.select(F.concat_ws(" ", F.lit(name), *{"rule"}.intersection(rows.columns)).alias("constraint"))
         for name, rows in violations.items()
     ]
-    broken = union_all(*labelled).groupBy("constraint").count().collect()
+    # Each is counted before the union. In one stage they would share its tasks, which makes those larger.
+    broken = union_all(*(rows.groupBy("constraint").count() for rows in labelled)).collect()
     if broken:
         raise IntegrityError("; ".join(f"{name}: {n} violation(s)" for name, n in sorted(broken)))

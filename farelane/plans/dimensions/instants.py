@@ -36,10 +36,8 @@ def business_instants(users: DataFrame, rides: DataFrame, payments: DataFrame) -
     )
 
 
-def time_dimension(instants: DataFrame, grain_seconds: int = 1) -> DataFrame:
-    """One row per distinct instant, cut down to the grain, with its calendar attributes."""
-    distinct = instants.dropna().select(floor_time("ts", grain_seconds).alias("ts")).distinct()
-    return distinct.select(
+def _with_calendar(instants: DataFrame) -> DataFrame:
+    return instants.select(
         time_key("ts").alias("time_sk"),
         "ts",
         day_of("ts").alias("date"),
@@ -49,20 +47,25 @@ def time_dimension(instants: DataFrame, grain_seconds: int = 1) -> DataFrame:
     )
 
 
+def time_dimension(instants: DataFrame, grain_seconds: int = 1) -> DataFrame:
+    """One row per distinct instant, cut down to the grain, with its calendar attributes."""
+    return _with_calendar(instants.dropna().select(floor_time("ts", grain_seconds).alias("ts")).distinct())
+
+
 def append_instants(table: StoredTable, instants: DataFrame) -> None:
     """Add the seconds that the stored dimension lacks. Stored rows are neither changed nor lost.
 
     Only the stored rows of the days concerned are read. All fact jobs and streams share this table, so if
     another has added to it meanwhile, this starts over.
     """
-    wanted = time_dimension(instants)
+    wanted = time_dimension(instants).select("ts")
     while True:
         unseen, seen = wanted, table.folders()
         if seen:
             wanted = materialize(wanted)
-            stored = table.rows_in(seen).where(on_days("date", distinct_days(wanted, "date")))
+            stored = table.rows_in(seen).where(on_days("date", distinct_days(wanted, day_of("ts"))))
             unseen = wanted.join(stored.select("ts"), "ts", "left_anti")
-        draft = table.draft(unseen.sortWithinPartitions("ts"))
+        draft = table.draft(_with_calendar(unseen.sortWithinPartitions("ts")))
         if draft.rows.isEmpty():
             return draft.discard()
         with _appending:

@@ -38,13 +38,13 @@ def backfill(
     star, spark, run_ts = Star(raw), raw.spark, run_instant(run_ts)
 
     def publish(fact: TransactionFact, draft: Draft) -> None:
-        enforce(warehouse.violations(fact.table, draft.rows))
         fact.publish(warehouse, draft, run_ts)
         warehouse.note_links(fact.table)
 
     def load_transactions() -> None:
         if facts := [fact for fact in TRANSACTION_FACTS if fact.table in tables]:
             drafts = draft_transactions(raw, warehouse, run_ts, facts)
+            enforce(warehouse.violations({fact.table: draft.rows for fact, draft in drafts.items()}))
             concurrently(spark, *(partial(publish, *drafted) for drafted in drafts.items()))
 
     def load_windows() -> None:

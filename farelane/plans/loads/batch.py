@@ -89,7 +89,7 @@ def load_facts(warehouse: Warehouse, drafts: FactDrafts, run_ts: datetime) -> No
 
     concurrently(
         warehouse.spark,
-        *(partial(warehouse.publish_checked, draft) for draft in drafts.values()),
+        partial(warehouse.publish_checked, *drafts.values()),
         publish_quarantine,
         partial(warehouse.validate, [tables.DIM_DATETIME]),
     )

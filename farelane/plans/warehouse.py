@@ -4,11 +4,19 @@ Facts carry natural keys and timestamps beside their surrogate keys. In a column
 little, and it spares most reports every join.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.operators.constraints import broken_rules, enforce, incomplete_rows, repeated_keys, repeated_long_keys
+from farelane.functions.keys import entity_key, time_key, version_key
+from farelane.operators.constraints import (
+    broken_rules,
+    enforce,
+    has_sound_keys,
+    incomplete_rows,
+    repeated_keys,
+    repeated_long_keys,
+)
 from farelane.sources.basis import Basis
 from farelane.sources.batches import BatchFolders, LiveTable
 from farelane.sources.files import Location
@@ -126,6 +134,8 @@ SURROGATE_KEYS = {
     DIM_DATETIME: "time_sk",
     FACT_VEHICLE_MOVEMENT: "id",
 }
+# How loads compute a dimension's surrogate key from its primary key.
+KEY_FUNCTIONS = {DIM_USER: entity_key, DIM_VEHICLE: entity_key, DIM_ROUTE: version_key, DIM_DATETIME: time_key}
 NOT_NULL = {
     DIM_USER: ("user_sk",),
     DIM_VEHICLE: ("vehicle_sk",),
@@ -151,6 +161,20 @@ FOREIGN_KEYS = {
 }
 
 
+def _violations(spec: TableSpec, rows: DataFrame, parent_keys: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
+    required = (*spec.key, *NOT_NULL.get(spec, ()))
+    if spec in KEY_FUNCTIONS and has_sound_keys(rows, SURROGATE_KEYS[spec], KEY_FUNCTIONS[spec](*spec.key), required):
+        rows = rows.limit(0)
+    repeated = repeated_long_keys if spec.uuids else repeated_keys
+    found = {f"{spec.name} primary key": repeated(rows, spec.key)}
+    if spec in SURROGATE_KEYS:
+        found[f"{spec.name} surrogate key"] = repeated_keys(rows, [SURROGATE_KEYS[spec]])
+    if spec not in FOREIGN_KEYS:
+        return found | {f"{spec.name} not null": incomplete_rows(rows, required)}
+    references = {parent.name: (FOREIGN_KEYS[spec].get(parent, ()), keys) for parent, keys in parent_keys.items()}
+    return found | {spec.name: broken_rules(rows, required, references)}
+
+
 class Warehouse:
     """The stored tables under one location. Without a location it is new and in scratch space."""
 
@@ -203,29 +227,24 @@ class Warehouse:
         """The stored users, routes and vehicles."""
         return self.dim_user.read(), self.dim_route.read(), self.dim_vehicle.read()
 
-    def violations(self, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
-        """What would break the constraints of a table if it held ``rows``, by name."""
-        required = (*spec.key, *NOT_NULL.get(spec, ()))
-        repeated = repeated_long_keys if spec.uuids else repeated_keys
-        found = {f"{spec.name} primary key": repeated(rows, spec.key)}
-        if spec in SURROGATE_KEYS:
-            found[f"{spec.name} surrogate key"] = repeated_keys(rows, [SURROGATE_KEYS[spec]])
-        if spec not in FOREIGN_KEYS:
-            return found | {f"{spec.name} not null": incomplete_rows(rows, required)}
-        references = {
-            parent.name: (columns, self.table(parent).read().select(SURROGATE_KEYS[parent]))
-            for parent, columns in FOREIGN_KEYS[spec].items()
-        }
-        return found | {spec.name: broken_rules(rows, required, references)}
-
-    def publish_checked(self, draft: Draft) -> None:
-        """Replace a table by a draft, unless that breaks a constraint: then raise IntegrityError."""
-        enforce(self.violations(draft.table.spec, draft.rows))
-        draft.replace()
+    def violations(self, tables: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
+        """What would break the constraints of some tables if they held these rows, by name.
+
+        All facts are held against the same list of dimensions, so Spark reads and shuffles their keys only once.
+        """
+        parents = dict.fromkeys(parent for spec in tables for parent in FOREIGN_KEYS.get(spec, ()))
+        parent_keys = {parent: self.table(parent).read().select(SURROGATE_KEYS[parent]) for parent in parents}
+        found = {}
+        for spec, rows in tables.items():
+            found |= _violations(spec, rows, parent_keys)
+        return found
+
+    def publish_checked(self, *drafts: Draft) -> None:
+        """Replace tables by their drafts, unless one breaks a constraint: then raise IntegrityError."""
+        enforce(self.violations({draft.table.spec: draft.rows for draft in drafts}))
+        for draft in drafts:
+            draft.replace()
 
     def validate(self, specs: Iterable[TableSpec] = STAR_SCHEMA) -> None:
         """Raise IntegrityError if a stored table breaks a unique, not-null or foreign key."""
-        found = {}
-        for spec in specs:
-            found |= self.violations(spec, self.table(spec).read())
-        enforce(found)
+        enforce(self.violations({spec: self.table(spec).read() for spec in specs}))
