@@ -4,11 +4,13 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from farelane.functions.timestamps import run_instant
 from farelane.operators.constraints import enforce
 from farelane.plans.facts.movement import draft_movement, link_windows, movement_windows
 from farelane.plans.facts.transactions import TRANSACTION_FACTS, TransactionFact
-from farelane.plans.loads.batch import draft_transactions, refresh_dimensions
+from farelane.plans.loads.batch import FactDrafts, draft_transactions, refresh_dimensions
 from farelane.plans.loads.events import with_service_date
 from farelane.plans.star import Star
 from farelane.plans.warehouse import (
@@ -41,17 +43,21 @@ def backfill(
         fact.publish(warehouse, draft, run_ts)
         warehouse.note_links(fact.table)
 
-    def load_transactions() -> None:
-        if facts := [fact for fact in TRANSACTION_FACTS if fact.table in tables]:
-            drafts = draft_transactions(raw, warehouse, run_ts, facts)
-            enforce(warehouse.violations({fact.table: draft.rows for fact, draft in drafts.items()}))
-            concurrently(spark, *(partial(publish, *drafted) for drafted in drafts.items()))
+    def draft_facts() -> FactDrafts:
+        facts = [fact for fact in TRANSACTION_FACTS if fact.table in tables]
+        return draft_transactions(raw, warehouse, run_ts, facts) if facts else {}
 
-    def load_windows() -> None:
-        events = star.stg_positions
+    def stage_events() -> DataFrame:
         if POSITION_EVENTS in tables:
-            warehouse.position_events.replace(with_service_date(events))
-            events = warehouse.position_events.read()
+            warehouse.position_events.replace(with_service_date(star.stg_positions))
+            return warehouse.position_events.read()
+        return star.stg_positions
+
+    def load_transactions(drafts: FactDrafts) -> None:
+        enforce(warehouse.violations({fact.table: draft.rows for fact, draft in drafts.items()}))
+        concurrently(spark, *(partial(publish, *drafted) for drafted in drafts.items()))
+
+    def load_windows(events: DataFrame) -> None:
         if FACT_VEHICLE_MOVEMENT in tables:
             linked = link_windows(movement_windows(events), warehouse.dim_vehicle.read(), warehouse.dim_route.read())
             warehouse.publish_checked(draft_movement(warehouse, linked, run_ts))
@@ -59,4 +65,6 @@ def backfill(
 
     needed = {dimension for table in tables for dimension in FOREIGN_KEYS.get(table, ())}
     refresh_dimensions(star, warehouse, needed - {DIM_DATETIME})
-    concurrently(spark, load_transactions, load_windows)
+    # The windows wait for the drafts: if both added to the time dimension at once, one would have to start over.
+    drafts, events = concurrently(spark, draft_facts, stage_events)
+    concurrently(spark, partial(load_transactions, drafts), partial(load_windows, events))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from farelane.functions.timestamps import instant, run_instant, valid_at
 from farelane.operators.changes import compare_states
 from farelane.operators.constraints import dangling_keys, enforce
-from farelane.operators.days import distinct_days
 from farelane.operators.joins import lookup, matching
 from farelane.plans.dimensions.entities import upsert_dimension
 from farelane.plans.dimensions.instants import append_instants, drafted_instants, instants_in
@@ -62,10 +61,8 @@ def _stored_rows(table: StoredTable, ids: DataFrame, also: DataFrame | None) ->
     A correction doesn't say on which day its row lies. So that is looked up first, in an index of
     the ids, and just those days are read. A row that only shares an id's hash is linked again to no effect.
     """
-    spec = table.spec
-    found = candidate_rows(table, ids).select(*spec.address)
-    found = materialize(found if also is None else found.unionByName(also))
-    return materialize(matching(table.read(distinct_days(found, spec.partition_by)), found, spec.key))
+    wanted = ids if also is None else ids.union(also.select(*table.spec.key))
+    return materialize(candidate_rows(table, wanted))
 
 
 def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -88,13 +88,23 @@ class _WindowUpdate(NamedTuple):
         fact = self.table(FACT_VEHICLE_MOVEMENT)
         touched = self.touched.withColumnRenamed("vehicle_id", "vehicle_id_nk")
         before = matching(fact.read(self.days), touched, fact.spec.key)
-        rows = with_ids(movement_fact(self.linked), before, self.warehouse)
-        fact.merge(stamped(rows, self.run_ts), outdated=before)
+        windows = movement_fact(self.linked)
+        self.write(fact, windows, with_ids(windows, before, self.warehouse), touched)
 
     def write_quarantine(self) -> None:
-        quarantine = self.table(MOVEMENT_QUARANTINE)
-        before = matching(quarantine.read(self.days), self.touched, WINDOW_KEY)
-        quarantine.merge(stamped(quarantined_windows(self.linked), self.run_ts), outdated=before)
+        windows = quarantined_windows(self.linked)
+        self.write(self.table(MOVEMENT_QUARANTINE), windows, windows, self.touched)
+
+    def write(self, table: StoredTable | LiveTable, windows: DataFrame, rows: DataFrame, touched: DataFrame) -> None:
+        """Put ``rows``, one for each of the ``windows``, in place of a table's ``touched`` ones."""
+        rows, key = stamped(rows, self.run_ts), table.spec.key
+        if self.batch is not None:
+            return table.merge(rows, outdated=matching(table.read(self.days), touched, key))
+        # A day that gets a window is rewritten anyway, so only the others are searched for one that leaves.
+        days = distinct_days(windows, "service_date")
+        if table.folders(others := self.days - days):
+            days |= distinct_days(matching(table.read(others), touched, key), "service_date")
+        table.merge(rows, outdated=touched, partitions=days)
 
 
 def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime, batch: int | None = None) -> None:
@@ -109,7 +119,11 @@ def apply_events(warehouse: Warehouse, merge: EventMerge, run_ts: datetime, batc
     touched = with_window(merge.changed).select(*WINDOW_KEY).distinct()
     neighbours = matching(with_window(merge.unchanged_on(merge.days)), touched, WINDOW_KEY)
     windows = movement_windows(merge.added.unionByName(neighbours.drop("window_start")))
-    update = _WindowUpdate(warehouse, materialize(_link(warehouse, windows)), touched, merge.days, run_ts, batch)
+    linked = materialize(_link(warehouse, windows))
+    if merge.displaced is None:
+        # No window has lost an event, so all the touched ones are among these, which are far fewer than the events.
+        touched = linked.withColumnRenamed("vehicle_id_nk", "vehicle_id")
+    update = _WindowUpdate(warehouse, linked, touched, merge.days, run_ts, batch)
     concurrently(warehouse.spark, update.write_instants, update.write_quarantine)
     update.write_fact()
     merge.commit()

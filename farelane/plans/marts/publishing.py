@@ -1,6 +1,6 @@
 """Publishing marts from the stored star schema, and keeping the daily revenue mart current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -119,13 +119,24 @@ def _totals(mart: Mart, rows: DataFrame) -> DataFrame:
     )
 
 
-def publish_mart(mart: Mart, stored: dict[TableSpec, DataFrame], location: str) -> DataFrame:
-    """Replace one mart if its control total is right; returns its totals as read back."""
+def _expected_totals(fact: DataFrame, marts: Sequence[Mart]) -> dict[Mart, int]:
+    """What the control columns of a fact's marts must add up to, from a single scan."""
+    return dict(zip(marts, fact.selectExpr(*(f"coalesce({mart.expected}, 0)" for mart in marts)).first()))
+
+
+def publish_mart(
+    mart: Mart, stored: dict[TableSpec, DataFrame], location: str, expected: int | None = None
+) -> DataFrame:
+    """Replace one mart if its control total is right; returns its totals as read back.
+
+    ``expected`` is that total as found in the fact, for a caller that has it already.
+    """
     fact, *dimensions = (stored[spec] for spec in mart.inputs)
     table = StoredTable(fact.sparkSession, location, mart.table)
     draft = table.draft(mart.build(fact, *dimensions))
-    in_fact = fact.selectExpr(f"coalesce({mart.expected}, 0)").scalar()
-    found, expected = _totals(mart, draft.rows).select("control_total", in_fact).first()
+    if expected is None:
+        expected = _expected_totals(fact, [mart])[mart]
+    found = _totals(mart, draft.rows).first().control_total
     if found != expected:
         raise IntegrityError(f"{mart.table.name} counts {found} {mart.control}, its fact {expected}")
     draft.replace()
@@ -135,7 +146,10 @@ def publish_mart(mart: Mart, stored: dict[TableSpec, DataFrame], location: str)
 def publish_marts(warehouse: Warehouse, location: str) -> DataFrame:
     """Rebuild the analysts' marts from the stored warehouse. Returns the totals of each."""
     stored = {spec: warehouse.loaded(spec) for spec in {s for mart in MARTS for s in mart.inputs}}
-    jobs = [partial(publish_mart, mart, stored, location) for mart in MARTS]
+    expected = {}
+    for fact in {mart.inputs[0] for mart in MARTS}:
+        expected |= _expected_totals(stored[fact], [mart for mart in MARTS if mart.inputs[0] == fact])
+    jobs = [partial(publish_mart, mart, stored, location, expected[mart]) for mart in MARTS]
     return union_all(*concurrently(warehouse.spark, *jobs))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.days import distinct_days
+from farelane.operators.joins import matching
 from farelane.sources.scratch import materialize
 from farelane.sources.tables import StoredTable, TableSpec, partition_of
 
@@ -64,4 +65,4 @@ def candidate_rows(table: StoredTable, ids: DataFrame) -> DataFrame:
         basis.note()
     hits = materialize(index.read().join(ids.select(hashed).distinct(), "id_hash", "left_semi"))
     rows = table.read(distinct_days(hits, day)).select("*", hashed)
-    return rows.join(hits, "id_hash", "left_semi").drop("id_hash")
+    return matching(rows, hits, ["id_hash"]).drop("id_hash")

@@ -169,22 +169,33 @@ class StoredTable:
         """Add rows whose keys the table doesn't hold."""
         self.draft(rows).whole().append()
 
-    def merge(self, rows: DataFrame, outdated: DataFrame | None = None, unseen: DataFrame | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        outdated: DataFrame | None = None,
+        unseen: DataFrame | None = None,
+        partitions: Collection[object] | None = None,
+    ) -> None:
         """Upsert by key: rewrite the partitions concerned and leave the others.
 
         ``outdated`` holds stored rows that go: deleted ones, and those that move to another partition.
         ``unseen`` holds further rows whose keys the table is known to lack, so they aren't looked for.
-        All inputs are read more than once, so they should be stored or materialized.
+        All inputs are read more than once, so they should be stored or materialized. They are read just once
+        if the ``partitions`` concerned are given; ``outdated`` must then have the keys of ``rows`` too.
         """
         added = [] if unseen is None else [self.spec.conform(unseen)]
         written = union_all(self.spec.conform(rows), *added)
         if not self.exists():
             return self.replace(written)
-        affected = rows if outdated is None else union_all(rows, outdated)
-        partitions = union_all(affected, *added).selectExpr(self.spec.partition_by or "''").distinct()
-        if touched := [partition for (partition,) in partitions.collect()]:
-            kept = not_matching(self.read(touched), affected, self.spec.key)
-            self.replace(kept.unionByName(written), touched)
+        affected = rows
+        if outdated is not None:
+            affected = union_all(rows, outdated) if partitions is None else outdated
+        if partitions is None:
+            touched = union_all(affected, *added).selectExpr(self.spec.partition_by or "''").distinct()
+            partitions = [partition for (partition,) in touched.collect()]
+        if partitions:
+            kept = not_matching(self.read(partitions), affected, self.spec.key)
+            self.replace(kept.unionByName(written), partitions)
 
     def publish(self, added: Sequence[str] = (), removed: Iterable[str] = ()) -> None:
         """Switch the pointer."""
